@@ -8,11 +8,26 @@ obvious over the scalable; they are for checking results on small data.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+from almoner.export.schema import TABLES
+
+DECLARED_KEYS_SQL = (
+    "FROM (VALUES\n"
+    + ",\n".join(
+        f"('{table.array_key or 'record'}', '{field.key}', '{table.name}', '{field.column}', "
+        f"'{field.kind.name}', '{field.kind.sql_type}')"
+        for table in TABLES
+        for field in table.fields
+    )
+    + "\n) AS declared (found_in, json_key, table_name, column_name, kind, sql_type)\n"
+)
+
+_RELATIONS = {"declared_keys": DECLARED_KEYS_SQL} | {
+    path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")
+}
 
 
 def exists(name: str) -> bool:
-    return name in _FILES
+    return name in _RELATIONS
 
 
 def statement(name: str) -> str:
@@ -20,7 +35,7 @@ def statement(name: str) -> str:
     relations: dict[str, str] = {}
 
     def add(relation: str) -> None:
-        text = _FILES[relation].read_text(encoding="utf-8")
+        text = _RELATIONS[relation]
         for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in uses.split(", "):
                 add(used)

@@ -30,22 +30,17 @@ def group_values(export: DataFrame) -> DataFrame:
     grouped = f"filter(map_entries(record), entry -> contains(entry.key, {separator}))"
     name = f"concat(cell.table_name, {separator}, cell.column_name)"
     is_flag = f"{name} IN ({literals(FLAG_KEYS)})"
+    winners = """IF(size(array_distinct(names)) = size(names), cells,
+        filter(cells, (cell, at) -> array_position(names, names[at]) = at + 1))"""
     telling = f"filter(cells, cell -> {is_given('cell.value')} OR {is_flag})"
+    shown = f"filter(cells, cell -> array_contains(kept, cell.table_name) AND NOT {is_flag})"
     return (
         object_records(spread(export, "record_no"), ANY_KEYS)
         .selectExpr("record_no", f"reverse(transform({grouped}, entry -> {cell})) AS cells")
-        .selectExpr(
-            "*",
-            f"transform(cells, cell -> {name}) AS names",
-            f"array_distinct({telling}.table_name) AS kept_tables",
-        )
-        .selectExpr("*", "size(array_distinct(names)) < size(names) AS has_clash")
-        .selectExpr(
-            "record_no",
-            f"""inline(filter(cells, (cell, at) ->
-                array_contains(kept_tables, cell.table_name) AND NOT {is_flag}
-                AND (NOT has_clash OR array_position(names, names[at]) = at + 1)))""",
-        )
+        .selectExpr("*", f"transform(cells, cell -> {name}) AS names")
+        .selectExpr("record_no", f"{winners} AS cells")
+        .selectExpr("*", f"array_distinct({telling}.table_name) AS kept")
+        .selectExpr("record_no", f"inline({shown})")
         .selectExpr("record_no", "table_name", "column_name", f"{as_text('value')} AS cell")
     )
 

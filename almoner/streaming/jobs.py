@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.functions.keywords import keyword_text
 from almoner.operators.frames import summarize
+from almoner.operators.joins import lookup
 from almoner.organizations.catalog import with_org_name
 from almoner.sources.store import Store
 from almoner.sources.tables import Tables
@@ -67,8 +68,14 @@ def stream_register_people(
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     store.seed(registry=tables["registry"], addresses=tables["addresses"])
     writer = partial(records.register_people, blocklist=tables["do_not_import"])
-    return replay(tables["staged_people"], "id", store, writer)["person_map"].select(
-        "entity_id", "registry_id", "registered_by", "new_registration", "person_id"
+    links = replay(tables["staged_people"], "id", store, writer)["person_map"]
+    founders = links.where("new_registration").selectExpr("person_id", "entity_id AS registered_by")
+    return lookup(links, founders, "person_id").selectExpr(
+        "entity_id",
+        "IF(registered_by IS NULL, person_id, NULL) AS registry_id",
+        "registered_by",
+        "new_registration",
+        "person_id",
     )
 
 

@@ -13,7 +13,7 @@ from almoner.operators.joins import lookup, mark_present
 from almoner.operators.merges import mark_repeats
 from almoner.organizations.keyword_rules import merge_keywords
 from almoner.people.registration import find_or_register
-from almoner.people.state import PeopleState
+from almoner.people.state import CROSSWALK_COLUMNS, PeopleState
 from almoner.sources.store import Store, Transaction
 from almoner.staging.cleansing import kept_people
 from almoner.streaming.sink import into_store
@@ -54,7 +54,8 @@ def register_people(people: DataFrame, store: Store, blocklist: DataFrame) -> Da
         last_id = tables.marks.get("last_person_id")
         state = PeopleState.start(tables["registry"], tables["addresses"], last_id)
         changes = find_or_register(kept_people(batch, blocklist), state)
-        tables.append(registry=changes.registered, addresses=changes.filed, person_map=changes.links)
+        links = changes.links.select(CROSSWALK_COLUMNS)
+        tables.append(registry=changes.registered, addresses=changes.filed, person_map=links)
         tables.marks["last_person_id"] = changes.last_id
 
     return into_store(people, store, "people", register)
