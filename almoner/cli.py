@@ -13,7 +13,8 @@ from almoner.export import jobs as export
 from almoner.organizations import jobs as organizations
 from almoner.people import jobs as people
 from almoner.plans import jobs as plans
-from almoner.plans.migration import Policy
+from almoner.plans.policy import Policy
+from almoner.session import build_session
 from almoner.sources.folders import unique_name
 from almoner.staging import jobs as staging
 from almoner.streaming import jobs as streaming
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if _takes(args.job, "policy"):
         policy = Policy(**{field.name: getattr(args, field.name) for field in fields(Policy)})
         options = {"dry_run": args.dry_run, "policy": policy}
-    spark = SparkSession.builder.appName(f"almoner {args.job}").getOrCreate()
+    spark = build_session(f"almoner {args.job}")
     saved = f"{args.output}/results/{unique_name(args.job)}"
     run_job(spark, args.job, args.input, args.output, **options).write.parquet(saved)
     spark.read.parquet(saved).show(args.show, truncate=50)
@@ -65,8 +66,8 @@ def _parser() -> argparse.ArgumentParser:
         add("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         if _takes(name, "policy"):
             add("--dry-run", action="store_true", help="do all the work, but publish nothing")
-            add("--protect-curated", action="store_true", help="let no near alias overrule a rule")
-            add("--keep-known-birth-dates", action="store_true", help="never erase a birth date")
-            add("--exact-spelling", action="store_true", help="link targets case-sensitively")
-            add("--time-zone", default="UTC", help="the zone that decides a donation's day")
+            for field in fields(Policy):
+                action = "store_true" if field.type is bool else "store"
+                flag = "--" + field.name.replace("_", "-")
+                add(flag, action=action, default=field.default, help=field.metadata["help"])
     return parser

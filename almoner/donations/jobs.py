@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.donations.checks import day_shifts, double_entries
 from almoner.donations.facts import with_fact_values
 from almoner.donations.income import giving_per_period, link_income
-from almoner.export.normalize import rows_of, typed_records
+from almoner.export.conversion import typed_records
+from almoner.export.normalize import rows_of
 from almoner.export.schema import DONATIONS, PERSON, REPORTED_INCOME
 from almoner.operators.constraints import ConstraintViolation
 from almoner.operators.frames import materialize, observed, summarize
@@ -17,6 +19,8 @@ from almoner.sources.tables import Tables
 from almoner.staging.admission import DONATION_FAULT, check_donations, with_donor_kept
 from almoner.staging.cleansing import judge_people, staged_donors
 
+COMPARED_TIME_ZONES = ("America/Los_Angeles", "Europe/London", "Australia/Sydney")
+
 
 def dry_run_donation_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -55,6 +59,17 @@ def dry_run_donation_load(
     return totals
 
 
+def double_entered_donations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find gifts that were entered twice without a shared hash, and so would load twice."""
+    tables = Tables(spark, data_dir)
+    return double_entries(tables["staged_donations"], staged_donors(tables))
+
+
+def time_zone_day_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many donations the choice of a time zone moves to another day or year."""
+    return day_shifts(Tables(spark, data_dir)["staged_donations"], COMPARED_TIME_ZONES)
+
+
 def donor_organization_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total what each donor gave to each recipient, by email and edit distance alone.
 

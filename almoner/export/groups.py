@@ -24,20 +24,23 @@ def group_values(export: DataFrame) -> DataFrame:
     that is settled within each record's row, so there is no shuffle.
     """
     separator = literal(GROUP_SEPARATOR)
-    table = _renamed(f"split_part(entry.key, {separator}, 1)", STAGED_GROUP_NAMES)
-    column = _renamed(f"split_part(entry.key, {separator}, 2)", STAGED_COLUMN_NAMES)
-    cell = f"named_struct('table_name', {table}, 'column_name', {column}, 'value', entry.value)"
-    grouped = f"filter(map_entries(record), entry -> contains(entry.key, {separator}))"
-    name = f"concat(cell.table_name, {separator}, cell.column_name)"
-    is_flag = f"{name} IN ({literals(FLAG_KEYS)})"
+    grouped = f"reverse(filter(map_entries(record), entry -> contains(entry.key, {separator})))"
+    after_group = f"substr(entry.key, instr(entry.key, {separator}) + {len(GROUP_SEPARATOR)})"
+    parts = f"""struct(substring_index(entry.key, {separator}, 1) AS a,
+        substring_index({after_group}, {separator}, 1) AS b, entry.value)"""
+    cell = f"""struct({_renamed("part.a", STAGED_GROUP_NAMES)} AS table_name,
+        {_renamed("part.b", STAGED_COLUMN_NAMES)} AS column_name, part.value,
+        array_contains(array({literals(FLAG_KEYS)}), concat_ws({separator}, part.a, part.b)) AS flag)"""
+    names = f"transform(cells, cell -> concat_ws({separator}, cell.table_name, cell.column_name))"
     winners = """IF(size(array_distinct(names)) = size(names), cells,
         filter(cells, (cell, at) -> array_position(names, names[at]) = at + 1))"""
-    telling = f"filter(cells, cell -> {is_given('cell.value')} OR {is_flag})"
-    shown = f"filter(cells, cell -> array_contains(kept, cell.table_name) AND NOT {is_flag})"
+    telling = f"filter(cells, cell -> cell.flag OR {is_given('cell.value')})"
+    shown = "filter(cells, cell -> NOT cell.flag AND array_contains(kept, cell.table_name))"
     return (
         object_records(spread(export, "record_no"), ANY_KEYS)
-        .selectExpr("record_no", f"reverse(transform({grouped}, entry -> {cell})) AS cells")
-        .selectExpr("*", f"transform(cells, cell -> {name}) AS names")
+        .selectExpr("record_no", f"transform({grouped}, entry -> {parts}) AS parts")
+        .selectExpr("record_no", f"transform(parts, part -> {cell}) AS cells")
+        .selectExpr("*", f"{names} AS names")
         .selectExpr("record_no", f"{winners} AS cells")
         .selectExpr("*", f"array_distinct({telling}.table_name) AS kept")
         .selectExpr("record_no", f"inline({shown})")

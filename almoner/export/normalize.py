@@ -1,8 +1,7 @@
-"""Turn wide export records into typed staging tables.
+"""Cut the staging tables out of typed records.
 
-Each record is parsed once, into one *typed record*: a row with a struct for the person and each
-group, and an array of structs for each child table. Every staging table is then a narrow read of
-those rows, and nothing is shuffled.
+Each record is parsed and converted once. Every staging table is then a narrow read of the typed
+records, and nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,32 +10,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.export.records import declared_keys, elements, parse_records
-from almoner.export.schema import FLAG, RECORD_KEYS, TABLES, TEXT, Field, Table
-from almoner.functions import json_values
-from almoner.functions.text import literal, literals
-from almoner.operators.frames import materialize_with, spread
+from almoner.export.conversion import typed_records
+from almoner.export.schema import TABLES, Table
+from almoner.operators.frames import materialize_with
 from almoner.operators.numbering import number_rows
 
 HIGHEST_ID = 2**63 - 1
 
 
-def typed_records(
-    export: DataFrame, tables: Sequence[Table] = TABLES, audited: bool = False
-) -> DataFrame:
-    """One row per record: record_no, ``readable`` and a column named after each table.
-
-    An audited row also has ``has_id`` and ``issues``, the record's undeclared keys and the
-    values that do not fit their type.
-    """
-    keys = RECORD_KEYS if audited else [key for table in tables for key in table.record_keys]
-    columns = [f"{_typed(table)} AS {table.name}" for table in tables]
-    if audited:
-        columns += [f"{json_values.is_filled('record.id')} AS has_id", f"{_issues()} AS issues"]
-    parsed = parse_records(spread(export, "record_no"), declared_keys(keys))
-    return parsed.selectExpr("record_no", "record IS NOT NULL AS readable", *columns)
-
-
 def rows_of(records: DataFrame, table: Table, *also: str) -> DataFrame:
     """A table's rows out of typed records, after record_no, ``also`` and a child's element_no."""
     rows = table.name if table.array_key else f"array({table.name})"
@@ -105,65 +86,3 @@ class NormalizedExport:
 
 def _element_count(tables: Sequence[Table]) -> str:
     return " + ".join(["0", *(f"size({table.name})" for table in tables if table.array_key)])
-
-
-def _typed(table: Table) -> str:
-    """A table's part of a typed record; null where there is no row."""
-    holder = "element" if table.array_key else "record"
-    columns = ", ".join(
-        f"{literal(field.column)}, {field.kind.convert(f'{holder}.{field.key}')}"
-        for field in table.fields
-    )
-    if table.array_key:
-        row = f"IF(element IS NULL, NULL, named_struct('element_no', at + 1, {columns}))"
-        return f"transform({_declared_elements(table)}, (element, at) -> {row})"
-    has_row = [f"exists({_values('record', table.fields)}, v -> {json_values.is_given('v')})"]
-    has_row += [f"record.{field.key} IS NOT NULL" for field in table.fields if field.kind is FLAG]
-    return f"IF({' OR '.join(has_row)}, named_struct({columns}), NULL)"
-
-
-def _declared_elements(table: Table) -> str:
-    shape = declared_keys(field.key for field in table.fields)
-    return elements(f"record.{table.array_key}", shape)
-
-
-def _values(holder: str, fields: Sequence[Field]) -> str:
-    return f"array({', '.join(f'{holder}.{field.key}' for field in fields)})"
-
-
-def _issues() -> str:
-    top_level = [field for table in TABLES if not table.array_key for field in table.fields]
-    found = [
-        _undeclared("json_object_keys(json_text)", RECORD_KEYS, "0"),
-        _misfits("record", top_level, "0"),
-    ]
-    for table in (table for table in TABLES if table.array_key):
-        as_maps = elements(f"record.{table.array_key}", "MAP<STRING, VARIANT>")
-        undeclared = _undeclared("map_keys(element)", [f.key for f in table.fields], "at + 1")
-        misfits = _misfits("element", table.fields, "at + 1")
-        found.append(f"flatten(transform({as_maps}, (element, at) -> {undeclared}))")
-        found.append(f"flatten(transform({_declared_elements(table)}, (element, at) -> {misfits}))")
-    return f"IF(record IS NULL, array(), concat({', '.join(found)}))"
-
-
-def _undeclared(keys: str, declared: Sequence[str], element_no: str) -> str:
-    unknown = f"filter(coalesce({keys}, array()), key -> key NOT IN ({literals(declared)}))"
-    return f"transform({unknown}, key -> {_issue(element_no, 'key', 'NULL', 'NULL')})"
-
-
-def _misfits(holder: str, fields: Sequence[Field], element_no: str) -> str:
-    found = []
-    for kind in dict.fromkeys(field.kind for field in fields if not field.kind.lenient):
-        alike = [field for field in fields if field.kind is kind]
-        fails = f"{json_values.is_filled('v')} AND {kind.convert('v')} IS NULL"
-        if kind is TEXT:
-            fails = json_values.is_nested("v")
-        key = f"array({literals(field.key for field in alike)})[nth]"
-        issue = _issue(element_no, key, literal(kind.name), json_values.raw_text("v"))
-        found.append(f"transform({_values(holder, alike)}, (v, nth) -> IF({fails}, {issue}, NULL))")
-    return f"array_compact(concat({', '.join(found)}))"
-
-
-def _issue(element_no: str, key: str, expected: str, raw_text: str) -> str:
-    return f"""named_struct('element_no', {element_no}, 'json_key', {key},
-        'expected', CAST({expected} AS STRING), 'raw_text', CAST({raw_text} AS STRING))"""

@@ -26,7 +26,8 @@ def json_type(value: str) -> str:
 
 def is_nested(value: str) -> str:
     """Whether the value is an object or an array."""
-    return f"(substring_index(schema_of_variant({value}), '<', 1) IN ('ARRAY', 'OBJECT'))"
+    return f"""(try_cast({value} AS ARRAY<VARIANT>) IS NOT NULL
+        OR try_cast({value} AS MAP<STRING, VARIANT>) IS NOT NULL)"""
 
 
 def is_given(value: str) -> str:
@@ -46,7 +47,7 @@ def raw_text(value: str) -> str:
 
 def as_text(value: str) -> str:
     """A scalar as trimmed text. Empty text is null, so only blank text ends up empty."""
-    return f"IF({is_filled(value)}, {trimmed(raw_text(value))}, NULL)"
+    return f"IF({is_given(value)}, {trimmed(_unless_empty(raw_text(value)))}, NULL)"
 
 
 def as_flag(value: str) -> str:
@@ -85,12 +86,17 @@ def as_instant(value: str) -> str:
 def from_unix_seconds(value: str) -> str:
     """Unix seconds, as a number or numeric text, as an instant kept to the millisecond."""
     seconds = as_decimal(value, scale=3)
-    in_range = f"{seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}"
-    return f"timestamp_seconds(IF({in_range}, {seconds}, NULL))"
+    in_range = f"filter(array({seconds}), s -> s >= {FIRST_SECOND} AND s <= {LAST_SECOND})"
+    return f"timestamp_seconds(get({in_range}, 0))"
 
 
 def _matching(value: str, pattern: str) -> str:
-    """The value's trimmed text if all of it matches the pattern, else empty text."""
+    """The value's trimmed text if all of it matches the pattern, else null."""
     padding = f"[{WHITE_SPACE}]*+"
     whole = literal(rf"\A{padding}({pattern}){padding}\z")
-    return f"regexp_extract(CAST({value} AS STRING), {whole}, 1)"
+    return _unless_empty(f"regexp_extract(CAST({value} AS STRING), {whole}, 1)")
+
+
+def _unless_empty(text: str) -> str:
+    """Null for empty text. ``nullif`` would compute the text twice, and variant casts are slow."""
+    return f"get(array_remove(array({text}), ''), 0)"

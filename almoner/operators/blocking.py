@@ -50,7 +50,7 @@ class BlockIndex:
         """
         found = []
         for depth, level in enumerate(self.levels, start=1):
-            blocks = cut(spread(probes, "probe"))
+            blocks = cut(probes)
             entries = level.where("NOT crowded").select("block", *columns)
             # Spark does not see how much cutting multiplies the probes and might broadcast them.
             if not fits_broadcast(entries):
@@ -58,5 +58,5 @@ class BlockIndex:
             found.append(lookup(blocks, entries, "block", "inner"))
             if depth < len(self.levels):
                 crowded = measured(level.where("crowded").select("block").distinct())
-                probes = materialize(lookup(blocks, crowded, "block", "left_semi"))
+                probes = spread(materialize(lookup(blocks, crowded, "block", "left_semi")), "probe")
         return union_all(found)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from almoner.functions.text import parity_sketch
 from almoner.operators.blocking import BlockIndex
+from almoner.operators.frames import spread
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,7 @@ class EditIndex:
     def build(cls, texts: DataFrame, max_edits: int) -> "EditIndex":
         """Index a frame of one text column."""
         entries = (
-            texts.toDF("entry")
-            .dropna()
+            spread(texts.toDF("entry").dropna(), "entry")
             .distinct()
             .selectExpr("entry", f"{_letter_sketch('entry')} AS entry_sketch")
             .selectExpr("*", f"explode(sequence(0, {max_edits})) AS edits")
@@ -41,8 +41,7 @@ class EditIndex:
         within_index = f"""IF(edits BETWEEN 0 AND {self.max_edits}, CAST(edits AS INT),
             raise_error('the index allows 0 to {self.max_edits} edits'))"""
         probes = (
-            probes.toDF("probe", "edits")
-            .where("probe IS NOT NULL")
+            spread(probes.toDF("probe", "edits").where("probe IS NOT NULL"), "probe")
             .selectExpr("probe", f"{within_index} AS edits", f"{_letter_sketch('probe')} AS sketch")
             .selectExpr("*", "explode(sequence(-edits, edits)) AS longer_by")
             .selectExpr("*", "probe AS rest", "xxhash64(edits, length(probe) - longer_by) AS block")

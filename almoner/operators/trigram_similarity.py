@@ -15,6 +15,8 @@ from almoner.operators.joins import lookup, measured
 # Texts that share this many of their rarest trigrams are mostly similar indeed, so cutting their
 # block again would multiply rows without ruling pairs out.
 DEEPEST_CUT = 4
+# A trigram is sorted as one number: how many entries hold it, above this many bits of its hash.
+HASH_BITS = 42
 
 
 def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
@@ -38,8 +40,10 @@ def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> Da
         <= (size + entry_size) * {unshared}D"""
     shared = f"size(array_intersect({ngrams('probe', 3)}, {ngrams('entry', 3)}))"
     pairs = summarize(candidates.where(plausible), ["probe", "entry"], sizes="max(size + entry_size)")
+    # Without this cut, Spark moves a null check on the costly intersection into the join.
     return (
-        pairs.selectExpr("*", f"{shared} AS shared")
+        spread(materialize(pairs), "probe")
+        .selectExpr("*", f"{shared} AS shared")
         .selectExpr("probe", "entry", "shared / (sizes - shared) AS similarity")
         .where(f"similarity >= {threshold}D")
     )
@@ -54,14 +58,12 @@ def _profiles(probes: DataFrame, entries: DataFrame, threshold: float) -> DataFr
     grams = (
         spread(materialize(texts), "text")
         .selectExpr("*", f"explode({ngrams('text', 3)}) AS trigram")
-        .selectExpr(*texts.columns, "xxhash64(trigram) AS gram")
+        .selectExpr(*texts.columns, f"shiftrightunsigned(xxhash64(trigram), {64 - HASH_BITS}) AS gram")
     )
     holders = measured(summarize(grams.where("is_entry"), ["gram"], holders="count(1)"))
-    listed = summarize(
-        lookup(grams, holders, "gram"),
-        texts.columns,
-        grams="sort_array(collect_list(struct(holders, gram))).gram",
-    )
+    rarity = f"shiftleft(least(coalesce(holders, 0), {2 ** (63 - HASH_BITS) - 1}), {HASH_BITS})"
+    rarest_first = f"sort_array(collect_list({rarity} | gram))"
+    listed = summarize(lookup(grams, holders, "gram"), texts.columns, grams=rarest_first)
     skips = f"size(grams) - CAST(ceil(size(grams) * {threshold}) AS INT)"
     return materialize(
         listed.selectExpr(

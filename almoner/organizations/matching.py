@@ -41,29 +41,37 @@ class EditBudget:
 DEFAULT_BUDGET = EditBudget()
 
 
+def near_texts(targets: DataFrame, index: EditIndex, budget: EditBudget) -> DataFrame:
+    """(target_key, alias_text, distance) for every indexed text within a target's budget."""
+    probes = targets.selectExpr("target_key", budget.edits("target_key"))
+    return materialize(index.search(probes).toDF("target_key", "alias_text", "distance"))
+
+
+def nearest_organizations(near: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(target_key, org_id, distance) of the nearest, then lowest, holder of any near text."""
+    owned = lookup(near, alias_owners(aliases), "alias_text", "inner")
+    choices = owned.select("target_key", "org_id", "distance")
+    return first_per_key(choices, ["target_key"], ["distance", "org_id"])
+
+
 class AliasMatcher:
-    """A catalog's aliases, indexed once for matching any number of batches of targets."""
+    """A catalog's aliases, indexed once for matching any number of sets of distinct targets."""
 
     def __init__(self, catalog: DataFrame, budget: EditBudget = DEFAULT_BUDGET):
-        self.aliases = aliases_of(catalog)
+        self._aliases = aliases_of(catalog)
         self._budget = budget
-        self._index = EditIndex.build(self.aliases.select("alias_text"), budget.most)
+        self._index = EditIndex.build(self._aliases.select("alias_text"), budget.most)
 
     def near_aliases(self, targets: DataFrame) -> DataFrame:
-        """(target_key, alias_text, distance) for every alias within a distinct target's budget."""
-        probes = targets.selectExpr("target_key", self._budget.edits("target_key"))
-        return materialize(self._index.search(probes).toDF("target_key", "alias_text", "distance"))
+        return near_texts(targets, self._index, self._budget)
 
     def pairs(self, targets: DataFrame) -> DataFrame:
         """(target_key, org_id, alias_text, distance), once for each holder of a near alias."""
-        held = lookup(self.aliases, self.near_aliases(targets), "alias_text", "inner")
+        held = lookup(self._aliases, self.near_aliases(targets), "alias_text", "inner")
         return held.select("target_key", "org_id", "alias_text", "distance")
 
     def best(self, targets: DataFrame) -> DataFrame:
-        """(target_key, org_id, distance) of the nearest, then lowest, organization, if any."""
-        owned = lookup(self.near_aliases(targets), alias_owners(self.aliases), "alias_text")
-        choices = owned.select("target_key", "org_id", "distance")
-        return first_per_key(choices, ["target_key"], ["distance", "org_id"])
+        return nearest_organizations(self.near_aliases(targets), self._aliases)
 
 
 def prepare_matching(targets: DataFrame, catalog: DataFrame) -> tuple[DataFrame, AliasMatcher]:
@@ -74,10 +82,8 @@ def prepare_matching(targets: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
 
 def mutually_near(texts: DataFrame, budget: EditBudget = DEFAULT_BUDGET) -> DataFrame:
     """(a, b, distance) for distinct texts ``a <= b`` that are within both of their budgets."""
-    texts = texts.toDF("text")
-    probes = texts.selectExpr("text", budget.edits("text"))
-    near = EditIndex.build(texts, budget.most).search(probes).toDF("a", "b", "distance")
-    return near.where(f"a <= b AND distance <= {budget.edits('b')}")
+    near = near_texts(texts.toDF("target_key"), EditIndex.build(texts, budget.most), budget)
+    return near.toDF("a", "b", "distance").where(f"a <= b AND distance <= {budget.edits('b')}")
 
 
 def length_band_sizes(

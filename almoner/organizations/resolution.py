@@ -4,12 +4,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from almoner.functions.keywords import split_keywords
 from almoner.operators.constraints import dangling_keys, require_none
+from almoner.operators.edit_distance import EditIndex
 from almoner.operators.frames import concurrently, materialize, summarize
 from almoner.operators.joins import lookup, mark_present
-from almoner.organizations.catalog import get_or_create
+from almoner.organizations.catalog import aliases_of, get_or_create
 from almoner.organizations.keyword_rules import merge_keywords
-from almoner.organizations.matching import DEFAULT_BUDGET, AliasMatcher, EditBudget
+from almoner.organizations.matching import (
+    DEFAULT_BUDGET,
+    EditBudget,
+    near_texts,
+    nearest_organizations,
+)
 from almoner.organizations.remap_rules import remap_targets
 from almoner.sources.store import Transaction
 
@@ -55,21 +62,29 @@ def resolve_targets(
     the nearest one overrules that, unless ``protect_curated``. Any target left over gets an
     organization of its own name; such targets are not compared with each other.
     """
+    snapshot = materialize(live_catalog)
 
-    def curate() -> tuple[DataFrame, DataFrame, DataFrame]:
-        snapshot = materialize(live_catalog)
+    def apply_rules() -> tuple[DataFrame, DataFrame]:
         remapping = remap_targets(materialize(merge_keywords(snapshot, rules).catalog), rules)
-        return snapshot, materialize(remapping.catalog), remapping.rules
+        return materialize(remapping.catalog), remapping.rules
 
-    targets, (snapshot, catalog, remapped) = concurrently(lambda: materialize(targets), curate)
+    def search() -> tuple[DataFrame, DataFrame]:
+        stored, index = concurrently(
+            lambda: materialize(targets),
+            lambda: EditIndex.build(_possible_aliases(snapshot, rules), budget.most),
+        )
+        return stored, near_texts(stored.where("in_use"), index, budget)
+
+    # The rules take many short steps and the search a few heavy ones, so they overlap well.
+    (catalog, remapped), (targets, near) = concurrently(apply_rules, search)
     decisions = summarize(
         remapped,
         ["lower(donation_target) AS target_key"],
         rule_no="max(rule_no)",
         rule_org_id="max_by(org_id, rule_no)",
     )
-    matcher = AliasMatcher(catalog, budget)
-    nearest = matcher.best(targets.where("in_use"))
+    aliases = aliases_of(catalog)
+    nearest = nearest_organizations(near, aliases)
     fuzzy_wins = f"distance IS NOT NULL AND (rule_no IS NULL OR NOT {protect_curated})"
     evidence = ["target_key", "donation_target", "donations", "rule_no", "rule_org_id", "distance"]
     matched = materialize(
@@ -82,4 +97,11 @@ def resolve_targets(
     )
     rest, created = get_or_create(matched.where("org_id IS NULL").drop("org_id"), catalog)
     target_map = matched.where("org_id IS NOT NULL").unionByName(rest.drop("live_id"))
-    return TargetResolution(snapshot, catalog.unionByName(created), matcher.aliases, target_map)
+    return TargetResolution(snapshot, catalog.unionByName(created), aliases, target_map)
+
+
+def _possible_aliases(catalog: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every text that can be an alias once the rules have been applied."""
+    texts = f"concat(array(remap_to, donation_target), coalesce({split_keywords('keywords')}, array()))"
+    from_rules = rules.selectExpr(f"explode({texts}) AS text").selectExpr("lower(text)")
+    return aliases_of(catalog).select("alias_text").union(from_rules)

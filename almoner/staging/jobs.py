@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.export.normalize import NormalizedExport, typed_records
+from almoner.export.conversion import typed_records
+from almoner.export.normalize import NormalizedExport
 from almoner.functions.text import has_edge_space, literal
 from almoner.operators import constraints, sketches
 from almoner.operators.frames import materialize, summarize, union_all

@@ -50,8 +50,8 @@ def divert_repeated_hashes(donations: DataFrame, store: Store) -> DataStreamWrit
     def divert(batch: DataFrame, tables: Transaction) -> None:
         rivals = batch.where("md5_hash IS NOT NULL")
         if "accepted" in tables:
-            earlier = lookup(tables["accepted"], rivals.select("md5_hash"), "md5_hash", "left_semi")
-            rivals = rivals.unionByName(earlier)
+            hashes = rivals.select("md5_hash").distinct()
+            rivals = rivals.unionByName(lookup(tables["accepted"], hashes, "md5_hash", "left_semi"))
         firsts = summarize(rivals, ["md5_hash"], id="min(id)", n="count(1)").where("n > 1")
         originals = lookup(rivals, measured(firsts.select("id")), "id", "left_semi").selectExpr(
             "md5_hash", "id AS first_id", f"{_CONTENT} AS first_content"

@@ -6,7 +6,8 @@ Earlier records win, so each must arrive in the order of its number from batch t
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from almoner.export.normalize import NormalizedExport, typed_records
+from almoner.export.conversion import typed_records
+from almoner.export.normalize import NormalizedExport
 from almoner.export.schema import DONATIONS, PERSON
 from almoner.operators.frames import concurrently, materialize, summarize
 from almoner.operators.joins import lookup, mark_present

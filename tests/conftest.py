@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -9,27 +10,26 @@ import pytest
 from pyspark.sql import SparkSession
 
 from almoner.cli import JOBS, run_job
+from almoner.session import build_session
 from almoner.sources.store import Snapshot, Store
 from tests.awkward import awkward_tables
-from tests.support import read_tables, write_table, write_tables
+from tests.support import as_if_large, read_tables, write_table, write_tables
 
 JOBS_AT_ONCE = 5
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's zone comes out wrong.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = build_session("almoner tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -80,7 +80,8 @@ def job_runs(request, spark, datasets, tmp_path_factory):
     asked = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
     wanted = {(params["job"], params["dataset"]) for params in asked}
     in_order = sorted(wanted, key=lambda key: (list(datasets).index(key[1]), list(JOBS).index(key[0])))
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+    limits = as_if_large(spark) if os.environ.get("TEST_AS_IF_LARGE") else nullcontext()
+    with limits, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         return {key: pool.submit(execute, *key) for key in in_order}
 
 
@@ -95,6 +96,12 @@ def run(job_runs, job, dataset) -> JobRun:
     return job_runs[job, dataset].result()
 
 
+@pytest.fixture
+def large(spark):
+    with as_if_large(spark):
+        yield
+
+
 @pytest.fixture
 def frame(spark, tmp_path):
     """Make a DataFrame from a DDL schema and rows, backed by a file as real inputs are."""

@@ -1,7 +1,9 @@
 """Writing small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from almoner import cross_checks
+from almoner.operators import blocking, joins
+from almoner.sources import raw_files
 from almoner.sources.tables import SCHEMAS
 
 
@@ -21,6 +25,47 @@ def for_jobs(*jobs):
     return pytest.mark.parametrize("job", jobs)
 
 
+@contextmanager
+def settings(spark, values):
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def as_if_large(spark):
+    """Lower every size limit, so that small inputs are shuffled, salted and cut as huge ones are."""
+    nothing_is_small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, nothing_is_small), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SKEW_FREE_BYTES", 1_000)
+        patch.setattr(joins, "SMALLEST_SAMPLE", 0.5)
+        patch.setattr(joins, "ROWS_PER_SALT", 10)
+        patch.setattr(joins, "ROWS_PER_TILE", 4)
+        patch.setattr(blocking, "ENTRIES_PER_BLOCK", 6)
+        patch.setattr(raw_files, "BYTES_PER_VOLUME", 20_000)
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of a frame's rows that its busiest task produces."""
+    sizes = Counter(tuples(rows, "spark_partition_id()"))
+    return max(sizes.values()) / sizes.total()
+
+
 def write_table(path, schema, rows):
     """Write tuples, or dicts whose missing columns are null, as Parquet."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
