@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from almoner.operators.frames import materialize, materialize_with, spread, summarize, union_all
-from almoner.operators.joins import fits_broadcast, lookup, measured
+from almoner.operators.joins import lookup, measured
 
 ENTRIES_PER_BLOCK = 512
 
@@ -52,10 +52,7 @@ class BlockIndex:
         for depth, level in enumerate(self.levels, start=1):
             blocks = cut(probes)
             entries = level.where("NOT crowded").select("block", *columns)
-            # Spark does not see how much cutting multiplies the probes and might broadcast them.
-            if not fits_broadcast(entries):
-                entries = entries.hint("merge")
-            found.append(lookup(blocks, entries, "block", "inner"))
+            found.append(lookup(blocks, entries, "block", "inner", exploded=True))
             if depth < len(self.levels):
                 crowded = measured(level.where("crowded").select("block").distinct())
                 probes = spread(materialize(lookup(blocks, crowded, "block", "left_semi")), "probe")

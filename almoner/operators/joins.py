@@ -10,11 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.frames import materialize, materialize_with, source_bytes, summarize
+from almoner.operators.frames import (
+    materialize,
+    materialize_with,
+    schema_text,
+    source_bytes,
+    summarize,
+)
 
 # An input this small is light work for one task even if all of it has the same key.
-SKEW_FREE_BYTES = 128 << 20
-ROWS_PER_SALT = 500_000
+SKEW_FREE_BYTES = 32 << 20
+ROWS_PER_SALT = 100_000
 SMALLEST_SAMPLE = 1e-4
 # The list of hot keys is broadcast, so it is bounded. A key that misses the list is joined as
 # usual and holds under a ten-thousandth of the rows.
@@ -29,40 +35,44 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """Write out a digest of large inputs, so that ``lookup`` goes by the digest's own size."""
+    """Write out a digest of large inputs, so that a join goes by the digest's own size."""
     return table if fits_broadcast(table) else materialize(table)
 
 
+def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join rows with distinct keys to a table, broadcasting it if it is known to be small."""
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, on, how)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """Join rows, whose keys may be hot or null, to a table with few rows per key.
 
     A table whose size is known to be small is broadcast. Otherwise a sample finds the hot keys
     and only those are salted. The sample decides where rows go, never which rows come out. It
     is drawn from ``keys_like`` if given: a frame with the same keys that is cheaper to read.
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Spark does not see how much a generator
+    multiplies rows, so ``exploded`` keeps it from broadcasting them in an inner join.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if schema_text(rows, keys) != schema_text(table, keys):
+        raise TypeError(f"{keys} must have the same types on both sides, so that they hash alike")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = _hot_keys(rows if keys_like is None else keys_like, keys)
-    if hot is None:
-        return rows.join(table, keys, how)
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
-
-    # Salting by input partition also splits identical rows, and a retried task salts alike.
-    own_salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    salted = with_salts(rows).withColumn("_salt", own_salt).drop(*hot.columns)
-    copies = with_salts(table).withColumn("_salt", every_salt).drop(*hot.columns)
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if hot is not None:
+        # Salting by input partition also splits identical rows, and a retried task salts alike.
+        rows = _salted(rows, keys, hot, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+        table = _salted(table, keys, hot, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        keys = [*keys, "_salt"]
+    return rows.join(table.hint("merge") if exploded else table, keys, how).drop("_salt")
 
 
 def mark_present(
@@ -106,6 +116,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return left.join(right.hint("merge"), tile).drop("_down", "_across")
 
 
+def _salted(side: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
+    marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hash of each key that needs several tasks, and how many; None if no key does."""
     size = source_bytes(rows)

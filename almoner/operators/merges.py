@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import literal
 from almoner.operators.frames import summarize
-from almoner.operators.joins import lookup, measured
+from almoner.operators.joins import attach, lookup, measured
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def update_from(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         f"IF(_new IS NULL, {column}, _new.{column}) AS {column}" if column in changed else column
         for column in table.columns
     ]
-    return lookup(table, packed, key).selectExpr(*columns)
+    return attach(table, packed, key).selectExpr(*columns)
 
 
 def absent_rows(

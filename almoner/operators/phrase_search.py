@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import literal
 from almoner.operators.frames import concurrently, materialize, materialize_with, spread, summarize
-from almoner.operators.joins import fits_broadcast, lookup
+from almoner.operators.joins import lookup
 
 _WORD = r"[\p{L}\p{Nd}]"
 _TOKEN = literal(f"(?s){_WORD}++|.")
@@ -35,8 +35,7 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         .where("skipped + span <= size(tokens) AND get(is_word, skipped + span) IS NOT TRUE")
         .selectExpr("text_no", "skipped", "concat_ws('', slice(tokens, skipped + 1, span)) AS phrase")
     )
-    # Spark does not see how many runs a text gives and might broadcast them.
-    found = lookup(runs, phrases if fits_broadcast(phrases) else phrases.hint("merge"), "phrase", "left_semi")
+    found = lookup(runs, phrases, "phrase", "left_semi")
     firsts = summarize(found, ["text_no", "phrase"], skipped="min(skipped)")
     before = f"concat_ws('', slice(regexp_extract_all(text, {_TOKEN}, 0), 1, skipped))"
     return firsts.join(texts, "text_no").selectExpr(

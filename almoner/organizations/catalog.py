@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.keywords import keyword_set, keyword_text
 from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import lookup
+from almoner.operators.joins import attach, lookup
 from almoner.operators.merges import first_per_key, upsert_columns
 from almoner.operators.numbering import highest, number_rows
 
@@ -68,7 +68,7 @@ def get_or_create(targets: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Da
     """
     named = summarize(catalog, ["name AS donation_target"], live_id="min(id)")
     found, last_id = concurrently(
-        lambda: materialize(lookup(targets, named, "donation_target")),
+        lambda: materialize(attach(targets, named, "donation_target")),
         lambda: highest(catalog.select("id")),
     )
     created = number_rows(found.where("live_id IS NULL"), ["target_key"], "org_id", last_id).rows

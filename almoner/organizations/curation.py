@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.frames import materialize, summarize
 from almoner.operators.graphs import connected_components
-from almoner.operators.joins import lookup, tiled_join
+from almoner.operators.joins import attach, lookup, tiled_join
 from almoner.operators.numbering import number_rows
 from almoner.operators.phrase_search import find_phrases
 from almoner.operators.trigram_similarity import similar_texts
@@ -18,7 +18,7 @@ def unmatched_targets(targets: DataFrame, catalog: DataFrame) -> DataFrame:
     """The targets that have no alias within their budget."""
     targets, matcher = prepare_matching(targets, catalog)
     matched = matcher.near_aliases(targets).select("target_key")
-    return lookup(targets, matched, "target_key", "left_anti")
+    return attach(targets, matched, "target_key", "left_anti")
 
 
 def worklist(donations: DataFrame, catalog: DataFrame, rules: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def worklist(donations: DataFrame, catalog: DataFrame, rules: DataFrame) -> Data
         donors="count(DISTINCT contact_id)",
     )
     unmatched = unmatched_targets(collect_targets(donations).drop("spellings"), catalog)
-    undecided = lookup(unmatched, decided.distinct(), "target_key", "left_anti")
+    undecided = attach(unmatched, decided.distinct(), "target_key", "left_anti")
     most_used = [F.desc("donations"), "target_key"]
     return number_rows(undecided.join(givers, "target_key"), most_used, "priority").rows
 
@@ -42,7 +42,7 @@ def spelling_clusters(targets: DataFrame) -> DataFrame:
     """
     targets = materialize(targets)
     merged = connected_components(mutually_near(targets.select("target_key")))
-    members = lookup(targets, merged.toDF("target_key", "component"), "target_key").selectExpr(
+    members = attach(targets, merged.toDF("target_key", "component"), "target_key").selectExpr(
         "target_key", "donations", "coalesce(component, target_key) AS component"
     )
     clusters = summarize(
@@ -58,7 +58,7 @@ def spelling_clusters(targets: DataFrame) -> DataFrame:
 def near_duplicates(catalog: DataFrame) -> DataFrame:
     """Every pair of organizations whose lowercased names are within both of their budgets."""
     bearers = catalog.selectExpr("lower(name) AS text", "struct(id, name) AS org")
-    near = materialize(mutually_near(bearers.select("text").distinct()))
+    near = mutually_near(materialize(bearers.select("text").distinct()))
     halves = lookup(bearers.toDF("a", "one"), near, "a", "inner")
     return (
         tiled_join(halves, bearers.toDF("b", "other"), ["b"])

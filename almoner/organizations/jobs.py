@@ -7,7 +7,7 @@ from almoner.export.schema import RECURRING_DONATIONS
 from almoner.functions.json_values import as_text, json_type
 from almoner.functions.keywords import keyword_text
 from almoner.operators.frames import concurrently, materialize, observed, spread, summarize
-from almoner.operators.joins import lookup, mark_present
+from almoner.operators.joins import attach, lookup, mark_present
 from almoner.organizations import curation
 from almoner.organizations.catalog import (
     aliases_of,
@@ -110,7 +110,7 @@ def best_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     targets, matcher = prepare_matching(_targets(tables), tables["org_catalog"])
     contenders = summarize(matcher.pairs(targets), ["target_key", "org_id"], distance="min(distance)")
     best = summarize(contenders, ["target_key"], best="min(struct(distance, org_id))", n="count(1)")
-    return lookup(targets, best, "target_key").selectExpr(
+    return attach(targets, best, "target_key").selectExpr(
         "target_key", "best.org_id", "best.distance", "coalesce(n, 0) AS contenders"
     )
 
@@ -150,7 +150,7 @@ def apply_keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the catalog with the curated keyword lists merged in and unknown names created."""
     tables = Tables(spark, data_dir)
     merge = merge_keywords(tables["org_catalog"], tables["org_rules"])
-    return lookup(merge.catalog, merge.reached, "id").selectExpr(
+    return attach(merge.catalog, merge.reached, "id").selectExpr(
         "name",
         "IF(created, NULL, id) AS live_id",
         "coalesce(rules, 0) AS rules",
@@ -172,7 +172,8 @@ def teach_rule_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the keywords of organizations once they learn the targets sent to them by name."""
     tables = Tables(spark, data_dir)
     catalog = tables["org_catalog"]
-    hits = asking_rules(tables["org_rules"], catalog).where("name_id IS NOT NULL")
+    rules = tables["org_rules"].selectExpr("*", "lower(remap_to) AS name_key")
+    hits = lookup(rules, oldest_by_name(catalog), "name_key", "inner")
     taught = teach_keywords(catalog, hits.withColumnRenamed("name_id", "org_id"))
     return taught.where("hits IS NOT NULL").selectExpr(
         "id AS org_id", "hits", "array_join(sort_array(keywords), ',') AS keywords"
@@ -198,7 +199,7 @@ def unmatched_target_worklist(
     tables = Tables(spark, data_dir)
     listed = curation.worklist(tables["staged_donations"], tables["org_catalog"], tables["org_rules"])
     with Store(spark, out_dir).transaction() as stored:
-        write_sheet(listed.orderBy("priority"), "org_rules", stored.attach("org_rules_sheet"))
+        write_sheet(listed.orderBy("priority"), "org_rules", stored.files_path("org_rules_sheet"))
     return listed
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.keywords import keyword_set, split_keywords
 from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import lookup
+from almoner.operators.joins import attach
 from almoner.operators.numbering import highest, number_rows
 from almoner.organizations.catalog import catalog_rows, oldest_by_name
 
@@ -41,13 +41,13 @@ def merge_keywords(catalog: DataFrame, rules: DataFrame) -> KeywordMerge:
         added="collect_set(keyword)",
     )
     additions, last_id = concurrently(
-        lambda: materialize(lookup(additions, oldest_by_name(catalog), "name_key")),
+        lambda: materialize(attach(additions, oldest_by_name(catalog), "name_key")),
         lambda: highest(catalog.select("id")),
     )
     created = number_rows(additions.where("name_id IS NULL"), ["first_rule_no"], "id", last_id).rows
     found = additions.where("name_id IS NOT NULL").selectExpr("*", "name_id AS id")
     keywords = F.expr(f"IF(added IS NULL, keywords, {keyword_set('keywords', 'added')})")
-    updated = lookup(catalog, found.select("id", "added"), "id").withColumn("keywords", keywords)
+    updated = attach(catalog, found.select("id", "added"), "id").withColumn("keywords", keywords)
     return KeywordMerge(
         updated.drop("added").unionByName(catalog_rows(created, keyword_set("added"))),
         found.unionByName(created).selectExpr(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from almoner.functions.keywords import keyword_set
 from almoner.operators.frames import concurrently, materialize, materialize_with, summarize
 from almoner.operators.graphs import least_upstream
-from almoner.operators.joins import lookup, mark_present
+from almoner.operators.joins import attach, lookup, mark_present
 from almoner.operators.numbering import highest, number_rows, with_previous
 from almoner.organizations.catalog import catalog_rows, find_organizations
 
@@ -74,7 +74,7 @@ def teach_keywords(catalog: DataFrame, hits: DataFrame) -> DataFrame:
     )
     lowered = keyword_set("transform(keywords, keyword -> lower(keyword))", "asked", "lessons")
     keywords = F.expr(f"IF(hits IS NULL, keywords, concat({lowered}, last_lesson))")
-    taught = lookup(catalog, learned, "id").withColumn("keywords", keywords)
+    taught = attach(catalog, learned, "id").withColumn("keywords", keywords)
     return taught.select(*catalog.columns, "hits")
 
 
@@ -145,4 +145,4 @@ def _with_lowest_holder(rules: DataFrame) -> DataFrame:
         "node", "explode_outer(array_compact(array(previous, source))) AS parent", "label"
     )
     answers = least_upstream(graph).where("NOT node.teaches").selectExpr("node.rule_no", "label")
-    return lookup(rules, answers, "rule_no").selectExpr(*rules.columns, "coalesce(label, known) AS org")
+    return attach(rules, answers, "rule_no").selectExpr(*rules.columns, "coalesce(label, known) AS org")

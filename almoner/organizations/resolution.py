@@ -8,7 +8,7 @@ from almoner.functions.keywords import split_keywords
 from almoner.operators.constraints import dangling_keys, require_none
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import lookup, mark_present
+from almoner.operators.joins import attach, mark_present
 from almoner.organizations.catalog import aliases_of, get_or_create
 from almoner.organizations.keyword_rules import merge_keywords
 from almoner.organizations.matching import (
@@ -88,7 +88,7 @@ def resolve_targets(
     fuzzy_wins = f"distance IS NOT NULL AND (rule_no IS NULL OR NOT {protect_curated})"
     evidence = ["target_key", "donation_target", "donations", "rule_no", "rule_org_id", "distance"]
     matched = materialize(
-        lookup(lookup(targets, decisions, "target_key"), nearest, "target_key").selectExpr(
+        attach(attach(targets, decisions, "target_key"), nearest, "target_key").selectExpr(
             *evidence,
             f"IF({fuzzy_wins}, org_id, rule_org_id) AS org_id",
             f"""CASE WHEN {fuzzy_wins} THEN 'fuzzy' WHEN rule_no IS NOT NULL THEN 'rule'

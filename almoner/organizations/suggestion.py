@@ -45,7 +45,8 @@ class Suggester:
 
     def suggest(self, texts: DataFrame) -> DataFrame:
         """(text, suggested_id, score) for the distinct texts of one column that hold any clue."""
-        voters = lookup(_with_clues(texts.toDF("text").distinct()), self.clues, "clue", "inner")
+        clues = _with_clues(materialize(texts.toDF("text").distinct()))
+        voters = lookup(clues, self.clues, "clue", "inner", exploded=True)
         votes = summarize(voters, ["text", "org_id"], votes="sum(weight)")
         return summarize(
             votes,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from almoner.operators.frames import materialize
-from almoner.operators.joins import lookup, mark_present, tiled_join
+from almoner.operators.joins import attach, lookup, mark_present, tiled_join
 from almoner.operators.merges import absent_rows, mark_repeats
 from almoner.people.state import Changes, PeopleState, email_holders
 from almoner.staging.cleansing import with_name_key
@@ -44,7 +44,7 @@ def new_addresses(judged: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def apply_candidates(judged: DataFrame, state: PeopleState) -> Changes:
     """Link confirmed donors who are still unmapped. Their emails are filed either way."""
-    links = lookup(confirmed_links(judged), state.person_map.select("entity_id"), "entity_id", "left_anti")
+    links = attach(confirmed_links(judged), state.person_map.select("entity_id"), "entity_id", "left_anti")
     filed = materialize(new_addresses(judged, state.addresses).drop("rule_no"))
     return Changes(links, filed, state.last_id)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators.frames import concurrently, materialize, observed, summarize
-from almoner.operators.joins import lookup
+from almoner.operators.joins import attach, lookup
 from almoner.operators.merges import one_sided_keys
 from almoner.people import candidates, conflicts, remaps
 from almoner.people.linkage import link_unknown_people
@@ -36,7 +36,7 @@ def migrated_registry(spark: SparkSession, data_dir: str, out_dir: str | None =
     founder = "max(IF(new_registration, entity_id, NULL))"
     donors = summarize(live["person_map"], ["person_id AS id"], donors="count(1)", founder=founder)
     addresses = summarize(live["addresses"], ["person_id AS id"], addresses="count(1)")
-    return lookup(lookup(live["registry"], donors, "id"), addresses, "id").selectExpr(
+    return attach(attach(live["registry"], donors, "id"), addresses, "id").selectExpr(
         "IF(founder IS NULL, 'registry', 'donor') AS origin",
         "coalesce(founder, id) AS origin_id",
         "lower(email) AS primary_email",
@@ -200,7 +200,7 @@ def propose_merge_candidates(
     with Store(spark, out_dir).transaction() as stored:
         stored.replace(proposed_pairs=pairs)
         unseen = stored["proposed_pairs"].where("NOT reviewed")
-        write_sheet(unseen, "merge_candidates", stored.attach("merge_candidates_sheet"))
+        write_sheet(unseen, "merge_candidates", stored.files_path("merge_candidates_sheet"))
     return stored["proposed_pairs"].select(
         "entity_id", "person_id", "email", "person_email", "same_birth_date", "reviewed"
     )

@@ -182,7 +182,7 @@ def _compared_pairs(unknown: DataFrame, known: DataFrame) -> DataFrame:
         alike="count(1)",
     )
     asking = spread(unknown, "id").selectExpr("id AS entity_id", keys)
-    met = lookup(asking, materialize(groups.drop("gaps")), "agreement", "inner")
+    met = lookup(asking, materialize(groups.drop("gaps")), "agreement", "inner", exploded=True)
     pairs = summarize(met, ["entity_id", "person_id"], alike="min(alike)")
     pairs = lookup(pairs, known.selectExpr("id AS person_id", "struct(*) AS b"), "person_id")
     pairs = pairs.join(unknown.selectExpr("id AS entity_id", "struct(*) AS a"), "entity_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from almoner.operators.frames import concurrently, materialize, summarize
 from almoner.operators.graphs import follow_pointers
-from almoner.operators.joins import lookup
+from almoner.operators.joins import attach, lookup
 from almoner.operators.merges import first_per_key, mark_repeats
 from almoner.operators.numbering import number_rows
 from almoner.people.state import Changes, PeopleState, address_owners, email_holders, registry_rows
@@ -62,7 +62,7 @@ def apply_remaps(judged: DataFrame, donors: DataFrame, state: PeopleState) -> Ch
     )
     root_people = founders.selectExpr("rule_no AS root", "person_id", "rule_no AS registered_by")
     root_people = root_people.union(roots.dropna().selectExpr("*", "NULL"))
-    rooted = lookup(filings, trees, "rule_no").selectExpr(
+    rooted = attach(filings, trees, "rule_no").selectExpr(
         "email_key", "email", "coalesce(root, rule_no) AS root"
     )
     filed = materialize(lookup(rooted, root_people, "root").drop("root"))
@@ -73,7 +73,7 @@ def apply_remaps(judged: DataFrame, donors: DataFrame, state: PeopleState) -> Ch
         links,
         filed.select("email", "person_id"),
         last_id,
-        registered=registry_rows(lookup(names, founders, "entity_id", "inner")),
+        registered=registry_rows(attach(names, founders, "entity_id", "inner")),
         primaries=summarize(links, ["person_id AS id"], email="max_by(preferred_email, rule_no)"),
     )
 

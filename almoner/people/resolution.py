@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from almoner.operators.constraints import require_none
 from almoner.operators.frames import concurrently, materialize, observed, summarize
-from almoner.operators.joins import lookup, mark_present
+from almoner.operators.joins import attach, lookup, mark_present
 from almoner.operators.merges import one_sided_keys, update_from
 from almoner.people.candidates import apply_candidates, judge_candidates
 from almoner.people.registration import find_or_register
@@ -59,7 +59,7 @@ def resolve_people(
     state = state.after(apply_candidates(candidates, state))
     state = state.after(find_or_register(state.unmapped(donors), state))
 
-    linked = lookup(donors, state.person_map.selectExpr("entity_id AS id", "person_id"), "id")
+    linked = attach(donors, state.person_map.selectExpr("entity_id AS id", "person_id"), "id")
     dated = with_birth_dates(state.registry, donor_birth_dates(linked), keep_known_birth_dates)
     person_map = _with_primary_emails(state, remapped.primaries)
     unapplied = _unapplied_rules(remaps, candidates, remapped.links)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from almoner.operators.frames import empty_frame, summarize
-from almoner.operators.joins import lookup
+from almoner.operators.joins import attach, lookup
 from almoner.operators.merges import first_per_key, update_from
 from almoner.operators.numbering import highest
 
@@ -63,7 +63,7 @@ class PeopleState:
 
     def unmapped(self, donors: DataFrame) -> DataFrame:
         """The donors who have no crosswalk row yet."""
-        return lookup(donors, self.person_map.selectExpr("entity_id AS id"), "id", "left_anti")
+        return attach(donors, self.person_map.selectExpr("entity_id AS id"), "id", "left_anti")
 
     def tables(self) -> dict[str, DataFrame]:
         return {"registry": self.registry, "addresses": self.addresses, "person_map": self.person_map}

@@ -1,6 +1,7 @@
 """A Spark session for the jobs. They give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,4 +17,18 @@ SETTINGS = {
 
 def build_session(name: str = "almoner", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and partitions are left to the cluster."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()
+
+
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

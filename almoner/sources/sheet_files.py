@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.functions.csv_fields import join_record, split_record
 from almoner.functions.text import literal, literals
 from almoner.operators.frames import summarize, union_all
-from almoner.operators.joins import lookup, measured
+from almoner.operators.joins import attach, measured
 from almoner.sources.raw_files import read_files, with_volumes, write_lines
 from almoner.sources.tables import SHEET_COLUMNS
 
@@ -39,7 +39,7 @@ def split_records(sheets: DataFrame) -> DataFrame:
         WHEN cells IS NULL THEN 'unclosed_quote'
         WHEN size(cells) <> CASE table_name {widths} END THEN 'wrong_field_count' END"""
     return (
-        lookup(sheets.where("csv_text <> ''"), headers, "record_no", "left_anti")
+        attach(sheets.where("csv_text <> ''"), headers, "record_no", "left_anti")
         .selectExpr(
             "file_name",
             f"{table_of('file_name')} AS table_name",

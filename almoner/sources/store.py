@@ -88,7 +88,7 @@ class Transaction(Snapshot):
             folders = [f"{name}/{parts[table]}"] if table in parts else []
             self._record(table, schema_text(rows, shown), folders, table in append)
 
-    def attach(self, label: str) -> str:
+    def files_path(self, label: str) -> str:
         """A path for files that are not a table, such as CSV. The mark ``label`` points to it."""
         self.marks[label] = f"{self.folder.path}/{label}"
         log.info("%s: %s", label, self.marks[label])

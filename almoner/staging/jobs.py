@@ -57,7 +57,7 @@ def load_rule_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     sheets = Tables(spark, data_dir)["rule_sheets"]
     with Store(spark, out_dir).transaction() as staging:
-        folder = staging.attach("sheet_files")
+        folder = staging.files_path("sheet_files")
         left_out = write_sheet_folder(sheets, folder)
         loaded = load_sheets(read_sheet_folder(spark, folder).unionByName(left_out))
         staging.replace(**loaded.rules, rejected_rule_records=loaded.rejected)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from almoner.donations.facts import FACT_COLUMNS, with_fact_values
 from almoner.functions.time import day_of
 from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import lookup, measured
+from almoner.operators.joins import attach, lookup, measured
 from almoner.operators.merges import upsert_columns
 from almoner.operators.numbering import highest, number_rows
 from almoner.organizations.catalog import alias_owners, aliases_of, catalog_rows
@@ -53,7 +53,7 @@ def divert_repeated_hashes(donations: DataFrame, store: Store) -> DataStreamWrit
             hashes = rivals.select("md5_hash").distinct()
             rivals = rivals.unionByName(lookup(tables["accepted"], hashes, "md5_hash", "left_semi"))
         firsts = summarize(rivals, ["md5_hash"], id="min(id)", n="count(1)").where("n > 1")
-        originals = lookup(rivals, measured(firsts.select("id")), "id", "left_semi").selectExpr(
+        originals = attach(rivals, measured(firsts.select("id")), "id", "left_semi").selectExpr(
             "md5_hash", "id AS first_id", f"{_CONTENT} AS first_content"
         )
         judged = lookup(batch, measured(originals), "md5_hash").selectExpr(
@@ -96,7 +96,7 @@ def keep_target_map(donations: DataFrame, store: Store) -> DataStreamWriter:
         )
         owners = alias_owners(aliases_of(catalog)).toDF("target_key", "owner")
         targets = materialize(
-            lookup(targets, owners, "target_key").selectExpr(
+            attach(targets, owners, "target_key").selectExpr(
                 *columns,
                 "IF(org_id IS NULL, owner, live_id) AS live_id",
                 "coalesce(org_id, owner) AS org_id",
@@ -130,7 +130,7 @@ class FactLinker:
 
     def _link(self, batch: DataFrame, tables: Transaction) -> None:
         keyed = batch.selectExpr("*", "nullif(lower(target), '') AS target_key")
-        nearest = self._matcher.best(keyed.select("target_key").distinct())
+        nearest = self._matcher.best(measured(keyed.select("target_key").distinct()))
         organizations = nearest.selectExpr("target_key", "org_id AS organization_id")
         linked = lookup(keyed, self._people, "contact_id")
         reason = """CASE WHEN kept IS NULL THEN 'no_donor' WHEN person_id IS NULL THEN 'no_person'

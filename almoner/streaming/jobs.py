@@ -12,12 +12,17 @@ from almoner.functions.keywords import keyword_text
 from almoner.operators.frames import summarize
 from almoner.operators.joins import lookup
 from almoner.organizations.catalog import with_org_name
+from almoner.session import temporarily
 from almoner.sources.store import Store
 from almoner.sources.tables import Tables
 from almoner.staging.cleansing import staged_donors
 from almoner.streaming import donations, records
 from almoner.streaming.replay import replay
 
+# The totals' state is one row per day and currency whatever the volume, and every partition of it
+# costs files in every batch.
+TOTALS_STATE_PARTITIONS = 8
+
 
 def stream_export_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -102,5 +107,6 @@ def stream_daily_totals(
 ) -> DataFrame:
     """Keep control totals per donation day and currency, however late a donation arrives."""
     arriving = Tables(spark, data_dir)["staged_donations"]
-    stored = replay(arriving, "id", Store(spark, out_dir), donations.keep_daily_totals)
+    with temporarily(spark, {"spark.sql.shuffle.partitions": str(TOTALS_STATE_PARTITIONS)}):
+        stored = replay(arriving, "id", Store(spark, out_dir), donations.keep_daily_totals)
     return stored["daily_totals"]

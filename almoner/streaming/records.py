@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from almoner.export.conversion import typed_records
 from almoner.export.normalize import NormalizedExport
 from almoner.export.schema import DONATIONS, PERSON
-from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import lookup, mark_present
+from almoner.operators.frames import concurrently, materialize
+from almoner.operators.joins import attach, mark_present
 from almoner.operators.merges import mark_repeats
 from almoner.organizations.keyword_rules import merge_keywords
 from almoner.people.registration import find_or_register
@@ -41,8 +41,8 @@ def ingest_export(export: DataFrame, store: Store) -> DataStreamWriter:
             WHEN {repeated} THEN 'repeated' END AS outcome"""
         refused = judged.selectExpr("record_no", "entity_id", outcome).where("outcome IS NOT NULL")
         refused = materialize(refused)
-        accepted = normalized.keeping(lookup(normalized.records, refused, "record_no", "left_anti"))
-        quarantined = lookup(batch, refused, "record_no", "inner")
+        accepted = normalized.keeping(attach(normalized.records, refused, "record_no", "left_anti"))
+        quarantined = attach(batch, refused, "record_no", "inner")
         tables.append(**accepted.staging_tables(), quarantined_records=quarantined)
 
     return into_store(export, store, "export", ingest)

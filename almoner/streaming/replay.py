@@ -10,6 +10,8 @@ from almoner.sources.store import Snapshot, Store
 
 DELIVERIES = 3
 BOUNDARY_ACCURACY = 100
+# A sorted table gives each delivery few files. Small row groups let many tasks share one.
+ROW_GROUP_BYTES = 4 << 20
 
 
 def replay(
@@ -28,8 +30,9 @@ def replay(
     spark = table.sparkSession
     if "replay" not in store.snapshot().marks:
         with store.transaction() as transaction:
-            pending = f"{transaction.attach('replay')}/pending"
-            _in_deliveries(table, order_by, deliveries).write.partitionBy("delivery").parquet(pending)
+            pending = f"{transaction.files_path('replay')}/pending"
+            output = _in_deliveries(table, order_by, deliveries).write.partitionBy("delivery")
+            output.option("parquet.block.size", ROW_GROUP_BYTES).parquet(pending)
     folder = Folder(spark, store.snapshot().marks["replay"])
     folder.make("inbox")
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)

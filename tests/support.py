@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from almoner import cross_checks
 from almoner.operators import blocking, joins
+from almoner.session import temporarily
 from almoner.sources import raw_files
 from almoner.sources.tables import SCHEMAS
 
@@ -25,18 +26,6 @@ def for_jobs(*jobs):
     return pytest.mark.parametrize("job", jobs)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @contextmanager
 def as_if_large(spark):
     """Lower every size limit, so that small inputs are shuffled, salted and cut as huge ones are."""
@@ -44,7 +33,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, nothing_is_small), pytest.MonkeyPatch.context() as patch:
+    with temporarily(spark, nothing_is_small), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "SKEW_FREE_BYTES", 1_000)
         patch.setattr(joins, "SMALLEST_SAMPLE", 0.5)
         patch.setattr(joins, "ROWS_PER_SALT", 10)

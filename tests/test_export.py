@@ -110,7 +110,7 @@ def test_a_large_file_continues_in_volumes_that_are_arrays_too(spark, export, la
 
 
 def test_downloaded_arrays_and_lines_are_numbered_by_file_and_position(spark, tmp_path):
-    (tmp_path / "b+ 2.json").write_text('[\n {"id": 3},\n 7, {"id": 4, "new": [1]}\n]')
+    (tmp_path / "b+ 2.json").write_text('[\n {"id": 3},\n 7, {"id": 4, "new": [1]}\n]', "utf-8-sig")
     (tmp_path / "a.jsonl").write_text('{"id": 1}\n\n{"id": 2, "cut\n')
     assert tuples(read_raw_records(spark, str(tmp_path))) == [
         (1, "a.jsonl", '{"id": 1}'),

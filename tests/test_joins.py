@@ -1,7 +1,8 @@
 import pytest
 
 from almoner.operators.joins import lookup, mark_present, tiled_join
-from tests.support import largest_task_share, plan_of, settings, tuples
+from almoner.session import temporarily
+from tests.support import largest_task_share, plan_of, tuples
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def test_a_hot_key_is_spread_over_tasks(skewed, table, large):
 
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed, table):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, table, "key"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert "Broadcast" not in plan_of(lookup(skewed, table, "key"))
 
 
