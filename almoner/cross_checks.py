@@ -22,7 +22,8 @@ DECLARED_KEYS_SQL = (
 )
 
 _RELATIONS = {"declared_keys": DECLARED_KEYS_SQL} | {
-    path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")
+    path.stem: path.read_text(encoding="utf-8")
+    for path in Path(__file__).parent.glob("*/sql/*.sql")
 }
 
 
@@ -31,7 +32,7 @@ def exists(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """One self-contained query for a relation, with all that it uses as common table expressions."""
+    """A self-contained query for a relation, with all that it uses in a WITH clause."""
     relations: dict[str, str] = {}
 
     def add(relation: str) -> None:

@@ -37,7 +37,9 @@ def link_donations(
     Targets are linked ignoring case. With ``exact_spelling`` only the one spelling in the target
     map is linked, which loses the donations that ``spelling_losses`` counts.
     """
-    keyed = donations.selectExpr("*", f"{'target' if exact_spelling else 'lower(target)'} AS spelled")
+    keyed = donations.selectExpr(
+        "*", f"{'target' if exact_spelling else 'lower(target)'} AS spelled"
+    )
     people = person_map.selectExpr("entity_id AS contact_id", "person_id")
     organizations = target_map.selectExpr(
         f"{'donation_target' if exact_spelling else 'target_key'} AS spelled",

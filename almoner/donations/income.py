@@ -37,7 +37,9 @@ def giving_per_period(income: DataFrame, donations: DataFrame) -> DataFrame:
     )
     gifts = donations.selectExpr(*account, f"{day_of('created_at')} AS day", "1 AS n", "amount")
     days = summarize(
-        gifts.union(bounds.selectExpr(*account, "day", "0", "NULL")).dropna(subset=[*account, "day"]),
+        gifts.union(bounds.selectExpr(*account, "day", "0", "NULL")).dropna(
+            subset=[*account, "day"]
+        ),
         [*account, "day"],
         n="sum(n)",
         amount="sum(amount)",

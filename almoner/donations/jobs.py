@@ -33,14 +33,18 @@ def dry_run_donation_load(
     tables = Tables(spark, data_dir)
     donations = tables["staged_donations"]
     judged = judge_people(tables["staged_people"], tables["do_not_import"])
-    checked = with_donor_kept(check_donations(donations, tables.codes("currency")), judged, donations)
+    checked = with_donor_kept(
+        check_donations(donations, tables.codes("currency")), judged, donations
+    )
     outcome = f"""CASE WHEN donor_kept IS NULL THEN 'unknown_donor'
         WHEN NOT donor_kept THEN 'removed_donor' ELSE coalesce({DONATION_FAULT}, 'loadable') END"""
     rows = with_fact_values(checked).selectExpr(
         "id", "contact_id", "currency_code", "amount", "donation_date", f"{outcome} AS outcome"
     )
     routed, offered = observed(
-        rows.selectExpr("*", "IF(outcome = 'loadable', 'trial_facts', 'trial_rest') AS destination"),
+        rows.selectExpr(
+            "*", "IF(outcome = 'loadable', 'trial_facts', 'trial_rest') AS destination"
+        ),
         loadable="count_if(outcome = 'loadable')",
     )
     with Store(spark, out_dir).transaction() as trial:
@@ -97,8 +101,12 @@ def backfill_reported_income(
     tables = Tables(spark, data_dir)
     person = PERSON.only("id", "email")
     records = materialize(typed_records(tables["donor_export"], [person, REPORTED_INCOME]))
-    linked = link_income(rows_of(records, REPORTED_INCOME), rows_of(records, person), tables["addresses"])
-    routed = linked.selectExpr("*", "IF(outcome = 'linked', 'income', 'unlinked_income') AS destination")
+    linked = link_income(
+        rows_of(records, REPORTED_INCOME), rows_of(records, person), tables["addresses"]
+    )
+    routed = linked.selectExpr(
+        "*", "IF(outcome = 'linked', 'income', 'unlinked_income') AS destination"
+    )
     with Store(spark, out_dir).transaction() as live:
         live.route(routed, {"income": linked.columns, "unlinked_income": linked.columns})
     return live["income"].union(live["unlinked_income"]).drop("contact_id", "pledge_percentage")

@@ -14,7 +14,7 @@ JSON_TYPES = ("null", "text", "number", "boolean", "nested")
 
 
 def record_checklist(records: DataFrame) -> DataFrame:
-    """Reduce audited typed records to their own faults and the keys that other rows may clash with."""
+    """Reduce audited typed records to their own faults and the keys that are still to check."""
     strays = [f"({t.name} IS NOT NULL AND NOT {t.name}.entity_id <=> person.id)" for t in GROUPS]
     strays += [
         f"exists({t.name}, row -> row IS NOT NULL AND NOT row.contact_id <=> person.id)"
@@ -49,7 +49,7 @@ def record_faults(checklist: DataFrame, currencies: DataFrame) -> DataFrame:
     faulty = {
         "bad_currency": lookup(codes, currencies, "code", "left_anti"),
         "repeated_id": mark_repeats(ids, "id", "record_no").where("repeated"),
-        "repeated_hash": mark_repeats(hashes, "md5_hash", "struct(record_no, at)").where("repeated"),
+        "repeated_hash": mark_repeats(hashes, "md5_hash", "(record_no, at)").where("repeated"),
     }
     clashes = union_all(
         rows.selectExpr("record_no", f"{literal(fault)} AS fault") for fault, rows in faulty.items()
@@ -89,12 +89,11 @@ def ragged_fields(export: DataFrame) -> DataFrame:
     """
     keys = [table.array_key for table in CHILDREN]
     arrays = ", ".join(
-        f"({literal(key)} AS array_name, array_compact({elements(f'record.{key}', ANY_KEYS)}) AS objects)"
-        for key in keys
+        f"{literal(key)}, array_compact({elements(f'record.{key}', ANY_KEYS)})" for key in keys
     )
     cells = (
         object_records(spread(export, "record_no"), declared_keys(keys))
-        .selectExpr(f"inline(array({arrays}))")
+        .selectExpr(f"stack({len(keys)}, {arrays}) AS (array_name, objects)")
         .selectExpr("*", "map_keys(get(objects, 0)) AS first_keys")
         .selectExpr("array_name", "first_keys", "explode(objects) AS object")
         .selectExpr("*", "explode(array_union(first_keys, map_keys(object))) AS json_key")

@@ -51,13 +51,21 @@ def typed_records(
 
     audit = []
     if audited:
-        audit = [f"{is_filled('record.id')} AS has_id", f"{_issues(keys, scalars, children)} AS issues"]
+        audit = [
+            f"{is_filled('record.id')} AS has_id", f"{_issues(keys, scalars, children)} AS issues"
+        ]
     return (
         parse_records(spread(export, "record_no"), declared_keys(keys))
-        .selectExpr("*", *scalars.columns(), *(f"{_elements(t)} AS _raw_{t.name}" for t in children))
-        .selectExpr("*", *(f"get(array_compact(_raw_{t.name}), 0) AS _first_{t.name}" for t in children))
+        .selectExpr(
+            "*", *scalars.columns(), *(f"{_elements(t)} AS _raw_{t.name}" for t in children)
+        )
+        .selectExpr(
+            "*", *(f"get(array_compact(_raw_{t.name}), 0) AS _first_{t.name}" for t in children)
+        )
         .selectExpr("*", *(f"{rows(table)} AS {table.name}" for table in tables))
-        .selectExpr("record_no", "record IS NOT NULL AS readable", *(t.name for t in tables), *audit)
+        .selectExpr(
+            "record_no", "record IS NOT NULL AS readable", *(t.name for t in tables), *audit
+        )
     )
 
 
@@ -120,10 +128,9 @@ def _issues(keys: Iterable[str], scalars: _Scalars, children: Sequence[Table]) -
             for f in table.fields
             if not f.kind.lenient
         )
-        found += [
-            f"flatten(transform({as_maps}, (element, at) -> {undeclared}))",
-            f"flatten(zip_with(_raw_{table.name}, {table.name}, (element, row) -> array({misfits})))",
-        ]
+        raw_and_typed = f"_raw_{table.name}, {table.name}"
+        found.append(f"flatten(transform({as_maps}, (element, at) -> {undeclared}))")
+        found.append(f"flatten(zip_with({raw_and_typed}, (element, row) -> array({misfits})))")
     return f"IF(record IS NULL, array(), array_compact(concat({', '.join(found)})))"
 
 

@@ -30,7 +30,7 @@ def group_values(export: DataFrame) -> DataFrame:
         substring_index({after_group}, {separator}, 1) AS b, entry.value)"""
     cell = f"""struct({_renamed("part.a", STAGED_GROUP_NAMES)} AS table_name,
         {_renamed("part.b", STAGED_COLUMN_NAMES)} AS column_name, part.value,
-        array_contains(array({literals(FLAG_KEYS)}), concat_ws({separator}, part.a, part.b)) AS flag)"""
+        concat_ws({separator}, part.a, part.b) IN ({literals(FLAG_KEYS)}) AS flag)"""
     names = f"transform(cells, cell -> concat_ws({separator}, cell.table_name, cell.column_name))"
     winners = """IF(size(array_distinct(names)) = size(names), cells,
         filter(cells, (cell, at) -> array_position(names, names[at]) = at + 1))"""

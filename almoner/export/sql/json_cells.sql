@@ -28,7 +28,8 @@ SELECT *,
         WHEN kind = 'integer' AND regexp_full_match(cell, '[+-]?[0-9]+') THEN
             IF(sql_type = 'INT', try_cast(cell AS INTEGER), try_cast(cell AS BIGINT))::VARCHAR
         WHEN kind IN ('decimal', 'unix_seconds')
-            AND (value_type = 'number' OR regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'))
+            AND (value_type = 'number'
+                OR regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'))
             AND (kind = 'decimal' OR try_cast(cell AS DOUBLE) BETWEEN -62135596800 AND 253402300799)
             THEN try_cast(cell AS DECIMAL(38, 9))::VARCHAR
         WHEN kind = 'date' AND regexp_full_match(cell, '\d{4}-\d\d-\d\d') THEN

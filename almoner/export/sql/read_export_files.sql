@@ -1,6 +1,7 @@
 -- uses: json_objects
 SELECT file_name, count(doc) AS records, count(*) - count(doc) AS unreadable,
-    count(*) FILTER (json_type(doc, '$.email') = 'VARCHAR' AND (doc ->> 'email') <> '') AS with_email,
+    count(*) FILTER (json_type(doc, '$.email') = 'VARCHAR' AND (doc ->> 'email') <> '')
+        AS with_email,
     sum(coalesce(json_array_length(doc, '$.donations'), 0))::BIGINT AS donations,
     sum(coalesce(json_array_length(doc, '$.reportedIncome'), 0))::BIGINT AS incomes,
     sum(coalesce(json_array_length(doc, '$.recurringDonations'), 0))::BIGINT AS recurrences

@@ -35,7 +35,9 @@ def dangling_keys(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame
 
 def offending_texts(rows: DataFrame, offences: Mapping[str, str]) -> DataFrame:
     """Per column and text that meets its SQL condition: column_name, bad_text and occurrences."""
-    texts = rows.selectExpr(*(f"IF({bad}, {name}, NULL) AS {name}" for name, bad in offences.items()))
+    texts = rows.selectExpr(
+        *(f"IF({bad}, {name}, NULL) AS {name}" for name, bad in offences.items())
+    )
     found = texts.unpivot([], list(offences), "column_name", "bad_text").dropna()
     return summarize(found, ["column_name", "bad_text"], occurrences="count(1)")
 

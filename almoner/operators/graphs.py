@@ -71,7 +71,9 @@ def least_upstream(graph: DataFrame) -> DataFrame:
     forking and meeting again, one extra shortcut per node carries labels over growing distances,
     and the loop ends as soon as no label falls.
     """
-    edges = graph.selectExpr("node", "parent", "label", "false AS shortcut", "label AS label_before")
+    edges = graph.selectExpr(
+        "node", "parent", "label", "false AS shortcut", "label AS label_before"
+    )
     while True:
         nodes = summarize(
             edges,
@@ -107,5 +109,7 @@ def least_upstream(graph: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    columns = [f"coalesce(root, {name}) AS {name}" if name == column else name for name in rows.columns]
+    columns = [
+        f"coalesce(root, {name}) AS {name}" if name == column else name for name in rows.columns
+    ]
     return lookup(rows, roots.toDF(column, "root"), column).selectExpr(*columns)

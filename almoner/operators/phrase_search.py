@@ -33,7 +33,9 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         .where("get(is_word, skipped - 1) IS NOT TRUE")
         .selectExpr("*", f"explode(array({spans})) AS span")
         .where("skipped + span <= size(tokens) AND get(is_word, skipped + span) IS NOT TRUE")
-        .selectExpr("text_no", "skipped", "concat_ws('', slice(tokens, skipped + 1, span)) AS phrase")
+        .selectExpr(
+            "text_no", "skipped", "concat_ws('', slice(tokens, skipped + 1, span)) AS phrase"
+        )
     )
     found = lookup(runs, phrases, "phrase", "left_semi")
     firsts = summarize(found, ["text_no", "phrase"], skipped="min(skipped)")

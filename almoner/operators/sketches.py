@@ -24,7 +24,9 @@ def distinct_estimates(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
         name: f"struct(count({name}) AS filled, hll_sketch_agg({name}, {REGISTER_BITS}) AS sketch)"
         for name in values
     }
-    groups = summarize(rows.selectExpr(_MERGE_GROUP, *hashes), ["merge_group"], n="count(1)", **partial)
+    groups = summarize(
+        rows.selectExpr(_MERGE_GROUP, *hashes), ["merge_group"], n="count(1)", **partial
+    )
     profiles = ", ".join(
         f"""({literal(name)} AS column_name, coalesce(sum(n), 0) AS row_count,
             coalesce(sum({name}.filled), 0) AS filled,

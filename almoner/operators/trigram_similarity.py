@@ -39,7 +39,9 @@ def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> Da
     plausible = f"""greatest(bit_count(sketch ^ entry_sketch), abs(size - entry_size))
         <= (size + entry_size) * {unshared}D"""
     shared = f"size(array_intersect({ngrams('probe', 3)}, {ngrams('entry', 3)}))"
-    pairs = summarize(candidates.where(plausible), ["probe", "entry"], sizes="max(size + entry_size)")
+    pairs = summarize(
+        candidates.where(plausible), ["probe", "entry"], sizes="max(size + entry_size)"
+    )
     # Without this cut, Spark moves a null check on the costly intersection into the join.
     return (
         spread(materialize(pairs), "probe")
@@ -54,11 +56,15 @@ def _profiles(probes: DataFrame, entries: DataFrame, threshold: float) -> DataFr
     sides = entries.toDF("text").selectExpr("text", "true AS is_entry").union(
         probes.toDF("text").selectExpr("text", "false")
     )
-    texts = summarize(sides, ["text"], is_entry="bool_or(is_entry)", is_probe="bool_or(NOT is_entry)")
+    texts = summarize(
+        sides, ["text"], is_entry="bool_or(is_entry)", is_probe="bool_or(NOT is_entry)"
+    )
     grams = (
         spread(materialize(texts), "text")
         .selectExpr("*", f"explode({ngrams('text', 3)}) AS trigram")
-        .selectExpr(*texts.columns, f"shiftrightunsigned(xxhash64(trigram), {64 - HASH_BITS}) AS gram")
+        .selectExpr(
+            *texts.columns, f"shiftrightunsigned(xxhash64(trigram), {64 - HASH_BITS}) AS gram"
+        )
     )
     holders = measured(summarize(grams.where("is_entry"), ["gram"], holders="count(1)"))
     rarity = f"shiftleft(least(coalesce(holders, 0), {2 ** (63 - HASH_BITS) - 1}), {HASH_BITS})"

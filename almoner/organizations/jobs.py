@@ -64,7 +64,9 @@ def publish_organizations(
     )
     with Store(spark, f"{root}/staging").transaction() as staging:
         resolution.write(staging)
-    published = live.publish(org_catalog=upsert_catalog(live["org_catalog"], staging["org_catalog"]))
+    published = live.publish(
+        org_catalog=upsert_catalog(live["org_catalog"], staging["org_catalog"])
+    )
     return catalog_changes(resolution.live_catalog, published["org_catalog"])
 
 
@@ -108,7 +110,9 @@ def best_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the nearest organization for each target, and count how many were in the running."""
     tables = Tables(spark, data_dir)
     targets, matcher = prepare_matching(_targets(tables), tables["org_catalog"])
-    contenders = summarize(matcher.pairs(targets), ["target_key", "org_id"], distance="min(distance)")
+    contenders = summarize(
+        matcher.pairs(targets), ["target_key", "org_id"], distance="min(distance)"
+    )
     best = summarize(contenders, ["target_key"], best="min(struct(distance, org_id))", n="count(1)")
     return attach(targets, best, "target_key").selectExpr(
         "target_key", "best.org_id", "best.distance", "coalesce(n, 0) AS contenders"
@@ -187,7 +191,9 @@ def get_or_create_organizations(
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     store.seed(org_catalog=tables["org_catalog"])
     with store.transaction() as live:
-        targets, created = get_or_create(collect_targets(tables["staged_donations"]), live["org_catalog"])
+        targets, created = get_or_create(
+            collect_targets(tables["staged_donations"]), live["org_catalog"]
+        )
         live.append(org_catalog=created)
     return targets.selectExpr("target_key", "donation_target AS org_name", "live_id", "org_id")
 
@@ -197,7 +203,9 @@ def unmatched_target_worklist(
 ) -> DataFrame:
     """List the targets that nothing covers, most used first, and write them as a rule sheet."""
     tables = Tables(spark, data_dir)
-    listed = curation.worklist(tables["staged_donations"], tables["org_catalog"], tables["org_rules"])
+    listed = curation.worklist(
+        tables["staged_donations"], tables["org_catalog"], tables["org_rules"]
+    )
     with Store(spark, out_dir).transaction() as stored:
         write_sheet(listed.orderBy("priority"), "org_rules", stored.files_path("org_rules_sheet"))
     return listed
@@ -248,11 +256,15 @@ def suggest_rule_organizations(
     tables = Tables(spark, data_dir)
     rules = tables["org_rules"].where("donation_target <> ''")
     rules = lookup(
-        rules.selectExpr("rule_no", "lower(donation_target) AS text", "lower(remap_to) AS name_key"),
+        rules.selectExpr(
+            "rule_no", "lower(donation_target) AS text", "lower(remap_to) AS name_key"
+        ),
         oldest_by_name(tables["org_catalog"]),
         "name_key",
     )
-    rules = materialize(rules.selectExpr("rule_no", f"{HELD_OUT} AS held_out", "name_id AS label_id", "text"))
+    rules = materialize(
+        rules.selectExpr("rule_no", f"{HELD_OUT} AS held_out", "name_id AS label_id", "text")
+    )
     examples = rules.where("NOT held_out AND label_id IS NOT NULL").select("text", "label_id")
     suggestions = Suggester.fit(tables["org_catalog"], examples).suggest(rules.select("text"))
     tested = "held_out AND label_id IS NOT NULL"

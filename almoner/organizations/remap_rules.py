@@ -46,7 +46,9 @@ def remap_targets(catalog: DataFrame, rules: DataFrame) -> Remapping:
     answered, last_id = concurrently(
         lambda: _answer(asking_rules(rules, catalog)), lambda: highest(catalog.select("id"))
     )
-    creators = answered.where("found_by = 'created'").selectExpr("org", "rule_no", "remap_to AS name")
+    creators = answered.where("found_by = 'created'").selectExpr(
+        "org", "rule_no", "remap_to AS name"
+    )
     created = number_rows(creators, ["rule_no"], "id", last_id).rows
     resolved = lookup(answered, created.select("org", "id"), "org").selectExpr(
         "rule_no", "donation_target", "remap_to", "coalesce(id, org.number) AS org_id", "found_by"
@@ -145,4 +147,6 @@ def _with_lowest_holder(rules: DataFrame) -> DataFrame:
         "node", "explode_outer(array_compact(array(previous, source))) AS parent", "label"
     )
     answers = least_upstream(graph).where("NOT node.teaches").selectExpr("node.rule_no", "label")
-    return attach(rules, answers, "rule_no").selectExpr(*rules.columns, "coalesce(label, known) AS org")
+    return attach(rules, answers, "rule_no").selectExpr(
+        *rules.columns, "coalesce(label, known) AS org"
+    )

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from almoner.functions.keywords import split_keywords
+from almoner.functions.keywords import keyword_set, split_keywords
 from almoner.operators.constraints import dangling_keys, require_none
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.frames import concurrently, materialize, summarize
@@ -102,6 +102,6 @@ def resolve_targets(
 
 def _possible_aliases(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Every text that can be an alias once the rules have been applied."""
-    texts = f"concat(array(remap_to, donation_target), coalesce({split_keywords('keywords')}, array()))"
+    texts = keyword_set("array(remap_to, donation_target)", split_keywords("keywords"))
     from_rules = rules.selectExpr(f"explode({texts}) AS text").selectExpr("lower(text)")
     return aliases_of(catalog).select("alias_text").union(from_rules)

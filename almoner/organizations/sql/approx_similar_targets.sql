@@ -5,7 +5,10 @@ WITH texts AS (
     SELECT lower(name), id FROM org_catalog
 ), trigrams AS (
     SELECT text, org_id, len(runs) AS size, unnest(runs) AS trigram
-    FROM (SELECT *, list_distinct([text[i:i + 2] FOR i IN range(1, length(text) - 1)]) AS runs FROM texts)
+    FROM (
+        SELECT *, list_distinct([text[i:i + 2] FOR i IN range(1, length(text) - 1)]) AS runs
+        FROM texts
+    )
 )
 SELECT t.text AS target_key, n.org_id, count(*) / (t.size + n.size - count(*)) AS similarity
 FROM trigrams t JOIN trigrams n USING (trigram)

@@ -2,7 +2,8 @@
 -- uses: oldest_organizations
 WITH additions AS (
     SELECT lower(wanted) AS name_key, arg_min(wanted, rule_no) AS spelled, count(*) AS n,
-        max(rule_no) AS last_rule_no, flatten(list(IF(keywords = '', [], split(keywords, ',')))) AS added
+        max(rule_no) AS last_rule_no,
+        flatten(list(IF(keywords = '', [], split(keywords, ',')))) AS added
     FROM (SELECT *, coalesce(remap_to, donation_target) AS wanted FROM org_rules)
     WHERE keywords IS NOT NULL AND wanted <> ''
     GROUP BY ALL

@@ -7,6 +7,7 @@ WITH places AS (
 SELECT target_key, id AS org_id, min(place)::INTEGER AS starts_at
 FROM places
 WHERE substr(target_key, place, length(phrase)) = phrase AND NOT regexp_matches(
-    substr(' ' || target_key, place, 1) || substr(target_key, place + length(phrase), 1), '[\pL\p{Nd}]'
+    substr(' ' || target_key, place, 1) || substr(target_key, place + length(phrase), 1),
+    '[\pL\p{Nd}]'
 )
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: oldest_organizations
 WITH taught AS (
     SELECT id, name_key, o.keywords AS known, count(*) AS hits,
-        list(IF(length(donation_target) < 20, donation_target, NULL) ORDER BY rule_no DESC) AS lessons
+        list(IF(length(donation_target) < 20, donation_target, NULL) ORDER BY rule_no DESC)
+            AS lessons
     FROM org_rules JOIN oldest_organizations o ON name_key = lower(remap_to)
     GROUP BY ALL
 )

@@ -32,8 +32,12 @@ class Suggester:
         """Train on the catalog's aliases and on (text, org_id) examples."""
         # Curators reach only the oldest of namesakes, so it stands for all of them.
         named = catalog.selectExpr("lower(name) AS name_key", "name", "keywords")
-        oldest = lookup(named, oldest_by_name(catalog), "name_key").withColumnRenamed("name_id", "id")
-        texts = examples.toDF("text", "org_id").union(aliases_of(oldest).select("alias_text", "org_id"))
+        oldest = lookup(named, oldest_by_name(catalog), "name_key").withColumnRenamed(
+            "name_id", "id"
+        )
+        texts = examples.toDF("text", "org_id").union(
+            aliases_of(oldest).select("alias_text", "org_id")
+        )
         seen = summarize(_with_clues(texts), ["clue", "org_id"], n="count(1)")
         clues = summarize(
             seen,

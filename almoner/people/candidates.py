@@ -14,7 +14,9 @@ def judge_candidates(candidates: DataFrame, donors: DataFrame, registry: DataFra
 
     The outcome is 'skipped', 'no_donor', 'no_person', 'already_mapped' or 'linked'.
     """
-    rules = candidates.selectExpr("rule_no", "email", "person_id", "skip", "lower(email) AS email_key")
+    rules = candidates.selectExpr(
+        "rule_no", "email", "person_id", "skip", "lower(email) AS email_key"
+    )
     picked = lookup(rules, email_holders(donors), "email_key")
     obstacle = """CASE WHEN skip THEN 'skipped' WHEN entity_id IS NULL THEN 'no_donor'
         WHEN NOT registered THEN 'no_person' END AS obstacle"""
@@ -44,7 +46,9 @@ def new_addresses(judged: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def apply_candidates(judged: DataFrame, state: PeopleState) -> Changes:
     """Link confirmed donors who are still unmapped. Their emails are filed either way."""
-    links = attach(confirmed_links(judged), state.person_map.select("entity_id"), "entity_id", "left_anti")
+    links = attach(
+        confirmed_links(judged), state.person_map.select("entity_id"), "entity_id", "left_anti"
+    )
     filed = materialize(new_addresses(judged, state.addresses).drop("rule_no"))
     return Changes(links, filed, state.last_id)
 
@@ -63,11 +67,13 @@ def propose_candidates(
     details = ["first_name", "last_name", "email", "birth_date"]
     pairs = tiled_join(
         materialize(unknown.selectExpr(*names, "id AS entity_id", "email_key", *details)),
-        with_name_key(registry).selectExpr(*names, *(f"{c} AS person_{c}" for c in ["id", *details])),
+        with_name_key(registry).selectExpr(
+            *names, *(f"{c} AS person_{c}" for c in ["id", *details])
+        ),
         names,
     )
-    seen = candidates.selectExpr("lower(email) AS email_key", "person_id", "true AS seen").distinct()
-    return lookup(pairs, seen, ["email_key", "person_id"]).selectExpr(
+    seen = candidates.selectExpr("lower(email) AS email_key", "person_id", "true AS seen")
+    return lookup(pairs, seen.distinct(), ["email_key", "person_id"]).selectExpr(
         "entity_id",
         "person_id",
         *(f"{side}{column}" for side in ("", "person_") for column in details[:3]),

@@ -59,7 +59,9 @@ def email_clusters(claims: DataFrame, remaps: DataFrame) -> DataFrame:
     rivals = lookup(claims, measured(anchors.where("contested")), "email_key", "inner")
     anchors = anchors.drop("contested")
     remapped = lookup(pairs, anchors.toDF("old_key", "a"), "old_key")
-    remapped = lookup(remapped, anchors.toDF("preferred_key", "b"), "preferred_key", keys_like=pairs)
+    remapped = lookup(
+        remapped, anchors.toDF("preferred_key", "b"), "preferred_key", keys_like=pairs
+    )
     merged = connected_components(
         remapped.select("a", "b").union(rivals.selectExpr("node", _person("person_id")))
     )

@@ -97,7 +97,9 @@ def file_candidate_addresses(
     book = tables["addresses"].selectExpr("*", "CAST(NULL AS BIGINT) AS added_by")
     _, judged = concurrently(lambda: store.seed(addresses=book), lambda: _judged_candidates(tables))
     with store.transaction() as live:
-        live.append(addresses=candidates.new_addresses(judged, live["addresses"]).toDF(*book.columns))
+        live.append(
+            addresses=candidates.new_addresses(judged, live["addresses"]).toDF(*book.columns)
+        )
     return live["addresses"]
 
 
@@ -206,7 +208,9 @@ def propose_merge_candidates(
     )
 
 
-def predict_merge_skips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_merge_skips(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score how likely curators are to reject each merge candidate, from names and emails alone.
 
     Every fifth rule is held out of training, and the area under the ROC curve on those is reported.
@@ -216,9 +220,13 @@ def predict_merge_skips(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     model = SkipModel.fit(labelled.where("NOT held_out"))
     with Store(spark, out_dir).transaction() as stored:
-        stored.replace(scores=model.score(labelled).select("rule_no", "held_out", "rejected", "score"))
+        stored.replace(
+            scores=model.score(labelled).select("rule_no", "held_out", "rejected", "score")
+        )
         quality = area_under_roc(stored["scores"].where("held_out"))
-        stored.report("skip_model", held_out_auc=quality, intercept=model.intercept, **model.weights)
+        stored.report(
+            "skip_model", held_out_auc=quality, intercept=model.intercept, **model.weights
+        )
     return stored["scores"]
 
 
@@ -231,7 +239,9 @@ def link_people_without_labels(
     any labelled pair, and reported. Each link comes with its evidence and its probability.
     """
     tables = Tables(spark, data_dir)
-    links, model = link_unknown_people(tables["staged_people"], tables["registry"], tables["addresses"])
+    links, model = link_unknown_people(
+        tables["staged_people"], tables["registry"], tables["addresses"]
+    )
     with Store(spark, out_dir).transaction() as stored:
         stored.replace(probable_links=links)
         stored.report("linkage_model", **model.figures())

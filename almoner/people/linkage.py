@@ -164,7 +164,8 @@ def _profiles(people: DataFrame) -> tuple[DataFrame, int]:
 def _keys(combinations: list[list[str]]) -> str:
     """SQL for an array with a hash per combination of fields; null where one is missing."""
     keys = (
-        f"IF({' OR '.join(f'{f} IS NULL' for f in fields)}, NULL, xxhash64({at}, {', '.join(fields)}))"
+        f"""IF({" OR ".join(f"{field} IS NULL" for field in fields)}, NULL,
+            xxhash64({at}, {", ".join(fields)}))"""
         for at, fields in enumerate(combinations)
     )
     return f"array({', '.join(keys)})"
@@ -197,7 +198,9 @@ def _compared_pairs(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
 def _chance_agreement(known: DataFrame) -> Chances:
     """How often two different registry people compare at each level, from value counts."""
-    combinations = [[field] for field in PROFILE] + [["first_name", "last_name"], ["stem", "last_name"]]
+    combinations = [[field] for field in PROFILE] + [
+        ["first_name", "last_name"], ["stem", "last_name"]
+    ]
     values = known.selectExpr(f"posexplode({_keys(combinations)}) AS (at, value)").dropna()
     counts = summarize(values, ["at", "value"], n="CAST(count(1) AS DOUBLE)")
     rate = "(sum(n * (n - 1)) + 1) / (sum(n) * (sum(n) - 1) + 2)"

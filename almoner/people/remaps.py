@@ -90,7 +90,10 @@ def remap_chains(remaps: DataFrame) -> DataFrame:
         follow_pointers(wishes.where("node <> next"))
         .union(settled)
         .selectExpr(
-            "node AS email_key", "root AS final_email", "CAST(hops AS INT)", "root IS NULL AS cyclic"
+            "node AS email_key",
+            "root AS final_email",
+            "CAST(hops AS INT) AS hops",
+            "root IS NULL AS cyclic",
         )
     )
 

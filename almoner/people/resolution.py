@@ -63,7 +63,9 @@ def resolve_people(
     dated = with_birth_dates(state.registry, donor_birth_dates(linked), keep_known_birth_dates)
     person_map = _with_primary_emails(state, remapped.primaries)
     unapplied = _unapplied_rules(remaps, candidates, remapped.links)
-    return PeopleResolution(donors, replace(state, registry=dated, person_map=person_map), unapplied)
+    return PeopleResolution(
+        donors, replace(state, registry=dated, person_map=person_map), unapplied
+    )
 
 
 def donor_birth_dates(linked: DataFrame) -> DataFrame:

@@ -62,9 +62,9 @@ class SkipModel:
             return cls(math.log((seen["rejected"] + 1) / (seen["accepted"] + 1)), {})
         # There are at most 2^12 patterns. One sorted partition makes the fit repeatable.
         ordered = patterns.coalesce(1).sortWithinPartitions(*_FEATURES, "label")
-        vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(ordered)
+        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
         trainer = LogisticRegression(weightCol="n", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-        model = trainer.fit(vectors)
+        model = trainer.fit(assembler.transform(ordered))
         return cls(model.intercept, dict(zip(_FEATURES, model.coefficients.toArray().tolist())))
 
     def score(self, candidates: DataFrame) -> DataFrame:

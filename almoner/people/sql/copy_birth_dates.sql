@@ -1,6 +1,7 @@
 -- uses: address_owners
 WITH linked AS (
-    SELECT person_id AS id, count(*) AS n, first(birth_date ORDER BY birth_date IS NULL, p.id) AS copied
+    SELECT person_id AS id, count(*) AS n,
+        first(birth_date ORDER BY birth_date IS NULL, p.id) AS copied
     FROM staged_people p JOIN address_owners ON email_key = lower(email)
     GROUP BY person_id
 )

@@ -46,7 +46,9 @@ class PeopleState:
         """The live tables with nobody mapped yet."""
         if last_id is None:
             last_id = highest(known_person_ids(registry, addresses))
-        return cls(registry, addresses, empty_frame(registry.sparkSession, CROSSWALK_SCHEMA), last_id)
+        return cls(
+            registry, addresses, empty_frame(registry.sparkSession, CROSSWALK_SCHEMA), last_id
+        )
 
     def after(self, changes: Changes) -> "PeopleState":
         registry = self.registry
@@ -66,7 +68,9 @@ class PeopleState:
         return attach(donors, self.person_map.selectExpr("entity_id AS id"), "id", "left_anti")
 
     def tables(self) -> dict[str, DataFrame]:
-        return {"registry": self.registry, "addresses": self.addresses, "person_map": self.person_map}
+        return {
+            "registry": self.registry, "addresses": self.addresses, "person_map": self.person_map
+        }
 
 
 def known_person_ids(registry: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ def table_of(file_name: str) -> str:
 
 def split_records(sheets: DataFrame) -> DataFrame:
     """Sheet records from (record_no, file_name, csv_text) rows, less headers and empty records."""
-    headers = measured(summarize(sheets, ["file_name"], record_no="min(record_no)").drop("file_name"))
+    headers = measured(
+        summarize(sheets, ["file_name"], record_no="min(record_no)").drop("file_name")
+    )
     widths = " ".join(f"WHEN {literal(name)} THEN {len(c)}" for name, c in SHEET_COLUMNS.items())
     problem = f"""CASE WHEN table_name IS NULL THEN 'unknown_table'
         WHEN cells IS NULL THEN 'unclosed_quote'
@@ -66,7 +68,9 @@ def write_sheet_folder(sheets: DataFrame, folder: str) -> DataFrame:
     header = "IF(cells IS NULL OR csv_text = '', array(csv_text), cells)"
     lines = (
         with_volumes(sheets, "csv_text")
-        .selectExpr("*", "record_no = first_no AS is_header", f"{split_record('csv_text')} AS cells")
+        .selectExpr(
+            "*", "record_no = first_no AS is_header", f"{split_record('csv_text')} AS cells"
+        )
         .selectExpr(
             "file_name",
             "record_no",

@@ -43,7 +43,9 @@ def staged_donors(tables: Tables) -> DataFrame:
 def with_name_key(people: DataFrame) -> DataFrame:
     """Add ``first_key`` and ``last_key``, the lowercased names; null where a name is empty."""
     return people.selectExpr(
-        "*", "nullif(lower(first_name), '') AS first_key", "nullif(lower(last_name), '') AS last_key"
+        "*",
+        "nullif(lower(first_name), '') AS first_key",
+        "nullif(lower(last_name), '') AS last_key",
     )
 
 

@@ -209,12 +209,11 @@ def check_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in SHEET_COLUMNS
     ]
     checks.append(("org_catalog", "empty", {"name": "name = ''"}))
-    return union_all(
-        constraints.offending_texts(tables[name], offences).selectExpr(
-            f"'{name}' AS table_name", "column_name", "bad_text", f"'{fault}' AS fault", "occurrences"
-        )
-        for name, fault, offences in checks
-    )
+    findings = {
+        name: constraints.offending_texts(tables[name], bad).selectExpr("*", f"'{fault}' AS fault")
+        for name, fault, bad in checks
+    }
+    return stacked(findings, "column_name", "bad_text", "fault", "occurrences")
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,9 @@ def _write_by_fate(
     staging: Transaction, table: str, rows: DataFrame, columns: list[str], **reasons: str
 ) -> None:
     """Send a row to ``<fate>_<table>`` for the first fate whose SQL reason is not null."""
-    cases = " ".join(f"WHEN {why} IS NOT NULL THEN '{fate}_{table}'" for fate, why in reasons.items())
+    cases = " ".join(
+        f"WHEN {why} IS NOT NULL THEN '{fate}_{table}'" for fate, why in reasons.items()
+    )
     routed = rows.selectExpr(
         *columns,
         f"coalesce({', '.join(reasons.values())}) AS reason",

@@ -1,6 +1,7 @@
 -- uses: judged_export_people, staging_rows
-WITH parents AS (SELECT id AS parent_id, bool_or(stays) AS stays FROM judged_export_people GROUP BY id),
-fates AS (
+WITH parents AS (
+    SELECT id AS parent_id, bool_or(stays) AS stays FROM judged_export_people GROUP BY id
+), fates AS (
     SELECT table_name, record_no, stays
     FROM staging_rows LEFT JOIN parents USING (parent_id) WHERE table_name <> 'person'
     UNION ALL

@@ -9,9 +9,11 @@ rules (pass_name, counted, is_active, met) AS (
     UNION ALL
     SELECT 'merge', 1, skip IS NOT TRUE, lower(email) IN (FROM emails) FROM merge_candidates
     UNION ALL
-    SELECT 'keyword', 1, keywords IS NOT NULL, lower(donation_target) IN (FROM targets) FROM org_rules
+    SELECT 'keyword', 1, keywords IS NOT NULL, lower(donation_target) IN (FROM targets)
+    FROM org_rules
     UNION ALL
-    SELECT 'org_remap', 1, remap_to <> '', lower(donation_target) IN (FROM targets) FROM org_rules
+    SELECT 'org_remap', 1, remap_to <> '', lower(donation_target) IN (FROM targets)
+    FROM org_rules
 )
 SELECT pass_name, count(counted) AS row_count, count(*) FILTER (is_active) AS active,
     count(*) FILTER (is_active AND met) AS matched

@@ -25,20 +25,15 @@ _CONTENT = "struct(contact_id, created_at, target, currency, amount)"
 
 def keep_daily_totals(donations: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``daily_totals`` per UTC day and currency. The state is one row for each of them."""
-    totals = summarize(
-        donations,
-        [f"{day_of('created_at')} AS donation_date", "currency"],
-        donations="count(1)",
-        total="sum(amount)",
-    )
+    sums = {"donations": "count(1)", "total": "sum(amount)"}
+    totals = summarize(donations, [f"{day_of('created_at')} AS donation_date", "currency"], **sums)
 
     def upsert(changed: DataFrame, tables: Transaction) -> None:
         if "daily_totals" in tables:
-            old, new = (
-                rows.selectExpr("*", "struct(donation_date, currency) AS null_safe")
-                for rows in (tables["daily_totals"], changed)
-            )
-            changed = upsert_columns(old, new, "null_safe", ["donations", "total"]).drop("null_safe")
+            key = "struct(donation_date, currency) AS null_safe"
+            stored = tables["daily_totals"].selectExpr("*", key)
+            merged = upsert_columns(stored, changed.selectExpr("*", key), "null_safe", sums)
+            changed = merged.drop("null_safe")
         tables.replace(daily_totals=changed)
 
     return into_store(totals, store, "daily_totals", upsert)
@@ -62,7 +57,9 @@ def divert_repeated_hashes(donations: DataFrame, store: Store) -> DataStreamWrit
             f"{_CONTENT} = first_content AS same_content",
             "IF(id > first_id, 'diverted', 'accepted') AS destination",
         )
-        shown = {"accepted": batch.columns, "diverted": [*batch.columns, "first_id", "same_content"]}
+        shown = {
+            "accepted": batch.columns, "diverted": [*batch.columns, "first_id", "same_content"]
+        }
         tables.route(judged, shown, append=shown)
 
     return into_store(donations, store, "repeated_hashes", divert)

@@ -35,7 +35,9 @@ def ingest_export(export: DataFrame, store: Store) -> DataStreamWriter:
         ids = normalized.records.selectExpr("record_no", "readable", "person.id AS entity_id")
         judged, repeated = mark_repeats(ids, "entity_id", "record_no"), "repeated"
         if PERSON.name in tables:
-            judged = mark_present(judged, "entity_id", tables[PERSON.name].select("id"), "staged", ids)
+            judged = mark_present(
+                judged, "entity_id", tables[PERSON.name].select("id"), "staged", ids
+            )
             repeated = "repeated OR staged"
         outcome = f"""CASE WHEN NOT readable THEN 'unreadable' WHEN entity_id IS NULL THEN 'no_id'
             WHEN {repeated} THEN 'repeated' END AS outcome"""

@@ -12,7 +12,9 @@ from almoner.sources.store import Store, Transaction
 BatchHandler = Callable[[DataFrame, Transaction], None]
 
 
-def into_store(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> DataStreamWriter:
+def into_store(
+    stream: DataFrame, store: Store, name: str, handle: BatchHandler
+) -> DataStreamWriter:
     """A writer that applies each micro-batch in one transaction. Give it a trigger and start it.
 
     The batch's number is committed with its rows. If Spark repeats the batch after a failure, it

@@ -74,7 +74,9 @@ class Inventor(random.Random):
 
     def email(self, pool=70):
         if self.random() < 0.1:
-            return self.choice([None, "", "stand-in@x.example", "u1@x.example ", "aTESTb@x.example"])
+            return self.choice(
+                [None, "", "stand-in@x.example", "u1@x.example ", "aTESTb@x.example"]
+            )
         return self.recased(f"{self.choice('uuuü')}{self.randrange(pool)}@x.example")
 
     def misspelt(self, text):
@@ -113,7 +115,9 @@ class Inventor(random.Random):
         }
 
     def organization(self, org_id, name):
-        keywords = self.choices([*NICKNAMES[:5], "hope", " pad", "a,b", "", None], k=self.randrange(4))
+        keywords = self.choices(
+            [*NICKNAMES[:5], "hope", " pad", "a,b", "", None], k=self.randrange(4)
+        )
         return {
             "id": org_id,
             "name": name,
@@ -170,7 +174,9 @@ class Inventor(random.Random):
             record |= self.choice([values, values, {}, dict.fromkeys(list(values)[3:])])
         for child in schema.CHILDREN:
             rows = [self.values(child, person_id, faulty) for _ in range(self.randrange(5))]
-            record[child.array_key] = self.choice([*[rows] * 9, [3, *rows], None, "", False, {}, "[]"])
+            record[child.array_key] = self.choice(
+                [*[rows] * 9, [3, *rows], None, "", False, {}, "[]"]
+            )
         return json.dumps(record, ensure_ascii=self.random() < 0.5)
 
     def sheet_record(self, table):
@@ -195,8 +201,12 @@ def awkward_tables(seed: int) -> dict[str, list]:
     files = ["a.json", "b c+d%.json", "_é/[1].json"]
     export = [(3 * at - 50, invent.choice(files), text) for at, text in enumerate(records)]
 
-    sheet_files = {f"{prefix}{t}.csv": t for t in SHEET_COLUMNS for prefix in ("Z - ", "ä 1 - ", "")}
-    sheet_files |= dict.fromkeys(["a - b - org_rules.csv", "org_rules", "x - ORG_RULES.csv"], "org_rules")
+    sheet_files = {
+        f"{prefix}{t}.csv": t for t in SHEET_COLUMNS for prefix in ("Z - ", "ä 1 - ", "")
+    }
+    sheet_files |= dict.fromkeys(
+        ["a - b - org_rules.csv", "org_rules", "x - ORG_RULES.csv"], "org_rules"
+    )
     headers = [(name, invent.choice(["a,b", "", '"open', '"x\ny"'])) for name in sheet_files]
     body = [(name, invent.sheet_record(table)) for name, table in list(sheet_files.items()) * 18]
     sheets = [*headers, ("only a header - org_rules.csv", "a,b,c"), *body]
@@ -215,12 +225,16 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "rule_sheets": [(2 * at, *record) for at, record in enumerate(sheets)],
         "staged_people": [invent.person(id=2**40 + at) for at in invent.sample(range(160), 150)],
         "staged_donations": invent.sample(donations, len(donations)),
-        "do_not_import": [*rules("do_not_import", 6) * 2, {"email": None}, {"email": " u9@x.example"}],
+        "do_not_import": [
+            *rules("do_not_import", 6) * 2, {"email": None}, {"email": " u9@x.example"}
+        ],
         "merge_candidates": rules("merge_candidates", 80),
         "remap_emails": rules("remap_emails", 90),
         "org_rules": rules("org_rules", 160),
         "org_catalog": [invent.organization(*org) for org in zip(org_ids, ORGANIZATIONS)],
         "registry": [invent.person(id=person_id) for person_id in range(100, 130)],
         "addresses": [row for row in book.items() if row[0] is not None],
-        "code_lists": [("GBP", "currency"), ("USD", "currency"), ("GBP", "currency"), ("water", "slug")],
+        "code_lists": [
+            ("GBP", "currency"), ("USD", "currency"), ("GBP", "currency"), ("water", "slug")
+        ],
     }

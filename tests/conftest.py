@@ -79,7 +79,9 @@ def job_runs(request, spark, datasets, tmp_path_factory):
 
     asked = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
     wanted = {(params["job"], params["dataset"]) for params in asked}
-    in_order = sorted(wanted, key=lambda key: (list(datasets).index(key[1]), list(JOBS).index(key[0])))
+    in_order = sorted(
+        wanted, key=lambda key: (list(datasets).index(key[1]), list(JOBS).index(key[0]))
+    )
     limits = as_if_large(spark) if os.environ.get("TEST_AS_IF_LARGE") else nullcontext()
     with limits, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         return {key: pool.submit(execute, *key) for key in in_order}

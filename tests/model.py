@@ -35,7 +35,9 @@ def kept_people(tables):
         person
         for person in in_order(tables["staged_people"], "id")
         if lower(person["email"]) not in blocked
-        and not any("test" in (lower(person[c]) or "") for c in ("first_name", "last_name", "email"))
+        and not any(
+            "test" in (lower(person[c]) or "") for c in ("first_name", "last_name", "email")
+        )
     ]
 
 
@@ -113,7 +115,9 @@ class Organizations:
         self.names, self.keywords, self.oldest, self.answers = {}, {}, {}, {}
         self.live = {row["id"]: row for row in tables["org_catalog"]}
         self.new_ids = count(max([0, *self.live]) + 1)
-        for row in sorted(self.live.values(), key=lambda r: (not r["created_at"], r["created_at"], r["id"])):
+        for row in sorted(
+            self.live.values(), key=lambda r: (not r["created_at"], r["created_at"], r["id"])
+        ):
             self.add(row["name"], row["id"], row["keywords"])
 
     def add(self, name, org=None, keywords=None):

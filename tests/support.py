@@ -28,7 +28,7 @@ def for_jobs(*jobs):
 
 @contextmanager
 def as_if_large(spark):
-    """Lower every size limit, so that small inputs are shuffled, salted and cut as huge ones are."""
+    """Lower every size limit, so that small inputs are shuffled, salted and cut like huge ones."""
     nothing_is_small = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -14,14 +14,18 @@ def test_distinct_estimates(run):
     for row in run.rows:
         values = [record[row["column_name"]] for record in run.inputs[row["table_name"]]]
         filled = [value for value in values if value is not None]
-        distinct = len(set(map(lower, filled) if row["column_name"] in ("email", "target") else filled))
+        distinct = len(
+            set(map(lower, filled) if row["column_name"] in ("email", "target") else filled)
+        )
         assert (row["row_count"], row["filled"]) == (len(values), len(filled))
         assert abs(row["distinct_estimate"] - distinct) <= 0.05 * distinct
 
 
 @for_jobs("approx_frequent_targets")
 def test_frequent_targets(run):
-    counts = Counter(row["target"].lower() for row in run.inputs["staged_donations"] if row["target"])
+    counts = Counter(
+        row["target"].lower() for row in run.inputs["staged_donations"] if row["target"]
+    )
     total, reported = counts.total(), {row["target_key"]: row for row in run.rows}
     assert {target for target, n in counts.items() if n >= 0.002 * total} <= reported.keys()
     for target, row in reported.items():
@@ -30,8 +34,10 @@ def test_frequent_targets(run):
 
 
 def test_frequent_values_stand_out_among_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' ELSE string(id) END"
-    [(item, estimate, total)] = tuples(frequent_values(spark.range(200_000).selectExpr(value), 0.01))
+    value = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
+    [(item, estimate, total)] = tuples(
+        frequent_values(spark.range(200_000).selectExpr(value), 0.01)
+    )
     assert (item, total) == ("often", 200_000) and abs(estimate - 2000) <= 250
 
 

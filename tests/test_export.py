@@ -32,7 +32,9 @@ def utc(*parts):
 
 
 def test_empty_text_is_null_but_blank_text_is_empty(export):
-    record = {"first_name": "\t Robin  Lee\N{NO-BREAK SPACE}", "last_name": "", "city": " ", "phone": 0}
+    record = {
+        "first_name": "\t Robin  Lee\N{NO-BREAK SPACE}", "last_name": "", "city": " ", "phone": 0
+    }
     found = tuples(extract(export(record, {"city": None}), PERSON), *record)
     assert found == [("Robin  Lee", None, "", "0")]
 
@@ -56,7 +58,9 @@ def test_recurring_donations_end_in_unix_seconds(export):
     ends = [0, "1500000000.25", "soon", 10**15]
     record = {"recurringDonations": [{"recurring_donation_end_timestamp": end} for end in ends]}
     found = tuples(extract(export(record), RECURRING_DONATIONS), "element_no", "end_timestamp")
-    assert [end for _, end in found] == [utc(1970, 1, 1), utc(2017, 7, 14, 2, 40, 0, 250000), None, None]
+    assert [end for _, end in found] == [
+        utc(1970, 1, 1), utc(2017, 7, 14, 2, 40, 0, 250000), None, None
+    ]
 
 
 def test_amounts_keep_digits_that_a_double_would_lose(export):
@@ -66,7 +70,9 @@ def test_amounts_keep_digits_that_a_double_would_lose(export):
 
 
 def test_the_last_of_repeated_keys_wins(export):
-    records = export('{"id": 1, "id": 2, "donations": [{"donation_target": 1, "donation_target": 2}]}')
+    records = export(
+        '{"id": 1, "id": 2, "donations": [{"donation_target": 1, "donation_target": 2}]}'
+    )
     assert tuples(typed_records(records, [PERSON, DONATIONS]), "person.id", "donations.target") == [
         (2, ["2"])
     ]

@@ -20,7 +20,9 @@ def test_first_per_key_keeps_a_whole_row_with_its_nulls(frame):
 
 
 def test_only_counted_occurrences_make_a_repeat(frame):
-    rows = frame(ITEMS, [(1, "a", "void"), (2, "a", ""), (3, "a", ""), (4, None, ""), (5, None, "")])
+    rows = frame(
+        ITEMS, [(1, "a", "void"), (2, "a", ""), (3, "a", ""), (4, None, ""), (5, None, "")]
+    )
     marked = mark_repeats(rows, "name", "id", among="note <> 'void'")
     assert tuples(marked.where("repeated"), "id") == [(3,)]
 

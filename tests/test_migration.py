@@ -45,7 +45,9 @@ def download(spark, tmp_path_factory):
         "rule_sheets/Rules - do_not_import.csv": "email\nBLOCKED@x.example\n",
         "rule_sheets/Rules - remap_emails.csv": "old,new\na@x.example,a2@x.example\n",
         "rule_sheets/Rules - merge_candidates.csv": "header\n,,c@x.example,,,,101,,\n",
-        "rule_sheets/Rules - org_rules.csv": "header\nWells,clean water for people,\nClean Watre for People,Bed Nets,\n",
+        "rule_sheets/Rules - org_rules.csv": (
+            "header\nWells,clean water for people,\nClean Watre for People,Bed Nets,\n"
+        ),
     }
     for name, text in files.items():
         (folder / name).parent.mkdir(exist_ok=True)
@@ -84,11 +86,15 @@ def test_files_become_people_organizations_and_facts(spark, migration, outputs):
         (101, None, None),
         (102, None, "import"),
     ]
-    assert tuples(migration.staging["quarantined_records"], "record_no", "faults") == [(6, ["bad_value"])]
+    assert tuples(migration.staging["quarantined_records"], "record_no", "faults") == [
+        (6, ["bad_value"])
+    ]
 
 
 def test_a_target_of_removed_donors_alone_is_not_matched(migration):
-    assert tuples(migration.live["org_catalog"].where("id > 2"), "name") == [("Bed Netz",), ("OWN CAUSE",)]
+    assert tuples(migration.live["org_catalog"].where("id > 2"), "name") == [
+        ("Bed Netz",), ("OWN CAUSE",)
+    ]
 
 
 def test_a_dry_run_follows_its_policy_and_publishes_nothing(spark, outputs):
@@ -102,7 +108,9 @@ def test_a_dry_run_follows_its_policy_and_publishes_nothing(spark, outputs):
     assert tuples(rehearsal["registry"].where("id = 100"), "birth_date") == [(BORN,)]
 
 
-def test_a_finished_migration_does_nothing_and_refuses_other_inputs(spark, migration, outputs, tmp_path):
+def test_a_finished_migration_does_nothing_and_refuses_other_inputs(
+    spark, migration, outputs, tmp_path
+):
     before = migration.live.snapshot().manifest
     assert migration.run_from_export().manifest == before
     with pytest.raises(ValueError, match="holds another migration"):
@@ -112,7 +120,9 @@ def test_a_finished_migration_does_nothing_and_refuses_other_inputs(spark, migra
 def test_a_repeated_load_adds_no_fact_and_a_dangling_one_is_refused(spark, download, migration):
     donations, live = migration.staging["donations"], migration.live
     currencies = Tables(spark, download).codes("currency")
-    linked = link_donations(donations, live["person_map"], migration.staging["target_map"], currencies)
+    linked = link_donations(
+        donations, live["person_map"], migration.staging["target_map"], currencies
+    )
     with live.transaction() as again:
         append_facts(again, linked, donations.columns)
     strays = linked.withColumns({"id": -linked.id, "person_id": -linked.person_id})

@@ -83,7 +83,9 @@ def test_linkage_recovers_people_whose_further_addresses_are_hidden(spark, datas
     tables = Tables(spark, datasets["sample"])
     people, registry = tables["staged_people"], tables["registry"]
     primaries = registry.selectExpr("lower(email) AS email")
-    hidden = tables["addresses"].selectExpr("lower(email) AS email", "person_id").join(primaries, "email", "anti")
+    hidden = tables["addresses"].selectExpr("lower(email) AS email", "person_id").join(
+        primaries, "email", "anti"
+    )
     holders = people.selectExpr("id", "lower(email) AS email")
     truth = dict(tuples(holders.join(hidden, "email"), "id", "person_id"))
     links, model = link_unknown_people(people, registry, primaries)

@@ -36,7 +36,9 @@ def test_the_budget_ignores_common_words_but_the_distance_does_not(inputs, frame
         "clean water fund": None,
     }
     matcher = AliasMatcher(inputs(org_catalog=list(enumerate(names)))["org_catalog"])
-    found = tuples(matcher.pairs(frame("target_key STRING", zip(expected))), "target_key", "alias_text")
+    found = tuples(
+        matcher.pairs(frame("target_key STRING", zip(expected))), "target_key", "alias_text"
+    )
     assert found == sorted(pair for pair in expected.items() if pair[1])
 
 
@@ -64,7 +66,9 @@ def test_only_a_rule_that_finds_an_organization_teaches_it(inputs):
 def test_remap_rules_in_chains_and_tangles_equal_the_model(inputs, tmp_path):
     invent = random.Random(7)
     catalog = [("c0", None), ("ping", None)]
-    pairs = [(f"c{i + 1}", f"c{i}") for i in range(400)] + [("a", "ping"), *[("b", "a"), ("a", "b")] * 200]
+    pairs = [(f"c{i + 1}", f"c{i}") for i in range(400)] + [
+        ("a", "ping"), *[("b", "a"), ("a", "b")] * 200
+    ]
     for tangle in range(300):
         words = [f"t{tangle}{letter}" for letter in "abcdefgh"[: invent.randint(3, 8)]]
         catalog += [(words[0], None), (f"org {tangle}", invent.sample(words, invent.randrange(2)))]
@@ -98,7 +102,9 @@ def test_email_remaps_in_chains_and_tangles_equal_the_model(inputs, tmp_path):
         remap_emails=[(at, *pair) for at, pair in enumerate(pairs)],
         addresses=addresses,
     )
-    donors, state = staged_donors(tables), PeopleState.start(tables["registry"], tables["addresses"])
+    donors, state = staged_donors(tables), PeopleState.start(
+        tables["registry"], tables["addresses"]
+    )
     state = state.after(apply_remaps(judge_remaps(tables["remap_emails"], donors), donors, state))
     expected = model.People(read_tables(tmp_path)).remap()
     assert set(range(400)) <= expected.applied_remaps.keys()

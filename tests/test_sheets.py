@@ -45,13 +45,16 @@ def test_cells_survive_both_splitting_and_a_trip_through_files(
     rows = [(name, cells) for name in widths for cells in [["header"], *records]]
     sheets = frame(SCHEMAS["rule_sheets"], [(i, n, as_record(c)) for i, (n, c) in enumerate(rows)])
     expected = [(name, cells) for name, cells in rows if cells not in (["header"], [None])]
-    assert [row[1:] for row in tuples(split_records(sheets), "position", "file_name", "cells")] == expected
+    split = tuples(split_records(sheets), "position", "file_name", "cells")
+    assert [row[1:] for row in split] == expected
 
     folder = str(tmp_path_factory.mktemp("sheets") / "files")
     assert write_sheet_folder(sheets, folder).isEmpty()
     columns = ["file_name", "volume", "position", "IF(problem IS NULL, cells, NULL)"]
     read = [(row[0], row[-1]) for row in tuples(read_sheet_folder(spark, folder), *columns)]
-    assert read == [(name, cells if len(cells) == widths[name] else None) for name, cells in expected]
+    assert read == [
+        (name, cells if len(cells) == widths[name] else None) for name, cells in expected
+    ]
 
 
 def test_a_download_is_routed_numbered_and_checked(spark, tmp_path):
@@ -69,7 +72,9 @@ def test_a_download_is_routed_numbered_and_checked(spark, tmp_path):
         (2, " b@x.example", "B@x.example"),
         (3, "c@x.example", None),
     ]
-    assert tuples(loaded.rules["merge_candidates"], "rule_no", "person_id", "skip") == [(1, 12, False)]
+    assert tuples(loaded.rules["merge_candidates"], "rule_no", "person_id", "skip") == [
+        (1, 12, False)
+    ]
     assert tuples(loaded.rejected, "file_name", "reason") == [
         ("B - remap_emails.csv", "wrong_field_count"),
         ("Old - A - org_rules.csv", "unknown_table"),

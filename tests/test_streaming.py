@@ -46,7 +46,10 @@ def test_a_crash_around_a_commit_loses_and_repeats_nothing(
 
 @pytest.mark.parametrize(
     ("job", "tables"),
-    [("stream_repeated_hashes", ["accepted", "diverted"]), ("stream_donation_facts", ["facts", "parked"])],
+    [
+        ("stream_repeated_hashes", ["accepted", "diverted"]),
+        ("stream_donation_facts", ["facts", "parked"]),
+    ],
 )
 def test_every_donation_is_stored_exactly_once(run, tables):
     stored = [row for table in tables for row in tuples(run.stored()[table], "id")]

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, plan_of, tuples
 
 
 def texts_and_misspellings(seed):
-    """Texts of few letters, a third of which share a long ending, and versions of them with edits."""
+    """Texts of few letters, a third of which share a long ending, and edited versions of them."""
     invent = Inventor(seed)
     stems = ["".join(invent.choices("abé💧 ", k=invent.randrange(9))) for _ in range(150)]
     texts = sorted({stem + invent.choice(["", "", " foundation"]) for stem in stems})
@@ -72,7 +72,9 @@ def test_trigram_join_is_exact_when_crowded_blocks_are_cut(frame, monkeypatch):
 
 def test_phrases_count_only_between_word_boundaries(frame):
     invent = random.Random(6)
-    texts = {"".join(invent.choices("aé1 ._💧\n", k=25)) for _ in range(80)} | {"", "ab " * 3000 + "a"}
+    texts = {"".join(invent.choices("aé1 ._💧\n", k=25)) for _ in range(80)} | {
+        "", "ab " * 3000 + "a"
+    }
     phrases = {"".join(invent.choices("aé1 ._💧\n", k=invent.randrange(5))) for _ in range(80)}
 
     def first_mention(text, phrase):
