@@ -4,7 +4,7 @@ Each record is parsed and converted once. Every staging table is then a narrow r
 records, and nothing is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,19 @@ from almoner.operators.frames import materialize_with
 from almoner.operators.numbering import number_rows
 
 HIGHEST_ID = 2**63 - 1
+# A table is a small part of each record. Read in the records' own splits it would be written as a
+# mass of tiny files.
+ROWS_PER_TASK = 200_000
+
+
+def row_array(table: Table) -> str:
+    """SQL for the array of a typed record's rows in a table."""
+    return f"array_compact({table.name if table.array_key else f'array({table.name})'})"
 
 
 def rows_of(records: DataFrame, table: Table, *also: str) -> DataFrame:
     """A table's rows out of typed records, after record_no, ``also`` and a child's element_no."""
-    rows = table.name if table.array_key else f"array({table.name})"
-    return records.selectExpr("record_no", *also, f"inline(array_compact({rows}))")
+    return records.selectExpr("record_no", *also, f"inline({row_array(table)})")
 
 
 def extract(export: DataFrame, table: Table) -> DataFrame:
@@ -42,12 +49,14 @@ class NormalizedExport:
     """Stored typed records, from which staging tables are cut with ids for their child rows.
 
     Every record owns an equally long stretch of ids, placed by its record_no. Ids therefore rise
-    by record, table and element, are the same on every run, and need no sort.
+    by record, table and element, are the same on every run, and need no sort. Only records whose
+    numbers lie too far apart for that to fit 64 bits are ranked first.
     """
 
     records: DataFrame
     tables: Sequence[Table]
     last_id: int
+    sizes: Mapping[str, int]
 
     @classmethod
     def store(
@@ -59,14 +68,20 @@ class NormalizedExport:
             first="coalesce(min(record_no), 1)",
             last="coalesce(max(record_no), 0)",
             stretch=f"coalesce(max({_element_count(tables)}), 0)",
+            records="count(1)",
+            **{table.name: f"sum({_element_count([table])})" for table in tables},
         )
         position, first, last, stretch = "record_no", seen["first"], seen["last"], seen["stretch"]
         if (last - first + 1) * max(stretch, 1) > (HIGHEST_ID - ids_after) // 2:
             records, last = number_rows(records, ["record_no"], "record_rank")
             position, first = "record_rank", 1
         base = F.expr(f"{ids_after}L + ({position} - ({first}L)) * {stretch}")
-        last_id = ids_after + (last - first + 1) * stretch
-        return cls(records.withColumn("ids_after", base), tables, last_id)
+        return cls(
+            records.withColumn("ids_after", base),
+            tables,
+            last_id=ids_after + (last - first + 1) * stretch,
+            sizes={table.name: max(seen[table.name] or 0, seen["records"]) for table in tables},
+        )
 
     def keeping(self, records: DataFrame) -> "NormalizedExport":
         """The same export with only some of its typed records. Their ids stay as they are."""
@@ -81,7 +96,11 @@ class NormalizedExport:
         return rows.withColumn("id", F.expr("id + element_no"))
 
     def staging_tables(self) -> dict[str, DataFrame]:
-        return {table.name: self.rows(table) for table in self.tables}
+        """Every table, ready to be written."""
+        return {
+            table.name: self.rows(table).coalesce(1 + self.sizes[table.name] // ROWS_PER_TASK)
+            for table in self.tables
+        }
 
 
 def _element_count(tables: Sequence[Table]) -> str:

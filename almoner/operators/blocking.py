@@ -25,33 +25,44 @@ class BlockIndex:
     """One side of a similarity join: a stored table of blocks for each depth of cutting."""
 
     levels: Sequence[DataFrame]
+    columns: Sequence[str]
 
     @classmethod
-    def build(cls, entries: DataFrame, cut: Cut, can_cut: str) -> "BlockIndex":
-        """Cut entries until blocks are small or fail the SQL condition ``can_cut``."""
+    def build(
+        cls, entries: DataFrame, cut: Cut, can_cut: str, columns: Sequence[str]
+    ) -> "BlockIndex":
+        """Cut entries until blocks are small or fail the SQL condition ``can_cut``.
+
+        ``columns`` are those that a probe is to see. The others only serve the cutting.
+        """
         levels = []
         while True:
             blocks = cut(entries)
             sizes = summarize(blocks.where(can_cut), ["block"], crowd="count(1)")
             crowds = measured(sizes.where(f"crowd > {ENTRIES_PER_BLOCK}"))
+            crowded = f"crowd IS NOT NULL AND {can_cut}"
+            uncut = (name for name in blocks.columns if name not in ("block", *columns))
             level = lookup(blocks, crowds, "block").selectExpr(
-                *blocks.columns, f"crowd IS NOT NULL AND {can_cut} AS crowded"
+                "block",
+                *columns,
+                *(f"IF({crowded}, {name}, NULL) AS {name}" for name in uncut),
+                f"{crowded} AS crowded",
             )
             level, seen = materialize_with(level, crowded="count_if(crowded)")
             levels.append(level)
             if not seen["crowded"]:
-                return cls(levels)
+                return cls(levels, columns)
             entries = level.where("crowded").drop("crowded")
 
-    def candidates(self, probes: DataFrame, cut: Cut, columns: Sequence[str]) -> DataFrame:
-        """Pair rows that have a ``probe`` text with ``columns`` of the entries in their blocks.
+    def candidates(self, probes: DataFrame, cut: Cut) -> DataFrame:
+        """Pair rows that have a ``probe`` text with the entries in their blocks.
 
         A pair comes out once for every block that it shares.
         """
         found = []
         for depth, level in enumerate(self.levels, start=1):
             blocks = cut(probes)
-            entries = level.where("NOT crowded").select("block", *columns)
+            entries = level.where("NOT crowded").select("block", *self.columns)
             found.append(lookup(blocks, entries, "block", "inner", exploded=True))
             if depth < len(self.levels):
                 crowded = measured(level.where("crowded").select("block").distinct())

@@ -31,7 +31,9 @@ class EditIndex:
             .selectExpr("*", f"explode(sequence(0, {max_edits})) AS edits")
             .selectExpr("*", "entry AS rest", "xxhash64(edits, length(entry)) AS block")
         )
-        return cls(BlockIndex.build(entries, _cut_entries, "length(rest) > edits"), max_edits)
+        shown = ["entry", "entry_sketch"]
+        blocks = BlockIndex.build(entries, _cut_entries, "length(rest) > edits", shown)
+        return cls(blocks, max_edits)
 
     def search(self, probes: DataFrame) -> DataFrame:
         """Find every indexed text within reach of each distinct (text, allowed edits) row.
@@ -50,7 +52,7 @@ class EditIndex:
         distance = """IF(bit_count(sketch ^ entry_sketch) <= 2 * edits - abs(longer_by),
             levenshtein(probe, entry, edits), -1)"""
         return (
-            self.blocks.candidates(probes, _cut_probes, ["entry", "entry_sketch"])
+            self.blocks.candidates(probes, _cut_probes)
             .selectExpr("probe", "entry", f"{distance} AS distance")
             .where("distance >= 0")
             .distinct()

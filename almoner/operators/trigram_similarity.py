@@ -29,11 +29,9 @@ def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> Da
         "text AS entry", "size AS entry_size", "sketch AS entry_sketch", *start
     )
     can_cut = f"depth < least({DEEPEST_CUT}, ceil(entry_size * {threshold}))"
-    candidates = BlockIndex.build(indexed, _cut, can_cut).candidates(
-        profiles.where("is_probe").selectExpr("text AS probe", "size", "sketch", *start),
-        _cut,
-        ["entry", "entry_size", "entry_sketch"],
-    )
+    index = BlockIndex.build(indexed, _cut, can_cut, ["entry", "entry_size", "entry_sketch"])
+    probing = profiles.where("is_probe").selectExpr("text AS probe", "size", "sketch", *start)
+    candidates = index.candidates(probing, _cut)
     # At most this share of two similar texts' trigrams is unshared; the margin absorbs rounding.
     unshared = (1 - threshold) / (1 + threshold) + 1e-9
     plausible = f"""greatest(bit_count(sketch ^ entry_sketch), abs(size - entry_size))
@@ -46,8 +44,8 @@ def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> Da
     return (
         spread(materialize(pairs), "probe")
         .selectExpr("*", f"{shared} AS shared")
+        .where(f"shared * (1 + {threshold}) >= sizes * {threshold}")
         .selectExpr("probe", "entry", "shared / (sizes - shared) AS similarity")
-        .where(f"similarity >= {threshold}D")
     )
 
 

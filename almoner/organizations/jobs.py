@@ -22,7 +22,12 @@ from almoner.organizations.matching import length_band_sizes, prepare_matching
 from almoner.organizations.remap_rules import asking_rules, remap_targets, teach_keywords
 from almoner.organizations.resolution import TargetResolution, resolve_targets
 from almoner.organizations.suggestion import Suggester
-from almoner.organizations.targets import collect_targets, spelling_losses, target_counts
+from almoner.organizations.targets import (
+    collect_targets,
+    mark_in_use,
+    spelling_losses,
+    target_counts,
+)
 from almoner.sources.folders import output_folder
 from almoner.sources.sheet_files import write_sheet
 from almoner.sources.store import Store
@@ -284,5 +289,5 @@ def _targets(tables: Tables) -> DataFrame:
 
 
 def _resolve(tables: Tables) -> TargetResolution:
-    targets = collect_targets(tables["staged_donations"], staged_donors(tables))
+    targets = collect_targets(mark_in_use(tables["staged_donations"], staged_donors(tables)))
     return resolve_targets(targets, tables["org_catalog"], tables["org_rules"])

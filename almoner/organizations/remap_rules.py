@@ -104,7 +104,7 @@ def _answer(asking: DataFrame) -> DataFrame:
     # get created. From then on those are found by name, whatever keywords are taught. If the pass
     # has sent such a rule elsewhere, it is repeated with the created names fixed.
     while True:
-        found = materialize(_with_lowest_holder(rules))
+        found = _with_lowest_holder(rules)
         creators = found.where("org IS NULL").select("name_key")
         created = _org(True, "first_rule_no")
         answered, seen = materialize_with(

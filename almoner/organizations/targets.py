@@ -6,16 +6,19 @@ from almoner.operators.frames import materialize, summarize
 from almoner.operators.joins import lookup, mark_present
 
 
-def collect_targets(donations: DataFrame, donors: DataFrame | None = None) -> DataFrame:
+def mark_in_use(donations: DataFrame, donors: DataFrame) -> DataFrame:
+    """Add ``in_use``: whether the donation is from one of the donors that cleansing keeps."""
+    return mark_present(donations, "contact_id", donors.select("id"), "in_use")
+
+
+def collect_targets(donations: DataFrame) -> DataFrame:
     """Per lowercased ``target_key``: its least spelling, and how many spellings and donations.
 
-    Targets come from all donations, before cleansing. Given the donors, ``in_use`` says whether
-    any of them gave to the target.
+    Targets come from all donations, before cleansing. If donations are marked ``in_use``, a
+    target is so too when any of its donations is.
     """
-    named, in_use = donations.where("target <> ''"), {}
-    if donors is not None:
-        named = mark_present(named, "contact_id", donors.select("id"), "in_use")
-        in_use = {"in_use": "bool_or(in_use)"}
+    named = donations.where("target <> ''")
+    in_use = {"in_use": "bool_or(in_use)"} if "in_use" in donations.columns else {}
     # Spark takes the least of texts by sorting, so repeats are hashed away first.
     spellings = summarize(named, ["target"], donations="count(1)", **in_use)
     return summarize(

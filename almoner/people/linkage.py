@@ -129,7 +129,8 @@ def link_unknown_people(
     that this is the right person rather than a rival or nobody, and whether that is high enough
     to count as ``linked``. People who resemble nobody have no row.
     """
-    on_file = addresses.selectExpr("lower(email) AS email_key")
+    emails = addresses.select("email").union(registry.select("email"))
+    on_file = emails.selectExpr("lower(email) AS email_key").distinct()
     keyed = people.selectExpr("*", "lower(email) AS email_key")
     (unknown, asking), (known, registered) = concurrently(
         lambda: _profiles(lookup(keyed, on_file, "email_key", "left_anti")),

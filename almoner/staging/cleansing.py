@@ -1,12 +1,11 @@
 """Which people are migrated, and what is removed with the others."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
+from almoner.export.normalize import NormalizedExport, row_array
 from almoner.export.schema import DEPENDENTS, PERSON
 from almoner.functions.text import contains_word, literal
-from almoner.operators.frames import materialize, summarize, union_all
+from almoner.operators.frames import materialize, summarize
 from almoner.operators.joins import lookup, mark_present
 from almoner.sources.tables import Tables
 
@@ -74,32 +73,36 @@ def removal_costs(judged: DataFrame, donations: DataFrame) -> DataFrame:
 
 
 class Cascade:
-    """The removal of unwanted people from the normalized tables, with all rows that name them."""
+    """The removal of unwanted people from a normalized export, with all rows that name them.
+
+    A row belongs to whoever has the id that it names, whichever record either came from.
+    """
 
-    def __init__(self, tables: Mapping[str, DataFrame], blocklist: DataFrame):
-        self._tables = tables
-        self._judged = judge_people(tables[PERSON.name], blocklist)
+    def __init__(self, export: NormalizedExport, blocklist: DataFrame):
+        self._export = export
+        self._judged = judge_people(export.rows(PERSON), blocklist)
         self._parents = materialize(
             summarize(self._judged, ["id AS parent_id"], kept="bool_or(outcome = 'kept')")
         )
 
     def kept_tables(self) -> dict[str, DataFrame]:
         """Every table with only the kept people and the rows that name one of them."""
-        kept = {PERSON.name: self._judged.where("outcome = 'kept'").drop("email_key", "outcome")}
+        tables = self._export.staging_tables()
+        tables[PERSON.name] = self._judged.where("outcome = 'kept'").drop("email_key", "outcome")
         kept_ids = self._parents.where("kept").select("parent_id")
         for table in DEPENDENTS:
-            rows, column = self._tables[table.name], table.person_column
+            rows, column = tables[table.name], table.person_column
             survivors = lookup(rows, kept_ids.toDF(column), column, "left_semi")
-            kept[table.name] = survivors.selectExpr(*rows.columns)
-        return kept
+            tables[table.name] = survivors.selectExpr(*rows.columns)
+        return tables
 
     def fates(self) -> DataFrame:
         """(table_name, kept) for every row; ``kept`` is null if the row names nobody at all."""
-        dependents = union_all(
-            self._tables[table.name].selectExpr(
-                f"{literal(table.name)} AS table_name", f"{table.person_column} AS parent_id"
-            )
+        named = ", ".join(
+            f"""transform({row_array(table)}, row ->
+                ({literal(table.name)} AS table_name, row.{table.person_column} AS parent_id))"""
             for table in DEPENDENTS
         )
+        dependents = self._export.records.selectExpr(f"inline(concat({named}))")
         people = self._judged.selectExpr(literal(PERSON.name), "outcome = 'kept'")
         return lookup(dependents, self._parents, "parent_id").drop("parent_id").union(people)

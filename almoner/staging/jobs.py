@@ -144,12 +144,12 @@ def cleanse_people(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def cascade_removals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the normalized export without unwanted people and their rows, and count each fate."""
     tables = Tables(spark, data_dir)
-    normalized = NormalizedExport.store(typed_records(tables["donor_export"])).staging_tables()
+    normalized = NormalizedExport.store(typed_records(tables["donor_export"]))
     cascade = cleansing.Cascade(normalized, tables["do_not_import"])
     Store(spark, out_dir).publish(**cascade.kept_tables())
     return count_per_table(
         cascade.fates(),
-        list(normalized),
+        [table.name for table in normalized.tables],
         rows_before="true",
         kept="kept",
         removed="NOT kept",
