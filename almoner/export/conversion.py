@@ -49,23 +49,18 @@ def typed_records(
         row = f"IF(element IS NULL, NULL, named_struct('element_no', at + 1, {columns}))"
         return f"transform(_raw_{table.name}, (element, at) -> {row})"
 
-    audit = []
+    raw = [f"{_elements(table)} AS _raw_{table.name}" for table in children]
+    firsts = [f"get(array_compact(_raw_{t.name}), 0) AS _first_{t.name}" for t in children]
+    shown = ["record_no", "record IS NOT NULL AS readable", *(table.name for table in tables)]
     if audited:
-        audit = [
-            f"{is_filled('record.id')} AS has_id", f"{_issues(keys, scalars, children)} AS issues"
-        ]
+        shown.append(f"{is_filled('record.id')} AS has_id")
+        shown.append(f"{_issues(keys, scalars, children)} AS issues")
     return (
         parse_records(spread(export, "record_no"), declared_keys(keys))
-        .selectExpr(
-            "*", *scalars.columns(), *(f"{_elements(t)} AS _raw_{t.name}" for t in children)
-        )
-        .selectExpr(
-            "*", *(f"get(array_compact(_raw_{t.name}), 0) AS _first_{t.name}" for t in children)
-        )
+        .selectExpr("*", *scalars.columns(), *raw)
+        .selectExpr("*", *firsts)
         .selectExpr("*", *(f"{rows(table)} AS {table.name}" for table in tables))
-        .selectExpr(
-            "record_no", "record IS NOT NULL AS readable", *(t.name for t in tables), *audit
-        )
+        .selectExpr(*shown)
     )
 
 

@@ -100,27 +100,33 @@ def _answer(asking: DataFrame) -> DataFrame:
             "*", f"lower({LESSON}) AS lesson", f"{known} AS known", "name_id IS NOT NULL AS named"
         )
     )
-    # Whether a rule finds anything does not depend on what it finds, so one pass shows which names
-    # get created. From then on those are found by name, whatever keywords are taught. If the pass
-    # has sent such a rule elsewhere, it is repeated with the created names fixed.
-    while True:
-        found = _with_lowest_holder(rules)
-        creators = found.where("org IS NULL").select("name_key")
-        created = _org(True, "first_rule_no")
-        answered, seen = materialize_with(
-            mark_present(found, "name_key", creators, "creates").selectExpr(
-                *rules.columns,
-                "creates",
-                f"creates AND org <> {created} AS misled",
-                f"IF(creates, {created}, org) AS org",
-                """CASE WHEN org IS NULL THEN 'created' WHEN named OR creates THEN 'name'
-                    ELSE 'keyword' END AS found_by""",
-            ),
-            misleading="count_if(misled AND lesson IS NOT NULL)",
-        )
-        if not seen["misleading"]:
-            return answered
-        rules = answered.withColumn("named", F.expr("named OR creates")).select(rules.columns)
+    # Whether a rule finds anything does not depend on what it finds, so one search shows which
+    # names get created. From then on those are found by name, whatever keywords are taught. If the
+    # search sent such a rule elsewhere and it taught on, the search is repeated with that known.
+    answered, misleading = _search(rules)
+    if misleading:
+        settled = answered.withColumn("named", F.expr("named OR name_is_created"))
+        answered, _ = _search(settled.select(rules.columns))
+    return answered
+
+
+def _search(rules: DataFrame) -> tuple[DataFrame, int]:
+    """Answer the rules, and count those that passed a wrong organization on to later ones."""
+    found = _with_lowest_holder(rules)
+    created_names = found.where("org IS NULL").select("name_key")
+    created = _org(True, "first_rule_no")
+    answered, seen = materialize_with(
+        mark_present(found, "name_key", created_names, "name_is_created").selectExpr(
+            *rules.columns,
+            "name_is_created",
+            f"name_is_created AND org <> {created} AS misled",
+            f"IF(name_is_created, {created}, org) AS org",
+            """CASE WHEN org IS NULL THEN 'created' WHEN named OR name_is_created THEN 'name'
+                ELSE 'keyword' END AS found_by""",
+        ),
+        misleading="count_if(misled AND lesson IS NOT NULL)",
+    )
+    return answered, seen["misleading"]
 
 
 def _with_lowest_holder(rules: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ stream has to remember for ever, such as every hash, lives in the stored tables
 executor state, and no watermark ever drops a late donation.
 """
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -125,7 +127,14 @@ class FactLinker:
         """Append to ``facts``, and put donations that cannot be resolved in ``parked``."""
         return into_store(donations, store, "facts", self._link)
 
-    def _link(self, batch: DataFrame, tables: Transaction) -> None:
+    def retry_parked(self, store: Store) -> None:
+        """While the stream is stopped, move the parked donations that now resolve to ``facts``."""
+        with store.transaction() as tables:
+            self._link(tables["parked"].drop("reason"), tables, append=["facts"])
+
+    def _link(
+        self, batch: DataFrame, tables: Transaction, append: Container[str] = ("facts", "parked")
+    ) -> None:
         keyed = batch.selectExpr("*", "nullif(lower(target), '') AS target_key")
         nearest = self._matcher.best(measured(keyed.select("target_key").distinct()))
         organizations = nearest.selectExpr("target_key", "org_id AS organization_id")
@@ -140,4 +149,4 @@ class FactLinker:
             .drop("kept", "target_key")
         )
         shown = {"facts": FACT_COLUMNS, "parked": [*batch.columns, "reason"]}
-        tables.route(judged, shown, append=shown)
+        tables.route(judged, shown, append)

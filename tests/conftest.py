@@ -37,9 +37,10 @@ def spark():
 @pytest.fixture(scope="session")
 def datasets(spark, tmp_path_factory):
     """Input folders by name: realistic tables, deliberately awkward ones, and empty ones."""
+    seed = int(os.environ.get("TEST_SEED", "1"))
     return {
         "sample": Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from almoner.sources.store import Store
-from almoner.sources.tables import Tables
-from almoner.streaming.donations import divert_repeated_hashes, keep_daily_totals
+from almoner.sources.tables import SCHEMAS, Tables
+from almoner.streaming.donations import FactLinker, divert_repeated_hashes, keep_daily_totals
 from almoner.streaming.replay import replay
 from tests.support import assert_same_rows, by_sql, for_jobs, tuples
 
@@ -56,6 +56,22 @@ def test_every_donation_is_stored_exactly_once(run, tables):
     assert_same_rows(stored, [(row["id"],) for row in run.inputs["staged_donations"]])
 
 
+def test_parked_donations_load_once_their_organization_exists(spark, frame, tmp_path):
+    donors = frame("id BIGINT, email_key STRING", [(1, "made-up@x.example")])
+    addresses = frame(SCHEMAS["addresses"], [("Made-Up@x.example", 100)])
+    gifts = [{"id": at, "contact_id": 1, "target": t} for at, t in enumerate(["a", "b", "c"])]
+    store = Store(spark, tmp_path / "store")
+
+    def linker(*names):
+        return FactLinker(donors, addresses, frame(SCHEMAS["org_catalog"], enumerate(names, 10)))
+
+    replay(frame(SCHEMAS["staged_donations"], gifts), "id", store, linker("A").append_facts, 1)
+    assert tuples(store["parked"], "id") == [(1,), (2,)]
+    linker("A", "B").retry_parked(store)
+    assert tuples(store["facts"], "id", "organization_id") == [(0, 10), (1, 11)]
+    assert tuples(store["parked"], "id", "reason") == [(2, "no_organization")]
+
+
 @for_jobs("stream_register_people")
 def test_each_registration_reaches_the_registry_and_the_address_book(run):
     new = [(row["person_id"],) for row in run.rows if row["new_registration"]]
