@@ -61,10 +61,10 @@ class BlockIndex:
         """
         found = []
         for depth, level in enumerate(self.levels, start=1):
-            blocks = cut(probes)
             entries = level.where("NOT crowded").select("block", *self.columns)
-            found.append(lookup(blocks, entries, "block", "inner", exploded=True))
+            found.append(lookup(probes, entries, "block", "inner", expand=cut))
             if depth < len(self.levels):
                 crowded = measured(level.where("crowded").select("block").distinct())
-                probes = spread(materialize(lookup(blocks, crowded, "block", "left_semi")), "probe")
+                deeper = lookup(probes, crowded, "block", "left_semi", expand=cut)
+                probes = spread(materialize(deeper), "probe")
         return union_all(found)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from almoner.functions.text import parity_sketch
 from almoner.operators.blocking import BlockIndex
 from almoner.operators.frames import spread
+from almoner.operators.joins import fits_broadcast
+from almoner.operators.numbering import highest
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,16 @@ class EditIndex:
 
         Returns (probe, entry, distance).
         """
+        probes = probes.toDF("probe", "edits").where("probe IS NOT NULL")
+        indexed = self.blocks.levels[0]
+        if not fits_broadcast(indexed):
+            # Texts too long for any entry would be the bulkiest part of the shuffle.
+            longest = highest(indexed.selectExpr("length(entry)"))
+            probes = probes.where(f"length(probe) - edits <= {longest}")
         within_index = f"""IF(edits BETWEEN 0 AND {self.max_edits}, CAST(edits AS INT),
             raise_error('the index allows 0 to {self.max_edits} edits'))"""
         probes = (
-            spread(probes.toDF("probe", "edits").where("probe IS NOT NULL"), "probe")
+            spread(probes, "probe")
             .selectExpr("probe", f"{within_index} AS edits", f"{_letter_sketch('probe')} AS sketch")
             .selectExpr("*", "explode(sequence(-edits, edits)) AS longer_by")
             .selectExpr("*", "probe AS rest", "xxhash64(edits, length(probe) - longer_by) AS block")

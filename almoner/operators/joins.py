@@ -5,7 +5,7 @@ the join key, and beyond 2,000 shuffle partitions it sees mostly averaged block
 joins do not depend on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,14 @@ from almoner.operators.frames import (
 # An input this small is light work for one task even if all of it has the same key.
 SKEW_FREE_BYTES = 32 << 20
 ROWS_PER_SALT = 100_000
-SMALLEST_SAMPLE = 1e-4
+SAMPLED_SHARE = 0.001
 # The list of hot keys is broadcast, so it is bounded. A key that misses the list is joined as
 # usual and holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 ROWS_PER_TILE = 1_000
 
+Expansion = Callable[[DataFrame], DataFrame]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all that a frame reads is within the session's broadcast threshold."""
@@ -50,7 +52,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
-    exploded: bool = False,
+    expand: Expansion | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be hot or null, to a table with few rows per key.
 
@@ -58,21 +60,24 @@ def lookup(
     and only those are salted. The sample decides where rows go, never which rows come out. It
     is drawn from ``keys_like`` if given: a frame with the same keys that is cheaper to read.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Spark does not see how much a generator
-    multiplies rows, so ``exploded`` keeps it from broadcasting them in an inner join.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. If each row first has to become many,
+    give that step as ``expand``. The sample is then drawn before it, and Spark, which does not
+    see how much a generator multiplies rows, is kept from broadcasting them.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    sampled = rows if keys_like is None else keys_like
+    rows = expand(rows) if expand else rows
     if schema_text(rows, keys) != schema_text(table, keys):
         raise TypeError(f"{keys} must have the same types on both sides, so that they hash alike")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows if keys_like is None else keys_like, keys)
+    hot = _hot_keys(sampled, keys, expand)
     if hot is not None:
         # Salting by input partition also splits identical rows, and a retried task salts alike.
         rows = _salted(rows, keys, hot, "pmod(spark_partition_id(), coalesce(_salts, 1))")
         table = _salted(table, keys, hot, "explode(sequence(0, coalesce(_salts, 1) - 1))")
         keys = [*keys, "_salt"]
-    return rows.join(table.hint("merge") if exploded else table, keys, how).drop("_salt")
+    return rows.join(table.hint("merge") if expand else table, keys, how).drop("_salt")
 
 
 def mark_present(
@@ -121,14 +126,13 @@ def _salted(side: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> Data
     return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: list[str], expand: Expansion | None) -> DataFrame | None:
     """The hash of each key that needs several tasks, and how many; None if no key does."""
-    size = source_bytes(rows)
-    if size <= SKEW_FREE_BYTES:
+    if source_bytes(rows) <= SKEW_FREE_BYTES:
         return None
-    fraction = max(SKEW_FREE_BYTES / size, SMALLEST_SAMPLE)
-    sample = rows.select(F.xxhash64(*keys).alias("_hot_key")).sample(fraction, seed=0)
-    salts = f"CAST(ceil(count(1) / {fraction * ROWS_PER_SALT}) AS INT)"
+    sample = rows.sample(SAMPLED_SHARE, seed=0)
+    sample = (expand(sample) if expand else sample).select(F.xxhash64(*keys).alias("_hot_key"))
+    salts = f"CAST(ceil(count(1) / {SAMPLED_SHARE * ROWS_PER_SALT}) AS INT)"
     hot = summarize(sample, ["_hot_key"], _salts=salts).where("_salts > 1")
     hot, found = materialize_with(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS), n="count(1)")
     return hot if found["n"] else None

@@ -1,5 +1,7 @@
 """Find a table of phrases inside a table of texts with an equi-join."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,22 +26,25 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         lambda: materialize(texts),
         lambda: materialize_with(phrases, spans=f"collect_set(regexp_count(phrase, {_TOKEN}))"),
     )
-    spans = ", ".join(map(str, sorted(seen["spans"]) or [1]))
-    runs = (
+    spans = sorted(seen["spans"]) or [1]
+    found = lookup(texts, phrases, "phrase", "left_semi", expand=partial(_token_runs, spans=spans))
+    firsts = summarize(found, ["text_no", "phrase"], skipped="min(skipped)")
+    before = f"concat_ws('', slice(regexp_extract_all(text, {_TOKEN}, 0), 1, skipped))"
+    return firsts.join(texts, "text_no").selectExpr(
+        "text", "phrase", f"length({before}) + 1 AS starts_at"
+    )
+
+
+def _token_runs(texts: DataFrame, spans: list[int]) -> DataFrame:
+    """Each run of one of these numbers of tokens that has no word next to it, as a ``phrase``."""
+    run = "concat_ws('', slice(tokens, skipped + 1, span))"
+    return (
         spread(texts, "text_no")
         .selectExpr("text_no", f"regexp_extract_all(text, {_TOKEN}, 0) AS tokens")
         .selectExpr("*", f"transform(tokens, token -> token RLIKE {literal(_WORD)}) AS is_word")
         .selectExpr("*", "explode(sequence(0, size(tokens))) AS skipped")
         .where("get(is_word, skipped - 1) IS NOT TRUE")
-        .selectExpr("*", f"explode(array({spans})) AS span")
+        .selectExpr("*", f"explode(array({', '.join(map(str, spans))})) AS span")
         .where("skipped + span <= size(tokens) AND get(is_word, skipped + span) IS NOT TRUE")
-        .selectExpr(
-            "text_no", "skipped", "concat_ws('', slice(tokens, skipped + 1, span)) AS phrase"
-        )
-    )
-    found = lookup(runs, phrases, "phrase", "left_semi")
-    firsts = summarize(found, ["text_no", "phrase"], skipped="min(skipped)")
-    before = f"concat_ws('', slice(regexp_extract_all(text, {_TOKEN}, 0), 1, skipped))"
-    return firsts.join(texts, "text_no").selectExpr(
-        "text", "phrase", f"length({before}) + 1 AS starts_at"
+        .selectExpr("text_no", "skipped", f"{run} AS phrase")
     )

@@ -9,38 +9,42 @@ from pyspark.sql import DataFrame
 
 from almoner.functions.text import ngrams, parity_sketch
 from almoner.operators.blocking import BlockIndex
-from almoner.operators.frames import materialize, spread, summarize
-from almoner.operators.joins import lookup, measured
+from almoner.operators.frames import concurrently, materialize, spread, summarize
 
 # Texts that share this many of their rarest trigrams are mostly similar indeed, so cutting their
 # block again would multiply rows without ruling pairs out.
 DEEPEST_CUT = 4
-# A trigram is sorted as one number: how many entries hold it, above this many bits of its hash.
-HASH_BITS = 42
+# Any order of trigrams gives the same result, so rough counts in a fixed number of buckets do.
+RARITY_BUCKETS = 1 << 14
 
 
 def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
     """Every (probe, entry, similarity) at or above a threshold, from two frames of one column."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    profiles = _profiles(probes, entries, threshold)
-    start = ["rare", "skips", "0 AS depth", "0L AS block"]
-    indexed = profiles.where("is_entry").selectExpr(
-        "text AS entry", "size AS entry_size", "sketch AS entry_sketch", *start
+    probes, entries = concurrently(
+        lambda: materialize(probes.toDF("text").distinct()),
+        lambda: materialize(entries.toDF("text").distinct()),
     )
-    can_cut = f"depth < least({DEEPEST_CUT}, ceil(entry_size * {threshold}))"
-    index = BlockIndex.build(indexed, _cut, can_cut, ["entry", "entry_size", "entry_sketch"])
-    probing = profiles.where("is_probe").selectExpr("text AS probe", "size", "sketch", *start)
-    candidates = index.candidates(probing, _cut)
+    commonness = _commonness(entries)
+
+    def build_index() -> BlockIndex:
+        shown = {"text": "entry", "size": "entry_size", "sketch": "entry_sketch"}
+        profiles = _profiles(entries, commonness, threshold).withColumnsRenamed(shown)
+        can_cut = f"depth < least({DEEPEST_CUT}, ceil(entry_size * {threshold}))"
+        return BlockIndex.build(profiles, _cut, can_cut, list(shown.values()))
+
+    index, probing = concurrently(build_index, lambda: _profiles(probes, commonness, threshold))
+    candidates = index.candidates(probing.withColumnRenamed("text", "probe"), _cut)
     # At most this share of two similar texts' trigrams is unshared; the margin absorbs rounding.
     unshared = (1 - threshold) / (1 + threshold) + 1e-9
-    plausible = f"""greatest(bit_count(sketch ^ entry_sketch), abs(size - entry_size))
-        <= (size + entry_size) * {unshared}D"""
-    shared = f"size(array_intersect({ngrams('probe', 3)}, {ngrams('entry', 3)}))"
-    pairs = summarize(
-        candidates.where(plausible), ["probe", "entry"], sizes="max(size + entry_size)"
+    plausible = candidates.where(
+        f"""greatest(bit_count(sketch ^ entry_sketch), abs(size - entry_size))
+            <= (size + entry_size) * {unshared}D"""
     )
-    # Without this cut, Spark moves a null check on the costly intersection into the join.
+    pairs = plausible.selectExpr("probe", "entry", "size + entry_size AS sizes").distinct()
+    shared = f"size(array_intersect({ngrams('probe', 3)}, {ngrams('entry', 3)}))"
+    # Unless the pairs are stored, Spark moves a null check on the intersection into the join.
     return (
         spread(materialize(pairs), "probe")
         .selectExpr("*", f"{shared} AS shared")
@@ -49,35 +53,32 @@ def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> Da
     )
 
 
-def _profiles(probes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+def _commonness(texts: DataFrame) -> list[int]:
+    """Per bucket of trigram hashes, the number of binary digits in how often texts hold one."""
+    grams = texts.selectExpr(f"explode({ngrams('text', 3)}) AS gram")
+    counts = dict(summarize(grams, [_bucket("gram")], n="count(1)").collect())
+    return [counts.get(bucket, 0).bit_length() for bucket in range(RARITY_BUCKETS)]
+
+
+def _bucket(gram: str) -> str:
+    return f"pmod(hash({gram}), {RARITY_BUCKETS})"
+
+
+def _profiles(texts: DataFrame, commonness: list[int], threshold: float) -> DataFrame:
     """Per text: its number of trigrams, their sketch, the rarest, and how many may be skipped."""
-    sides = entries.toDF("text").selectExpr("text", "true AS is_entry").union(
-        probes.toDF("text").selectExpr("text", "false")
-    )
-    texts = summarize(
-        sides, ["text"], is_entry="bool_or(is_entry)", is_probe="bool_or(NOT is_entry)"
-    )
-    grams = (
-        spread(materialize(texts), "text")
-        .selectExpr("*", f"explode({ngrams('text', 3)}) AS trigram")
-        .selectExpr(
-            *texts.columns, f"shiftrightunsigned(xxhash64(trigram), {64 - HASH_BITS}) AS gram"
-        )
-    )
-    holders = measured(summarize(grams.where("is_entry"), ["gram"], holders="count(1)"))
-    rarity = f"shiftleft(least(coalesce(holders, 0), {2 ** (63 - HASH_BITS) - 1}), {HASH_BITS})"
-    rarest_first = f"sort_array(collect_list({rarity} | gram))"
-    listed = summarize(lookup(grams, holders, "gram"), texts.columns, grams=rarest_first)
+    how_common = f"from_json('{commonness}', 'ARRAY<BIGINT>')[{_bucket('gram')}]"
+    sortable = f"shiftleft({how_common}, 56) | shiftrightunsigned(xxhash64(gram), 8)"
+    rarest_first = f"sort_array(transform({ngrams('text', 3)}, gram -> {sortable}))"
     skips = f"size(grams) - CAST(ceil(size(grams) * {threshold}) AS INT)"
-    return materialize(
-        listed.selectExpr(
-            *texts.columns,
-            "size(grams) AS size",
-            f"{parity_sketch('grams')} AS sketch",
-            f"slice(grams, 1, {skips} + {DEEPEST_CUT}) AS rare",
-            f"{skips} AS skips",
-        )
+    listed = spread(texts, "text").selectExpr("text", f"{rarest_first} AS grams")
+    profiles = listed.selectExpr(
+        "text",
+        "size(grams) AS size",
+        f"{parity_sketch('grams')} AS sketch",
+        f"slice(grams, 1, {skips} + {DEEPEST_CUT}) AS rare",
+        f"{skips} AS skips",
     )
+    return materialize(profiles).selectExpr("*", "0 AS depth", "0L AS block")
 
 
 def _cut(texts: DataFrame) -> DataFrame:

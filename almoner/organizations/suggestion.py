@@ -49,8 +49,8 @@ class Suggester:
 
     def suggest(self, texts: DataFrame) -> DataFrame:
         """(text, suggested_id, score) for the distinct texts of one column that hold any clue."""
-        clues = _with_clues(materialize(texts.toDF("text").distinct()))
-        voters = lookup(clues, self.clues, "clue", "inner", exploded=True)
+        texts = materialize(texts.toDF("text").distinct())
+        voters = lookup(texts, self.clues, "clue", "inner", expand=_with_clues)
         votes = summarize(voters, ["text", "org_id"], votes="sum(weight)")
         return summarize(
             votes,

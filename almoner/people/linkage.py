@@ -174,18 +174,18 @@ def _keys(combinations: list[list[str]]) -> str:
 
 def _compared_pairs(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """(entity_id, person_id, alike, levels) for the representatives that each person meets."""
-    keys = f"explode(array_compact({_keys(AGREEMENTS)})) AS agreement"
+
+    def with_agreements(profiles: DataFrame) -> DataFrame:
+        keys = f"explode(array_compact({_keys(AGREEMENTS)})) AS agreement"
+        return spread(profiles, "id").selectExpr("*", keys)
+
     # Lacking a field is better than contradicting it, so such records are represented apart.
     gaps = f"hash({', '.join(f'{field} IS NULL' for field in LEVELS)}) AS gaps"
     groups = summarize(
-        spread(known, "id").selectExpr("id", gaps, keys),
-        ["agreement", "gaps"],
-        person_id="min(id)",
-        alike="count(1)",
+        with_agreements(known), ["agreement", gaps], person_id="min(id)", alike="count(1)"
     )
-    asking = spread(unknown, "id").selectExpr("id AS entity_id", keys)
-    met = lookup(asking, materialize(groups.drop("gaps")), "agreement", "inner", exploded=True)
-    pairs = summarize(met, ["entity_id", "person_id"], alike="min(alike)")
+    met = lookup(unknown, materialize(groups), "agreement", "inner", expand=with_agreements)
+    pairs = summarize(met, ["id AS entity_id", "person_id"], alike="min(alike)")
     pairs = lookup(pairs, known.selectExpr("id AS person_id", "struct(*) AS b"), "person_id")
     pairs = pairs.join(unknown.selectExpr("id AS entity_id", "struct(*) AS a"), "entity_id")
     similar = {"first_name": "WHEN a.stem = b.stem THEN 'similar'"}

@@ -21,6 +21,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.functions.text import literals
 from almoner.operators.frames import concurrently, empty_frame, schema_text
 from almoner.sources.folders import Folder, OwnFolder, output_folder, unique_name
 
@@ -79,7 +80,7 @@ class Transaction(Snapshot):
         Each row names its table in ``destination``, and ``columns`` lists every such table with
         the columns that it shows. Tables are replaced unless they are named in ``append``.
         """
-        name = unique_name("routed")
+        rows, name = _blank_unshown(rows, columns), unique_name("routed")
         rows.write.partitionBy("destination").parquet(f"{self.folder.path}/{name}")
         parts = {part.partition("=")[2]: part for part in self.folder.names(name) if "=" in part}
         if strays := parts.keys() - columns.keys():
@@ -167,3 +168,12 @@ class Store:
         self._folder.create_text(draft, json.dumps(transaction.manifest, indent=1))
         self._folder.make("versions")
         self._folder.rename(draft, f"versions/{transaction.manifest['version']:08d}.json")
+
+
+def _blank_unshown(rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Null each value that its row's table does not show, so that it takes no room there."""
+    cells = []
+    for column in dict.fromkeys(column for shown in columns.values() for column in shown):
+        tables = literals(table for table, shown in columns.items() if column in shown)
+        cells.append(f"IF(destination IN ({tables}), {column}, NULL) AS {column}")
+    return rows.selectExpr("destination", *cells)

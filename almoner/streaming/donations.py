@@ -146,7 +146,6 @@ class FactLinker:
             with_fact_values(lookup(linked, organizations, "target_key", keys_like=keyed))
             .selectExpr("*", f"{reason} AS reason")
             .selectExpr("*", "IF(reason IS NULL, 'facts', 'parked') AS destination")
-            .drop("kept", "target_key")
         )
         shown = {"facts": FACT_COLUMNS, "parked": [*batch.columns, "reason"]}
         tables.route(judged, shown, append)

@@ -35,7 +35,7 @@ def as_if_large(spark):
     }
     with temporarily(spark, nothing_is_small), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "SKEW_FREE_BYTES", 1_000)
-        patch.setattr(joins, "SMALLEST_SAMPLE", 0.5)
+        patch.setattr(joins, "SAMPLED_SHARE", 0.5)
         patch.setattr(joins, "ROWS_PER_SALT", 10)
         patch.setattr(joins, "ROWS_PER_TILE", 4)
         patch.setattr(blocking, "ENTRIES_PER_BLOCK", 6)
