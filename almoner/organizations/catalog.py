@@ -61,20 +61,21 @@ def catalog_rows(organizations: DataFrame, keywords: str = "NULL") -> DataFrame:
 
 
 def get_or_create(targets: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each target the organization named exactly as its ``donation_target``.
+    """Fill in each null ``org_id`` with the organization named exactly as ``donation_target``.
 
-    Returns the targets with ``org_id`` and, if it existed, ``live_id``; and the catalog rows of
-    the organizations that had to be created.
+    Returns the targets, each saying whether its organization was ``created``, and the catalog
+    rows of those that were.
     """
-    named = summarize(catalog, ["name AS donation_target"], live_id="min(id)")
-    found, last_id = concurrently(
-        lambda: materialize(attach(targets, named, "donation_target")),
+    named = summarize(catalog, ["name AS donation_target"], bearer="min(id)")
+    filled = attach(targets, named, "donation_target")
+    filled, last_id = concurrently(
+        lambda: materialize(filled.withColumn("org_id", F.coalesce("org_id", "bearer"))),
         lambda: highest(catalog.select("id")),
     )
-    created = number_rows(found.where("live_id IS NULL"), ["target_key"], "org_id", last_id).rows
-    existing = found.where("live_id IS NOT NULL").selectExpr("*", "live_id AS org_id")
+    filled = filled.selectExpr(*targets.columns, "org_id IS NULL AS created")
+    created = number_rows(filled.where("created"), ["target_key"], "org_id", last_id).rows
     new_rows = catalog_rows(created.selectExpr("org_id AS id", "donation_target AS name"))
-    return existing.unionByName(created), new_rows
+    return filled.where("NOT created").unionByName(created), new_rows
 
 
 def upsert_catalog(live: DataFrame, staged: DataFrame) -> DataFrame:

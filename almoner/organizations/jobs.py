@@ -87,8 +87,7 @@ def overridden_curated_mappings(spark: SparkSession, data_dir: str) -> DataFrame
 
 def distinct_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seed the target map with the distinct targets, ignoring case, in order and unmapped."""
-    targets = collect_targets(Tables(spark, data_dir)["staged_donations"])
-    unmapped = targets.selectExpr("*", "CAST(NULL AS BIGINT) AS org_id").orderBy("target_key")
+    unmapped = _unmapped_targets(Tables(spark, data_dir)).orderBy("target_key")
     return Store(spark, out_dir).publish(target_map=unmapped)["target_map"].drop("org_id")
 
 
@@ -196,11 +195,10 @@ def get_or_create_organizations(
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     store.seed(org_catalog=tables["org_catalog"])
     with store.transaction() as live:
-        targets, created = get_or_create(
-            collect_targets(tables["staged_donations"]), live["org_catalog"]
-        )
+        targets, created = get_or_create(_unmapped_targets(tables), live["org_catalog"])
         live.append(org_catalog=created)
-    return targets.selectExpr("target_key", "donation_target AS org_name", "live_id", "org_id")
+    live_id = "IF(created, NULL, org_id) AS live_id"
+    return targets.selectExpr("target_key", "donation_target AS org_name", live_id, "org_id")
 
 
 def unmatched_target_worklist(
@@ -288,6 +286,11 @@ def _targets(tables: Tables) -> DataFrame:
     return target_counts(tables["staged_donations"])
 
 
+def _unmapped_targets(tables: Tables) -> DataFrame:
+    targets = collect_targets(tables["staged_donations"])
+    return targets.selectExpr("*", "CAST(NULL AS BIGINT) AS org_id")
+
+
 def _resolve(tables: Tables) -> TargetResolution:
     targets = collect_targets(mark_in_use(tables["staged_donations"], staged_donors(tables)))
     return resolve_targets(targets, tables["org_catalog"], tables["org_rules"])

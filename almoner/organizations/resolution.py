@@ -87,16 +87,13 @@ def resolve_targets(
     nearest = nearest_organizations(near, aliases)
     fuzzy_wins = f"distance IS NOT NULL AND (rule_no IS NULL OR NOT {protect_curated})"
     evidence = ["target_key", "donation_target", "donations", "rule_no", "rule_org_id", "distance"]
-    matched = materialize(
-        attach(attach(targets, decisions, "target_key"), nearest, "target_key").selectExpr(
-            *evidence,
-            f"IF({fuzzy_wins}, org_id, rule_org_id) AS org_id",
-            f"""CASE WHEN {fuzzy_wins} THEN 'fuzzy' WHEN rule_no IS NOT NULL THEN 'rule'
-                ELSE 'own_name' END AS matched_by""",
-        )
+    matched = attach(attach(targets, decisions, "target_key"), nearest, "target_key").selectExpr(
+        *evidence,
+        f"IF({fuzzy_wins}, org_id, rule_org_id) AS org_id",
+        f"""CASE WHEN {fuzzy_wins} THEN 'fuzzy' WHEN rule_no IS NOT NULL THEN 'rule'
+            ELSE 'own_name' END AS matched_by""",
     )
-    rest, created = get_or_create(matched.where("org_id IS NULL").drop("org_id"), catalog)
-    target_map = matched.where("org_id IS NOT NULL").unionByName(rest.drop("live_id"))
+    target_map, created = get_or_create(matched, catalog)
     return TargetResolution(snapshot, catalog.unionByName(created), aliases, target_map)
 
 

@@ -25,12 +25,15 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def names(self, name: str = "") -> list[str]:
-        """What a subfolder holds; nothing if it does not exist."""
-        if not self._fs.exists(self._at(name)):
-            return []
+    def names(self, name: str) -> list[str]:
+        """What a subfolder of few entries holds."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last name, in sorted order, that matches a glob pattern; None if none does."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 

@@ -52,7 +52,7 @@ def read_files(
     A filter on file_name is applied to the listing, so other files are not opened.
     """
     reader = spark.read.format(source).options(**options)
-    if any(name.startswith("file_name=") for name in Folder(spark, folder).names()):
+    if Folder(spark, folder).last_match("file_name=*"):
         rows = reader.schema(f"{schema}, file_name STRING, volume INT").load(folder)
         name = "url_decode(coalesce(file_name, ''))"
         return rows.selectExpr(*rows.columns[:-2], f"{name} AS file_name", "volume")

@@ -130,10 +130,10 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The latest published version, for reading several tables consistently."""
-        versions = self._folder.names("versions")
+        latest = self._folder.last_match("versions/*.json")
         manifest = {"version": 0, "tables": {}, "marks": {}}
-        if versions:
-            manifest = json.loads(self._folder.read_text(f"versions/{versions[-1]}"))
+        if latest:
+            manifest = json.loads(self._folder.read_text(f"versions/{latest}"))
         return Snapshot(self.spark, self.root, manifest)
 
     def __getitem__(self, name: str) -> DataFrame:
