@@ -5,6 +5,7 @@ the join key, and beyond 2,000 shuffle partitions it sees mostly averaged block
 joins do not depend on it.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,9 @@ Expansion = Callable[[DataFrame], DataFrame]
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all that a frame reads is within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return source_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", threshold.strip().lower()).groups()
+    return source_bytes(table) <= int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
 def measured(table: DataFrame) -> DataFrame:

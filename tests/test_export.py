@@ -69,6 +69,14 @@ def test_amounts_keep_digits_that_a_double_would_lose(export):
     assert found == [(Decimal("1234567890123456.000000002"),)]
 
 
+def test_a_record_of_a_megabyte_is_converted_whole(export):
+    long_target = "word " * 100_000 + "end"
+    gifts = [{"donation_target": "t" * 80, "donation_amount": 1}] * 6000
+    record = {"donations": [*gifts, {"donation_target": f" {long_target}\n", "donation_amount": 1}]}
+    donations = extract(export(record), DONATIONS)
+    assert tuples(donations, "sum(amount)", "max(target)") == [(6001, long_target)]
+
+
 def test_the_last_of_repeated_keys_wins(export):
     records = export(
         '{"id": 1, "id": 2, "donations": [{"donation_target": 1, "donation_target": 2}]}'

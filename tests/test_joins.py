@@ -1,6 +1,6 @@
 import pytest
 
-from almoner.operators.joins import lookup, mark_present, tiled_join
+from almoner.operators.joins import fits_broadcast, lookup, mark_present, tiled_join
 from almoner.session import temporarily
 from tests.support import largest_task_share, plan_of, tuples
 
@@ -30,6 +30,8 @@ def test_a_hot_key_is_spread_over_tasks(skewed, table, large):
 
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed, table):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, table, "key"))
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert fits_broadcast(table)
     with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert "Broadcast" not in plan_of(lookup(skewed, table, "key"))
 

@@ -57,6 +57,12 @@ def test_cells_survive_both_splitting_and_a_trip_through_files(
     ]
 
 
+def test_a_very_long_quoted_field_is_split_whole(frame):
+    cells = ['say "hi", ' * 50_000, None, "last"]
+    sheets = frame(SCHEMAS["rule_sheets"], [(1, "a.csv", "header"), (2, "a.csv", as_record(cells))])
+    assert tuples(split_records(sheets), "cells") == [(cells,)]
+
+
 def test_a_download_is_routed_numbered_and_checked(spark, tmp_path):
     files = {
         "B - remap_emails.csv": "any,header\r\nc@x.example,\r\n\r\none field\r\n",
