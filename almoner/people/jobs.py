@@ -125,7 +125,7 @@ def copy_birth_dates(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A person whose staged rows have no birth date loses a known one. That shows as 'erased'.
     """
     tables = Tables(spark, data_dir)
-    people = tables["staged_people"].selectExpr("id", "birth_date", "lower(email) AS email_key")
+    people = tables["staged_people"].selectExpr("*", "id AS entity_id", "lower(email) AS email_key")
     linked = lookup(people, address_owners(tables["addresses"]), "email_key", "inner")
     dates = materialize(donor_birth_dates(linked))
     live = Store(spark, out_dir).publish(registry=with_birth_dates(tables["registry"], dates))

@@ -59,18 +59,20 @@ def resolve_people(
     state = state.after(apply_candidates(candidates, state))
     state = state.after(find_or_register(state.unmapped(donors), state))
 
-    linked = attach(donors, state.person_map.selectExpr("entity_id AS id", "person_id"), "id")
-    dated = with_birth_dates(state.registry, donor_birth_dates(linked), keep_known_birth_dates)
-    person_map = _with_primary_emails(state, remapped.primaries)
-    unapplied = _unapplied_rules(remaps, candidates, remapped.links)
-    return PeopleResolution(
-        donors, replace(state, registry=dated, person_map=person_map), unapplied
+    born = donors.selectExpr("id AS entity_id", "birth_date")
+    linked = materialize(attach(state.person_map, born, "entity_id"))
+    dates = donor_birth_dates(linked)
+    final = replace(
+        state,
+        registry=with_birth_dates(state.registry, dates, keep_known_birth_dates),
+        person_map=_with_primary_emails(linked, state.registry, remapped.primaries),
     )
+    return PeopleResolution(donors, final, _unapplied_rules(remaps, candidates, remapped.links))
 
 
 def donor_birth_dates(linked: DataFrame) -> DataFrame:
     """Per person ``id`` of linked donors: how many, and the date of the lowest who has one."""
-    first_known = "min_by(birth_date, id) FILTER (WHERE birth_date IS NOT NULL)"
+    first_known = "min_by(birth_date, entity_id) FILTER (WHERE birth_date IS NOT NULL)"
     dates = summarize(linked, ["person_id"], birth_date=first_known, donors="count(1)")
     return dates.withColumnRenamed("person_id", "id")
 
@@ -90,12 +92,12 @@ def unreconciled(donors: DataFrame, person_map: DataFrame) -> DataFrame:
     return one_sided_keys("entity_id", sides)
 
 
-def _with_primary_emails(state: PeopleState, primaries: DataFrame) -> DataFrame:
+def _with_primary_emails(links: DataFrame, registry: DataFrame, primaries: DataFrame) -> DataFrame:
     """The crosswalk with lowercased primary emails; a remap gives one even to an unlisted owner."""
-    listed = state.registry.selectExpr("id AS person_id", "email AS listed")
+    listed = registry.selectExpr("id AS person_id", "email AS listed")
     preferred = primaries.selectExpr("id AS person_id", "email AS preferred")
-    with_listed = lookup(state.person_map, listed, "person_id")
-    return lookup(with_listed, preferred, "person_id", keys_like=state.person_map).selectExpr(
+    with_listed = lookup(links, listed, "person_id")
+    return lookup(with_listed, preferred, "person_id", keys_like=links).selectExpr(
         *CROSSWALK_COLUMNS, "lower(coalesce(preferred, listed)) AS primary_email"
     )
 
