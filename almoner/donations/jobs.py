@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.donations.checks import day_shifts, double_entries
-from almoner.donations.facts import with_fact_values
 from almoner.donations.income import giving_per_period, link_income
+from almoner.donations.rehearsal import load_outcomes, rehearse_load
 from almoner.export.conversion import typed_records
 from almoner.export.normalize import rows_of
 from almoner.export.schema import DONATIONS, PERSON, REPORTED_INCOME
-from almoner.operators.constraints import ConstraintViolation
-from almoner.operators.frames import materialize, observed, summarize
+from almoner.operators.frames import materialize, summarize
 from almoner.operators.joins import lookup
 from almoner.organizations.catalog import with_org_name
 from almoner.organizations.matching import prepare_matching
 from almoner.organizations.targets import target_counts
 from almoner.sources.store import Store
 from almoner.sources.tables import Tables
-from almoner.staging.admission import DONATION_FAULT, check_donations, with_donor_kept
 from almoner.staging.cleansing import judge_people, staged_donors
 
 COMPARED_TIME_ZONES = ("America/Los_Angeles", "Europe/London", "Australia/Sydney")
@@ -31,36 +29,9 @@ def dry_run_donation_load(
     back, so no reader of the store ever sees one.
     """
     tables = Tables(spark, data_dir)
-    donations = tables["staged_donations"]
-    judged = judge_people(tables["staged_people"], tables["do_not_import"])
-    checked = with_donor_kept(
-        check_donations(donations, tables.codes("currency")), judged, donations
-    )
-    outcome = f"""CASE WHEN donor_kept IS NULL THEN 'unknown_donor'
-        WHEN NOT donor_kept THEN 'removed_donor' ELSE coalesce({DONATION_FAULT}, 'loadable') END"""
-    rows = with_fact_values(checked).selectExpr(
-        "id", "contact_id", "currency_code", "amount", "donation_date", f"{outcome} AS outcome"
-    )
-    routed, offered = observed(
-        rows.selectExpr(
-            "*", "IF(outcome = 'loadable', 'trial_facts', 'trial_rest') AS destination"
-        ),
-        loadable="count_if(outcome = 'loadable')",
-    )
-    with Store(spark, out_dir).transaction() as trial:
-        trial.route(routed, {"trial_facts": rows.columns, "trial_rest": rows.columns})
-        written, expected = trial["trial_facts"].count(), offered.get["loadable"]
-        if written != expected:
-            raise ConstraintViolation(f"the trial load holds {written} of {expected} rows")
-        totals = summarize(
-            trial["trial_facts"].union(trial["trial_rest"]),
-            ["currency_code AS currency", "outcome"],
-            donations="count(1)",
-            total="sum(amount)",
-        )
-        totals = materialize(totals)
-        trial.roll_back()
-    return totals
+    people = judge_people(tables["staged_people"], tables["do_not_import"])
+    outcomes = load_outcomes(tables["staged_donations"], people, tables.codes("currency"))
+    return rehearse_load(Store(spark, out_dir), outcomes)
 
 
 def double_entered_donations(spark: SparkSession, data_dir: str) -> DataFrame:

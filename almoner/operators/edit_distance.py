@@ -3,6 +3,9 @@
 A text cut into ``k + 1`` pieces keeps one of them intact under ``k`` edits, close to where it
 was (Li, Deng, Wang and Feng, "Pass-Join", PVLDB 5(3), 2011). That piece is the block. With it
 taken out, the two texts are still within ``k`` edits, so a crowded block can be cut again.
+
+While being cut, a row carries the allowed ``edits``, the ``rest`` of its text, and for a probe how
+many characters it is ``longer_by`` than the entries that it is looking for.
 """
 
 from dataclasses import dataclass

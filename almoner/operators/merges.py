@@ -71,9 +71,8 @@ def upsert_columns(
 def one_sided_keys(key: str, sides: dict[str, DataFrame], **aggregates: str) -> DataFrame:
     """Reconcile named frames: each key that only one holds, its ``side`` and any aggregates."""
     (left_name, left), (right_name, right) = sides.items()
-    both = left.selectExpr("*", "true AS _left").unionByName(
-        right.selectExpr("*", "false AS _left")
-    )
+    left, right = left.selectExpr("*", "true AS _left"), right.selectExpr("*", "false AS _left")
+    both = left.unionByName(right)
     side = f"""CASE WHEN bool_and(_left) THEN {literal(left_name)}
         WHEN NOT bool_or(_left) THEN {literal(right_name)} END"""
     return summarize(both, [key], side=side, **aggregates).where("side IS NOT NULL")

@@ -49,6 +49,7 @@ def frequent_values(values: DataFrame, share: float) -> DataFrame:
         n="count(1)",
         sketch=f"approx_top_k_accumulate(item, {tracked})",
     )
+    # Merging under a key, always the same, gives no row for no input instead of an empty sketch.
     merged = summarize(
         groups.selectExpr("*", "n > 0 AS any_rows"),
         ["any_rows"],

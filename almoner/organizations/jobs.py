@@ -2,11 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.export.records import declared_keys, elements, object_records
-from almoner.export.schema import RECURRING_DONATIONS
-from almoner.functions.json_values import as_text, json_type
 from almoner.functions.keywords import keyword_text
-from almoner.operators.frames import concurrently, materialize, observed, spread, summarize
+from almoner.operators.frames import concurrently, observed
 from almoner.operators.joins import attach, lookup, mark_present
 from almoner.organizations import curation
 from almoner.organizations.catalog import (
@@ -21,10 +18,11 @@ from almoner.organizations.keyword_rules import merge_keywords
 from almoner.organizations.matching import length_band_sizes, prepare_matching
 from almoner.organizations.remap_rules import asking_rules, remap_targets, teach_keywords
 from almoner.organizations.resolution import TargetResolution, resolve_targets
-from almoner.organizations.suggestion import Suggester
+from almoner.organizations.suggestion import Suggester, labelled_rules
 from almoner.organizations.targets import (
     collect_targets,
     mark_in_use,
+    recurring_targets,
     spelling_losses,
     target_counts,
 )
@@ -114,28 +112,14 @@ def best_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the nearest organization for each target, and count how many were in the running."""
     tables = Tables(spark, data_dir)
     targets, matcher = prepare_matching(_targets(tables), tables["org_catalog"])
-    contenders = summarize(
-        matcher.pairs(targets), ["target_key", "org_id"], distance="min(distance)"
-    )
-    best = summarize(contenders, ["target_key"], best="min(struct(distance, org_id))", n="count(1)")
-    return attach(targets, best, "target_key").selectExpr(
-        "target_key", "best.org_id", "best.distance", "coalesce(n, 0) AS contenders"
-    )
+    choices = attach(targets.select("target_key"), matcher.contested(targets), "target_key")
+    return choices.fillna({"contenders": 0})
 
 
 def match_recurring_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the targets of recurring donations, which are not migrated, to the catalog."""
     tables = Tables(spark, data_dir)
-    array, (field,) = RECURRING_DONATIONS.array_key, RECURRING_DONATIONS.only("target").fields
-    value = f"element.{field.key}"
-    target_key = f"IF({json_type(value)} = 'text', nullif(lower({as_text(value)}), ''), NULL)"
-    rows = elements(f"record.{array}", declared_keys([field.key]))
-    recurring = (
-        object_records(spread(tables["donor_export"], "record_no"), declared_keys([array]))
-        .selectExpr("record_no", f"posexplode({rows}) AS (at, element)")
-        .where("element IS NOT NULL")
-        .selectExpr("record_no", "at + 1 AS element_no", f"{target_key} AS target_key")
-    )
+    recurring = recurring_targets(tables["donor_export"])
     recurring, matcher = prepare_matching(recurring, tables["org_catalog"])
     best = matcher.best(recurring.select("target_key").distinct())
     return lookup(recurring, best, "target_key").select(*recurring.columns, "org_id", "distance")
@@ -257,17 +241,8 @@ def suggest_rule_organizations(
     Every fifth rule is held out of training, and the accuracy on those is reported.
     """
     tables = Tables(spark, data_dir)
-    rules = tables["org_rules"].where("donation_target <> ''")
-    rules = lookup(
-        rules.selectExpr(
-            "rule_no", "lower(donation_target) AS text", "lower(remap_to) AS name_key"
-        ),
-        oldest_by_name(tables["org_catalog"]),
-        "name_key",
-    )
-    rules = materialize(
-        rules.selectExpr("rule_no", f"{HELD_OUT} AS held_out", "name_id AS label_id", "text")
-    )
+    labelled = labelled_rules(tables["org_rules"], tables["org_catalog"])
+    rules = labelled.selectExpr("rule_no", f"{HELD_OUT} AS held_out", "label_id", "text")
     examples = rules.where("NOT held_out AND label_id IS NOT NULL").select("text", "label_id")
     suggestions = Suggester.fit(tables["org_catalog"], examples).suggest(rules.select("text"))
     tested = "held_out AND label_id IS NOT NULL"

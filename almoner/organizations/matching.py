@@ -63,6 +63,7 @@ class AliasMatcher:
         self._index = EditIndex.build(self._aliases.select("alias_text"), budget.most)
 
     def near_aliases(self, targets: DataFrame) -> DataFrame:
+        """(target_key, alias_text, distance) for every alias within a target's budget."""
         return near_texts(targets, self._index, self._budget)
 
     def pairs(self, targets: DataFrame) -> DataFrame:
@@ -71,8 +72,29 @@ class AliasMatcher:
         return held.select("target_key", "org_id", "alias_text", "distance")
 
     def best(self, targets: DataFrame) -> DataFrame:
+        """(target_key, org_id, distance) for the targets that are near any alias."""
         return nearest_organizations(self.near_aliases(targets), self._aliases)
 
+    def contested(self, targets: DataFrame) -> DataFrame:
+        """As ``best``, with the number of organizations that were ``contenders``.
+
+        They are counted once per set of near aliases, so the many misspellings of an alias that
+        many organizations hold are not each paired with all of them.
+        """
+        owned = lookup(self.near_aliases(targets), alias_owners(self._aliases), "alias_text")
+        choices = summarize(
+            owned,
+            ["target_key"],
+            best="min(struct(distance, org_id))",
+            near="sort_array(collect_list(alias_text))",
+        )
+        choices = materialize(choices.selectExpr("*", "md5(to_json(near)) AS near_set"))
+        sets = choices.selectExpr("near_set", "explode(near) AS alias_text").distinct()
+        held = lookup(self._aliases, sets, "alias_text", "inner")
+        counts = summarize(held, ["near_set"], contenders="count(DISTINCT org_id)")
+        counted = lookup(choices, counts, "near_set")
+        return counted.select("target_key", "best.org_id", "best.distance", "contenders")
+
 
 def prepare_matching(targets: DataFrame, catalog: DataFrame) -> tuple[DataFrame, AliasMatcher]:
     """Store the targets and index the catalog, side by side."""

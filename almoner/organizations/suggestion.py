@@ -60,6 +60,15 @@ class Suggester:
         )
 
 
+def labelled_rules(rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(rule_no, text, label_id): each rule's lowercased target, and the organization it names."""
+    keyed = rules.where("donation_target <> ''").selectExpr(
+        "rule_no", "lower(donation_target) AS text", "lower(remap_to) AS name_key"
+    )
+    named = lookup(keyed, oldest_by_name(catalog), "name_key")
+    return materialize(named.selectExpr("rule_no", "text", "name_id AS label_id"))
+
+
 def _with_clues(texts: DataFrame) -> DataFrame:
     runs = ", ".join(ngrams("padded", length) for length in CLUE_LENGTHS)
     return (

@@ -1,7 +1,12 @@
 """Donation targets. All matching works on the distinct targets, never on single donations."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from almoner.export.normalize import extract
+from almoner.export.schema import RECURRING_DONATIONS, Field, Kind
+from almoner.functions.json_values import as_text, json_type
 from almoner.operators.frames import materialize, summarize
 from almoner.operators.joins import lookup, mark_present
 
@@ -37,6 +42,17 @@ def target_counts(donations: DataFrame) -> DataFrame:
     return summarize(named, ["lower(target) AS target_key"], donations="count(1)")
 
 
+def recurring_targets(export: DataFrame) -> DataFrame:
+    """(record_no, element_no, target_key) per recurring donation; null unless it names text."""
+
+    def as_key(value: str) -> str:
+        return f"IF({json_type(value)} = 'text', nullif(lower({as_text(value)}), ''), NULL)"
+
+    (target,) = RECURRING_DONATIONS.only("target").fields
+    key = Field(target.key, "target_key", Kind("target", "STRING", as_key))
+    return extract(export, replace(RECURRING_DONATIONS, fields=(key,)))
+
+
 def spelling_losses(donations: DataFrame) -> DataFrame:
     """Per target and currency: the donations not spelled as the target's least spelling."""
     keys = ["lower(target) AS target_key", "target", "currency"]
