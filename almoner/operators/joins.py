@@ -91,6 +91,20 @@ def mark_present(
     return marked.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Cut a large table down to the keys that one small batch, a single column, asks for.
+
+    That takes a scan but no shuffle of the table. ``key`` is a SQL expression. If the table is
+    small already, or the keys are too many to broadcast, the table is returned whole.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = measured(wanted.toDF("_wanted").distinct())
+    if not fits_broadcast(keys):
+        return table
+    return materialize(table.join(F.broadcast(keys), F.expr(f"{key} = _wanted"), "left_semi"))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner-join two frames that may both have many rows per key.
 

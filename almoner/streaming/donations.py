@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from almoner.donations.facts import FACT_COLUMNS, with_fact_values
 from almoner.functions.time import day_of
 from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import attach, lookup, measured
+from almoner.operators.joins import attach, lookup, measured, narrowed
 from almoner.operators.merges import upsert_columns
 from almoner.operators.numbering import highest, number_rows
 from almoner.organizations.catalog import alias_owners, aliases_of, catalog_rows
@@ -47,8 +47,8 @@ def divert_repeated_hashes(donations: DataFrame, store: Store) -> DataStreamWrit
     def divert(batch: DataFrame, tables: Transaction) -> None:
         rivals = batch.where("md5_hash IS NOT NULL")
         if "accepted" in tables:
-            hashes = rivals.select("md5_hash").distinct()
-            rivals = rivals.unionByName(lookup(tables["accepted"], hashes, "md5_hash", "left_semi"))
+            history = tables["accepted"].where("md5_hash IS NOT NULL")
+            rivals = rivals.unionByName(narrowed(history, "md5_hash", rivals.select("md5_hash")))
         firsts = summarize(rivals, ["md5_hash"], id="min(id)", n="count(1)").where("n > 1")
         originals = attach(rivals, measured(firsts.select("id")), "id", "left_semi").selectExpr(
             "md5_hash", "id AS first_id", f"{_CONTENT} AS first_content"
@@ -138,7 +138,8 @@ class FactLinker:
         keyed = batch.selectExpr("*", "nullif(lower(target), '') AS target_key")
         nearest = self._matcher.best(measured(keyed.select("target_key").distinct()))
         organizations = nearest.selectExpr("target_key", "org_id AS organization_id")
-        linked = lookup(keyed, self._people, "contact_id")
+        people = narrowed(self._people, "contact_id", batch.select("contact_id"))
+        linked = lookup(keyed, people, "contact_id")
         reason = """CASE WHEN kept IS NULL THEN 'no_donor' WHEN person_id IS NULL THEN 'no_person'
             WHEN target_key IS NULL THEN 'no_target'
             WHEN organization_id IS NULL THEN 'no_organization' END"""

@@ -3,6 +3,8 @@
 Earlier records win, so each must arrive in the order of its number from batch to batch.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +12,7 @@ from almoner.export.conversion import typed_records
 from almoner.export.normalize import NormalizedExport
 from almoner.export.schema import DONATIONS, PERSON
 from almoner.operators.frames import concurrently, materialize
-from almoner.operators.joins import attach, mark_present
+from almoner.operators.joins import attach, mark_present, narrowed
 from almoner.operators.merges import mark_repeats
 from almoner.organizations.keyword_rules import merge_keywords
 from almoner.people.registration import find_or_register
@@ -35,9 +37,8 @@ def ingest_export(export: DataFrame, store: Store) -> DataStreamWriter:
         ids = normalized.records.selectExpr("record_no", "readable", "person.id AS entity_id")
         judged, repeated = mark_repeats(ids, "entity_id", "record_no"), "repeated"
         if PERSON.name in tables:
-            judged = mark_present(
-                judged, "entity_id", tables[PERSON.name].select("id"), "staged", ids
-            )
+            staged = narrowed(tables[PERSON.name].select("id"), "id", ids.select("entity_id"))
+            judged = mark_present(judged, "entity_id", staged, "staged", keys_like=ids)
             repeated = "repeated OR staged"
         outcome = f"""CASE WHEN NOT readable THEN 'unreadable' WHEN entity_id IS NULL THEN 'no_id'
             WHEN {repeated} THEN 'repeated' END AS outcome"""
@@ -56,7 +57,8 @@ def register_people(people: DataFrame, store: Store, blocklist: DataFrame) -> Da
     def register(batch: DataFrame, tables: Transaction) -> None:
         last_id = tables.marks.get("last_person_id")
         state = PeopleState.start(tables["registry"], tables["addresses"], last_id)
-        changes = find_or_register(kept_people(batch, blocklist), state)
+        book = narrowed(state.addresses, "lower(email)", batch.selectExpr("lower(email)"))
+        changes = find_or_register(kept_people(batch, blocklist), replace(state, addresses=book))
         links = changes.links.select(CROSSWALK_COLUMNS)
         tables.append(registry=changes.registered, addresses=changes.filed, person_map=links)
         tables.marks["last_person_id"] = changes.last_id

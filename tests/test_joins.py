@@ -1,6 +1,6 @@
 import pytest
 
-from almoner.operators.joins import fits_broadcast, lookup, mark_present, tiled_join
+from almoner.operators.joins import fits_broadcast, lookup, mark_present, narrowed, tiled_join
 from almoner.session import temporarily
 from tests.support import largest_task_share, plan_of, tuples
 
@@ -41,6 +41,13 @@ def test_a_table_of_unknown_size_is_not_broadcast(spark, skewed):
     assert "Broadcast" not in plan_of(lookup(skewed, unsized, "key"))
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch_but_not_to_a_large_one(spark, frame, table):
+    batch = frame("key STRING", [("K1",), ("K1",), ("HOT",), (None,)])
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        assert tuples(narrowed(table, "upper(key)", batch)) == [("hot", -1), ("k1", 1)]
+        assert narrowed(table, "key", table.select("key")) is table
+
+
 def test_null_is_never_present(frame):
     rows = frame("code STRING", [("a",), ("b",), (None,)])
     marked = mark_present(rows, "code", frame("listed STRING", [("a",), (None,)]), "found")
