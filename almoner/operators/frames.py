@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.text import literal
-from almoner.sources.folders import scratch_path
+from almoner.sources.folders import scratch_path, scratch_scope
 
 MAX_CONCURRENT_STEPS = 8
 
@@ -24,10 +24,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of any executor. Unlike a checkpoint it also gives later steps
     its true size, column pruning and predicate pushdown.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch tables that it needed on the way."""
     path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _written(build(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:

@@ -49,14 +49,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     pass hooks nodes onto their least neighbour and contracts the trees that result, which at
     least halves the linked nodes every second pass.
     """
-    merged = links.selectExpr("a AS node", "a AS component").limit(0)
+    merged = None
     while True:
         downhill = links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
         links, seen = materialize_with(downhill.distinct(), links="count(1)")
         if not seen["links"]:
-            return materialize(merged)
-        roots = follow_pointers(summarize(links, ["a AS node"], next="min(b)")).drop("hops")
-        merged = _relabel(merged, "component", roots).union(roots)
+            return (links if merged is None else merged).toDF("node", "component")
+        pointers = materialize(summarize(links, ["a AS node"], next="min(b)"))
+        roots = follow_pointers(pointers).drop("hops")
+        if merged is None:
+            merged = roots.toDF("node", "component")
+        else:
+            merged = materialize(_relabel(merged, "component", roots).union(roots))
         links = _relabel(_relabel(links, "a", roots), "b", roots)
 
 

@@ -29,6 +29,17 @@ class Folder:
         """What a subfolder of few entries holds."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def files(self, name: str = "") -> Iterator[tuple[str, int, int]]:
+        """The name, size and time of a file, or of every file below a subfolder; none if absent."""
+        if not self._fs.exists(self._at(name)):
+            return
+        for entry in self._fs.listStatus(self._at(name)):
+            below = f"{name}/{entry.getPath().getName()}".lstrip("/")
+            if entry.isDirectory():
+                yield from self.files(below)
+            else:
+                yield below, entry.getLen(), entry.getModificationTime()
+
     def last_match(self, pattern: str) -> str | None:
         """The last name, in sorted order, that matches a glob pattern; None if none does."""
         matches = self._fs.globStatus(self._at(pattern))
@@ -44,11 +55,11 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -165,7 +165,7 @@ class Store:
 
     def _commit(self, transaction: Transaction) -> None:
         draft = f"data/{transaction.folder.name}/manifest.json"
-        self._folder.create_text(draft, json.dumps(transaction.manifest, indent=1))
+        self._folder.create(draft, json.dumps(transaction.manifest, indent=1).encode())
         self._folder.make("versions")
         self._folder.rename(draft, f"versions/{transaction.manifest['version']:08d}.json")
 
