@@ -39,6 +39,8 @@ MAX_LANGUAGES = 400
 
 # The share of a language's probability that is spread evenly over all n-grams.
 SMOOTHING = 0.02
+# Any language borrows names and words, so one word lowers a log-likelihood by no more than this.
+MOST_PER_WORD = 8
 EM_STEPS = 8
 # What a further language must add to the log-likelihood, beyond half the log of the word count.
 PENALTY = 4.0
@@ -59,7 +61,7 @@ class LanguageModel:
         by_position = sum(self.log_probabilities.take(order, axis=0) for order in buckets)
         # Every character is counted once per n-gram length.
         by_word = np.add.reduceat(by_position, starts).T / LONGEST_NGRAM
-        return np.exp(np.maximum(by_word - by_word.max(axis=0), -30))
+        return np.exp(np.maximum(by_word - by_word.max(axis=0), -MOST_PER_WORD))
 
 
 def fit_languages(
