@@ -101,9 +101,10 @@ def embedding_components(
     """
     if not (0 < threshold <= 1 and 1e-12 <= miss_rate < 1):
         raise ValueError("threshold must lie in (0, 1] and miss_rate in [1e-12, 1)")
+    is_single = embeddings.select(vector_column).dtypes[0][1] == "array<float>"
     vectors = embeddings.select(
         F.col(id_column).cast("long").alias("id"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        F.col(vector_column).cast("array<float>" if is_single else "array<double>").alias("vector"),
     ).withColumn("version", F.xxhash64("vector", F.size("vector")))
     schema = "digest BINARY, sketch ARRAY<BIGINT>"
     rows = materialize(
@@ -188,7 +189,8 @@ def _verify(tables: HashTables, threshold: float, tile: pa.RecordBatch) -> Colum
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    numbers = vectors.flatten().to_numpy(zero_copy_only=False)
+    return numbers.astype(np.float64).reshape(len(vectors), -1)
 
 
 def _rescaled(matrix: np.ndarray) -> np.ndarray:
