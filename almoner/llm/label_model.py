@@ -2,15 +2,15 @@
 
 Each voter fires or stays silent. Given the hidden label, a voter has its own rate of firing, and
 may depend on one other voter, so that two who echo each other are not counted twice (Ratner et
-al., 2016; the dependencies form a Chow-Liu forest). Expectation-maximisation estimates the rates
-and the dependencies from how often each pattern of votes occurs.
+al., 2016). Expectation-maximisation estimates the rates from how often each pattern of votes
+occurs. The dependencies are those edges of a Chow-Liu tree that raise the penalised likelihood.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-EM_STEPS = 50
+EM_STEPS = 100
 PSEUDO_COUNT = 0.1
 
 
@@ -18,7 +18,7 @@ PSEUDO_COUNT = 0.1
 class LabelModel:
     """``rates[label, voter, vote of its parent]`` is the chance that a voter fires.
 
-    A voter that depends on no other is its own parent, and then has one rate per label.
+    A voter that depends on no other is its own parent, whose vote then always counts as 0.
     ``accuracies`` has, per voter, the chance that the label is 1 when it fires.
     """
 
@@ -27,11 +27,16 @@ class LabelModel:
     rates: np.ndarray
     accuracies: np.ndarray
 
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """Per label, the log-probability of it together with each row of a boolean matrix."""
+        rates = self.rates[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents)]
+        of_votes = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
+        return of_votes + np.log([[1 - self.prior], [self.prior]])
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of a boolean matrix of votes."""
-        rates = self.rates[:, np.arange(len(self.parents)), votes[:, self.parents].astype(int)]
-        without, with_label = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return 1 / (1 + (1 / self.prior - 1) * np.exp(without - with_label))
+        """The chance of label 1 for each row of votes."""
+        joint = self.log_joint(votes)
+        return np.exp(joint[1] - np.logaddexp(*joint))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
@@ -40,46 +45,62 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     No label need be known. Those that are weigh, together, as much as the rest, which keeps the
     hidden label from drifting to some other split of a large corpus.
     """
-    labelled = ~np.isnan(known)
-    n_labelled = counts[labelled].sum()
-    weights = counts.astype(float)
+    unknown, weights = np.isnan(known), counts.astype(float)
+    n_labelled = counts[~unknown].sum()
     if 0 < n_labelled < counts.sum() / 2:
-        weights[~labelled] *= n_labelled / (counts.sum() - n_labelled)
-    belief = 1 - 0.5 ** votes.sum(axis=1)
-    for _ in range(EM_STEPS):
-        model = _maximize(votes, weights, np.where(labelled, known, belief))
-        belief = model.posterior(votes)
+        weights[unknown] *= n_labelled / counts[unknown].sum()
+    hunch = np.where(unknown, 1 - 0.5 ** votes.sum(axis=1), known)
+
+    def fit(parents: np.ndarray) -> tuple[float, LabelModel]:
+        belief, before = hunch, -np.inf
+        for _ in range(EM_STEPS):
+            model = _maximize(votes, np.array([1 - belief, belief]) * weights, parents)
+            joint = np.where(known == [[1], [0]], -np.inf, model.log_joint(votes))
+            either = np.logaddexp(*joint)
+            belief, likelihood = np.exp(joint[1] - either), weights @ either
+            if likelihood - before <= 1e-7 * weights.sum():
+                break
+            before = likelihood
+        return likelihood, model
+
+    # Each edge is tried from a fresh start: all at once, they would explain away the label itself.
+    best, model = fit(np.arange(votes.shape[1]))
+    penalty = np.log(weights.sum() + 2)
+    for voter, parent in _tree_edges(votes, np.array([1 - hunch, hunch]) * weights):
+        parents = model.parents.copy()
+        parents[voter] = parent
+        likelihood, tried = fit(parents)
+        if likelihood > best + penalty:
+            best, model = likelihood, tried
     return model
 
 
-def _maximize(votes: np.ndarray, weights: np.ndarray, belief: np.ndarray) -> LabelModel:
-    voters = np.arange(votes.shape[1])
-    cast = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * len(voters)).astype(float)
-    by_label = np.array([1 - belief, belief]) * weights
-    # Indexed by label, one voter, another voter, and the vote of each.
+def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    return (votes[:, parents] & (parents != np.arange(len(parents)))).astype(int)
+
+
+def _maximize(votes: np.ndarray, by_label: np.ndarray, parents: np.ndarray) -> LabelModel:
+    """The likeliest model, given how much of each pattern goes to each label."""
+    cases = _parent_votes(votes, parents)[:, :, None] == [0, 1]
+    seen, fired = (np.tensordot(by_label, which, 1) for which in (cases, cases & votes[:, :, None]))
+    rates = (fired + PSEUDO_COUNT) / (seen + 1)
+    totals, firings = by_label.sum(axis=1) + PSEUDO_COUNT, fired.sum(axis=2) + PSEUDO_COUNT
+    return LabelModel(totals[1] / totals.sum(), parents, rates, firings[1] / firings.sum(axis=0))
+
+
+def _tree_edges(votes: np.ndarray, by_label: np.ndarray) -> list[tuple[int, int]]:
+    """(voter, parent) in the tree of most mutual information given the label, strongest first."""
+    count = votes.shape[1]
+    cast = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * count).astype(float)
+    # Indexed by label, one voter, its vote, another voter and its vote.
     together = np.array([(cast.T * mass) @ cast for mass in by_label]) + PSEUDO_COUNT
-    together = together.reshape(2, len(voters), 2, len(voters), 2).swapaxes(2, 3)
-    first, second = together.sum(axis=4, keepdims=True), together.sum(axis=3, keepdims=True)
-    if_independent = first * second / together.sum(axis=(3, 4), keepdims=True)
-    information = (together * np.log(together / if_independent)).sum(axis=(0, 3, 4))
-    parents = _spanning_forest(information, least=np.log(weights.sum() + 2))
-    with_parent = together[:, parents, voters]
-    fired, total = by_label @ votes + PSEUDO_COUNT, by_label.sum(axis=1) + 2 * PSEUDO_COUNT
-    rates = np.where(
-        (parents == voters)[:, None],
-        (fired / total[:, None])[:, :, None],
-        with_parent[..., 1] / with_parent.sum(axis=3),
-    )
-    return LabelModel(total[1] / total.sum(), parents, rates, fired[1] / fired.sum(axis=0))
-
-
-def _spanning_forest(gains: np.ndarray, least: float) -> np.ndarray:
-    """The parents in the heaviest forest whose edges each gain more than ``least``."""
-    parents = np.arange(len(gains))
-    best, joined = np.full(len(gains), least), np.zeros(len(gains), bool)
+    together = together.reshape(2, count, 2, count, 2)
+    first, second = together.sum(axis=4, keepdims=True), together.sum(axis=2, keepdims=True)
+    if_independent = first * second / together.sum(axis=(2, 4), keepdims=True)
+    information = (together * np.log(together / if_independent)).sum(axis=(0, 2, 4))
+    joined, edges = np.arange(count) == 0, []
     while not joined.all():
-        voter = np.where(joined, -np.inf, best).argmax()
-        joined[voter] = True
-        closer = ~joined & (gains[voter] > best)
-        parents[closer], best[closer] = voter, gains[voter, closer]
-    return parents
+        reaching = np.where(~joined[:, None] & joined, information, -np.inf)
+        edges.append(np.unravel_index(reaching.argmax(), reaching.shape))
+        joined[edges[-1][0]] = True
+    return sorted(edges, key=information.__getitem__, reverse=True)
