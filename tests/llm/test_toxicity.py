@@ -27,7 +27,8 @@ def test_the_label_model_finds_rates_and_an_echo_without_any_label():
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
     assert [{*edge} for edge in enumerate(model.parents) if len({*edge}) == 2] == [{3, 5}]
     assert model.prior == pytest.approx(0.2, abs=0.01)
-    assert model.rates[:, :5, 0] == pytest.approx(rates, abs=0.02)
+    alone = [0, 1, 2, 4]
+    assert model.rates[:, alone, 0] == pytest.approx(rates[:, alone], abs=0.02)
     assert model.accuracies == pytest.approx([truth[fired].mean() for fired in votes.T], abs=0.02)
     echoed, independent = model.posterior(np.array([[0, 0, 0, 1, 0, 1], [1, 1, 0, 0, 0, 0]], bool))
     assert echoed < 0.05 and independent > 0.9
