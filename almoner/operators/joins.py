@@ -6,9 +6,11 @@ joins do not depend on it.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.frames import (
@@ -26,11 +28,24 @@ SAMPLED_SHARE = 0.001
 # The list of hot keys is broadcast, so it is bounded. A key that misses the list is joined as
 # usual and holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-ROWS_PER_TILE = 1_000
+ROWS_PER_TILE = 256
+# The bitmap that narrows a table is broadcast. It has at most this many words of 64 bits.
+BITMAP_WORDS = 1 << 20
 
 Expansion = Callable[[DataFrame], DataFrame]
 
 
+class KeySample:
+    """A sample of a table's key columns for several lookups, drawn once and only if one asks."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    @cached_property
+    def drawn(self) -> DataFrame:
+        return materialize(_sample(self.rows))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all that a frame reads is within the session's broadcast threshold."""
     threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -43,7 +58,9 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join rows with distinct keys to a table, broadcasting it if it is known to be small."""
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, on, how)
 
@@ -53,7 +70,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeySample | None = None,
     expand: Expansion | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be hot or null, to a table with few rows per key.
@@ -73,17 +90,21 @@ def lookup(
         raise TypeError(f"{keys} must have the same types on both sides, so that they hash alike")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(sampled, keys, expand)
+    hot, salt = _hot_keys(sampled, keys, expand), f"_salt_{uuid.uuid4().hex}"
     if hot is not None:
         # Salting by input partition also splits identical rows, and a retried task salts alike.
-        rows = _salted(rows, keys, hot, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-        table = _salted(table, keys, hot, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-        keys = [*keys, "_salt"]
-    return rows.join(table.hint("merge") if expand else table, keys, how).drop("_salt")
+        rows = _salted(rows, keys, hot, salt, lambda n: F.pmod(F.spark_partition_id(), n))
+        table = _salted(table, keys, hot, salt, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+        keys = [*keys, salt]
+    return rows.join(table.hint("merge") if expand else table, keys, how).drop(salt)
 
 
 def mark_present(
-    rows: DataFrame, column: str, values: DataFrame, flag: str, keys_like: DataFrame | None = None
+    rows: DataFrame,
+    column: str,
+    values: DataFrame,
+    flag: str,
+    keys_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Add a boolean that says whether a column is among ``values``, one distinct column."""
     present = values.toDF(column).selectExpr(column, f"true AS {flag}")
@@ -92,17 +113,23 @@ def mark_present(
 
 
 def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Cut a large table down to the keys that one small batch, a single column, asks for.
+    """Cut a large table down to about the keys that one batch, a single column, asks for.
 
-    That takes a scan but no shuffle of the table. ``key`` is a SQL expression. If the table is
-    small already, or the keys are too many to broadcast, the table is returned whole.
+    That takes a scan but never a shuffle of the table: the keys become a bitmap of bounded size,
+    which lets their rows through and a few others. ``key`` is a SQL expression of the same type.
+    A table that is small already is returned whole.
     """
     if fits_broadcast(table):
         return table
-    keys = measured(wanted.toDF("_wanted").distinct())
-    if not fits_broadcast(keys):
-        return table
-    return materialize(table.join(F.broadcast(keys), F.expr(f"{key} = _wanted"), "left_semi"))
+
+    def place(value: str) -> tuple[str, str]:
+        return f"pmod(xxhash64({value}) >> 6, {BITMAP_WORDS})", f"int(xxhash64({value}) & 63)"
+
+    word, bit = place("_wanted")
+    bitmap = summarize(wanted.toDF("_wanted"), [f"{word} AS _word"], _bits=f"bit_or(1L << {bit})")
+    word, bit = place(key)
+    is_set = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
+    return materialize(table.join(F.broadcast(bitmap), is_set, "left_semi"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -137,16 +164,28 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return left.join(right.hint("merge"), tile).drop("_down", "_across")
 
 
-def _salted(side: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
-    marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
-    return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
+def _salted(
+    side: DataFrame, keys: list[str], hot: DataFrame, name: str, salt: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the column ``name``, made by ``salt`` from the number of salts of the row's key."""
+    hot = hot.toDF(f"{name}_key", f"{name}_count")
+    key, count = map(F.col, hot.columns)
+    marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == key, "left")
+    return marked.withColumn(name, salt(F.coalesce(count, F.lit(1)))).drop(*hot.columns)
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(SAMPLED_SHARE, seed=0)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], expand: Expansion | None) -> DataFrame | None:
+def _hot_keys(
+    source: DataFrame | KeySample, keys: list[str], expand: Expansion | None
+) -> DataFrame | None:
     """The hash of each key that needs several tasks, and how many; None if no key does."""
-    if source_bytes(rows) <= SKEW_FREE_BYTES:
+    is_shared = isinstance(source, KeySample)
+    if source_bytes(source.rows if is_shared else source) <= SKEW_FREE_BYTES:
         return None
-    sample = rows.sample(SAMPLED_SHARE, seed=0)
+    sample = source.drawn if is_shared else _sample(source)
     sample = (expand(sample) if expand else sample).select(F.xxhash64(*keys).alias("_hot_key"))
     salts = f"CAST(ceil(count(1) / {SAMPLED_SHARE * ROWS_PER_SALT}) AS INT)"
     hot = summarize(sample, ["_hot_key"], _salts=salts).where("_salts > 1")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import literal
 from almoner.operators.frames import summarize
-from almoner.operators.joins import attach, lookup, measured
+from almoner.operators.joins import KeySample, attach, lookup, measured
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -21,7 +21,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 
 def mark_repeats(
-    rows: DataFrame, key: str, position: str, flag: str = "repeated", among: str = "true"
+    rows: DataFrame,
+    key: str,
+    position: str,
+    flag: str = "repeated",
+    among: str = "true",
+    keys_like: KeySample | None = None,
 ) -> DataFrame:
     """Add a boolean that says whether a row's non-null key occurs at an earlier position.
 
@@ -32,7 +37,8 @@ def mark_repeats(
     firsts = summarize(occurrences, [key], _first=f"min({position})", _rows="count(1)")
     repeated = measured(firsts.where("_rows > 1").drop("_rows"))
     is_later = F.expr(f"coalesce({position} > _first, false)")
-    return lookup(rows, repeated, key).withColumn(flag, is_later).drop("_first")
+    marked = lookup(rows, repeated, key, keys_like=keys_like)
+    return marked.withColumn(flag, is_later).drop("_first")
 
 
 def update_from(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.frames import materialize_with, summarize, union_all
+from almoner.operators.frames import materialize, materialize_with, summarize, union_all
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 PLACE_BITS = 33
@@ -56,3 +56,31 @@ def with_previous(rows: DataFrame, key: str, position: str, name: str) -> DataFr
     ranked = number_rows(rows, [key, position], "_rank").rows
     earlier = ranked.selectExpr(key, "_rank + 1 AS _rank", f"{position} AS {name}")
     return ranked.join(earlier, ["_rank", key], "left").drop("_rank")
+
+
+def running_sums(
+    rows: DataFrame, order_by: Sequence[str], amount: str, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of a SQL ``amount`` over the earlier rows, in an order that has no ties.
+
+    The sum starts anew for each value of the columns ``within``, which must not be null. Rows are
+    written in sorted ranges, so a window holds either one range or one total per range.
+    """
+    ranges = rows.repartitionByRange(*within, *order_by)
+    ranges, seen = materialize_with(
+        ranges.selectExpr("*", "spark_partition_id() AS _range", f"{amount} AS _amount"),
+        last_range="max(_range)",
+    )
+    part = [*within, "_range"]
+
+    def before(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        return f"sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {value}"
+
+    total = before("_amount", part, order_by)
+    if seen["last_range"]:
+        totals = summarize(ranges, part, _total="sum(_amount)")
+        start = before("_total", [*within, "_range >= 0"], ["_range"])
+        starts = materialize(totals.selectExpr(*part, f"{start} AS _start"))
+        ranges, total = ranges.join(starts, part), f"_start + {total}"
+    return ranges.selectExpr(*rows.columns, f"{total} AS {name}")

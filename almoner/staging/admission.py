@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import has_edge_space
 from almoner.operators.frames import materialize
-from almoner.operators.joins import lookup, mark_present
+from almoner.operators.joins import KeySample, lookup, mark_present
 from almoner.operators.merges import mark_repeats
 from almoner.sources.tables import SHEET_COLUMNS
 
@@ -23,10 +23,13 @@ def trimmed_columns(table: str) -> list[str]:
     return [name for name, kind in columns if kind == "STRING" and name != "donation_target"]
 
 
-def check_donations(donations: DataFrame, currencies: DataFrame) -> DataFrame:
+def check_donations(
+    donations: DataFrame, currencies: DataFrame, sample: KeySample | None = None
+) -> DataFrame:
     """Add ``bad_currency`` (filled but not listed) and ``repeated_hash`` (held by a lower id)."""
-    marked = mark_repeats(donations, "md5_hash", "id", "repeated_hash")
-    marked = mark_present(marked, "currency", currencies, "listed", keys_like=donations)
+    sample = sample or KeySample(donations.select("md5_hash", "currency"))
+    marked = mark_repeats(donations, "md5_hash", "id", "repeated_hash", keys_like=sample)
+    marked = mark_present(marked, "currency", currencies, "listed", keys_like=sample)
     bad_currency = "currency IS NOT NULL AND NOT listed AS bad_currency"
     return marked.selectExpr(*donations.columns, bad_currency, "repeated_hash")
 

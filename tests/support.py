@@ -1,5 +1,6 @@
 """Writing small inputs and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
@@ -75,14 +76,47 @@ def read_tables(folder: Path) -> dict[str, list[dict]]:
     return {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in SCHEMAS}
 
 
-def by_sql(relation: str, folder: Path) -> pa.Table:
-    """What DuckDB makes of one of the library's SQL statements on an input folder."""
+@cache
+def by_sql(relation: str, folder: Path, **instead: str) -> pa.Table:
+    """What DuckDB makes of one of the library's SQL statements on an input folder.
+
+    A table named in ``instead`` is read from the other one that is given for it.
+    """
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            path = f"{folder}/{instead.get(name, name)}.parquet"
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
         return pa.table(connection.sql(cross_checks.statement(relation)))
 
 
+@contextmanager
+def rows_moved(spark, folder: Path):
+    """Count the rows 'read', 'shuffled' and 'written' in a block, from an event log of its own."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    moved = Counter()
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(logger)
+        logger.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            moved["read"] += metrics["Input Metrics"]["Records Read"]
+            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["written"] += metrics["Output Metrics"]["Records Written"]
+
+
 def tuples(rows: DataFrame, *columns) -> list[tuple]:
     """The rows of a small frame, sorted with nulls first."""
     table = (rows.selectExpr(*columns) if columns else rows).toArrow()

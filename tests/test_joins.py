@@ -1,8 +1,9 @@
 import pytest
 
+from almoner.operators import joins
 from almoner.operators.joins import fits_broadcast, lookup, mark_present, narrowed, tiled_join
 from almoner.session import temporarily
-from tests.support import largest_task_share, plan_of, tuples
+from tests.support import largest_task_share, plan_of, rows_moved, tuples
 
 
 @pytest.fixture
@@ -41,11 +42,16 @@ def test_a_table_of_unknown_size_is_not_broadcast(spark, skewed):
     assert "Broadcast" not in plan_of(lookup(skewed, unsized, "key"))
 
 
-def test_a_large_table_is_narrowed_to_a_small_batch_but_not_to_a_large_one(spark, frame, table):
+def test_a_large_table_is_narrowed_to_any_batch_without_a_shuffle(
+    spark, frame, table, large, monkeypatch, tmp_path
+):
     batch = frame("key STRING", [("K1",), ("K1",), ("HOT",), (None,)])
-    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
-        assert tuples(narrowed(table, "upper(key)", batch)) == [("hot", -1), ("k1", 1)]
-        assert narrowed(table, "key", table.select("key")) is table
+    assert tuples(narrowed(table, "upper(key)", batch)) == [("hot", -1), ("k1", 1)]
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 16)
+    wanted = table.where("value % 5 = 0")
+    with rows_moved(spark, tmp_path / "log") as moved:
+        found = narrowed(table, "key", wanted.select("key"))
+    assert moved["shuffled"] <= 16 and set(tuples(wanted)) < set(tuples(found)) < set(tuples(table))
 
 
 def test_null_is_never_present(frame):

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from almoner.operators.numbering import highest, number_rows, with_previous
+from almoner.operators.numbering import highest, number_rows, running_sums, with_previous
 from tests.support import largest_task_share, tuples
 
 
@@ -27,3 +27,11 @@ def test_previous_positions_carry_across_ranges_but_not_keys(frame, large):
     expected = [("hot", 3 * i, 3 * i - 3 if i else None) for i in range(300)]
     found = tuples(with_previous(rows, "key", "at", "before"), "key", "at", "before")
     assert found == [*expected, ("other", 5, None)]
+
+
+def test_running_sums_carry_across_ranges_but_not_keys(frame, large):
+    rows = frame("key STRING, at INT", [*(("hot", at) for at in range(300)), ("other", 5)])
+    summed = running_sums(rows, ["at"], "2 * at", "before", within=["key"])
+    expected = [("hot", at, at * (at - 1)) for at in range(300)]
+    assert tuples(summed) == [*expected, ("other", 5, 0)]
+    assert largest_task_share(summed) < 1 / 2
