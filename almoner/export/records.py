@@ -1,5 +1,6 @@
 """Parse raw export records, leaving each value a variant until its declared type is applied."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +26,21 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 def parse_records(export: DataFrame, shape: str) -> DataFrame:
     """Add ``record``: json_text in the given shape, or null unless it is exactly one object.
 
-    Spark stops reading at the end of the first value and salvages what it can from a broken
-    one. Reading the text inside an envelope exposes both cut-off records and trailing junk.
+    Spark stops reading at the end of the first value and salvages what it can from a broken one.
+    The text is therefore read as the first of two elements in an envelope. The second is a seal
+    that no text can forge, so a text that is cut off, runs on or closes the envelope is exposed.
     """
     accept_repeated_keys(export.sparkSession)
-    envelope = """concat('{"body":[', json_text, '],"whole":true}')"""
-    schema = literal(f"body ARRAY<{shape}>, whole BOOLEAN, broken STRING")
+    seal = f"seal_{uuid.uuid4().hex}"
+    envelope = f"""concat('{{"{seal}":[', json_text, ',{{"{seal}":1}}]}}')"""
+    sealed = shape.replace("STRUCT<", f"STRUCT<{seal}: VARIANT, ", 1)
+    schema = literal(f"{seal} ARRAY<{sealed}>, broken STRING")
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "broken"}
     settings = literals(part for option in options.items() for part in option)
-    sound = "_read.whole AND _read.broken IS NULL AND size(_read.body) = 1"
+    body = f"_read.{seal}"
+    sound = f"_read.broken IS NULL AND size({body}) = 2 AND get({body}, 1).{seal} IS NOT NULL"
     read = export.selectExpr("*", f"from_json({envelope}, {schema}, map({settings})) AS _read")
-    return read.selectExpr(*export.columns, f"IF({sound}, _read.body[0], NULL) AS record")
+    return read.selectExpr(*export.columns, f"IF({sound}, {body}[0], NULL) AS record")
 
 
 def object_records(export: DataFrame, shape: str) -> DataFrame:

@@ -16,6 +16,9 @@ INSTANT_PATTERN = DATE_PATTERN + "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:Z|[+-][0-9]{2
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
+# No double needs more decimal places than this to be told from its neighbours.
+DOUBLE_PLACES = 340
+
 
 def json_type(value: str) -> str:
     """One of 'null', 'text', 'number', 'boolean' and 'nested'."""
@@ -42,7 +45,7 @@ def is_filled(value: str) -> str:
 
 def raw_text(value: str) -> str:
     """A scalar as text, before any cleaning; null for a nested value."""
-    return f"IF({is_nested(value)}, NULL, CAST({value} AS STRING))"
+    return f"IF({is_nested(value)}, NULL, {_spelled(value)})"
 
 
 def as_text(value: str) -> str:
@@ -67,9 +70,7 @@ def as_int(value: str) -> str:
 
 def as_decimal(value: str, scale: int = 9) -> str:
     """A number or plain decimal text, rounded half up to ``scale`` places."""
-    has_exponent = f"schema_of_variant({value}) = 'DOUBLE'"
-    digits = f"IF({has_exponent}, CAST({value} AS STRING), {_matching(value, DECIMAL_PATTERN)})"
-    return f"try_cast({digits} AS DECIMAL(38, {scale}))"
+    return f"try_cast({_matching(value, DECIMAL_PATTERN)} AS DECIMAL(38, {scale}))"
 
 
 def as_date(value: str) -> str:
@@ -94,7 +95,17 @@ def _matching(value: str, pattern: str) -> str:
     """The value's trimmed text if all of it matches the pattern, else null."""
     padding = f"[{WHITE_SPACE}]*+"
     whole = literal(rf"\A{padding}({pattern}){padding}\z")
-    return _unless_empty(f"regexp_extract(CAST({value} AS STRING), {whole}, 1)")
+    return _unless_empty(f"regexp_extract({_spelled(value)}, {whole}, 1)")
+
+
+def _spelled(value: str) -> str:
+    """The value as text, a number as a plain decimal without trailing zeros in its fraction.
+
+    Only a number with an exponent is held as a double, and a cast spells those with a point.
+    """
+    is_double = f"contains(_text, '.') AND schema_of_variant({value}) = 'DOUBLE'"
+    plain = f"format_number(CAST({value} AS DOUBLE) + 0D, '0.' || repeat('#', {DOUBLE_PLACES}))"
+    return f"transform(array(CAST({value} AS STRING)), _text -> IF({is_double}, {plain}, _text))[0]"
 
 
 def _unless_empty(text: str) -> str:
