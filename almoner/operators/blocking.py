@@ -4,6 +4,7 @@ Both sides of a join are cut into *blocks* such that every matching pair shares
 material, like the word "foundation", would make some blocks huge, and comparing everything in
 them quadratic. So a block with too many entries is cut again, by the same rule applied to what
 its members do not yet share. Nothing is dropped, and a probe meets few entries per block.
+A block that stays crowded although it cannot be cut further is joined in tiles.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +12,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from almoner.operators.frames import materialize, materialize_with, spread, summarize, union_all
-from almoner.operators.joins import lookup, measured
+from almoner.operators.frames import (
+    materialize,
+    materialize_with,
+    source_bytes,
+    spread,
+    summarize,
+    union_all,
+)
+from almoner.operators.joins import lookup, measured, narrowed, tiled_join
 
 ENTRIES_PER_BLOCK = 512
+# An index this many times larger than its probes is narrowed to their blocks, not shuffled.
+FEW_PROBES = 50
 
 # Takes rows with a column ``block`` and returns each of them once for every finer block.
 Cut = Callable[[DataFrame], DataFrame]
@@ -26,6 +36,7 @@ class BlockIndex:
 
     levels: Sequence[DataFrame]
     columns: Sequence[str]
+    has_overfull: Sequence[bool]
 
     @classmethod
     def build(
@@ -35,24 +46,31 @@ class BlockIndex:
 
         ``columns`` are those that a probe is to see. The others only serve the cutting.
         """
-        levels = []
+        levels, has_overfull = [], []
         while True:
             blocks = cut(entries)
-            sizes = summarize(blocks.where(can_cut), ["block"], crowd="count(1)")
-            crowds = measured(sizes.where(f"crowd > {ENTRIES_PER_BLOCK}"))
-            crowded = f"crowd IS NOT NULL AND {can_cut}"
+            sizes = summarize(
+                blocks,
+                ["block"],
+                many_cuttable=f"count_if({can_cut}) > {ENTRIES_PER_BLOCK}",
+                many_final=f"count_if(NOT ({can_cut})) > {ENTRIES_PER_BLOCK}",
+            )
+            crowds = measured(sizes.where("many_cuttable OR many_final"))
+            crowded = f"many_cuttable IS TRUE AND {can_cut}"
             uncut = (name for name in blocks.columns if name not in ("block", *columns))
             level = lookup(blocks, crowds, "block").selectExpr(
                 "block",
                 *columns,
                 *(f"IF({crowded}, {name}, NULL) AS {name}" for name in uncut),
                 f"{crowded} AS crowded",
+                f"many_final IS TRUE AND NOT ({can_cut}) AS overfull",
             )
-            level, seen = materialize_with(level, crowded="count_if(crowded)")
+            level, seen = materialize_with(level, crowded="any(crowded)", overfull="any(overfull)")
             levels.append(level)
+            has_overfull.append(bool(seen["overfull"]))
             if not seen["crowded"]:
-                return cls(levels, columns)
-            entries = level.where("crowded").drop("crowded")
+                return cls(levels, columns, has_overfull)
+            entries = level.where("crowded").drop("crowded", "overfull")
 
     def candidates(self, probes: DataFrame, cut: Cut) -> DataFrame:
         """Pair rows that have a ``probe`` text with the entries in their blocks.
@@ -61,8 +79,16 @@ class BlockIndex:
         """
         found = []
         for depth, level in enumerate(self.levels, start=1):
-            entries = level.where("NOT crowded").select("block", *self.columns)
+            final = level.where("NOT crowded").select("block", *self.columns, "overfull")
+            if source_bytes(level) > FEW_PROBES * source_bytes(probes):
+                final = narrowed(final, "block", cut(probes).select("block"))
+            entries = final.where("NOT overfull").drop("overfull")
             found.append(lookup(probes, entries, "block", "inner", expand=cut))
+            if self.has_overfull[depth - 1]:
+                entries = final.where("overfull").drop("overfull")
+                blocks = measured(entries.select("block").distinct())
+                inside = materialize(lookup(probes, blocks, "block", "left_semi", expand=cut))
+                found.append(tiled_join(inside, entries, ["block"]))
             if depth < len(self.levels):
                 crowded = measured(level.where("crowded").select("block").distinct())
                 deeper = lookup(probes, crowded, "block", "left_semi", expand=cut)

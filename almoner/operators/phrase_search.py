@@ -1,13 +1,14 @@
 """Find a table of phrases inside a table of texts with an equi-join."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.text import literal
-from almoner.operators.frames import concurrently, materialize, materialize_with, spread, summarize
-from almoner.operators.joins import lookup
+from almoner.operators.frames import concurrently, materialize, spread, summarize
+from almoner.operators.joins import attach, lookup
+
+# A phrase is looked for wherever a text has its first few tokens.
+LEAD_TOKENS = 3
 
 _WORD = r"[\p{L}\p{Nd}]"
 _TOKEN = literal(f"(?s){_WORD}++|.")
@@ -17,34 +18,49 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Where each phrase first occurs in each text with no letter or digit next to it.
 
     Takes two frames of one column and returns (text, phrase, starts_at), counting characters
-    from 1. A token is a run of letters and digits or any other single character. An occurrence
-    is then a run of whole tokens, so only runs as long as some phrase are looked up.
+    from 1. A token is a run of letters and digits or any other single character, so an occurrence
+    is a run of whole tokens. A hash of the tokens at each place tells the lengths of the phrases
+    that begin so, and only runs of those lengths are spelled out and looked up.
     """
     phrases = phrases.toDF("phrase").where("phrase <> ''").distinct()
     texts = texts.toDF("text").distinct().withColumn("text_no", F.monotonically_increasing_id())
-    texts, (phrases, seen) = concurrently(
-        lambda: materialize(texts),
-        lambda: materialize_with(phrases, spans=f"collect_set(regexp_count(phrase, {_TOKEN}))"),
+    texts, phrases = concurrently(lambda: materialize(texts), lambda: materialize(phrases))
+    leads = phrases.selectExpr(f"{_tokens('phrase')} AS tokens").selectExpr(
+        f"xxhash64(slice(tokens, 1, {LEAD_TOKENS})) AS lead", "size(tokens) AS span"
     )
-    spans = sorted(seen["spans"]) or [1]
-    found = lookup(texts, phrases, "phrase", "left_semi", expand=partial(_token_runs, spans=spans))
+    begun = lookup(texts, leads.distinct(), "lead", "inner", expand=_leads)
+    places = summarize(begun, ["text_no"], places="collect_list(struct(skipped, span))")
+    runs = (
+        attach(places, texts, "text_no")
+        .selectExpr("*", f"{_tokens('text')} AS tokens")
+        .selectExpr("text_no", "tokens", "inline(places)")
+        .where(f"skipped + span <= size(tokens) AND {_no_word_at('skipped + span')}")
+        .selectExpr("text_no", "skipped", "concat_ws('', slice(tokens, skipped + 1, span)) phrase")
+    )
+    found = lookup(materialize(runs), phrases, "phrase", "left_semi")
     firsts = summarize(found, ["text_no", "phrase"], skipped="min(skipped)")
-    before = f"concat_ws('', slice(regexp_extract_all(text, {_TOKEN}, 0), 1, skipped))"
+    before = f"concat_ws('', slice({_tokens('text')}, 1, skipped))"
     return firsts.join(texts, "text_no").selectExpr(
         "text", "phrase", f"length({before}) + 1 AS starts_at"
     )
 
 
-def _token_runs(texts: DataFrame, spans: list[int]) -> DataFrame:
-    """Each run of one of these numbers of tokens that has no word next to it, as a ``phrase``."""
-    run = "concat_ws('', slice(tokens, skipped + 1, span))"
+def _leads(texts: DataFrame) -> DataFrame:
+    """For each place that follows no word, the hashes of its next one, two and more tokens."""
     return (
         spread(texts, "text_no")
-        .selectExpr("text_no", f"regexp_extract_all(text, {_TOKEN}, 0) AS tokens")
-        .selectExpr("*", f"transform(tokens, token -> token RLIKE {literal(_WORD)}) AS is_word")
+        .selectExpr("text_no", f"{_tokens('text')} AS tokens")
         .selectExpr("*", "explode(sequence(0, size(tokens))) AS skipped")
-        .where("get(is_word, skipped - 1) IS NOT TRUE")
-        .selectExpr("*", f"explode(array({', '.join(map(str, spans))})) AS span")
-        .where("skipped + span <= size(tokens) AND get(is_word, skipped + span) IS NOT TRUE")
-        .selectExpr("text_no", "skipped", f"{run} AS phrase")
+        .where(_no_word_at("skipped - 1"))
+        .selectExpr("*", f"explode(sequence(1, {LEAD_TOKENS})) AS width")
+        .where("skipped + width <= size(tokens)")
+        .selectExpr("text_no", "skipped", "xxhash64(slice(tokens, skipped + 1, width)) AS lead")
     )
+
+
+def _tokens(text: str) -> str:
+    return f"regexp_extract_all({text}, {_TOKEN}, 0)"
+
+
+def _no_word_at(place: str) -> str:
+    return f"(get(tokens, {place}) RLIKE {literal(_WORD)}) IS NOT TRUE"

@@ -59,7 +59,7 @@ def near_duplicates(catalog: DataFrame) -> DataFrame:
     """Every pair of organizations whose lowercased names are within both of their budgets."""
     bearers = catalog.selectExpr("lower(name) AS text", "struct(id, name) AS org")
     near = mutually_near(materialize(bearers.select("text").distinct()))
-    halves = lookup(bearers.toDF("a", "one"), near, "a", "inner")
+    halves = materialize(tiled_join(bearers.toDF("a", "one"), near, ["a"]))
     return (
         tiled_join(halves, bearers.toDF("b", "other"), ["b"])
         .where("a < b OR one.id < other.id")
@@ -92,7 +92,7 @@ def mentioned_organizations(targets: DataFrame, catalog: DataFrame) -> DataFrame
     long_targets = targets.select("target_key").where(f"length(target_key) > {LONGEST_KEYWORD}")
     bearers = catalog.selectExpr("lower(name) AS phrase", "id AS org_id")
     mentions = find_phrases(long_targets, bearers.select("phrase")).where("text <> phrase")
-    found = lookup(mentions, bearers, "phrase")
+    found = tiled_join(materialize(mentions), bearers, ["phrase"])
     return found.selectExpr("text AS target_key", "org_id", "starts_at")
 
 
@@ -100,5 +100,5 @@ def similar_names(targets: DataFrame, catalog: DataFrame, threshold: float) -> D
     """(target_key, org_id, similarity) for names that share most trigrams with a target."""
     bearers = catalog.selectExpr("lower(name) AS entry", "id AS org_id")
     similar = similar_texts(targets.select("target_key"), bearers.select("entry"), threshold)
-    found = lookup(materialize(similar.where("probe <> entry")), bearers, "entry")
+    found = tiled_join(materialize(similar.where("probe <> entry")), bearers, ["entry"])
     return found.selectExpr("probe AS target_key", "org_id", "similarity")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from almoner.functions.text import literal
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import lookup, measured
+from almoner.operators.joins import lookup, measured, narrowed, tiled_join
 from almoner.operators.merges import first_per_key
 from almoner.organizations.catalog import alias_owners, aliases_of
 
@@ -68,18 +68,21 @@ class AliasMatcher:
 
     def pairs(self, targets: DataFrame) -> DataFrame:
         """(target_key, org_id, alias_text, distance), once for each holder of a near alias."""
-        held = lookup(self._aliases, self.near_aliases(targets), "alias_text", "inner")
+        held = tiled_join(self._aliases, self.near_aliases(targets), ["alias_text"])
         return held.select("target_key", "org_id", "alias_text", "distance")
 
     def best(self, targets: DataFrame) -> DataFrame:
         """(target_key, org_id, distance) for the targets that are near any alias."""
-        return nearest_organizations(self.near_aliases(targets), self._aliases)
+        near = self.near_aliases(targets)
+        aliases = narrowed(self._aliases, "alias_text", near.select("alias_text"))
+        return nearest_organizations(near, aliases)
 
     def contested(self, targets: DataFrame) -> DataFrame:
         """As ``best``, with the number of organizations that were ``contenders``.
 
         They are counted once per set of near aliases, so the many misspellings of an alias that
-        many organizations hold are not each paired with all of them.
+        many organizations hold are not each paired with all of them. A target's set has only the
+        distinct texts within two edits of it.
         """
         owned = lookup(self.near_aliases(targets), alias_owners(self._aliases), "alias_text")
         choices = summarize(
@@ -90,7 +93,7 @@ class AliasMatcher:
         )
         choices = materialize(choices.selectExpr("*", "md5(to_json(near)) AS near_set"))
         sets = choices.selectExpr("near_set", "explode(near) AS alias_text").distinct()
-        held = lookup(self._aliases, sets, "alias_text", "inner")
+        held = tiled_join(self._aliases, sets, ["alias_text"])
         counts = summarize(held, ["near_set"], contenders="count(DISTINCT org_id)")
         counted = lookup(choices, counts, "near_set")
         return counted.select("target_key", "best.org_id", "best.distance", "contenders")

@@ -9,9 +9,13 @@ from almoner.operators import blocking
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.phrase_search import find_phrases
 from almoner.operators.trigram_similarity import similar_texts
+from almoner.organizations.curation import similar_names
+from almoner.organizations.matching import AliasMatcher
+from almoner.session import temporarily
+from almoner.sources.tables import SCHEMAS
 from tests.awkward import Inventor
 from tests.model import levenshtein
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, largest_task_share, plan_of, tuples
 
 
 def texts_and_misspellings(seed):
@@ -87,3 +91,23 @@ def test_phrases_count_only_between_word_boundaries(frame):
     expected = [(t, p, at) for t in texts for p in phrases if (at := first_mention(t, p))]
     found = find_phrases(frame("t STRING", zip(texts)), frame("p STRING", zip(phrases)))
     assert_same_rows(tuples(found), expected)
+
+
+def test_a_keyword_of_many_organizations_and_its_misspellings_meet_in_many_tasks(spark, frame):
+    name = "clean water for all the villages of the north"
+    catalog = frame(SCHEMAS["org_catalog"], [(at, name, [name]) for at in range(1200)])
+    misspelt = {f"{name[:at]}{letter}{name[at:]}" for at in range(40) for letter in "0123456789éüß"}
+    targets = frame("target_key STRING", zip(misspelt))
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matcher = AliasMatcher(catalog)
+        for pairs in (matcher.pairs(targets), similar_names(targets, catalog, 0.75)):
+            assert pairs.count() == 1200 * len(misspelt) and largest_task_share(pairs) < 1 / 3
+        assert set(tuples(matcher.contested(targets), "org_id", "contenders")) == {(0, 1200)}
+
+
+def test_a_block_that_cannot_be_cut_is_joined_in_tiles(frame, large):
+    entries = frame("entry STRING, block BIGINT", [(str(at), at // 90) for at in range(93)])
+    index = blocking.BlockIndex.build(entries, lambda rows: rows, "false", ["entry"])
+    found = index.candidates(entries.toDF("probe", "block"), lambda rows: rows)
+    assert found.count() == found.distinct().count() == 90 * 90 + 3 * 3
+    assert largest_task_share(found) < 1 / 4
