@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from almoner.functions.text import literal
-from almoner.operators.frames import materialize, summarize
+from almoner.operators.frames import materialize, materialize_with, summarize
 from almoner.operators.joins import lookup
 
 # 2^14 registers give a standard error of 0.8%.
@@ -65,11 +65,12 @@ def quantile_estimates(
 ) -> DataFrame:
     """Per group and ``pct``: the group's ``size`` and an ``estimate`` that occurs in it.
 
-    Its rank is within ``size / accuracy`` of the true one. The sketch works on doubles, so a
-    second pass finds the exact value behind each of its answers.
+    Its rank is within ``2 * size / accuracy`` of the true one. The sketch works on doubles, so a
+    second pass finds the exact values behind each of its answers. Where several round alike, they
+    are sketched again by their distance from the least of them.
     """
     filled = rows.where(f"{value} IS NOT NULL").selectExpr(
-        f"struct({group}) AS null_safe", value, f"CAST({value} AS DOUBLE) AS rounded"
+        f"struct({group}) AS null_safe", f"{value} AS value", f"CAST({value} AS DOUBLE) AS rounded"
     )
     fractions = ", ".join(str(percent / 100) for percent in percents)
     sketched = summarize(
@@ -80,8 +81,30 @@ def quantile_estimates(
     )
     answers = f"inline(arrays_zip(array({', '.join(map(str, percents))}), answers))"
     answers = materialize(sketched.selectExpr("null_safe", "size", f"{answers} AS (pct, rounded)"))
-    return summarize(
-        lookup(filled, answers, ["null_safe", "rounded"], "inner"),
-        [f"null_safe.{group} AS {group}", "pct", "size"],
-        estimate=f"min({value})",
+    tied = lookup(filled, answers, ["null_safe", "rounded"], "inner")
+    asked = ["null_safe", "pct", "size"]
+    while True:
+        spans = summarize(tied, asked, low="min(value)", high="max(value)")
+        spans, seen = materialize_with(spans, open="any(low < high)")
+        if not seen["open"]:
+            never_falling = "max(low) OVER (PARTITION BY null_safe ORDER BY pct) AS estimate"
+            return spans.selectExpr(f"null_safe.{group}", "pct", "size", never_falling)
+        tied = _closer(filled, spans, accuracy)
+
+
+def _closer(filled: DataFrame, spans: DataFrame, accuracy: int) -> DataFrame:
+    """The values, within each span, whose distance from its start rounds as the wanted one's."""
+    # A plain difference of wide decimals would lose its last place.
+    fraction = "double(value % 1 - low % 1)"
+    distance = f"double(floor(value - value % 1) - floor(low - low % 1)) + {fraction}"
+    distance = f"IF(value BETWEEN low AND high, {distance}, NULL)"
+    grid = ", ".join(f"{step / accuracy}D" for step in range(accuracy + 1))
+    sketched = summarize(
+        lookup(filled, spans, "null_safe", "inner").where("value <= high"),
+        spans.columns,
+        share="(size * pct / 100 - count_if(value < low)) / count_if(value >= low)",
+        grid=f"percentile_approx({distance}, array({grid}), {accuracy})",
     )
+    wanted = f"grid[int(round(least(greatest(share, 0), 1) * {accuracy}))] AS wanted"
+    chosen = materialize(sketched.selectExpr(*spans.columns, wanted))
+    return lookup(filled, chosen, "null_safe", "inner").where(f"{distance} = wanted")

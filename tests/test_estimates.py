@@ -2,8 +2,9 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 
-from almoner.operators.sketches import frequent_values
+from almoner.operators.sketches import frequent_values, quantile_estimates
 from tests.model import lower
 from tests.support import for_jobs, tuples
 
@@ -54,3 +55,17 @@ def test_amount_quantiles(run):
         leeway = len(amounts) / 200 + 1
         assert row["amounts"] == len(amounts) and first <= last
         assert first - leeway <= len(amounts) * row["pct"] / 100 <= last + leeway
+
+
+def test_amounts_that_round_to_one_double_are_still_ranked(frame):
+    def amounts(whole):
+        return [Decimal(f"{whole}.{step:09d}") for step in range(1000)]
+
+    groups = {"close": amounts(10**12), "huge": amounts(10**28) + amounts(10**28 + 10**11)}
+    groups["owed"] = sorted(amounts(-(10**15)) + amounts(5))
+    rows = [(name, amount) for name, values in groups.items() for amount in values]
+    table = frame("name STRING, amount DECIMAL(38, 9)", rows)
+    estimates = tuples(quantile_estimates(table, "name", "amount", [1, 50, 90, 99]))
+    assert len(estimates) == 12
+    for name, pct, size, estimate in estimates:
+        assert abs(groups[name].index(estimate) + 1 - size * pct / 100) <= size / 200 + 1
