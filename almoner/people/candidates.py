@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from almoner.operators.frames import materialize
-from almoner.operators.joins import attach, lookup, mark_present, tiled_join
+from almoner.operators.frames import concurrently, materialize
+from almoner.operators.joins import attach, lookup, mark_present, measured, tiled_join
 from almoner.operators.merges import absent_rows, mark_repeats
 from almoner.people.state import Changes, PeopleState, email_holders
 from almoner.staging.cleansing import with_name_key
@@ -65,15 +65,19 @@ def propose_candidates(
     unknown = with_name_key(lookup(donors, on_file, "email_key", "left_anti"))
     names = ["first_key", "last_key"]
     details = ["first_name", "last_name", "email", "birth_date"]
-    pairs = tiled_join(
-        materialize(unknown.selectExpr(*names, "id AS entity_id", "email_key", *details)),
-        with_name_key(registry).selectExpr(
-            *names, *(f"{c} AS person_{c}" for c in ["id", *details])
-        ),
-        names,
+    unknown = materialize(unknown.selectExpr(*names, "id AS entity_id", "email_key", *details))
+    people = with_name_key(registry).selectExpr(
+        *names, *(f"{column} AS person_{column}" for column in ["id", *details])
     )
-    seen = candidates.selectExpr("lower(email) AS email_key", "person_id", "true AS seen")
-    return lookup(pairs, seen.distinct(), ["email_key", "person_id"]).selectExpr(
+    # Reviews are first turned into pairs of ids. Those never repeat, so no key of theirs is hot.
+    reviews = candidates.selectExpr("lower(email) AS email_key", "person_id").distinct()
+    reviews = lookup(reviews, people.select("person_id", *names), "person_id", "inner")
+    pairs, seen = concurrently(
+        lambda: tiled_join(unknown, people, names),
+        lambda: tiled_join(unknown, reviews, ["email_key", *names]),
+    )
+    seen = measured(seen.selectExpr("entity_id", "person_id", "true AS seen"))
+    return attach(pairs, seen, ["entity_id", "person_id"]).selectExpr(
         "entity_id",
         "person_id",
         *(f"{side}{column}" for side in ("", "person_") for column in details[:3]),

@@ -6,8 +6,9 @@ second of those chances is counted among registry people, who are distinct; the
 by expectation maximization. No labelled pair is used.
 
 Pairs are never enumerated within a group. For every combination of fields that two records could
-agree on, the registry is reduced to one representative and a head count per value, so a name that
-millions share costs no more than a rare one.
+agree on, the registry is reduced to a few representatives with head counts per value, so a name
+that millions share costs no more than a rare one. Whoever is passed over agrees on no more than
+their representative does.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from almoner.functions.text import email_domain, email_local_part
 from almoner.operators.frames import concurrently, materialize, materialize_with, spread, summarize
-from almoner.operators.joins import lookup
+from almoner.operators.joins import lookup, measured
 
 LINK_PROBABILITY = 0.9
 EM_ITERATIONS = 100
@@ -181,11 +182,26 @@ def _compared_pairs(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     # Lacking a field is better than contradicting it, so such records are represented apart.
     gaps = f"hash({', '.join(f'{field} IS NULL' for field in LEVELS)}) AS gaps"
+    group = ["agreement", "gaps"]
+    domains = materialize(
+        summarize(
+            with_agreements(known), ["agreement", gaps, "domain"], lowest="min(id)", n="count(1)"
+        )
+    )
+    heads = summarize(domains, group, head="min(struct(lowest, domain))", members="sum(n)")
     groups = summarize(
-        with_agreements(known), ["agreement", gaps], person_id="min(id)", alike="count(1)"
+        lookup(domains, heads, group),
+        [*group, "head", "members"],
+        runner_up="min(lowest) FILTER (WHERE lowest > head.lowest)",
     )
+    # A person meets each group's lowest member with their own domain, and its lowest with another.
     met = lookup(unknown, materialize(groups), "agreement", "inner", expand=with_agreements)
-    pairs = summarize(met, ["id AS entity_id", "person_id"], alike="min(alike)")
+    other = "IF(head.domain = domain, runner_up, head.lowest) AS other"
+    met = measured(met.selectExpr("id", *group, "domain", other, "members"))
+    met = lookup(met, domains, [*group, "domain"]).selectExpr(
+        "id", "stack(2, lowest, n, other, members - coalesce(n, 0)) AS (person_id, alike)"
+    )
+    pairs = summarize(met.dropna(), ["id AS entity_id", "person_id"], alike="min(alike)")
     pairs = lookup(pairs, known.selectExpr("id AS person_id", "struct(*) AS b"), "person_id")
     pairs = pairs.join(unknown.selectExpr("id AS entity_id", "struct(*) AS a"), "entity_id")
     similar = {"first_name": "WHEN a.stem = b.stem THEN 'similar'"}

@@ -110,3 +110,17 @@ def test_a_name_that_many_share_links_nobody_by_itself(frame):
         frame(SCHEMAS["addresses"], []),
     )
     assert tuples(links.where("linked"), "entity_id", "person_id") == [(i, i) for i in range(200)]
+
+
+def test_a_namesake_of_the_same_domain_is_preferred_to_a_lower_one(frame):
+    # Made-up people: pairs of namesakes, of whom the higher id has the donor's email domain.
+    registry = [(i, f"p{i}@d{i % 50}.example", f"{i // 2}ann", f"{i // 2}doe") for i in range(40)]
+    registry += [(i, f"p{i}@d{i % 50}.example", f"{i}first", f"{i}last") for i in range(40, 600)]
+    people = [(i, f"q{i}@d{i % 50}.example", *names) for i, _, *names in registry[1:400:2]]
+    links, model = link_unknown_people(
+        frame(SCHEMAS["registry"], people),
+        frame(SCHEMAS["registry"], registry),
+        frame(SCHEMAS["addresses"], []),
+    )
+    assert model.bits("domain", "same") > model.bits("domain", "different")
+    assert tuples(links, "entity_id", "person_id") == [(i, i) for i, *_ in people]
