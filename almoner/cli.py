@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,52 +20,62 @@ from almoner.sources.folders import unique_name
 from almoner.staging import jobs as staging
 from almoner.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (plans, export, staging, people, organizations, donations, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str, **options) -> DataFrame:
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(plans, export, staging, people, organizations, donations, streaming)
+
+
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, out_dir: str, jobs: Jobs = JOBS, **options
+) -> DataFrame:
     """Run a job by name, giving it the output folder if it stores anything."""
-    if _takes(name, "out_dir"):
+    if _takes(jobs[name], "out_dir"):
         options["out_dir"] = str(out_dir)
-    return JOBS[name](spark, str(data_dir), **options)
+    return jobs[name](spark, str(data_dir), **options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job, save its result under the output folder and show the first rows."""
-    args = _parser().parse_args(argv)
+    args = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("almoner").setLevel(logging.INFO)
     options = {}
-    if _takes(args.job, "policy"):
+    if _takes(jobs[args.job], "policy"):
         policy = Policy(**{field.name: getattr(args, field.name) for field in fields(Policy)})
         options = {"dry_run": args.dry_run, "policy": policy}
     spark = build_session(f"almoner {args.job}")
     saved = f"{args.output}/results/{unique_name(args.job)}"
-    run_job(spark, args.job, args.input, args.output, **options).write.parquet(saved)
+    run_job(spark, args.job, args.input, args.output, jobs, **options).write.parquet(saved)
     spark.read.parquet(saved).show(args.show, truncate=50)
     print(f"The result is in {saved}")
 
 
-def _takes(name: str, parameter: str) -> bool:
-    return parameter in inspect.signature(JOBS[name]).parameters
+def _takes(job: Callable[..., DataFrame], parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="almoner", description="Migrate donor records on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="almoner", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         add = commands.add_parser(name, help=summary, description=about).add_argument
         add("--input", required=True, help="the folder of input tables")
         add("--output", required=True, help="the folder for stored tables and the result")
         add("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-        if _takes(name, "policy"):
+        if _takes(job, "policy"):
             add("--dry-run", action="store_true", help="do all the work, but publish nothing")
             for field in fields(Policy):
                 action = "store_true" if field.type is bool else "store"

@@ -1,21 +1,25 @@
 """The fact table: which person gave how much to which organization, on which day."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from almoner.functions.time import day_of
-from almoner.operators.constraints import dangling_keys, require_none
-from almoner.operators.frames import summarize
-from almoner.operators.joins import lookup
+from almoner.operators.constraints import ConstraintViolation, dangling_keys, require_none
+from almoner.operators.frames import concurrently, observed, summarize
+from almoner.operators.joins import KeySample, attach, lookup, mark_present, measured, narrowed
 from almoner.organizations.catalog import with_org_name
-from almoner.people.state import known_person_ids
 from almoner.sources.store import Snapshot, Transaction
 from almoner.staging.admission import DONATION_FAULT, check_donations
 
 FACT_COLUMNS = ["id", "person_id", "organization_id", "currency_code", "amount", "donation_date"]
-# Where in an export a donation came from. Facts keep these columns if their donations have them.
-ORIGIN_COLUMNS = ("record_no", "element_no")
+# Where in which export a donation came from. Facts keep these columns if their donations have them.
+ORIGIN_COLUMNS = ("record_no", "element_no", "export_no", "origin_key")
+# What a fact's person and organization were called when it was loaded.
+NAME_COLUMNS = ("person_email", "org_name")
+
+# What identifies a donation from one export to the next: its hash, or else all that it says.
+ORIGIN_KEY = """coalesce('hash ' || md5_hash, 'values ' || sha2(
+    to_json(struct(contact_id, unix_micros(created_at) AS at, target, currency, amount)), 256))"""
 
 
 def with_fact_values(donations: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -24,72 +28,117 @@ def with_fact_values(donations: DataFrame, time_zone: str = "UTC") -> DataFrame:
     return donations.selectExpr("*", "currency AS currency_code", f"{day} AS donation_date")
 
 
-def link_donations(
+def load_facts(
+    live: Transaction,
     donations: DataFrame,
-    person_map: DataFrame,
+    staged_ids: DataFrame,
     target_map: DataFrame,
     currencies: DataFrame,
     time_zone: str = "UTC",
     exact_spelling: bool = False,
-) -> DataFrame:
-    """Add the fact columns to every donation, and a ``reason`` if it cannot give a fact.
+) -> None:
+    """Append the facts that are not loaded yet, and account for every donation.
+
+    The others replace ``unloaded_donations``, with their reason, or ``already_loaded``; so
+    repeating a load adds nothing. ``staged_ids`` are those of all staged people, kept or removed.
+
+    References are checked on the two crosswalks, from which every new fact takes its ids. An
+    unknown organization is an error. A person who is not in the registry is a *stray*: their facts
+    load, and ``strays`` lists their crosswalk rows.
 
     Targets are linked ignoring case. With ``exact_spelling`` only the one spelling in the target
     map is linked, which loses the donations that ``spelling_losses`` counts.
     """
-    keyed = donations.selectExpr(
-        "*", f"{'target' if exact_spelling else 'lower(target)'} AS spelled"
+    catalog = live["org_catalog"]
+    mapped = mark_present(live["person_map"], "person_id", live["registry"].select("id"), "listed")
+    people = attach(staged_ids.toDF("entity_id"), mapped, "entity_id").selectExpr(
+        "entity_id AS contact_id",
+        "person_id",
+        "primary_email AS person_email",
+        "listed IS FALSE AS stray",
     )
-    people = person_map.selectExpr("entity_id AS contact_id", "person_id")
-    organizations = target_map.selectExpr(
+    organizations = with_org_name(target_map, catalog).selectExpr(
         f"{'donation_target' if exact_spelling else 'target_key'} AS spelled",
         "org_id AS organization_id",
+        "org_name",
     )
-    linked = lookup(check_donations(keyed, currencies), people, "contact_id", keys_like=keyed)
-    linked = lookup(linked, organizations, "spelled", keys_like=keyed)
-    reason = f"""coalesce(IF(person_id IS NULL, 'no_person', NULL), {DONATION_FAULT},
-        IF(organization_id IS NULL, 'no_organization', NULL))"""
-    columns = [*donations.columns, "person_id", "organization_id", f"{reason} AS reason"]
-    return with_fact_values(linked.selectExpr(*columns), time_zone)
-
+    spelling = F.col("target") if exact_spelling else F.lower("target")
+    spelled = donations.withColumn("spelled", spelling)
+    linked = with_fact_values(
+        _link(spelled, measured(people), measured(organizations), currencies), time_zone
+    )
+    linked = _mark_loaded(linked, donations, live["facts"] if "facts" in live else None)
+    destination = """CASE WHEN loaded THEN 'already_loaded' WHEN reason IS NULL THEN 'facts'
+        ELSE 'unloaded_donations' END AS destination"""
+    origin = [column for column in ORIGIN_COLUMNS if column in donations.columns]
+    shown = {
+        "facts": [*FACT_COLUMNS, *origin, *NAME_COLUMNS],
+        "already_loaded": ["id", *origin],
+        "unloaded_donations": [*donations.columns, "reason"],
+    }
+    routed, written = observed(
+        linked.selectExpr("*", destination),
+        **{table: f"count_if(destination = '{table}')" for table in shown},
+        facts_of_strays="count_if(destination = 'facts' AND stray)",
+    )
+    unknown = dangling_keys(target_map, "org_id", catalog.select("id"))
+    offered, *_ = concurrently(
+        donations.count,
+        lambda: live.route(routed, shown, append={"facts"}),
+        lambda: live.replace(strays=mapped.where("NOT listed").select("entity_id", "person_id")),
+        lambda: require_none({"unknown organization": unknown}),
+    )
+    if sum(written.get[table] for table in shown) != offered:
+        raise ConstraintViolation(f"{offered} donations were offered, but {written.get} written")
+    live.report("donations", offered=offered, **written.get)
 
-def append_facts(live: Transaction, linked: DataFrame, donation_columns: Sequence[str]) -> None:
-    """Append the facts that are not loaded yet, and raise if any refers to nothing.
 
-    The donations without a fact replace ``unloaded_donations``, so repeating a load changes
-    neither table.
-    """
-    if "facts" in live:
-        linked = linked.join(live["facts"].select("id"), "id", "left_anti")
-    origin = [column for column in ORIGIN_COLUMNS if column in donation_columns]
-    live.route(
-        linked.selectExpr("*", "IF(reason IS NULL, 'facts', 'unloaded_donations') AS destination"),
-        {"facts": [*FACT_COLUMNS, *origin], "unloaded_donations": [*donation_columns, "reason"]},
-        append={"facts"},
-    )
-    facts, people = live["facts"], known_person_ids(live["registry"], live["addresses"])
-    require_none(
+def _link(
+    donations: DataFrame, people: DataFrame, organizations: DataFrame, currencies: DataFrame
+) -> DataFrame:
+    """Add the person and the organization to every donation, and a ``reason`` if it cannot load."""
+    sample = KeySample(donations.select("md5_hash", "currency", "contact_id", "spelled"))
+    linked = check_donations(donations, currencies, sample)
+    linked = lookup(linked, people, "contact_id", keys_like=sample)
+    linked = lookup(linked, organizations, "spelled", keys_like=sample)
+    reason = f"""coalesce(IF(stray IS NULL, 'unknown_donor', NULL), {DONATION_FAULT},
+        CASE WHEN person_id IS NULL THEN 'removed_donor'
+            WHEN organization_id IS NULL THEN 'no_organization' END)"""
+    return linked.selectExpr("*", f"{reason} AS reason")
+
+
+def _mark_loaded(linked: DataFrame, donations: DataFrame, facts: DataFrame | None) -> DataFrame:
+    """Add ``loaded``: whether a stored fact already stands for the donation."""
+    from_export = "origin_key" in donations.columns
+    if facts is None or from_export and "origin_key" not in facts.columns:
+        return linked.withColumn("loaded", F.lit(False))
+    if from_export:
+        # Donations of one key lie in one record, and the first of them are those loaded before.
+        earlier = narrowed(facts.select("origin_key"), "origin_key", donations.select("origin_key"))
+        counts = summarize(earlier.dropna(), ["origin_key"], facts="count(1)")
+        nth = "row_number() OVER (PARTITION BY origin_key ORDER BY id)"
+        loaded = F.expr(f"{nth} <= coalesce(facts, 0)")
+        return linked.join(counts, "origin_key", "left").withColumn("loaded", loaded)
+    values = "struct(currency_code, amount, donation_date)"
+    earlier = narrowed(facts.selectExpr("id", f"{values} AS stored"), "id", donations.select("id"))
+    return attach(linked, earlier, "id").withColumns(
         {
-            "unknown person": dangling_keys(facts, "person_id", people),
-            "unknown organization": dangling_keys(
-                facts, "organization_id", live["org_catalog"].select("id")
-            ),
+            "loaded": F.expr(f"stored <=> {values}"),
+            "reason": F.expr("coalesce(reason, IF(stored IS NULL, NULL, 'id_taken'))"),
         }
     )
 
 
 def named_facts(live: Snapshot) -> DataFrame:
-    """The stored facts with ``person_email`` and ``org_name``."""
-    facts = live["facts"]
+    """The stored facts with ``person_email`` as it stands now, after any later exports."""
     emails = live["person_map"].selectExpr("person_id", "primary_email AS person_email").distinct()
-    named = with_org_name(facts, live["org_catalog"], "organization_id")
-    return lookup(named, emails, "person_id", keys_like=facts)
+    return lookup(live["facts"].drop("person_email"), emails, "person_id")
 
 
-def yearly_totals(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def yearly_totals(facts: DataFrame) -> DataFrame:
     """Per organization name, year and currency: donations, distinct people and the total."""
     return summarize(
-        with_org_name(facts, catalog, "organization_id"),
+        facts,
         ["org_name", "year(donation_date) AS donation_year", "currency_code"],
         donations="count(1)",
         donors="count(DISTINCT person_id)",

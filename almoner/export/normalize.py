@@ -1,7 +1,7 @@
 """Cut the staging tables out of typed records.
 
 Each record is parsed and converted once. Every staging table is then a narrow read of the typed
-records, and nothing is shuffled.
+records. Only the three child tables are joined, to learn their ids.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from almoner.export.conversion import typed_records
 from almoner.export.schema import TABLES, Table
 from almoner.operators.frames import materialize_with
-from almoner.operators.numbering import number_rows
+from almoner.operators.joins import attach
+from almoner.operators.numbering import running_sums
 
-HIGHEST_ID = 2**63 - 1
 # A table is a small part of each record. Read in the records' own splits it would be written as a
 # mass of tiny files.
 ROWS_PER_TASK = 200_000
@@ -48,13 +48,14 @@ def issues_of(records: DataFrame) -> DataFrame:
 class NormalizedExport:
     """Stored typed records, from which staging tables are cut with ids for their child rows.
 
-    Every record owns an equally long stretch of ids, placed by its record_no. Ids therefore rise
-    by record, table and element, are the same on every run, and need no sort. Only records whose
-    numbers lie too far apart for that to fit 64 bits are ranked first.
+    A record's ids start after the elements of all lower-numbered records. Ids therefore rise by
+    record, table and element, and are the same on every run. ``first_ids`` has, per record with
+    elements, the id that its own come after.
     """
 
     records: DataFrame
     tables: Sequence[Table]
+    first_ids: DataFrame
     last_id: int
     sizes: Mapping[str, int]
 
@@ -64,22 +65,18 @@ class NormalizedExport:
     ) -> "NormalizedExport":
         """Materialize typed records and reserve child ids above ``ids_after``."""
         records, seen = materialize_with(
-            records,
-            first="coalesce(min(record_no), 1)",
-            last="coalesce(max(record_no), 0)",
-            stretch=f"coalesce(max({_element_count(tables)}), 0)",
+            records.selectExpr("*", f"{_element_count(tables)} AS elements"),
             records="count(1)",
+            elements="sum(elements)",
             **{table.name: f"sum({_element_count([table])})" for table in tables},
         )
-        position, first, last, stretch = "record_no", seen["first"], seen["last"], seen["stretch"]
-        if (last - first + 1) * max(stretch, 1) > (HIGHEST_ID - ids_after) // 2:
-            records, last = number_rows(records, ["record_no"], "record_rank")
-            position, first = "record_rank", 1
-        base = F.expr(f"{ids_after}L + ({position} - ({first}L)) * {stretch}")
+        counts = records.select("record_no", "elements").where("elements > 0")
+        counts = running_sums(counts, ["record_no"], "elements", "earlier")
         return cls(
-            records.withColumn("ids_after", base),
+            records,
             tables,
-            last_id=ids_after + (last - first + 1) * stretch,
+            counts.selectExpr("record_no", f"{ids_after}L + earlier AS ids_after"),
+            last_id=ids_after + (seen["elements"] or 0),
             sizes={table.name: max(seen[table.name] or 0, seen["records"]) for table in tables},
         )
 
@@ -92,7 +89,9 @@ class NormalizedExport:
         if not table.array_key:
             return rows_of(self.records, table)
         before = _element_count(self.tables[: self.tables.index(table)])
-        rows = rows_of(self.records, table, f"ids_after + {before} AS id")
+        records = self.records.selectExpr("record_no", table.name, f"{before} AS before")
+        placed = attach(records, self.first_ids, "record_no", "inner")
+        rows = rows_of(placed, table, "ids_after + before AS id")
         return rows.withColumn("id", F.expr("id + element_no"))
 
     def staging_tables(self) -> dict[str, DataFrame]:

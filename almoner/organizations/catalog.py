@@ -60,7 +60,14 @@ def catalog_rows(organizations: DataFrame, keywords: str = "NULL") -> DataFrame:
     ).withColumns({"created_at": now, "updated_at": now})
 
 
-def get_or_create(targets: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+def last_org_id(catalog: DataFrame, known: int | None = None) -> int:
+    """The highest id in a catalog, which is scanned for it only if it is not ``known``."""
+    return highest(catalog.select("id")) if known is None else known
+
+
+def get_or_create(
+    targets: DataFrame, catalog: DataFrame, last_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Fill in each null ``org_id`` with the organization named exactly as ``donation_target``.
 
     Returns the targets, each saying whether its organization was ``created``, and the catalog
@@ -70,7 +77,7 @@ def get_or_create(targets: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Da
     filled = attach(targets, named, "donation_target")
     filled, last_id = concurrently(
         lambda: materialize(filled.withColumn("org_id", F.coalesce("org_id", "bearer"))),
-        lambda: highest(catalog.select("id")),
+        lambda: last_org_id(catalog, last_id),
     )
     filled = filled.selectExpr(*targets.columns, "org_id IS NULL AS created")
     created = number_rows(filled.where("created"), ["target_key"], "org_id", last_id).rows

@@ -21,10 +21,10 @@ from almoner.organizations.resolution import TargetResolution, resolve_targets
 from almoner.organizations.suggestion import Suggester, labelled_rules
 from almoner.organizations.targets import (
     collect_targets,
-    mark_in_use,
     recurring_targets,
     spelling_losses,
     target_counts,
+    targets_in_use,
 )
 from almoner.sources.folders import output_folder
 from almoner.sources.sheet_files import write_sheet
@@ -267,5 +267,5 @@ def _unmapped_targets(tables: Tables) -> DataFrame:
 
 
 def _resolve(tables: Tables) -> TargetResolution:
-    targets = collect_targets(mark_in_use(tables["staged_donations"], staged_donors(tables)))
+    targets = targets_in_use(tables["staged_donations"], staged_donors(tables))
     return resolve_targets(targets, tables["org_catalog"], tables["org_rules"])

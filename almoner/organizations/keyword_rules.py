@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from almoner.functions.keywords import keyword_set, split_keywords
 from almoner.operators.frames import concurrently, materialize, summarize
 from almoner.operators.joins import attach
-from almoner.operators.numbering import highest, number_rows
-from almoner.organizations.catalog import catalog_rows, oldest_by_name
+from almoner.operators.numbering import number_rows
+from almoner.organizations.catalog import catalog_rows, last_org_id, oldest_by_name
+
+RULE_NAME = "coalesce(remap_to, donation_target)"
 
 
 @dataclass(frozen=True)
@@ -18,16 +20,20 @@ class KeywordMerge:
 
     catalog: DataFrame
     reached: DataFrame
+    last_id: int
 
 
-def merge_keywords(catalog: DataFrame, rules: DataFrame) -> KeywordMerge:
+def merge_keywords(
+    catalog: DataFrame, rules: DataFrame, last_id: int | None = None
+) -> KeywordMerge:
     """Add each rule's keywords to the oldest organization of its name, creating unknown ones.
 
     A rule's name is its remap_to, or else its target. Adding keywords commutes, so order matters
-    only for a new organization, which is spelled and numbered by its first rule.
+    only for a new organization, which is spelled and numbered by its first rule. Given the
+    ``last_id`` in use, ``catalog`` need hold only the organizations that the rules name.
     """
     pieces = (
-        rules.selectExpr("rule_no", "keywords", "coalesce(remap_to, donation_target) AS name")
+        rules.selectExpr("rule_no", "keywords", f"{RULE_NAME} AS name")
         .where("keywords IS NOT NULL AND name <> ''")
         .selectExpr("*", f"posexplode_outer({split_keywords('keywords')}) AS (at, keyword)")
     )
@@ -42,9 +48,10 @@ def merge_keywords(catalog: DataFrame, rules: DataFrame) -> KeywordMerge:
     )
     additions, last_id = concurrently(
         lambda: materialize(attach(additions, oldest_by_name(catalog), "name_key")),
-        lambda: highest(catalog.select("id")),
+        lambda: last_org_id(catalog, last_id),
     )
-    created = number_rows(additions.where("name_id IS NULL"), ["first_rule_no"], "id", last_id).rows
+    unknown = additions.where("name_id IS NULL")
+    created, last_id = number_rows(unknown, ["first_rule_no"], "id", last_id)
     found = additions.where("name_id IS NOT NULL").selectExpr("*", "name_id AS id")
     keywords = F.expr(f"IF(added IS NULL, keywords, {keyword_set('keywords', 'added')})")
     updated = attach(catalog, found.select("id", "added"), "id").withColumn("keywords", keywords)
@@ -53,4 +60,5 @@ def merge_keywords(catalog: DataFrame, rules: DataFrame) -> KeywordMerge:
         found.unionByName(created).selectExpr(
             "id", "name_id IS NULL AS created", "rules", "last_rule_no"
         ),
+        last_id,
     )

@@ -17,8 +17,8 @@ from almoner.functions.keywords import keyword_set
 from almoner.operators.frames import concurrently, materialize, materialize_with, summarize
 from almoner.operators.graphs import least_upstream
 from almoner.operators.joins import attach, lookup, mark_present
-from almoner.operators.numbering import highest, number_rows, with_previous
-from almoner.organizations.catalog import catalog_rows, find_organizations
+from almoner.operators.numbering import number_rows, with_previous
+from almoner.organizations.catalog import catalog_rows, find_organizations, last_org_id
 
 # Longer targets tend to be sentences or lists, which would make poor keywords.
 LONGEST_KEYWORD = 19
@@ -31,6 +31,7 @@ class Remapping:
 
     catalog: DataFrame
     rules: DataFrame
+    last_id: int
 
 
 def asking_rules(rules: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -41,21 +42,21 @@ def asking_rules(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     return find_organizations(asking, catalog)
 
 
-def remap_targets(catalog: DataFrame, rules: DataFrame) -> Remapping:
+def remap_targets(catalog: DataFrame, rules: DataFrame, last_id: int | None = None) -> Remapping:
     """Resolve remap rules as if in order, creating organizations and teaching them keywords."""
     answered, last_id = concurrently(
-        lambda: _answer(asking_rules(rules, catalog)), lambda: highest(catalog.select("id"))
+        lambda: _answer(asking_rules(rules, catalog)), lambda: last_org_id(catalog, last_id)
     )
     creators = answered.where("found_by = 'created'").selectExpr(
         "org", "rule_no", "remap_to AS name"
     )
-    created = number_rows(creators, ["rule_no"], "id", last_id).rows
+    created, last_id = number_rows(creators, ["rule_no"], "id", last_id)
     resolved = lookup(answered, created.select("org", "id"), "org").selectExpr(
         "rule_no", "donation_target", "remap_to", "coalesce(id, org.number) AS org_id", "found_by"
     )
     catalog = catalog.unionByName(catalog_rows(created))
     taught = teach_keywords(catalog, resolved.where("found_by <> 'created'"))
-    return Remapping(taught.drop("hits"), resolved)
+    return Remapping(taught.drop("hits"), resolved, last_id)
 
 
 def teach_keywords(catalog: DataFrame, hits: DataFrame) -> DataFrame:

@@ -55,28 +55,33 @@ def resolve_targets(
     rules: DataFrame,
     budget: EditBudget = DEFAULT_BUDGET,
     protect_curated: bool = False,
+    earlier_map: DataFrame | None = None,
 ) -> TargetResolution:
     """Map every target that ``collect_targets`` found to an organization, on a catalog snapshot.
 
     A target takes the organization of its last remap rule. If it is ``in_use`` and near an alias,
     the nearest one overrules that, unless ``protect_curated``. Any target left over gets an
-    organization of its own name; such targets are not compared with each other.
+    organization of its own name; such targets are not compared with each other. The targets of an
+    ``earlier_map`` stay as they are mapped there.
     """
-    snapshot = materialize(live_catalog)
+    if earlier_map is not None:
+        targets = attach(targets, earlier_map.select("target_key"), "target_key", "left_anti")
 
-    def apply_rules() -> tuple[DataFrame, DataFrame]:
-        remapping = remap_targets(materialize(merge_keywords(snapshot, rules).catalog), rules)
-        return materialize(remapping.catalog), remapping.rules
+    def apply_rules() -> tuple[DataFrame, DataFrame, int]:
+        merge = merge_keywords(live_catalog, rules)
+        snapshot = materialize(merge.catalog)
+        remapping = remap_targets(snapshot, rules, merge.last_id)
+        return materialize(remapping.catalog), remapping.rules, remapping.last_id
 
     def search() -> tuple[DataFrame, DataFrame]:
         stored, index = concurrently(
             lambda: materialize(targets),
-            lambda: EditIndex.build(_possible_aliases(snapshot, rules), budget.most),
+            lambda: EditIndex.build(_possible_aliases(live_catalog, rules), budget.most),
         )
         return stored, near_texts(stored.where("in_use"), index, budget)
 
     # The rules take many short steps and the search a few heavy ones, so they overlap well.
-    (catalog, remapped), (targets, near) = concurrently(apply_rules, search)
+    (catalog, remapped, last_id), (targets, near) = concurrently(apply_rules, search)
     decisions = summarize(
         remapped,
         ["lower(donation_target) AS target_key"],
@@ -93,8 +98,10 @@ def resolve_targets(
         f"""CASE WHEN {fuzzy_wins} THEN 'fuzzy' WHEN rule_no IS NOT NULL THEN 'rule'
             ELSE 'own_name' END AS matched_by""",
     )
-    target_map, created = get_or_create(matched, catalog)
-    return TargetResolution(snapshot, catalog.unionByName(created), aliases, target_map)
+    target_map, created = get_or_create(matched, catalog, last_id)
+    if earlier_map is not None:
+        target_map = earlier_map.unionByName(target_map)
+    return TargetResolution(live_catalog, catalog.unionByName(created), aliases, target_map)
 
 
 def _possible_aliases(catalog: DataFrame, rules: DataFrame) -> DataFrame:

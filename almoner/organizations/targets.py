@@ -8,24 +8,29 @@ from almoner.export.normalize import extract
 from almoner.export.schema import RECURRING_DONATIONS, Field, Kind
 from almoner.functions.json_values import as_text, json_type
 from almoner.operators.frames import materialize, summarize
-from almoner.operators.joins import lookup, mark_present
+from almoner.operators.joins import lookup, mark_present, measured
 
 
-def mark_in_use(donations: DataFrame, donors: DataFrame) -> DataFrame:
-    """Add ``in_use``: whether the donation is from one of the donors that cleansing keeps."""
-    return mark_present(donations, "contact_id", donors.select("id"), "in_use")
+def targets_in_use(donations: DataFrame, donors: DataFrame) -> DataFrame:
+    """As ``collect_targets``, with ``in_use``: whether any of the kept ``donors`` gave to it.
+
+    Donations are counted per giver and spelling first, so only those counts meet the donors.
+    """
+    given = summarize(donations.where("target <> ''"), ["contact_id", "target"], n="count(1)")
+    marked = mark_present(measured(given), "contact_id", donors.select("id"), "in_use")
+    return collect_targets(marked, count="n")
 
 
-def collect_targets(donations: DataFrame) -> DataFrame:
+def collect_targets(donations: DataFrame, count: str = "1L") -> DataFrame:
     """Per lowercased ``target_key``: its least spelling, and how many spellings and donations.
 
-    Targets come from all donations, before cleansing. If donations are marked ``in_use``, a
-    target is so too when any of its donations is.
+    Targets come from all donations, before cleansing; each row stands for ``count`` of them. If
+    donations are marked ``in_use``, a target is so too when any of its donations is.
     """
     named = donations.where("target <> ''")
     in_use = {"in_use": "bool_or(in_use)"} if "in_use" in donations.columns else {}
     # Spark takes the least of texts by sorting, so repeats are hashed away first.
-    spellings = summarize(named, ["target"], donations="count(1)", **in_use)
+    spellings = summarize(named, ["target"], donations=f"sum({count})", **in_use)
     return summarize(
         spellings,
         ["lower(target) AS target_key"],

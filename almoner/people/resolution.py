@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from almoner.operators.constraints import require_none
 from almoner.operators.frames import concurrently, materialize, observed, summarize
@@ -19,7 +20,7 @@ from almoner.sources.store import Transaction
 class PeopleResolution:
     """The next live tables, with each person's final ``primary_email`` in the crosswalk."""
 
-    donors: DataFrame
+    donor_ids: DataFrame
     state: PeopleState
     unapplied_rules: DataFrame
 
@@ -33,7 +34,7 @@ class PeopleResolution:
         )
         tables = {**self.state.tables(), "person_map": person_map}
         live.replace(**tables, unapplied_rules=self.unapplied_rules)
-        require_none({"unreconciled donor": unreconciled(self.donors, live["person_map"])})
+        require_none({"unreconciled donor": unreconciled(self.donor_ids, live["person_map"])})
         live.report("people", **figures.get)
 
 
@@ -44,8 +45,13 @@ def resolve_people(
     registry: DataFrame,
     addresses: DataFrame,
     keep_known_birth_dates: bool = False,
+    earlier_map: DataFrame | None = None,
 ) -> PeopleResolution:
-    """Link every donor to a registry person, and copy the donors' birth dates to the registry."""
+    """Link every donor to a registry person, and copy the donors' birth dates to the registry.
+
+    The donors in an ``earlier_map`` count as mapped and keep their person, whether or not they are
+    among ``donors`` again.
+    """
     donors = materialize(
         donors.select("id", "email_key", "email", "first_name", "last_name", "birth_date")
     )
@@ -54,20 +60,34 @@ def resolve_people(
         lambda: judge_remaps(remaps, donors),
         lambda: judge_candidates(candidates, donors, registry),
     )
+    if earlier_map is not None:
+        state = replace(state, person_map=earlier_map.select(CROSSWALK_COLUMNS))
+        remaps = _without_mapped(remaps, earlier_map)
+    donor_ids = donors.select("id").union(state.person_map.select("entity_id"))
     remapped = apply_remaps(remaps, donors, state)
     state = state.after(remapped)
     state = state.after(apply_candidates(candidates, state))
     state = state.after(find_or_register(state.unmapped(donors), state))
 
-    born = donors.selectExpr("id AS entity_id", "birth_date")
+    born = donors.selectExpr("id AS entity_id", "birth_date", "true AS offered")
     linked = materialize(attach(state.person_map, born, "entity_id"))
-    dates = donor_birth_dates(linked)
+    dates, primaries = donor_birth_dates(linked.where("offered")), remapped.primaries
+    if earlier_map is not None:
+        before = earlier_map.selectExpr("person_id AS id", "primary_email AS email").distinct()
+        primaries = primaries.union(before.join(primaries, "id", "left_anti"))
     final = replace(
         state,
         registry=with_birth_dates(state.registry, dates, keep_known_birth_dates),
-        person_map=_with_primary_emails(linked, state.registry, remapped.primaries),
+        person_map=_with_primary_emails(linked, state.registry, primaries),
     )
-    return PeopleResolution(donors, final, _unapplied_rules(remaps, candidates, remapped.links))
+    return PeopleResolution(donor_ids, final, _unapplied_rules(remaps, candidates, remapped.links))
+
+
+def _without_mapped(remaps: DataFrame, person_map: DataFrame) -> DataFrame:
+    """Judge the remaps that pick a donor of the crosswalk 'already_mapped'."""
+    marked = mark_present(remaps, "entity_id", person_map.select("entity_id"), "mapped")
+    verdict = F.expr("IF(verdict = 'ok' AND mapped, 'already_mapped', verdict)")
+    return marked.withColumn("verdict", verdict).drop("mapped")
 
 
 def donor_birth_dates(linked: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Folders on the cluster's file system, reached with the same settings as Spark's own I/O."""
 
+import hashlib
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -90,6 +91,12 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of the files at or below some paths."""
+    files = [(path, sorted(Folder(spark, path).files())) for path in sorted(paths)]
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches and that outlives them: ``spark.checkpoint.dir``."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -1,60 +1,97 @@
 """Named text files in a folder, read and written by many tasks at once.
 
-A reader takes a folder as someone downloaded it. JSON arrays and CSV with quoted line breaks
-cannot be split between tasks, so the writer continues a large file in numbered volumes, each a
-complete file of its own::
+A reader takes a folder as someone downloaded it. Spark's readers of JSON arrays and of CSV with
+quoted line breaks cannot split a file between tasks, so the writer continues a large file in
+numbered volumes, each a complete file of its own. A name may hold any character and be of any
+length, so folders go by its digest and a table keeps the names::
 
-    <folder>/file_name=<name>/volume=<n>/part-*
+    <folder>/volumes/kind=<kind>/name_digest=<digest>/volume=<n>/part-*
+    <folder>/names/part-*.parquet
 
-The same reader takes that layout too.
+The same reader takes that layout too. A file's *kind* is a SQL expression of its file_name, by
+which a reader can pass over files without opening them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.operators.frames import materialize, summarize
+from almoner.operators.frames import concurrently, materialize_with, summarize
 from almoner.operators.joins import lookup
+from almoner.operators.numbering import running_sums
 from almoner.sources.folders import Folder
 
 BYTES_PER_VOLUME = 64 << 20
 
+_NAME_DIGEST = "sha1(file_name) AS name_digest"
 
-def with_volumes(records: DataFrame, text: str) -> DataFrame:
-    """Add ``volume``, which rises with record_no, and the file's ``volumes`` and ``first_no``."""
+
+def with_volumes(records: DataFrame, text: str, volume_bytes: int | None = None) -> DataFrame:
+    """Add ``volume``, and the file's ``volumes`` and ``first_no``.
+
+    A file's next volume begins each time that its text, in record_no order, has passed another
+    ``volume_bytes``, by default BYTES_PER_VOLUME.
+    """
+    size, per_volume = f"coalesce(octet_length({text}), 0)", volume_bytes or BYTES_PER_VOLUME
     files = summarize(
         records,
         ["file_name"],
         first_no="min(record_no)",
-        span="CAST(max(record_no) AS DECIMAL(20)) - min(record_no) + 1",
-        volumes=f"CAST(coalesce(sum(octet_length({text})), 0) div {BYTES_PER_VOLUME} + 1 AS INT)",
+        volumes=f"CAST((sum({size}) - max_by({size}, record_no)) div {per_volume} + 1 AS INT)",
     )
-    volume = "CAST((CAST(record_no AS DECIMAL(20)) - first_no) * volumes div span AS INT)"
-    sized = lookup(records, materialize(files), "file_name")
+    files, seen = materialize_with(files, continued="any(volumes > 1)")
+    sized, volume = lookup(records, files, "file_name"), "0"
+    if seen["continued"]:
+        sizes = sized.where("volumes > 1").selectExpr("file_name", "record_no", f"{size} AS size")
+        sizes = running_sums(sizes, ["record_no"], "size", "earlier", within=["file_name"])
+        sized = sized.join(sizes.select("record_no", "earlier"), "record_no", "left")
+        volume = f"CAST(coalesce(earlier, 0) div {per_volume} AS INT)"
     return sized.selectExpr(*records.columns, "first_no", "volumes", f"{volume} AS volume")
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write (file_name, volume, record_no, line) rows to a new folder, in record_no order."""
-    (
-        lines.selectExpr("url_encode(file_name) AS file_name", "volume", "record_no", "line")
+def write_lines(lines: DataFrame, names: DataFrame, folder: str, kind: str = "NULL") -> None:
+    """Write (file_name, volume, record_no, line) rows to a new folder, in record_no order.
+
+    ``names`` holds every file_name, and is cheaper to read than the lines.
+    """
+    place = ["kind", "name_digest", "volume"]
+    volumes = (
+        lines.selectExpr("*", f"CAST({kind} AS STRING) AS kind", _NAME_DIGEST)
         .repartition("file_name", "volume")
-        .sortWithinPartitions("file_name", "volume", "record_no")
-        .drop("record_no")
-        .write.partitionBy("file_name", "volume")
-        .text(folder)
+        .sortWithinPartitions(*place, "record_no")
+        .select(*place, "line")
+    )
+    names = names.select("file_name").distinct().selectExpr("*", _NAME_DIGEST)
+    concurrently(
+        lambda: volumes.write.partitionBy(*place).text(f"{folder}/volumes"),
+        lambda: names.write.parquet(f"{folder}/names"),
     )
 
 
 def read_files(
-    spark: SparkSession, folder: str, source: str, schema: str, **options: str | bool
+    spark: SparkSession,
+    folder: str,
+    source: str,
+    schema: str,
+    kind: str = "NULL",
+    wanted: str = "true",
+    **options: str | bool,
 ) -> DataFrame:
-    """Read a folder through a Spark data source, adding each row's file_name and volume.
+    """Read the files whose ``kind`` meets a SQL condition through a Spark data source.
 
-    A filter on file_name is applied to the listing, so other files are not opened.
+    Adds file_name, and ``volume``, ``split`` and ``position``, which order a file's rows.
     """
     reader = spark.read.format(source).options(**options)
-    if Folder(spark, folder).last_match("file_name=*"):
-        rows = reader.schema(f"{schema}, file_name STRING, volume INT").load(folder)
-        name = "url_decode(coalesce(file_name, ''))"
-        return rows.selectExpr(*rows.columns[:-2], f"{name} AS file_name", "volume")
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return reader.schema(schema).load(folder).selectExpr("*", f"{name} AS file_name", "0 AS volume")
+    laid_out = Folder(spark, folder).last_match("names/part-*")
+    if laid_out:
+        reader = reader.schema(f"{schema}, kind STRING, name_digest STRING, volume INT")
+        rows = reader.load(f"{folder}/volumes")
+    else:
+        name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+        rows = reader.schema(schema).load(folder).selectExpr("*", name, "0 AS volume")
+        rows = rows.selectExpr("*", f"CAST({kind} AS STRING) AS kind")
+    rows = rows.where(wanted).selectExpr(
+        "*", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS position"
+    )
+    if laid_out:
+        names = spark.read.schema("file_name STRING, name_digest STRING").parquet(f"{folder}/names")
+        rows = lookup(rows, names, "name_digest")
+    return rows.drop("kind", "name_digest")

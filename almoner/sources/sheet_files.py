@@ -59,7 +59,9 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(_read_table_files(spark, folder, table) for table in (*SHEET_COLUMNS, None))
 
 
-def write_sheet_folder(sheets: DataFrame, folder: str) -> DataFrame:
+def write_sheet_folder(
+    sheets: DataFrame, folder: str, volume_bytes: int | None = None
+) -> DataFrame:
     """Write (record_no, file_name, csv_text) rows as CSV files, each volume under its header.
 
     A record with an unclosed quote would swallow those after it. Such records are left out of
@@ -67,7 +69,7 @@ def write_sheet_folder(sheets: DataFrame, folder: str) -> DataFrame:
     """
     header = "IF(cells IS NULL OR csv_text = '', array(csv_text), cells)"
     lines = (
-        with_volumes(sheets, "csv_text")
+        with_volumes(sheets, "csv_text", volume_bytes)
         .selectExpr(
             "*", "record_no = first_no AS is_header", f"{split_record('csv_text')} AS cells"
         )
@@ -79,7 +81,7 @@ def write_sheet_folder(sheets: DataFrame, folder: str) -> DataFrame:
                 WHEN cells IS NOT NULL AND csv_text <> '' THEN array(volume) END) AS volume""",
         )
     )
-    write_lines(lines, folder)
+    write_lines(lines, sheets, folder, kind=table_of("file_name"))
     return split_records(sheets).where("""contains(csv_text, '"') AND cells IS NULL""")
 
 
@@ -94,20 +96,22 @@ def write_sheet(rows: DataFrame, table: str, folder: str) -> None:
 
 def _read_table_files(spark: SparkSession, folder: str, table: str | None) -> DataFrame:
     columns = list(SHEET_COLUMNS[table]) if table else ["cell"]
+    table_name = literal(table) if table else "CAST(NULL AS STRING)"
     rows = read_files(
         spark,
         folder,
         "csv",
         ", ".join(f"{name} STRING" for name in (*columns, "malformed")),
+        kind=table_of("file_name"),
+        wanted=f"kind <=> {table_name}",
         multiLine=True,
         nullValue=_NEVER_A_CELL,
         columnNameOfCorruptRecord="malformed",
         **_DIALECT,
     )
-    table_name = literal(table) if table else "CAST(NULL AS STRING)"
     cells = f"array({', '.join(columns)})"
     problem = "IF(malformed IS NULL, NULL, 'wrong_field_count')" if table else "'unknown_table'"
-    return rows.where(f"{table_of('file_name')} <=> {table_name}").selectExpr(
+    return rows.selectExpr(
         "file_name",
         f"{table_name} AS table_name",
         "volume",

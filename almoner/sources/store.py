@@ -69,9 +69,24 @@ class Transaction(Snapshot):
         concurrently(*(partial(self._write, *table, append=False) for table in tables.items()))
 
     def append(self, **tables: DataFrame) -> None:
-        """Add rows to tables, creating those that do not exist."""
+        """Add rows to tables, creating those that do not exist.
+
+        The rows may end in further columns, which read as null in the earlier ones.
+        """
         concurrently(*(partial(self._write, *table, append=True) for table in tables.items()))
 
+    def drop(self, table: str) -> None:
+        """Leave a table out of this version and later ones."""
+        del self.manifest["tables"][table]
+
+    def compact(self, table: str, appends: int) -> None:
+        """Rewrite the folders of a table's last ``appends`` as one."""
+        entry = self.manifest["tables"][table]
+        earlier, entry["folders"] = entry["folders"][:-appends], entry["folders"][-appends:]
+        if len(entry["folders"]) > 1:
+            self._write(table, self[table], append=False)
+        self.manifest["tables"][table]["folders"][:0] = earlier
+
     def route(
         self, rows: DataFrame, columns: Mapping[str, Sequence[str]], append: Container[str] = ()
     ) -> None:
@@ -114,7 +129,7 @@ class Transaction(Snapshot):
         folders = [f"{self.folder.name}/{folder}" for folder in folders]
         if append and table in self:
             earlier = self.manifest["tables"][table]
-            if earlier["schema"] != schema:
+            if not f"{schema}, ".startswith(f"{earlier['schema']}, "):
                 raise ValueError(f"cannot append ({schema}) to {table} ({earlier['schema']})")
             folders = earlier["folders"] + folders
         self.manifest["tables"][table] = {"schema": schema, "folders": folders}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.export.schema import PERSON
+from almoner.sources.folders import fingerprint
 
 # The columns of each hand-kept sheet, in the order in which its CSV files hold them.
 SHEET_COLUMNS = {
@@ -29,6 +30,7 @@ def _ddl(columns: dict[str, str]) -> str:
 
 SCHEMAS = {
     "donor_export": "record_no BIGINT, file_name STRING, json_text STRING",
+    "later_export": "record_no BIGINT, file_name STRING, json_text STRING",
     "rule_sheets": "record_no BIGINT, file_name STRING, csv_text STRING",
     "staged_people": _ddl({field.column: field.kind.sql_type for field in PERSON.fields}),
     "staged_donations": (
@@ -66,6 +68,11 @@ class Tables:
             self._opened[name] = reader.parquet(f"{self.data_dir}/{name}.parquet")
         return self._opened[name]
 
+    def fingerprint(self, *names: str) -> str:
+        """Changes whenever a file of these tables, or of downloads of their names, does."""
+        paths = (f"{self.data_dir}/{name}{ending}" for name in names for ending in ("", ".parquet"))
+        return fingerprint(self.spark, paths)
+
     def codes(self, list_name: str) -> DataFrame:
         """The distinct allowed codes of the list 'currency' or 'slug', in a column ``code``."""
         codes = self["code_lists"]

@@ -17,7 +17,7 @@ from almoner.sources.sheet_files import (
 )
 from almoner.sources.store import Store
 from almoner.sources.tables import SHEET_COLUMNS, Tables
-from almoner.staging import cleansing, loads
+from almoner.staging import cleansing, loads, spelling
 from almoner.staging.admission import trimmed_columns
 from almoner.staging.sheets import load_sheets
 
@@ -49,16 +49,19 @@ def parse_rule_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.selectExpr("position AS record_no", "at + 1 AS field_no", "file_name", "cell")
 
 
-def load_rule_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_rule_sheets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, volume_bytes: int | None = None
+) -> DataFrame:
     """Load the curators' CSV files into the four rule tables, and count each file's records.
 
-    The records are written out as a folder of files, which is then loaded like any download.
-    Records that cannot be loaded go to ``rejected_rule_records`` with their reason.
+    The records are written out as a folder of files, which is then loaded like any download. A file
+    continues in a further one after each ``volume_bytes``, 64 MB by default. Records that cannot be
+    loaded go to ``rejected_rule_records`` with their reason.
     """
     sheets = Tables(spark, data_dir)["rule_sheets"]
     with Store(spark, out_dir).transaction() as staging:
         folder = staging.files_path("sheet_files")
-        left_out = write_sheet_folder(sheets, folder)
+        left_out = write_sheet_folder(sheets, folder, volume_bytes)
         loaded = load_sheets(read_sheet_folder(spark, folder).unionByName(left_out))
         staging.replace(**loaded.rules, rejected_rule_records=loaded.rejected)
     records = loaded.records.selectExpr("file_name", "problem IS NULL AS sound")
@@ -244,6 +247,20 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("table_name", "pass_name")
 
 
+def case_dependent_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rules that would miss, or pick another donor, if spelling had to match exactly.
+
+    Each rule is judged alone, and shown with the stored spelling and the donations at stake.
+    """
+    tables = Tables(spark, data_dir)
+    donors, donations = cleansing.staged_donors(tables), tables["staged_donations"]
+    found = {
+        "org_rules": spelling.case_dependent_org_rules(tables["org_rules"], donations),
+        "remap_emails": spelling.case_dependent_remaps(tables["remap_emails"], donors, donations),
+    }
+    return stacked(found, "*")
+
+
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size a migration cheaply by estimating the distinct values of the keys that it joins on."""
     tables = Tables(spark, data_dir)

@@ -1,26 +1,28 @@
 """Streams of donations.
 
 "First" always means lowest id, so donations must arrive in id order from batch to batch. What a
-stream has to remember for ever, such as every hash, lives in the stored tables rather than in
-executor state, and no watermark ever drops a late donation.
+stream has to remember for ever, such as every hash, is keyed streaming state, and no watermark ever
+drops a late donation. Stored tables are narrowed to a batch's keys before they are joined.
 """
 
 from collections.abc import Container
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.donations.facts import FACT_COLUMNS, with_fact_values
 from almoner.functions.time import day_of
-from almoner.operators.frames import concurrently, materialize, summarize
+from almoner.operators.frames import concurrently, materialize, materialize_with, summarize
 from almoner.operators.joins import attach, lookup, measured, narrowed
 from almoner.operators.merges import upsert_columns
-from almoner.operators.numbering import highest, number_rows
-from almoner.organizations.catalog import alias_owners, aliases_of, catalog_rows
+from almoner.operators.numbering import number_rows
+from almoner.organizations.catalog import alias_owners, aliases_of, catalog_rows, last_org_id
 from almoner.organizations.matching import AliasMatcher
 from almoner.people.state import address_owners
 from almoner.sources.store import Store, Transaction
-from almoner.streaming.sink import into_store
+from almoner.streaming.first_seen import rows_with_first, with_firsts
+from almoner.streaming.sink import into_store, upsert
 
 _CONTENT = "struct(contact_id, created_at, target, currency, amount)"
 
@@ -30,7 +32,7 @@ def keep_daily_totals(donations: DataFrame, store: Store) -> DataStreamWriter:
     sums = {"donations": "count(1)", "total": "sum(amount)"}
     totals = summarize(donations, [f"{day_of('created_at')} AS donation_date", "currency"], **sums)
 
-    def upsert(changed: DataFrame, tables: Transaction) -> None:
+    def update(changed: DataFrame, tables: Transaction) -> None:
         if "daily_totals" in tables:
             key = "struct(donation_date, currency) AS null_safe"
             stored = tables["daily_totals"].selectExpr("*", key)
@@ -38,115 +40,140 @@ def keep_daily_totals(donations: DataFrame, store: Store) -> DataStreamWriter:
             changed = merged.drop("null_safe")
         tables.replace(daily_totals=changed)
 
-    return into_store(totals, store, "daily_totals", upsert)
+    return into_store(totals, store, "daily_totals", update)
 
 
 def divert_repeated_hashes(donations: DataFrame, store: Store) -> DataStreamWriter:
     """Append each hash's first donation to ``accepted`` and every later one to ``diverted``."""
+    columns = donations.columns
+    shown = {"accepted": columns, "diverted": [*columns, "first_id", "same_content"]}
 
     def divert(batch: DataFrame, tables: Transaction) -> None:
-        rivals = batch.where("md5_hash IS NOT NULL")
-        if "accepted" in tables:
-            history = tables["accepted"].where("md5_hash IS NOT NULL")
-            rivals = rivals.unionByName(narrowed(history, "md5_hash", rivals.select("md5_hash")))
-        firsts = summarize(rivals, ["md5_hash"], id="min(id)", n="count(1)").where("n > 1")
-        originals = attach(rivals, measured(firsts.select("id")), "id", "left_semi").selectExpr(
-            "md5_hash", "id AS first_id", f"{_CONTENT} AS first_content"
+        judged = rows_with_first(batch, "md5_hash").selectExpr(
+            *columns,
+            "first.id AS first_id",
+            f"{_CONTENT} = first.content AS same_content",
+            "IF(id > first.id, 'diverted', 'accepted') AS destination",
         )
-        judged = lookup(batch, measured(originals), "md5_hash").selectExpr(
-            *batch.columns,
-            "first_id",
-            f"{_CONTENT} = first_content AS same_content",
-            "IF(id > first_id, 'diverted', 'accepted') AS destination",
-        )
-        shown = {
-            "accepted": batch.columns, "diverted": [*batch.columns, "first_id", "same_content"]
-        }
         tables.route(judged, shown, append=shown)
 
-    return into_store(donations, store, "repeated_hashes", divert)
+    stream = with_firsts(donations, "md5_hash", f"struct(id, {_CONTENT} AS content)")
+    return into_store(stream, store, "repeated_hashes", divert)
 
 
 def keep_target_map(donations: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``target_map`` current, adding to the stored ``org_catalog`` for each unknown target."""
-
-    def upsert(batch: DataFrame, tables: Transaction) -> None:
+    """Upsert ``target_map``, adding to the stored ``org_catalog`` for each unknown target.
+
+    The state has each target's figures so far, and the times of its first and last batch, which
+    are equal while it is new. Only new targets are looked up in the catalog.
+    """
+    targets = summarize(
+        donations.where("target <> ''").selectExpr("*", "current_timestamp() AS batch_time"),
+        ["lower(target) AS target_key"],
+        first_id="min(id)",
+        first_spelling="min_by(target, id)",
+        donations="count(1)",
+        is_new="min(batch_time) = max(batch_time)",
+    )
+
+    def update(touched: DataFrame, tables: Transaction) -> None:
         catalog = tables["org_catalog"]
-        spellings = summarize(batch.where("target <> ''"), ["target"], id="min(id)", n="count(1)")
-        sightings = spellings.selectExpr(
-            "lower(target) AS target_key",
-            "id AS first_id",
-            "target AS first_spelling",
-            "n AS donations",
-            "CAST(NULL AS BIGINT) AS live_id",
-            "CAST(NULL AS BIGINT) AS org_id",
-        )
-        columns = sightings.columns[:-2]
-        if "target_map" in tables:
-            sightings = sightings.unionByName(tables["target_map"])
-        targets = summarize(
-            sightings,
-            ["target_key"],
-            first_id="min(first_id)",
-            first_spelling="min_by(first_spelling, first_id)",
-            donations="sum(donations)",
-            live_id="max(live_id)",
-            org_id="max(org_id)",
+        touched, last_id = concurrently(
+            lambda: materialize(touched),
+            lambda: last_org_id(catalog, tables.marks.get("last_org_id")),
         )
-        owners = alias_owners(aliases_of(catalog)).toDF("target_key", "owner")
-        targets = materialize(
-            attach(targets, owners, "target_key").selectExpr(
-                *columns,
-                "IF(org_id IS NULL, owner, live_id) AS live_id",
-                "coalesce(org_id, owner) AS org_id",
-            )
-        )
-        last_id = tables.marks.get("last_org_id") or highest(catalog.select("id"))
-        unknown = targets.where("org_id IS NULL").drop("org_id")
+        new = touched.where("is_new")
+        aliases = narrowed(aliases_of(catalog), "alias_text", new.select("target_key"))
+        new = attach(new, alias_owners(aliases).toDF("target_key", "live_id"), "target_key")
+        unknown = new.where("live_id IS NULL")
         created, tables.marks["last_org_id"] = number_rows(unknown, ["first_id"], "org_id", last_id)
+        changed = (
+            created.union(new.where("live_id IS NOT NULL").selectExpr("*", "live_id"))
+            .unionByName(touched.where("NOT is_new"), allowMissingColumns=True)
+            .drop("is_new")
+        )
         new_rows = catalog_rows(created.selectExpr("org_id AS id", "first_spelling AS name"))
         concurrently(
-            lambda: tables.replace(target_map=targets.where("org_id IS NOT NULL").union(created)),
+            lambda: upsert(tables, "target_map", "target_key", changed),
             lambda: tables.append(org_catalog=new_rows),
         )
 
-    return into_store(donations, store, "target_map", upsert)
+    return into_store(targets, store, "target_map", update)
 
 
+@dataclass(frozen=True)
 class FactLinker:
-    """Links arriving donations to the people and organizations that exist when it is made."""
+    """Links donations to the people and organizations that existed when it was made.
 
-    def __init__(self, donors: DataFrame, addresses: DataFrame, catalog: DataFrame):
-        owners = lookup(donors.select("id", "email_key"), address_owners(addresses), "email_key")
-        self._people, self._matcher = concurrently(
-            lambda: materialize(owners.selectExpr("id AS contact_id", "person_id", "true AS kept")),
-            lambda: AliasMatcher(catalog),
-        )
+    A target that is near no alias takes its organization from ``target_map``, if there is one.
+    """
+
+    people: DataFrame
+    matcher: AliasMatcher
+    target_map: DataFrame | None = None
+
+    @classmethod
+    def of(cls, donors: DataFrame, addresses: DataFrame, catalog: DataFrame) -> "FactLinker":
+        return cls(*concurrently(lambda: _people(donors, addresses), lambda: AliasMatcher(catalog)))
+
+    def with_people(self, donors: DataFrame, addresses: DataFrame) -> "FactLinker":
+        return replace(self, people=_people(donors, addresses))
+
+    def with_target_map(self, target_map: DataFrame) -> "FactLinker":
+        return replace(self, target_map=target_map)
 
     def append_facts(self, donations: DataFrame, store: Store) -> DataStreamWriter:
-        """Append to ``facts``, and put donations that cannot be resolved in ``parked``."""
-        return into_store(donations, store, "facts", self._link)
+        """Append to ``facts``, and put donations that cannot be resolved in ``parked``.
 
-    def retry_parked(self, store: Store) -> None:
-        """While the stream is stopped, move the parked donations that now resolve to ``facts``."""
+        A parked donation has the ``reason`` of its latest trial, and what it ``lacked`` at first.
+        """
+        lacked = """CASE WHEN organization_id IS NOT NULL THEN 'person'
+            WHEN person_id IS NOT NULL THEN 'organization' ELSE 'both' END AS lacked"""
+
+        def link(batch: DataFrame, tables: Transaction) -> None:
+            judged = self._judge(batch).selectExpr("*", lacked)
+            _route(tables, judged, [*batch.columns, "lacked"], append=["facts", "parked"])
+
+        return into_store(donations, store, "facts", link)
+
+    def retry_parked(self, store: Store) -> int:
+        """While the stream is stopped, move the parked donations that now resolve to ``facts``.
+
+        ``released`` lists them with the number of the retry. Returns how many they were.
+        """
         with store.transaction() as tables:
-            self._link(tables["parked"].drop("reason"), tables, append=["facts"])
-
-    def _link(
-        self, batch: DataFrame, tables: Transaction, append: Container[str] = ("facts", "parked")
-    ) -> None:
-        keyed = batch.selectExpr("*", "nullif(lower(target), '') AS target_key")
-        nearest = self._matcher.best(measured(keyed.select("target_key").distinct()))
-        organizations = nearest.selectExpr("target_key", "org_id AS organization_id")
-        people = narrowed(self._people, "contact_id", batch.select("contact_id"))
+            retry = tables.marks["retries"] = tables.marks.get("retries", 0) + 1
+            parked = tables["parked"].drop("reason")
+            judged, seen = materialize_with(self._judge(parked), loaded="count_if(reason IS NULL)")
+            loaded = judged.where("reason IS NULL").selectExpr("id", "lacked", f"{retry} loaded_by")
+            concurrently(
+                lambda: _route(tables, judged, parked.columns, append=["facts"]),
+                lambda: tables.append(released=loaded),
+            )
+        return seen["loaded"]
+
+    def _judge(self, donations: DataFrame) -> DataFrame:
+        keyed = donations.selectExpr("*", "nullif(lower(target), '') AS target_key")
+        targets = measured(keyed.select("target_key").distinct())
+        found = self.matcher.best(targets).select("target_key", "org_id")
+        if self.target_map is not None:
+            mapped = narrowed(self.target_map.select(found.columns), "target_key", targets)
+            found = found.union(attach(mapped, found, "target_key", "left_anti"))
+        organizations = found.toDF("target_key", "organization_id")
+        people = narrowed(self.people, "contact_id", donations.select("contact_id"))
         linked = lookup(keyed, people, "contact_id")
+        linked = lookup(linked, organizations, "target_key", keys_like=keyed)
         reason = """CASE WHEN kept IS NULL THEN 'no_donor' WHEN person_id IS NULL THEN 'no_person'
             WHEN target_key IS NULL THEN 'no_target'
-            WHEN organization_id IS NULL THEN 'no_organization' END"""
-        judged = (
-            with_fact_values(lookup(linked, organizations, "target_key", keys_like=keyed))
-            .selectExpr("*", f"{reason} AS reason")
-            .selectExpr("*", "IF(reason IS NULL, 'facts', 'parked') AS destination")
-        )
-        shown = {"facts": FACT_COLUMNS, "parked": [*batch.columns, "reason"]}
-        tables.route(judged, shown, append)
+            WHEN organization_id IS NULL THEN 'no_organization' END AS reason"""
+        return with_fact_values(linked).selectExpr("*", reason)
+
+
+def _people(donors: DataFrame, addresses: DataFrame) -> DataFrame:
+    owners = lookup(donors.select("id", "email_key"), address_owners(addresses), "email_key")
+    return materialize(owners.selectExpr("id AS contact_id", "person_id", "true AS kept"))
+
+
+def _route(tables: Transaction, judged: DataFrame, kept: list[str], append: Container[str]) -> None:
+    routed = judged.selectExpr("*", "IF(reason IS NULL, 'facts', 'parked') AS destination")
+    tables.route(routed, {"facts": FACT_COLUMNS, "parked": [*kept, "reason"]}, append)

@@ -12,12 +12,15 @@ from almoner.functions.keywords import keyword_text
 from almoner.operators.frames import summarize
 from almoner.operators.joins import lookup
 from almoner.organizations.catalog import with_org_name
-from almoner.session import temporarily
+from almoner.session import own_session
+from almoner.sources.folders import output_folder
 from almoner.sources.store import Store
 from almoner.sources.tables import Tables
 from almoner.staging.cleansing import staged_donors
-from almoner.streaming import donations, records
+from almoner.streaming import catch_up, donations, records
+from almoner.streaming.donations import FactLinker
 from almoner.streaming.replay import replay
+from almoner.streaming.sink import current
 
 # The totals' state is one row per day and currency whatever the volume, and every partition of it
 # costs files in every batch.
@@ -42,11 +45,25 @@ def stream_donation_facts(
 ) -> DataFrame:
     """Turn arriving donations into facts against the live tables, parking unresolved ones."""
     tables = Tables(spark, data_dir)
-    linker = donations.FactLinker(staged_donors(tables), tables["addresses"], tables["org_catalog"])
+    linker = FactLinker.of(staged_donors(tables), tables["addresses"], tables["org_catalog"])
     stored = replay(tables["staged_donations"], "id", Store(spark, out_dir), linker.append_facts)
     return stored["facts"]
 
 
+def retry_parked_donations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the donations that the fact stream parked, once their person or organization exists.
+
+    They are retried when the people are migrated, and again when the organizations are. The result
+    has each donation that was ever parked, what it lacked, and which retry loaded it, if any.
+    """
+    tables, root = Tables(spark, data_dir), output_folder(spark, out_dir)
+    stream, live = Store(spark, f"{root}/stream"), Store(spark, f"{root}/live")
+    catch_up.stream_then_retry(tables, stream, live)
+    return catch_up.once_parked(stream.snapshot(), live.snapshot())
+
+
 def stream_repeated_hashes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -61,7 +78,8 @@ def stream_target_map(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     store.seed(org_catalog=tables["org_catalog"])
     stored = replay(tables["staged_donations"], "id", store, donations.keep_target_map)
-    return with_org_name(stored["target_map"], stored["org_catalog"]).select(
+    target_map = current(stored, "target_map", "target_key")
+    return with_org_name(target_map, stored["org_catalog"]).select(
         "target_key", "first_id", "donations", "org_name", "live_id", "org_id"
     )
 
@@ -97,7 +115,7 @@ def stream_keyword_upserts(
         live_id="IF(bool_or(created), NULL, id)",
         last_rule_no="max(last_rule_no)",
     )
-    return reached.join(stored["org_catalog"], "id").selectExpr(
+    return reached.join(current(stored, "org_catalog", "id"), "id").selectExpr(
         "name", "live_id", "last_rule_no", f"{keyword_text('keywords')} AS keywords"
     )
 
@@ -106,7 +124,7 @@ def stream_daily_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep control totals per donation day and currency, however late a donation arrives."""
-    arriving = Tables(spark, data_dir)["staged_donations"]
-    with temporarily(spark, {"spark.sql.shuffle.partitions": str(TOTALS_STATE_PARTITIONS)}):
-        stored = replay(arriving, "id", Store(spark, out_dir), donations.keep_daily_totals)
+    session = own_session(spark, {"spark.sql.shuffle.partitions": str(TOTALS_STATE_PARTITIONS)})
+    arriving = Tables(session, data_dir)["staged_donations"]
+    stored = replay(arriving, "id", Store(spark, out_dir), donations.keep_daily_totals)
     return stored["daily_totals"]

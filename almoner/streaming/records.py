@@ -10,16 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.export.conversion import typed_records
 from almoner.export.normalize import NormalizedExport
+from almoner.export.records import declared_keys, parse_records
 from almoner.export.schema import DONATIONS, PERSON
-from almoner.operators.frames import concurrently, materialize
-from almoner.operators.joins import attach, mark_present, narrowed
-from almoner.operators.merges import mark_repeats
-from almoner.organizations.keyword_rules import merge_keywords
+from almoner.functions.json_values import as_bigint
+from almoner.operators.frames import concurrently
+from almoner.operators.joins import attach, narrowed
+from almoner.organizations.catalog import last_org_id
+from almoner.organizations.keyword_rules import RULE_NAME, merge_keywords
 from almoner.people.registration import find_or_register
 from almoner.people.state import CROSSWALK_COLUMNS, PeopleState
 from almoner.sources.store import Store, Transaction
 from almoner.staging.cleansing import kept_people
-from almoner.streaming.sink import into_store
+from almoner.streaming.first_seen import rows_with_first, with_firsts
+from almoner.streaming.sink import current, into_store, upsert
 
 
 def ingest_export(export: DataFrame, store: Store) -> DataStreamWriter:
@@ -30,25 +33,21 @@ def ingest_export(export: DataFrame, store: Store) -> DataStreamWriter:
     staged_tables = [PERSON, DONATIONS]
 
     def ingest(batch: DataFrame, tables: Transaction) -> None:
-        normalized = NormalizedExport.store(
-            typed_records(batch, staged_tables), staged_tables, tables.marks.get("last_child_id", 0)
-        )
-        tables.marks["last_child_id"] = normalized.last_id
-        ids = normalized.records.selectExpr("record_no", "readable", "person.id AS entity_id")
-        judged, repeated = mark_repeats(ids, "entity_id", "record_no"), "repeated"
-        if PERSON.name in tables:
-            staged = narrowed(tables[PERSON.name].select("id"), "id", ids.select("entity_id"))
-            judged = mark_present(judged, "entity_id", staged, "staged", keys_like=ids)
-            repeated = "repeated OR staged"
-        outcome = f"""CASE WHEN NOT readable THEN 'unreadable' WHEN entity_id IS NULL THEN 'no_id'
-            WHEN {repeated} THEN 'repeated' END AS outcome"""
-        refused = judged.selectExpr("record_no", "entity_id", outcome).where("outcome IS NOT NULL")
-        refused = materialize(refused)
-        accepted = normalized.keeping(attach(normalized.records, refused, "record_no", "left_anti"))
-        quarantined = attach(batch, refused, "record_no", "inner")
-        tables.append(**accepted.staging_tables(), quarantined_records=quarantined)
-
-    return into_store(export, store, "export", ingest)
+        outcome = """CASE WHEN NOT readable THEN 'unreadable' WHEN entity_id IS NULL THEN 'no_id'
+            WHEN record_no > first THEN 'repeated' END AS outcome"""
+        judged = rows_with_first(batch, "entity_id")
+        judged = judged.selectExpr(*export.columns, "entity_id", outcome)
+        accepted = judged.where("outcome IS NULL").select(export.columns)
+        typed = typed_records(accepted, staged_tables)
+        staged = NormalizedExport.store(typed, staged_tables, tables.marks.get("last_child_id", 0))
+        tables.marks["last_child_id"] = staged.last_id
+        refused = judged.where("outcome IS NOT NULL")
+        tables.append(**staged.staging_tables(), quarantined_records=refused)
+
+    identified = parse_records(export, declared_keys(["id"])).selectExpr(
+        *export.columns, "record IS NOT NULL AS readable", f"{as_bigint('record.id')} AS entity_id"
+    )
+    return into_store(with_firsts(identified, "entity_id", "record_no"), store, "export", ingest)
 
 
 def register_people(people: DataFrame, store: Store, blocklist: DataFrame) -> DataStreamWriter:
@@ -57,8 +56,9 @@ def register_people(people: DataFrame, store: Store, blocklist: DataFrame) -> Da
     def register(batch: DataFrame, tables: Transaction) -> None:
         last_id = tables.marks.get("last_person_id")
         state = PeopleState.start(tables["registry"], tables["addresses"], last_id)
-        book = narrowed(state.addresses, "lower(email)", batch.selectExpr("lower(email)"))
-        changes = find_or_register(kept_people(batch, blocklist), replace(state, addresses=book))
+        emails = batch.selectExpr("lower(email)")
+        book, blocked = (narrowed(t, "lower(email)", emails) for t in (state.addresses, blocklist))
+        changes = find_or_register(kept_people(batch, blocked), replace(state, addresses=book))
         links = changes.links.select(CROSSWALK_COLUMNS)
         tables.append(registry=changes.registered, addresses=changes.filed, person_map=links)
         tables.marks["last_person_id"] = changes.last_id
@@ -67,13 +67,18 @@ def register_people(people: DataFrame, store: Store, blocklist: DataFrame) -> Da
 
 
 def upsert_keywords(rules: DataFrame, store: Store) -> DataStreamWriter:
-    """Merge arriving keyword rules into the stored ``org_catalog``, noting whom each reached."""
-
-    def upsert(batch: DataFrame, tables: Transaction) -> None:
-        merge = merge_keywords(tables["org_catalog"], batch)
+    """Upsert arriving keyword rules into the stored ``org_catalog``, noting whom each reached."""
+
+    def update(batch: DataFrame, tables: Transaction) -> None:
+        names = batch.selectExpr(f"lower({RULE_NAME})")
+        named = current(tables, "org_catalog", "id", lambda t: narrowed(t, "lower(name)", names))
+        last_id = last_org_id(tables["org_catalog"], tables.marks.get("last_org_id"))
+        merge = merge_keywords(named, batch, last_id)
+        tables.marks["last_org_id"] = merge.last_id
+        changed = attach(merge.catalog, merge.reached, "id", "left_semi")
         concurrently(
-            lambda: tables.replace(org_catalog=merge.catalog),
+            lambda: upsert(tables, "org_catalog", "id", changed),
             lambda: tables.append(reached_organizations=merge.reached),
         )
 
-    return into_store(rules, store, "keyword_rules", upsert)
+    return into_store(rules, store, "keyword_rules", update)

@@ -1,11 +1,12 @@
 """Replay a table through a stream, as when backfilling one from history."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from almoner.sources.folders import Folder
+from almoner.sources.folders import Folder, fingerprint
 from almoner.sources.store import Snapshot, Store
 
 DELIVERIES = 3
@@ -25,15 +26,21 @@ def replay(
 
     Each delivery is a folder of as many files as its size takes, and is moved into the stream's
     inbox at once. The stream runs until the inbox is consumed and stops, then restarts from its
-    checkpoint for the next delivery. A replay that was interrupted carries on where it was.
+    checkpoint for the next delivery. A replay that was interrupted carries on where it was, and
+    raises if the table's files are no longer those that it began with.
     """
     spark = table.sparkSession
+    files = fingerprint(spark, map(unquote, table.inputFiles()))
     if "replay" not in store.snapshot().marks:
         with store.transaction() as transaction:
             pending = f"{transaction.files_path('replay')}/pending"
             output = _in_deliveries(table, order_by, deliveries).write.partitionBy("delivery")
             output.option("parquet.block.size", ROW_GROUP_BYTES).parquet(pending)
-    folder = Folder(spark, store.snapshot().marks["replay"])
+            transaction.marks["replayed_files"] = files
+    marks = store.snapshot().marks
+    if marks.get("replayed_files") != files:
+        raise ValueError(f"{store.root} holds the replay of other input")
+    folder = Folder(spark, marks["replay"])
     folder.make("inbox")
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
 

@@ -1,12 +1,17 @@
-"""An exactly-once streaming sink into a store."""
+"""An exactly-once streaming sink into a store, in which a batch writes about what it holds."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from almoner.operators.frames import source_bytes, summarize
 from almoner.sources.folders import scratch_scope
-from almoner.sources.store import Store, Transaction
+from almoner.sources.store import Snapshot, Store, Transaction
+
+# This many batches' folders are merged into one, as many of those again, and so on. A table thus
+# has logarithmically many folders, and a row is rewritten once per tier.
+FOLDERS_PER_TIER = 16
 
 # Applies one micro-batch to the stored tables.
 BatchHandler = Callable[[DataFrame, Transaction], None]
@@ -29,8 +34,49 @@ def into_store(
             return
         with scratch_scope(store.spark), store.transaction() as tables:
             handle(batch, tables)
+            _merge_full_tiers(tables, batch_id + 1)
             tables.marks[mark] = batch_id
 
     checkpoint = f"{store.root}/checkpoints/{name}"
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(commit)
+
+
+def upsert(tables: Transaction, name: str, key: str, rows: DataFrame) -> None:
+    """Insert or change rows of a table that is read with ``current``. A null changes nothing.
+
+    The rows are appended to ``<name>_changes``. Only once that has outgrown the table are the two
+    written as one, so rewriting costs a constant share of what the batches bring.
+    """
+    if name not in tables:
+        tables.replace(**{name: rows})
+        return
+    changes = f"{name}_changes"
+    tables.append(**{changes: rows.selectExpr("*", f"{tables.manifest['version']} AS revision")})
+    if source_bytes(tables[changes]) > source_bytes(tables[name]):
+        tables.replace(**{name: current(tables, name, key)})
+        tables.drop(changes)
+
+
+def current(
+    tables: Snapshot,
+    name: str,
+    key: str,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """A table with its changes applied. ``narrow`` may first cut both down to some keys."""
+    changes = f"{name}_changes"
+    if changes not in tables:
+        return narrow(tables[name])
+    columns = tables[name].columns
+    revisions = narrow(tables[name].selectExpr("*", "0 AS revision").unionByName(tables[changes]))
+    latest = {c: f"max_by({c}, IF({c} IS NULL, NULL, revision))" for c in columns if c != key}
+    return summarize(revisions, [key], **latest).select(columns)
+
+
+def _merge_full_tiers(tables: Transaction, batches: int) -> None:
+    tiers = 0
+    while batches % FOLDERS_PER_TIER ** (tiers + 1) == 0:
+        tiers += 1
+    for name in tables.table_names if tiers else []:
+        tables.compact(name, appends=tiers * (FOLDERS_PER_TIER - 1) + 1)

@@ -33,6 +33,8 @@ INSTANTS = [
 ]
 BIRTH_DATES = [date(1950, 1, 2), date(1980, 2, 29), date(1999, 12, 31), None, None]
 
+UNWIELDY_NAMES = ["Правила для организаций и фондов " * 4, "寄付者の記録" * 30, "../a%20b+c", ""]
+
 SOUND_VALUES = {
     "text": ["a", " padded\t", f"{BOM}x  y{NBSP}", "", " ", "{not json}", 0, 12.5, True, None],
     "integer": [1, "12", " +3 ", "-4", "", None],
@@ -55,6 +57,7 @@ ILL_TYPED_VALUES = {
 UNREADABLE_RECORDS = [
     *("", "null", "0", '"text"', "[]", '[{"id": 1}]', '{"id": 7', '{"id": 7, "email": "cut'),
     *('{"id": 7} trailing', '{"id": 7}}', '{"id": 7},{"id": 8}', "{'id': 7}", '{"id": 07}'),
+    *('{"id":2}],"x":[{"id":9}', '{"id":2},{"id":3}],"x":[{"id":9}', '{"id":2},{"id":3}]}'),
 ]
 ODD_RECORDS = [
     "{}",
@@ -179,6 +182,16 @@ class Inventor(random.Random):
             )
         return json.dumps(record, ensure_ascii=self.random() < 0.5)
 
+    def revised(self, text):
+        """A record as a later export has it, with donations withdrawn, repeated and added."""
+        record = json.loads(text)
+        gifts = record["donations"] if isinstance(record["donations"], list) else []
+        new = self.values(schema.DONATIONS, record["id"], faulty=False)
+        gifts = [*gifts, *gifts[: self.randrange(2)], new]
+        record["donations"] = self.sample(gifts, len(gifts) - self.randrange(2))
+        record["email"] = self.choice([record["email"], record["email"], self.email()])
+        return json.dumps(dict(self.sample(list(record.items()), len(record))))
+
     def sheet_record(self, table):
         def field(value):
             if isinstance(value, bool):
@@ -196,6 +209,9 @@ class Inventor(random.Random):
 def awkward_tables(seed: int) -> dict[str, list]:
     invent = Inventor(seed)
     records = [invent.record(invent.randrange(1, 600)) for _ in range(120)]
+    reviser = Inventor(-seed - 1000)
+    later = [reviser.revised(text) for text in records[10:]] + UNREADABLE_RECORDS + ODD_RECORDS
+    later += [reviser.record(reviser.randrange(1, 700)) for _ in range(40)]
     records += records[:3] + UNREADABLE_RECORDS + ODD_RECORDS
     invent.shuffle(records)
     files = ["a.json", "b c+d%.json", "_é/[1].json"]
@@ -222,6 +238,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     return {
         "donor_export": [*export, (5000, "all broken.json", "{")],
+        "later_export": [(at, "later.json", text) for at, text in enumerate(later)],
         "rule_sheets": [(2 * at, *record) for at, record in enumerate(sheets)],
         "staged_people": [invent.person(id=2**40 + at) for at in invent.sample(range(160), 150)],
         "staged_donations": invent.sample(donations, len(donations)),

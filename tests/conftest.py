@@ -24,6 +24,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's zone comes out wrong.
@@ -38,6 +40,8 @@ def spark():
 def datasets(spark, tmp_path_factory):
     """Input folders by name: realistic tables, deliberately awkward ones, and empty ones."""
     seed = int(os.environ.get("TEST_SEED", "1"))
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return {
         "sample": Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed)),
@@ -70,7 +74,8 @@ class JobRun:
 def job_runs(request, spark, datasets, tmp_path_factory):
     """Run each job once per dataset that a selected test asks for.
 
-    Small inputs leave Spark mostly waiting, so several jobs run at a time.
+    Small inputs leave Spark mostly waiting, so several jobs run at a time. The awkward tables take
+    the shuffled, salted and tiled plans that a cluster would.
     """
     root = tmp_path_factory.mktemp("outputs")
 
@@ -83,9 +88,11 @@ def job_runs(request, spark, datasets, tmp_path_factory):
     in_order = sorted(
         wanted, key=lambda key: (list(datasets).index(key[1]), list(JOBS).index(key[0]))
     )
-    limits = as_if_large(spark) if os.environ.get("TEST_AS_IF_LARGE") else nullcontext()
-    with limits, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        return {key: pool.submit(execute, *key) for key in in_order}
+    runs = {}
+    for limits, names in [(nullcontext(), ["sample", "empty"]), (as_if_large(spark), ["awkward"])]:
+        with limits, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+            runs |= {key: pool.submit(execute, *key) for key in in_order if key[1] in names}
+    return runs
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

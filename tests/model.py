@@ -1,7 +1,7 @@
 """The order-dependent steps done the plain way, one row at a time, to compare the joins with."""
 
 from collections import defaultdict
-from datetime import timezone
+from datetime import datetime, timezone
 from itertools import count
 from operator import itemgetter
 
@@ -99,6 +99,14 @@ class People:
             self.registry[person]["birth_date"] = dates[person]
         return self
 
+    def continued(self, tables):
+        """The same resolution for other donors, starting from what this one has left."""
+        registry = [{**row, "id": i, "email": self.primary[i]} for i, row in self.registry.items()]
+        addresses = [{"email": email, "person_id": person} for email, person in self.addresses]
+        later = People({**tables, "registry": registry, "addresses": addresses})
+        later.links, later.primary = dict(self.links), dict(self.primary)
+        return later
+
     def email_of(self, person):
         return lower(self.primary.get(person))
 
@@ -113,6 +121,7 @@ class Organizations:
     def __init__(self, tables):
         self.tables = tables
         self.names, self.keywords, self.oldest, self.answers = {}, {}, {}, {}
+        self.mapped, self.distances = {}, {}
         self.live = {row["id"]: row for row in tables["org_catalog"]}
         self.new_ids = count(max([0, *self.live]) + 1)
         for row in sorted(
@@ -127,6 +136,17 @@ class Organizations:
         self.oldest.setdefault(name.lower(), org)
         return org
 
+    def continued(self, tables):
+        """The same resolution for other donations, starting from what this one has left."""
+        now = {"created_at": datetime.now(timezone.utc)}
+        catalog = [
+            self.live.get(org, now) | {"id": org, "name": name, "keywords": self.keywords[org]}
+            for org, name in self.names.items()
+        ]
+        later = Organizations({**tables, "org_catalog": catalog})
+        later.mapped = dict(self.mapped)
+        return later
+
     def merge_keywords(self):
         for rule in in_order(self.tables["org_rules"]):
             name = rule["donation_target"] if rule["remap_to"] is None else rule["remap_to"]
@@ -187,8 +207,7 @@ class Organizations:
             lower(rule["donation_target"]): (number, org)
             for number, (rule, org, _) in self.answers.items()
         }
-        self.mapped, self.distances = {}, {}
-        for target in sorted(spellings):
+        for target in sorted(spellings.keys() - self.mapped.keys()):
             if target in in_use and (match := self.nearest(target, aliases)):
                 self.distances[target], self.mapped[target] = match[0], (match[1], "fuzzy")
             elif target in self.curated:
@@ -199,9 +218,10 @@ class Organizations:
         return self
 
 
-def facts(tables):
+def facts(tables, people=None, organizations=None):
     """Each donation that loads, with its person, organization and day."""
-    people, organizations = People(tables).migrate(), Organizations(tables).resolve()
+    people = (people or People(tables)).migrate()
+    organizations = (organizations or Organizations(tables)).resolve()
     listed = {row["code"] for row in tables["code_lists"] if row["list_name"] == "currency"}
     hashes, loaded = set(), []
     for donation in in_order(tables["staged_donations"], "id"):

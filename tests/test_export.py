@@ -1,8 +1,10 @@
 """Edge cases of the export, spelled out by hand. All records are made up for the tests."""
 
 import json
+import random
 from datetime import datetime, timezone
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -10,9 +12,11 @@ from almoner.export import jobs
 from almoner.export.conversion import typed_records
 from almoner.export.normalize import NormalizedExport, extract, rows_of
 from almoner.export.schema import CHILDREN, DONATIONS, GROUPS, PERSON, RECURRING_DONATIONS, TABLES
+from almoner.session import temporarily
 from almoner.sources.export_files import read_json_arrays, read_raw_records, write_json_arrays
 from almoner.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, by_sql, for_jobs, plan_of, tuples
+from tests.awkward import UNWIELDY_NAMES
+from tests.support import assert_same_rows, by_sql, for_jobs, plan_of, tuples, write_tables
 
 MEMBERSHIP = GROUPS[0]
 
@@ -39,6 +43,22 @@ def test_empty_text_is_null_but_blank_text_is_empty(export):
     assert found == [("Robin  Lee", None, "", "0")]
 
 
+def test_numbers_become_plain_decimals(export):
+    spelled = {"1e5": "100000", "12345678.9e3": "12345678900", "1.50E-7": "0.00000015"}
+    spelled |= {"10.0": "10", "12.50": "12.5", "-0e0": "0", '"1.0E5"': "1.0E5"}
+    records = export(*(f'{{"id": 1E2, "city": {number}}}' for number in spelled))
+    found = tuples(extract(records, PERSON), "record_no", "id", "city")
+    assert [row[1:] for row in found] == [(100, text) for text in spelled.values()]
+
+
+def test_files_of_any_name_are_accounted_for_despite_a_fragment(spark, tmp_path):
+    texts = ['{"id":1}', '{"id":2}],"x":[{"id":9}', '{"id":3}', '{"id":4}']
+    rows = [(at, *row) for at, row in enumerate(product(UNWIELDY_NAMES, texts))]
+    files = jobs.read_export_files(spark, write_tables(tmp_path, donor_export=rows))
+    expected = [(name, 3, 1) for name in UNWIELDY_NAMES]
+    assert_same_rows(tuples(files, "file_name", "records", "unreadable"), expected)
+
+
 def test_flags_are_judged_by_their_json_type(export):
     values = ["0", "false", " ", [], 0, "", None, False]
     records = export(*({"membershipstatus__is_member": value} for value in values))
@@ -110,15 +130,15 @@ def test_child_ids_rise_in_record_order_however_far_apart_the_records_are(export
         for row in tuples(normalized.rows(table), "record_no", str(order), "element_no", "id")
     )
     ids = [1000, *(row[-1] for row in rows), normalized.last_id + 1]
-    assert len(rows) == 12 and ids == sorted(set(ids))
+    assert len(rows) == 12 and ids == sorted(set(ids)) and normalized.last_id == 1015
 
 
 def test_a_large_file_continues_in_volumes_that_are_arrays_too(spark, export, large, tmp_path):
     records = [{"id": number, "city": "x" * 5000} for number in range(20)]
     folder = tmp_path / "files"
-    write_json_arrays(export(*records), str(folder))
-    volumes = [json.loads(path.read_text()) for path in sorted(folder.rglob("part-*"))]
-    assert len(volumes) > 1 and sum(volumes, []) == records
+    write_json_arrays(export(*records, numbers=[*range(19), 10**12]), str(folder))
+    volumes = [json.loads(path.read_text()) for path in sorted(folder.rglob("part-*.txt"))]
+    assert list(map(len, volumes)) == [4] * 5 and sum(volumes, []) == records
     found = tuples(read_json_arrays(spark, str(folder)), "file_name", "CAST(id AS INT)")
     assert found == [("a.json", number) for number in range(20)]
 
@@ -135,6 +155,31 @@ def test_downloaded_arrays_and_lines_are_numbered_by_file_and_position(spark, tm
     ]
 
 
+def test_an_array_file_of_many_splits_gives_what_its_lines_give(spark, large, tmp_path):
+    invent = random.Random(1)
+
+    def value(depth):
+        text = "".join(invent.choices('{}[]",\\ é', k=invent.randrange(12)))
+        if not depth:
+            return invent.choice([text, text, 7, None])
+        return invent.choice([{text: value(depth - 1)}, [value(depth - 1), value(0)], {}, value(0)])
+
+    records = [value(3) for _ in range(600)]
+    (tmp_path / "a.json").write_text(json.dumps(records, indent=1, ensure_ascii=False))
+    (tmp_path / "b.jsonl").write_text("\n".join(map(json.dumps, records)))
+    (tmp_path / "c.json").write_text("[]")
+    with temporarily(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = tuples(read_raw_records(spark, str(tmp_path)))
+    assert [json.loads(text) for _, _, text in found] == records * 2
+
+
+@pytest.mark.parametrize("content", ['[{"id": 1}, {"id": 2}', '[{"id": 1} {"id": 2}]'])
+def test_a_broken_array_file_is_an_error(spark, tmp_path, content):
+    (tmp_path / "a.json").write_text(content)
+    with pytest.raises(Exception, match="not a whole JSON array|MALFORMED_RECORD"):
+        read_raw_records(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     "extraction",
     [

@@ -1,21 +1,26 @@
 """A small migration from downloaded files. Its donors and rules are made up for the tests."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
 
 from almoner import cli
-from almoner.donations.facts import append_facts, link_donations, named_facts
+from almoner.donations.facts import load_facts, named_facts
+from almoner.operators import joins
 from almoner.operators.constraints import ConstraintViolation
 from almoner.operators.frames import concurrently
+from almoner.plans.intake import Intake
 from almoner.plans.migration import Migration
 from almoner.plans.policy import Policy
 from almoner.sources.store import Store
-from almoner.sources.tables import Tables
-from tests.support import tuples, write_tables
+from almoner.sources.tables import SCHEMAS, Tables
+from tests.support import rows_moved, tuples, write_table, write_tables
 
 BORN = date(1940, 1, 1)
+FACTS = """id BIGINT, person_id BIGINT, organization_id BIGINT, currency_code STRING,
+    amount DECIMAL(38, 9), donation_date DATE"""
 
 
 def donor(person_id, email, *targets, **more):
@@ -118,19 +123,86 @@ def test_a_finished_migration_does_nothing_and_refuses_other_inputs(
 
 
 def test_a_repeated_load_adds_no_fact_and_a_dangling_one_is_refused(spark, download, migration):
-    donations, live = migration.staging["donations"], migration.live
+    intake, live = Intake.from_staged_export(migration.staging.snapshot(), 1), migration.live
+    target_map = migration.staging["target_map"]
     currencies = Tables(spark, download).codes("currency")
-    linked = link_donations(
-        donations, live["person_map"], migration.staging["target_map"], currencies
-    )
     with live.transaction() as again:
-        append_facts(again, linked, donations.columns)
-    strays = linked.withColumns({"id": -linked.id, "person_id": -linked.person_id})
-    with pytest.raises(ConstraintViolation, match="unknown person"), live.transaction() as faulty:
-        append_facts(faulty, strays, donations.columns)
+        load_facts(again, intake.donations, intake.staged_ids, target_map, currencies)
+    assert again.marks["donations"]["already_loaded"] == 4
+    dangling = target_map.withColumn("org_id", -target_map.org_id)
+    with pytest.raises(ConstraintViolation, match="unknown org"), live.transaction() as faulty:
+        load_facts(faulty, intake.donations, intake.staged_ids, dangling, currencies)
     assert live["facts"].count() == 4
 
 
+def test_an_export_loads_beside_earlier_facts_and_once_more_adds_nothing(
+    spark, download, frame, tmp_path
+):
+    inputs, out = shutil.copytree(download, tmp_path / "in"), tmp_path / "out"
+    first = Migration(spark, inputs, out)
+    first.live.publish(facts=frame(FACTS, [(1, 100, 1), (2, 100, 2)]))
+    before = first.run_from_export()
+    assert tuples(before["facts"], "id") == list(zip(range(1, 7)))
+    (inputs / "donor_export").rename(inputs / "later_export")
+    after = Migration(spark, inputs, out, export_no=2).run_from_export("later_export")
+    for table in ("facts", "registry", "addresses", "person_map"):
+        assert tuples(after[table]) == tuples(before[table])
+    assert after["org_catalog"].count() == before["org_catalog"].count()
+    with pytest.raises(ValueError, match="no finished export 3"):
+        Migration(spark, inputs, out, export_no=4).run_from_export("later_export")
+
+
+def test_changed_input_files_are_refused(spark, tmp_path):
+    inputs = write_tables(tmp_path / "in", staged_donations=[(1,)])
+    Migration(spark, inputs, tmp_path / "out").begin()
+    write_table(inputs / "staged_donations.parquet", SCHEMAS["staged_donations"], [(1,), (2,)])
+    with pytest.raises(ValueError, match="differs in .'files'"):
+        Migration(spark, inputs, tmp_path / "out").run_from_flat_tables()
+
+
+def test_one_stray_cancels_a_strict_run_whole(spark, tmp_path):
+    inputs = write_tables(
+        tmp_path / "in",
+        staged_people=[{"id": 1, "email": "a@x.example"}, {"id": 2, "email": "new@x.example"}],
+        staged_donations=[{"id": 1, "contact_id": 1, "target": "Own Cause"}],
+        addresses=[("a@x.example", 77)],
+    )
+    strict = Migration(spark, inputs, tmp_path / "out", policy=Policy(strict=True))
+    with pytest.raises(ConstraintViolation, match="unknown_person"):
+        strict.run_from_flat_tables()
+    live = strict.live.snapshot()
+    assert {name: live[name].count() for name in live.table_names} == {
+        "addresses": 1, "org_catalog": 0, "registry": 0
+    }
+    assert tuples(strict.staging["offences"], "offence", "row_key") == [("unknown_person", 1)]
+
+
+def test_a_large_load_reads_donations_at_most_four_times_and_gives_each_a_fate(
+    spark, frame, large, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.01)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
+    count = 12_000
+    gifts = [{"id": at, "contact_id": at % 3, "target": "Nets"} for at in range(count)]
+    donations = frame(SCHEMAS["staged_donations"], gifts)
+    store = Store(spark, tmp_path / "live")
+    store.publish(
+        person_map=frame("entity_id BIGINT, person_id BIGINT, primary_email STRING", [(0, 100)]),
+        registry=frame(SCHEMAS["registry"], [(100,)]),
+        org_catalog=frame(SCHEMAS["org_catalog"], [(1, "Bed Nets")]),
+        facts=frame(FACTS, [(0, 100, 1), (3, 100, 1, "GBP")]),
+    )
+    target_map = frame("target_key STRING, org_id BIGINT", [("nets", 1)])
+    others = frame("id BIGINT", [(0,), (1,)]), target_map, frame("code STRING", [])
+    with rows_moved(spark, tmp_path / "log") as moved, store.transaction() as live:
+        load_facts(live, donations, *others)
+    assert moved["read"] < 4.1 * count and moved["written"] < 1.1 * count
+    assert tuples(live["unloaded_donations"].groupBy("reason").count()) == [
+        ("id_taken", 1), ("removed_donor", count / 3), ("unknown_donor", count / 3)
+    ]
+    assert tuples(live["already_loaded"]) == [(0,)] and live["facts"].count() == count / 3
+
+
 def test_a_strict_run_stops_at_a_faulty_record_and_publishes_nothing(spark, download, tmp_path):
     strict = Migration(spark, download, tmp_path, policy=Policy(strict=True))
     with pytest.raises(ConstraintViolation, match="quarantined_records.*bad_value"):

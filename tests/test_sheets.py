@@ -14,8 +14,10 @@ from almoner.sources.sheet_files import (
     write_sheet_folder,
 )
 from almoner.sources.tables import SCHEMAS
+from almoner.staging.jobs import load_rule_sheets
 from almoner.staging.sheets import load_sheets
-from tests.support import tuples
+from tests.awkward import UNWIELDY_NAMES
+from tests.support import tuples, write_tables
 
 CELLS = st.none() | st.text(alphabet=' a,"\r\n\t#\\é', max_size=4)
 
@@ -97,3 +99,10 @@ def test_a_written_worklist_loads_back_as_rules(spark, frame, tmp_path):
     (download / "Edited - org_rules.csv").write_bytes(next(folder.glob("*.csv")).read_bytes())
     rules = load_sheets(read_sheet_folder(spark, str(download))).rules["org_rules"]
     assert tuples(rules) == [(1, targets[0], None, None), (2, targets[1], None, None)]
+
+
+def test_sheets_of_any_name_load(spark, tmp_path):
+    names = sorted(f"{name} - org_rules.csv" for name in UNWIELDY_NAMES)
+    rows = [(at, name, "a,b,c") for at, name in enumerate(names * 3)]
+    files = load_rule_sheets(spark, write_tables(tmp_path, rule_sheets=rows), volume_bytes=6)
+    assert tuples(files) == [(name, "org_rules", 2, 0) for name in names]

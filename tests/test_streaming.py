@@ -1,13 +1,21 @@
+from contextlib import suppress
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from almoner.cli import JOBS, run_job
+from almoner.operators.frames import concurrently
+from almoner.session import own_session, temporarily
 from almoner.sources.store import Store
-from almoner.sources.tables import SCHEMAS, Tables
-from almoner.streaming.donations import FactLinker, divert_repeated_hashes, keep_daily_totals
+from almoner.sources.tables import SCHEMAS
+from almoner.streaming import donations, records, sink
+from almoner.streaming.donations import FactLinker
 from almoner.streaming.replay import replay
-from tests.support import assert_same_rows, by_sql, for_jobs, tuples
+from tests.support import assert_same_rows, by_sql, for_jobs, rows_moved, tuples, write_table
+
+STREAMS = [job for job in JOBS if job.startswith("stream_")]
 
 
 def crashing_in_second_batch(after_commit):
@@ -25,23 +33,83 @@ def crashing_in_second_batch(after_commit):
 
 
 @pytest.mark.parametrize(
-    ("writer", "table", "relation", "after_commit"),
-    [
-        (keep_daily_totals, "daily_totals", "stream_daily_totals", True),
-        (divert_repeated_hashes, "diverted", "stream_repeated_hashes", True),
-        (divert_repeated_hashes, "diverted", "stream_repeated_hashes", False),
-    ],
+    ("after_commit", "streams"),
+    [(True, STREAMS), (False, ["stream_repeated_hashes", "stream_target_map"])],
 )
 def test_a_crash_around_a_commit_loses_and_repeats_nothing(
-    spark, datasets, tmp_path, writer, table, relation, after_commit
+    spark, datasets, tmp_path, after_commit, streams
 ):
-    donations = Tables(spark, datasets["awkward"])["staged_donations"]
-    with crashing_in_second_batch(after_commit), pytest.raises(StreamingQueryException):
-        replay(donations, "id", Store(spark, tmp_path), writer, deliveries=4)
-    stored = replay(donations, "id", Store(spark, tmp_path), writer, deliveries=4)
-    expected = by_sql(relation, datasets["awkward"])
-    assert_same_rows(tuples(stored[table], *expected.column_names), expected.to_pylist())
-    assert 3 in stored.marks.values()
+    def finish(stream):
+        return tuples(run_job(spark, stream, datasets["awkward"], tmp_path / stream))
+
+    def crash(stream):
+        with suppress(StreamingQueryException):
+            finish(stream)
+            pytest.fail(f"{stream} was to crash")
+
+    with crashing_in_second_batch(after_commit):
+        concurrently(*(partial(crash, stream) for stream in streams))
+    for stream, rows in zip(streams, concurrently(*(partial(finish, s) for s in streams))):
+        assert_same_rows(rows, by_sql(stream, datasets["awkward"]).to_pylist())
+
+
+def test_a_batch_shuffles_and_writes_far_less_than_the_history(spark, frame, tmp_path):
+    history, batch = range(3000), range(2995, 3005)
+    # Made-up rows, each of which has keys of its own.
+    rows = {
+        "staged_donations": lambda n: (n, f"hash {n}", n, None, f"cause {n * 7919}"),
+        "staged_people": lambda n: {"id": n, "email": f"{n}@x.example"},
+        "org_rules": lambda n: (n, f"cause {n * 7919}", None, f"keyword {n}"),
+        "donor_export": lambda n: (n, "a.json", f'{{"id": {n}}}'),
+    }
+    live = {
+        "org_catalog": frame(SCHEMAS["org_catalog"], [(n, f"cause {n * 7919}") for n in history]),
+        "addresses": frame(SCHEMAS["addresses"], [(f"{n}@x.example", n) for n in history]),
+        "registry": frame(SCHEMAS["registry"], []),
+    }
+    donors = live["addresses"].toDF("email_key", "id")
+    linker = FactLinker.of(donors, live["addresses"], live["org_catalog"])
+    streams = [
+        ("staged_donations", donations.divert_repeated_hashes),
+        ("staged_donations", donations.keep_target_map),
+        ("staged_donations", linker.append_facts),
+        ("staged_people", partial(records.register_people, blocklist=frame("email STRING", []))),
+        ("org_rules", records.upsert_keywords),
+        ("donor_export", records.ingest_export),
+    ]
+
+    def deliver(numbers, at, table, writer):
+        inbox, store = tmp_path / f"inbox {at}", Store(spark, tmp_path / f"store {at}")
+        inbox.mkdir(exist_ok=True)
+        store.seed(**live)
+        write_table(inbox / f"{numbers[0]}.parquet", SCHEMAS[table], map(rows[table], numbers))
+        stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
+        writer(stream, store).trigger(availableNow=True).start().awaitTermination()
+
+    concurrently(*(partial(deliver, history, at, *stream) for at, stream in enumerate(streams)))
+    no_broadcast = temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, rows_moved(spark, tmp_path / "log") as moved:
+        concurrently(*(partial(deliver, batch, at, *stream) for at, stream in enumerate(streams)))
+    assert moved["written"] < len(history) and moved["shuffled"] < len(history)
+
+
+def test_a_long_stream_keeps_few_folders(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "FOLDERS_PER_TIER", 2)
+
+    def writer(stream, store):
+        return sink.into_store(stream, store, "ids", lambda batch, into: into.append(ids=batch))
+
+    stored = replay(frame("id BIGINT", zip(range(50))), "id", Store(spark, tmp_path), writer, 5)
+    assert tuples(stored["ids"]) == list(zip(range(50)))
+    assert len(stored.manifest["tables"]["ids"]["folders"]) == 2
+    with pytest.raises(ValueError, match="other input"):
+        replay(frame("id BIGINT", zip(range(51))), "id", Store(spark, tmp_path), writer)
+
+
+def test_a_session_of_its_own_inherits_settings_and_leaks_none(spark):
+    session = own_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert session.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (session, spark)] == ["3", "8"]
 
 
 @pytest.mark.parametrize(
@@ -63,11 +131,12 @@ def test_parked_donations_load_once_their_organization_exists(spark, frame, tmp_
     store = Store(spark, tmp_path / "store")
 
     def linker(*names):
-        return FactLinker(donors, addresses, frame(SCHEMAS["org_catalog"], enumerate(names, 10)))
+        return FactLinker.of(donors, addresses, frame(SCHEMAS["org_catalog"], enumerate(names, 10)))
 
     replay(frame(SCHEMAS["staged_donations"], gifts), "id", store, linker("A").append_facts, 1)
     assert tuples(store["parked"], "id") == [(1,), (2,)]
-    linker("A", "B").retry_parked(store)
+    later = linker("A", "B")
+    assert [later.retry_parked(store), later.retry_parked(store)] == [1, 0]
     assert tuples(store["facts"], "id", "organization_id") == [(0, 10), (1, 11)]
     assert tuples(store["parked"], "id", "reason") == [(2, "no_organization")]
 
