@@ -16,7 +16,7 @@ from almoner.llm.tasks import with_computed
 _TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
 
-def layout_examples(spark: SparkSession, n_pages: int = 800, seed: int = 0) -> DataFrame:
+def layout_examples(spark: SparkSession, n_pages: int = 1000, seed: int = 0) -> DataFrame:
     """Pages as ``html`` with their ``main_text``, the same on every run."""
 
     def compose(numbers):
@@ -36,8 +36,15 @@ def compose_page(seed: str) -> tuple[str, str]:
 class _Composer:
     def __init__(self, seed: str):
         self.random = random.Random(seed)
-        self.naming = self.pick("tags", "tags", "classes", "classes", "mixed", "none")
-        self.longest_block = self.pick(3, 12, 60, 150) if self.naming != "none" else 150
+        self.naming = self.pick("tags", "classes", "mixed", "none")
+        holders = ["article", "article", "main"] * (self.naming in ("tags", "mixed"))
+        holders += [f'div class="{self.pick(*CUES["content"].split())}"'] * 2
+        self.holder = "div" if self.naming == "none" else self.pick("div", *holders)
+        self.heading = self.pick("h1", "h1", "h1", "h1", "h2", "")
+        # An article that no name and no title marks can be told only by being the longest prose.
+        self.is_marked = self.naming != "none" or self.heading == "h1"
+        self.longest_block = self.pick(3, 12, 60, 150) if self.is_marked else 150
+        self.unnamed_share = 0.0
         self.main_blocks: list[str] = []
 
     def pick(self, *options):
@@ -67,7 +74,7 @@ class _Composer:
 
     def part(self, role: str, inner: str) -> str:
         naming = self.pick("tags", "classes") if self.naming == "mixed" else self.naming
-        if naming == "none":
+        if naming == "none" or "<h1>" not in inner and self.chance(self.unnamed_share):
             return f"<div>{inner}</div>"
         if naming == "tags" and role in _TAGS:
             return f"<{_TAGS[role]}>{inner}</{_TAGS[role]}>"
@@ -77,15 +84,16 @@ class _Composer:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def frame(self, role: str) -> str:
-        """A part that is not the article. Unnamed, it can be told by its links or its brevity."""
-        most = 10 if self.naming == "none" else self.pick(10, 30, 120)
+        """A part that is not the article."""
+        most = self.pick(10, 30, 120) if self.is_marked else 10
         heading = f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.4)
         if role == "menu":
             inner = self.links()
         elif role == "links":
             inner = heading + self.links(8)
         elif role == "header":
-            tag = self.pick("h1", "div", "p")
+            # Unnamed, a site's name as h1 over its motto would be a short article to any reader.
+            tag = self.pick("div", "p", "h2" if self.naming == "none" else "h1")
             inner = f"<{tag}>{self.pick(self.link(), self.words(1, 4))}</{tag}>"
             inner += self.pick("", self.prose(2, 12)) + self.pick("", self.frame("menu"))
         elif role == "form":
@@ -96,15 +104,19 @@ class _Composer:
             inner = f"{self.words(1, most)} {self.pick('', self.link())}"
         else:
             inner = heading + self.some(lambda: self.prose(2, most), 1, 3)
-            inner += self.pick("", self.links(6), f"<article>{self.prose(3, most)}</article>")
+            teaser = "div" if self.naming == "none" or self.unnamed_share else "article"
+            inner += self.pick("", self.links(6), f"<{teaser}>{self.prose(3, most)}</{teaser}>")
         return self.part(role, inner)
 
     def comment(self) -> str:
-        said = self.some(lambda: self.prose(2, 25 if self.naming == "none" else 150), 1, 2)
-        if self.naming == "none":
+        said = self.some(lambda: self.prose(2, 150 if self.is_marked else 25), 1, 2)
+        if not self.is_marked:
             return f"<div><div>{self.link()} {self.words(1, 2)}</div>{said}{self.link(1)}</div>"
-        tag = self.pick("div", 'div class="comment"', 'div class="text"', "article", "li")
-        return f"<{tag}>{self.pick('', self.link())}{said}</{tag.split()[0]}>"
+        tags = ["div", "li"]
+        if self.naming != "none" and not self.unnamed_share:
+            tags += ['div class="comment"', 'div class="text"', "article"]
+        tag, author = self.pick(*tags), self.pick("", self.link(), self.prose(1, 3))
+        return f"<{tag}>{author}{said}</{tag.split()[0]}>"
 
     def frames(self, **chances: float) -> str:
         parts = [self.frame(role) for role, chance in chances.items() if self.chance(chance)]
@@ -123,7 +135,7 @@ class _Composer:
         return " ".join(words)
 
     def passage(self, tag: str) -> str:
-        least, most = (12 if self.naming == "none" else 1), self.longest_block
+        least, most = (1 if self.is_marked else 12), self.longest_block
         kind = self.pick(*["plain"] * 12, "heading", "list", "quote", "table", "other", "frame")
         if kind == "heading":
             return f"<h2>{self.said(1, 8)}</h2>"
@@ -143,18 +155,15 @@ class _Composer:
         return f"<{tag}>{self.said(least, most)}</{tag}>"
 
     def article(self) -> str:
-        named = self.naming != "none"
-        names = ["article", "article", "main"] * (self.naming in ("tags", "mixed"))
-        names += [f'div class="{self.pick(*CUES["content"].split())}"'] * 2 * named + ["div"]
-        holder = self.pick(*names)
-        heading = self.pick("h1", "h1", "h1", "h1", "h2", "")
+        holder, heading, shortest = self.holder, self.heading, 1 if self.is_marked else 30
         title = heading and f"<{heading}>{self.said(1, 12)}</{heading}>"
-        if title and holder != "div" and self.chance(0.2):
-            title = f"<header>{title}</header>"
+        if title and self.chance(0.25):
+            around = "div" if holder == "div" else self.pick("div", "header", "header")
+            title = f"<{around}>{title}</{around}>"
         tag = self.pick("p", "p", "p", "p", "div")
 
         def section() -> str:
-            first = f"<{tag}>{self.said(1 if named else 30, self.longest_block)}</{tag}>"
+            first = f"<{tag}>{self.said(shortest, self.longest_block)}</{tag}>"
             return first + self.some(lambda: self.passage(tag), 0, self.pick(1, 4, 8, 20))
 
         if self.chance(0.08):
@@ -163,7 +172,7 @@ class _Composer:
             body = self.some(lambda: f"<section>{section()}</section>", 2, 3)
         else:
             body = self.pick("{}", "{}", "<div>{}</div>").format(section())
-        if named:
+        if self.naming != "none":
             body += self.frames(links=0.15, footer=0.1, comments=0.1)
         return f"<{holder}>{title}{body}</{holder.split()[0]}>"
 
@@ -171,6 +180,8 @@ class _Composer:
         if self.chance(0.04):
             return self.some(lambda: f"<p>{self.said(1, 60)}</p>", 0, 4) or self.said(1, 100)
         middle = self.article() if self.naming == "none" or self.chance(0.95) else ""
+        if middle and (self.holder != "div" or self.heading == "h1"):
+            self.unnamed_share = self.pick(0, 0, 0.5)
         middle += self.frames(links=0.2, comments=0.35, form=0.1)
         if self.chance(0.3):
             holder = "div" if self.naming == "none" else self.pick("div", "main", 'div id="main"')

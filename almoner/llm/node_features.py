@@ -98,8 +98,11 @@ class _Nodes:
         free_share = _ratio(self.below(free_prose), self.below(free_prose)[self.root])
         with_title, with_densest = (self.nearest(self.below(x) > 0) for x in (free_title, densest))
         before = np.cumsum(self.own_chars) - self.own_chars
-
-        landmarks = content, article, densest, free_title
+        headed = np.isin(self.own, self.nearest(self.chars > heading_chars)[free_title])
+        # A lesser heading is the article's title if no other text lies between it and the article.
+        gap = self.page_max(before * densest) - before - self.chars
+        leading = self.is_a["heading"] & (gap == 0) & ~in_frame
+        landmarks = content, article, densest, free_title, headed, leading
         return [
             is_frame,
             in_frame,
@@ -117,6 +120,7 @@ class _Nodes:
             self.page_max(self.depth * free_title) - self.depth[with_title],
             self.page_max(self.depth * densest) - self.depth[with_densest],
             self.depth - self.depth[with_densest],
+            self.link_density[with_densest],
             self.end <= self.page_max(self.own * free_title),
             _ratio(before - before[self.root], self.chars[self.root]),
         ]

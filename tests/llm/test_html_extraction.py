@@ -34,6 +34,11 @@ SITES = {
         <footer>Filed under bridges</footer><div class="comments"><p>{CHATTER}</div></article>""",
     "no names": f"""<div class="c1">{LINKS}</div><div class="c2"><div class="c3">{BODY}</div>
         <div class="c4"><h3>More</h3>{LINKS}</div></div><div class="c5">Made in 2018</div>""",
+    "no names, wordy frame": f"""<div>{LINKS}</div><div>{prose(4, 25)}</div><div><div>{BODY}</div>
+        <div><p>{CHATTER}</p></div></div><div><h3>Said</h3><div><p>{prose(5, 40)}</p></div>
+        <div><p>{prose(6, 30)}</p></div></div><div>{prose(7, 12)}</div>""",
+    "unknown names": f"""<div class="kopf">{prose(4, 15)}</div><article>{BODY}</article>
+        <div class="leserbriefe"><p>{CHATTER}</p><p>{prose(5, 60)}</p></div>""",
     "table layout": f"""<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{BODY}
         <tr><td><a href=/>Imprint</a> 2018</table>""",
     "one form around all": f"<form><nav>{LINKS}</nav><div id=content>{BODY}</div></form>",
