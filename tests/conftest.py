@@ -17,6 +17,12 @@ from tests.support import as_if_large, read_tables, write_table, write_tables
 
 JOBS_AT_ONCE = 5
 
+# On the awkward tables, these jobs take the shuffled, salted and tiled plans that a cluster would.
+# That takes minutes for a whole migration, so the others do so only under TEST_AS_IF_LARGE.
+LARGE_BY_DEFAULT = """migrate_people import_staging load_rule_sheets read_export_files
+    apply_keyword_rules best_fuzzy_match organizations_in_long_targets propose_merge_candidates
+    approx_amount_quantiles case_dependent_rules stream_repeated_hashes""".split()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -24,8 +30,6 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's zone comes out wrong.
@@ -74,8 +78,7 @@ class JobRun:
 def job_runs(request, spark, datasets, tmp_path_factory):
     """Run each job once per dataset that a selected test asks for.
 
-    Small inputs leave Spark mostly waiting, so several jobs run at a time. The awkward tables take
-    the shuffled, salted and tiled plans that a cluster would.
+    Small inputs leave Spark mostly waiting, so several jobs run at a time.
     """
     root = tmp_path_factory.mktemp("outputs")
 
@@ -88,10 +91,12 @@ def job_runs(request, spark, datasets, tmp_path_factory):
     in_order = sorted(
         wanted, key=lambda key: (list(datasets).index(key[1]), list(JOBS).index(key[0]))
     )
-    runs = {}
-    for limits, names in [(nullcontext(), ["sample", "empty"]), (as_if_large(spark), ["awkward"])]:
+    large_jobs = JOBS if os.environ.get("TEST_AS_IF_LARGE") else LARGE_BY_DEFAULT
+    large = [(job, data) for job, data in in_order if data == "awkward" and job in large_jobs]
+    small, runs = [key for key in in_order if key not in large], {}
+    for limits, keys in [(nullcontext(), small), (as_if_large(spark), large)]:
         with limits, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-            runs |= {key: pool.submit(execute, *key) for key in in_order if key[1] in names}
+            runs |= {key: pool.submit(execute, *key) for key in keys}
     return runs
 
 

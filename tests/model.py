@@ -228,7 +228,7 @@ def facts(tables, people=None, organizations=None):
         repeated = donation["md5_hash"] is not None and donation["md5_hash"] in hashes
         hashes.add(donation["md5_hash"])
         sound = not repeated and donation["target"] and donation["currency"] in listed | {None}
-        if sound and donation["contact_id"] in people.links:
+        if sound and donation["contact_id"] in people.donors:
             person = people.links[donation["contact_id"]][0]
             org = organizations.mapped[donation["target"].lower()][0]
             instant = donation["created_at"]
