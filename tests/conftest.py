@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from almoner.cli import JOBS, run_job
 from almoner.session import build_session
 from almoner.sources.store import Snapshot, Store
+from tests import handwritten
 from tests.awkward import awkward_tables
 from tests.support import as_if_large, read_tables, write_table, write_tables
 
@@ -42,7 +43,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def datasets(spark, tmp_path_factory):
-    """Input folders by name: realistic tables, deliberately awkward ones, and empty ones."""
+    """Input folders by name: realistic, deliberately awkward, empty and handwritten tables."""
     seed = int(os.environ.get("TEST_SEED", "1"))
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
@@ -50,6 +51,7 @@ def datasets(spark, tmp_path_factory):
         "sample": Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
+        "handwritten": write_tables(tmp_path_factory.mktemp("handwritten"), **handwritten.TABLES),
     }
 
 
