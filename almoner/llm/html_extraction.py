@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from almoner.llm.boosting import BoostedTrees, fit_trees
 from almoner.llm.dom import Forest
 from almoner.llm.node_features import node_features
+from almoner.llm.sampling import bounded_sample
 from almoner.llm.tasks import SLICE_BYTES, Columns, expand_rows, lists_of, text_of, with_computed
 
 BLOCK_BREAK = "\n\n"
@@ -24,9 +25,9 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 80_000) -> BoostedTrees:
     Pages are parsed where they lie, and a repeatable sample of ``max_nodes`` nodes is collected.
     """
     pages = labelled.select(text_of("html").alias("html"), text_of("main_text").alias("main_text"))
-    pages = pages.withColumn("seed", F.xxhash64("html"))
-    nodes = expand_rows(pages, "ticket DOUBLE, features ARRAY<FLOAT>, kept BOOLEAN", _label_nodes)
-    sample = nodes.orderBy("ticket").limit(max_nodes).toArrow()
+    schema = "page BIGINT, node BIGINT, features ARRAY<FLOAT>, kept BOOLEAN"
+    nodes = expand_rows(pages.withColumn("page", F.xxhash64("html")), schema, _label_nodes)
+    sample = bounded_sample(nodes, max_nodes, "page", "node").toArrow()
     if not len(sample):
         raise ValueError("there are no labelled pages to learn from")
     matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
@@ -84,5 +85,5 @@ def _label_nodes(page: pa.StructScalar) -> Columns:
     main_before = np.cumsum([False, *(text in wanted for text in forest.texts)])
     kept = main_before[forest.ends] > main_before[:-1]
     features = node_features(forest)
-    tickets = np.random.default_rng(abs(page["seed"].as_py())).random(len(kept))
-    return tickets, lists_of(features.T.ravel(), [len(features)] * len(kept)), kept
+    by_node = lists_of(features.T.ravel(), [len(features)] * len(kept))
+    return np.full(len(kept), page["page"].as_py()), np.arange(len(kept)), by_node, kept

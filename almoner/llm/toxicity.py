@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm.label_model import LabelModel, fit_label_model
 from almoner.llm.lexicons import as_lists, count_terms, learn_terms
+from almoner.llm.sampling import bounded_sample
 from almoner.llm.tasks import Columns, lists_of, text_of, with_computed
 from almoner.llm.words import Bags, letter_words, shingle_sets
 from almoner.operators.frames import materialize, spread, summarize
@@ -179,7 +180,7 @@ def drop_toxic(
 
 def _first(ids: DataFrame, count: int) -> DataFrame:
     """A repeatable sample of narrow rows, which its bound allows to broadcast."""
-    return F.broadcast(materialize(ids.orderBy(F.xxhash64("id"), "id").limit(count)))
+    return F.broadcast(materialize(bounded_sample(ids, count, "id")))
 
 
 def _examples(texts: DataFrame, ids: DataFrame) -> DataFrame:
