@@ -17,6 +17,8 @@ from almoner.llm.words import Bags, Words, letter_words
 from almoner.operators.frames import materialize_with, summarize
 
 STEM_LENGTHS = range(3, 10)
+# A stem is learned only from several words. "scum" alone says nothing about "sculpture".
+MAX_SHARE_OF_ONE_WORD = 0.8
 
 # A candidate has this share of its uses in positive texts, and this log-likelihood ratio.
 MIN_PRECISION = 0.75
@@ -103,7 +105,9 @@ def _candidates(examples: DataFrame) -> list[str]:
         return []
     stems = (f"IF(length(word) > {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
     terms = words.withColumn("term", F.expr(f"explode(array(word, {', '.join(stems)}))")).dropna()
-    terms = summarize(terms, ["term"], share="sum(positive) / sum(uses)", uses="sum(uses)")
+    terms = summarize(
+        terms, ["term"], share="sum(positive) / sum(uses)", commonest="max(uses)", uses="sum(uses)"
+    ).where(f"NOT endswith(term, '*') OR commonest <= uses * {MAX_SHARE_OF_ONE_WORD}")
     share, base = F.least(F.col("share"), F.lit(1 - 1e-9)), total["share"]
     surprise = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base))
     evidence = F.round(F.col("uses") * surprise, 4)

@@ -8,7 +8,7 @@ import pytest
 
 from almoner.llm import jobs
 from almoner.llm.label_model import fit_label_model
-from almoner.llm.lexicons import count_terms
+from almoner.llm.lexicons import count_terms, learn_terms
 from almoner.llm.tables import SCHEMAS
 from almoner.llm.toxicity import fit_toxicity, score_toxicity
 from almoner.llm.words import letter_words
@@ -40,6 +40,13 @@ def test_a_word_counts_for_its_most_specific_term():
     assert list(zip(*hits)) == [(0, 0, 1), (0, 1, 1), (0, 2, 1), (2, 0, 1)]
 
 
+def test_a_stem_is_learned_from_several_words_but_not_from_one(frame):
+    abuse = ["scum", "scum", "scum", "gröber", "gröbste", "gröbling"]
+    rows = [(f"{prose(n, 20)} {abuse[n % 6]}", 1.0) for n in range(30)]
+    rows += [(prose(n, 20), 0.0) for n in range(30, 300)]
+    assert sorted(learn_terms(frame("text STRING, label DOUBLE", rows))) == ["gröb*", "scum"]
+
+
 def test_held_out_documents_are_judged_well_and_their_labels_change_no_score(
     spark, sample, tmp_path
 ):
