@@ -10,7 +10,8 @@ import json
 import os
 import re
 import struct
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tokenizers
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from almoner.llm.backtracking import BacktrackingEncoder
 from almoner.llm.tasks import Columns, lists_of, text_of, with_computed
 from almoner.llm.words import split_words
 
-# Each Python worker remembers the ids of this many words, and then begins anew.
+# A task remembers the ids of this many words, and then begins anew.
 MAX_KNOWN_WORDS = 690_000
 LONGEST_KNOWN_WORD = 24
 
@@ -68,13 +70,12 @@ def encode_texts(
     text gets its own id. A null or empty text has no tokens. Repeated rows get equal results,
     columns of these names are replaced, and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = _PerTask(documents.sparkSession.sparkContext.broadcast(tokenizer))
 
     def encode(texts: pa.Array) -> Columns:
-        codec = _codec(shared.value)
-        ids = codec.encode(texts)
+        ids = shared.codec.encode(texts)
         columns = [ids, pc.binary_length(ids).to_numpy().astype(np.int64) // 4]
-        return [*columns, codec.decode(ids)] if decode else columns
+        return [*columns, shared.codec.decode(ids)] if decode else columns
 
     schema = "token_ids BINARY, n_tokens BIGINT" + (", decoded STRING" if decode else "")
     return with_computed(documents, text_of(text_column), schema, encode)
@@ -86,9 +87,9 @@ def decode_tokens(rows: DataFrame, tokenizer: str, ids_column: str = "token_ids"
     A tokenizer that defines no decoder gives its tokens as they are spelled, between spaces. Null
     decodes to the empty text, and ids that the vocabulary lacks are passed over.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = _PerTask(rows.sparkSession.sparkContext.broadcast(tokenizer))
     ids = F.coalesce(F.col(ids_column), F.lit(b""))
-    return with_computed(rows, ids, "decoded STRING", lambda v: [_codec(shared.value).decode(v)])
+    return with_computed(rows, ids, "decoded STRING", lambda v: [shared.codec.decode(v)])
 
 
 class Codec:
@@ -182,10 +183,15 @@ class Codec:
         return _ended(token.removesuffix(self._suffix)) if ends_word else token
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    """A worker builds its codec once and keeps it, with the words it knows, from task to task."""
-    return Codec(definition)
+@dataclass
+class _PerTask:
+    """A codec that lives as long as its task, so that an idle worker does not hold its words."""
+
+    definition: Broadcast
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(self.definition.value)
 
 
 def _ended(symbols: str) -> str:

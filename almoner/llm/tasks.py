@@ -58,6 +58,7 @@ def with_computed(
         for batch in batches:
             for values in slices(batch, slice_bytes):
                 yield _batch(compute(values), layout).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     result = spare_name()
     added = {name: F.col(result)[name] for name in fields.names}
