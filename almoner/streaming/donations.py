@@ -84,7 +84,8 @@ def keep_target_map(donations: DataFrame, store: Store) -> DataStreamWriter:
         )
         new = touched.where("is_new")
         aliases = narrowed(aliases_of(catalog), "alias_text", new.select("target_key"))
-        new = attach(new, alias_owners(aliases).toDF("target_key", "live_id"), "target_key")
+        owners = alias_owners(aliases).toDF("target_key", "live_id")
+        new = materialize(attach(new, owners, "target_key"))
         unknown = new.where("live_id IS NULL")
         created, tables.marks["last_org_id"] = number_rows(unknown, ["first_id"], "org_id", last_id)
         changed = (
