@@ -7,8 +7,8 @@ set's own tokens, so most groups are never opened. Here:
 1. Equal sets become one node.
 2. The bound is first taken against the coarsest group, all other sets together. That clears most
    of a corpus, and needs only a part of each set's tokens.
-3. The rest is dealt into groups of bounded size by the lowest hashes that a set shares with any
-   other, which near copies have in common. Each group is stored with its token union.
+3. The rest is dealt into groups of bounded size by a set's lowest hashes, less those that its own
+   edits made. Near copies have these in common. Each group is stored with its token union.
 4. The unions, one row per token and group, are the matrix. Every set looks up only its rarest
    tokens, just enough that no qualifying group can lack them all. A passage that a million
    documents share is therefore not looked up.
@@ -39,7 +39,7 @@ SETS_PER_GROUP = 512
 TEXT_BYTES_PER_GROUP = 1 << 20
 TOKENS_PER_PRODUCT = 4096
 
-# A group's sets agree in this many of their lowest shared hashes, found among the lowest LOWEST.
+# A group's sets agree in this many of their lowest usual hashes, found among the lowest LOWEST.
 ANCHORS = 3
 LOWEST = 12
 
@@ -122,7 +122,7 @@ def _judged(
     nodes = materialize(distinct_nodes(rows, "n_shingles", "lowest", "n_bytes"))
 
     def links() -> DataFrame:
-        placed = _place_in_groups(_uncleared(texts, nodes, width, bar))
+        placed = _place_in_groups(_with_anchors(_uncleared(texts, nodes, width, bar)))
         return _open_groups(_store_groups(texts, placed, width), bar)
 
     return with_components(rows, nodes, distilled(documents.sparkSession, links))
@@ -135,7 +135,7 @@ def _describe(width: int, texts: pa.Array) -> Columns:
 
 
 def _uncleared(texts: DataFrame, nodes: DataFrame, width: int, bar: Fraction) -> DataFrame:
-    """The nodes not proven to have too many tokens of their own to link, each with an anchor.
+    """The nodes not proven to have too many tokens of their own to link.
 
     Only tokens below a fixed hash are counted. Every set shows all of those that it has, so one
     that a single set shows is that set's alone.
@@ -147,34 +147,43 @@ def _uncleared(texts: DataFrame, nodes: DataFrame, width: int, bar: Fraction) ->
         shown = [tokens[: np.searchsorted(tokens, below)] for tokens in sets]
         return [xxhash.xxh3_128_digest(tokens) for tokens in sets], shown
 
-    # An owner is 40 bits of a set's digest. The 4 bits after them are a token's rank in the set.
+    # An owner is 40 bits of a set's digest. Sets that agree in them are never cleared.
     owner = "CAST(conv(hex(substring(digest, 1, 5)), 16, 10) AS BIGINT)"
     shown = with_computed(texts, F.col("text"), "digest BINARY, tokens ARRAY<BIGINT>", low_tokens)
     marks = shown.selectExpr(f"{owner} AS owner", "tokens").selectExpr(
-        "owner", "posexplode_outer(tokens) AS (rank, token)"
-    )
-    marks = marks.where("token IS NOT NULL").selectExpr(
-        "token", f"owner * 16 + least(rank, {LOWEST}) AS mark"
-    )
-    holders = summarize(marks, ["token"], mark="min(mark)", last="max(mark)")
-    private = summarize(
-        holders.where("mark = last"),
-        ["mark DIV 16 AS owner"],
-        n_private="count(1)",
-        private_ranks="bit_or(shiftleft(1, CAST(mark % 16 AS INT)))",
+        "owner", "explode_outer(tokens) AS token"
     )
+    holders = summarize(marks.dropna(), ["token"], owner="min(owner)", last="max(owner)")
+    private = summarize(holders.where("owner = last"), ["owner"], n_private="count(1)")
     counted = (
         nodes.selectExpr("*", "node.digest")
         .withColumn("owner", F.expr(owner))
         .join(private, "owner", "left")
-        .fillna(0, ["n_private", "private_ranks"])
+        .fillna(0, ["n_private"])
         .withColumn("namesakes", F.expr("count(1) OVER (PARTITION BY owner)"))
     )
     may_link = f"(n_shingles - n_private) * {bar.denominator} >= n_shingles * {bar.numerator}"
-    shared = "filter(lowest, (token, rank) -> getbit(private_ranks, rank) = 0)"
-    return counted.where(f"{may_link} OR namesakes > 1").selectExpr(
-        "node", "version", "copies", "n_bytes", f"xxhash64(slice({shared}, 1, {ANCHORS})) AS anchor"
+    return materialize(counted.where(f"{may_link} OR namesakes > 1").select(nodes.columns))
+
+
+def _with_anchors(nodes: DataFrame) -> DataFrame:
+    """Give each node an ``anchor``: a hash of its lowest tokens that are not rare for it.
+
+    In a large crowd even a chance edit recurs, so being shared does not make a token usual. One
+    that has at most half the holders of most of the set's others is passed over. Otherwise a crowd
+    would splinter into a small group per edit, and every two of those would have to be opened.
+    """
+    carried = ["node", "version", "copies", "n_bytes"]
+    held = nodes.selectExpr(*carried, "explode(lowest) AS token")
+    shared = materialize(summarize(held, ["token"], n="count(1)").where("n > 1"))
+    counted = summarize(
+        lookup(held, shared, "token").fillna(1, ["n"]),
+        carried,
+        lowest="sort_array(collect_list(struct(token, n)))",
+        quartile="sort_array(collect_list(n))[count(1) DIV 4]",
     )
+    usual = f"slice(filter(lowest, low -> low.n * 2 > quartile).token, 1, {ANCHORS})"
+    return counted.selectExpr(*carried, f"xxhash64({usual}) AS anchor")
 
 
 def _place_in_groups(nodes: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -35,6 +36,42 @@ def numbered(count):
     return " ".join(f"w{number}" for number in range(count))
 
 
+def crowd(seed, count, n_words=300):
+    """Copies of one text with two words replaced each, so that edits recur but texts do not."""
+    invent, original = random.Random(seed), prose(seed, n_words).split()
+
+    def copy():
+        edits = {invent.randrange(n_words): f"x{invent.randrange(10)}" for _ in range(2)}
+        return " ".join(edits.get(at, word) for at, word in enumerate(original))
+
+    return [copy() for _ in range(count)]
+
+
+@pytest.fixture
+def row_counts(monkeypatch):
+    """Record how many rows each call of a step of the join returns."""
+
+    def watch(name):
+        step, counts = getattr(jaccard_join, name), []
+
+        def watched(*arguments):
+            rows = step(*arguments)
+            counts.append(rows.count())
+            return rows
+
+        monkeypatch.setattr(jaccard_join, name, watched)
+        return counts
+
+    return watch
+
+
+def test_recurring_edits_do_not_splinter_a_crowd(frame, row_counts):
+    groups = row_counts("_store_groups")
+    found = jaccard_components(frame(DOCUMENTS, list(enumerate(crowd(1, 3000)))))
+    assert set(tuples(found, "component_id", "n_links")) == {(0, 2999)}
+    assert groups[0] < 25
+
+
 def test_small_groups_and_odd_rows_give_what_all_pairs_give(cluttered, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SETS_PER_GROUP", 6)
     ties = [numbered(23), numbered(20), "other " + numbered(19)]
