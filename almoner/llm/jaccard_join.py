@@ -33,11 +33,13 @@ from almoner.llm.links import LINKS, NODE, distinct_nodes, key_table, report_lin
 from almoner.llm.tasks import Columns, expand_rows, lists_of, text_of, with_computed
 from almoner.llm.words import shingle_sets
 from almoner.operators.frames import distilled, materialize, materialize_with, summarize
-from almoner.operators.joins import lookup, tiled_join
+from almoner.operators.joins import attach, fits_broadcast, lookup, tiled_join
 
 SETS_PER_GROUP = 512
 TEXT_BYTES_PER_GROUP = 1 << 20
 TOKENS_PER_PRODUCT = 4096
+# A group that has more partners than this is copied, so that they do not all meet in one task.
+PARTNERS_PER_COPY = 64
 
 # A group's sets agree in this many of their lowest usual hashes, found among the lowest LOWEST.
 ANCHORS = 3
@@ -123,7 +125,8 @@ def _judged(
 
     def links() -> DataFrame:
         placed = _place_in_groups(_with_anchors(_uncleared(texts, nodes, width, bar)))
-        return _open_groups(_store_groups(texts, placed, width), bar)
+        groups = _store_groups(texts, placed, width)
+        return _open_groups(groups, _pairs(_probes(groups, bar)), bar)
 
     return with_components(rows, nodes, distilled(documents.sparkSession, links))
 
@@ -221,8 +224,8 @@ def _store_groups(texts: DataFrame, placed: DataFrame, width: int) -> DataFrame:
     return materialize(expand_rows(gathered, schema, pack))
 
 
-def _open_groups(groups: DataFrame, bar: Fraction) -> DataFrame:
-    """The links within each group, and between the groups that the matrix leads to."""
+def _probes(groups: DataFrame, bar: Fraction) -> DataFrame:
+    """The (token, a) entries of the matrix by which each group ``a`` looks for the others."""
     matrix = groups.selectExpr("group_id", "posexplode(tokens) AS (place, token)")
     spanning = materialize(summarize(matrix, ["token"], n_groups="count(1)").where("n_groups > 1"))
     spans = summarize(
@@ -231,14 +234,43 @@ def _open_groups(groups: DataFrame, bar: Fraction) -> DataFrame:
         spans="collect_list(struct(place, n_groups))",
     )
     spanned = groups.join(spans, "group_id")
-    probes = materialize(expand_rows(spanned, "token BIGINT, a BIGINT", partial(_rarest, bar)))
-    pairs = tiled_join(probes, probes.toDF("token", "b"), ["token"])
-    opened = pairs = materialize(pairs.where("a < b").select("a", "b").distinct())
-    for side in "ab":
-        whole = groups.selectExpr(f"group_id AS {side}", f"struct(*) AS group_{side}")
-        opened = lookup(opened, whole, side, "inner", keys_like=pairs)
+    return materialize(expand_rows(spanned, "token BIGINT, a BIGINT", partial(_rarest, bar)))
+
+
+def _pairs(probes: DataFrame) -> DataFrame:
+    """The groups (a, b) that look for each other."""
+    met = tiled_join(probes, probes.toDF("token", "b"), ["token"])
+    return materialize(met.where("a < b").select("a", "b").distinct())
+
+
+def _open_groups(groups: DataFrame, pairs: DataFrame, bar: Fraction) -> DataFrame:
+    """The links within each group, and between the groups of stored pairs."""
     within = expand_rows(groups.where("size(sizes) > 1"), LINKS, partial(_links_within, bar))
-    return within.union(expand_rows(opened, LINKS, partial(_links_between, bar)))
+    between = expand_rows(_side_by_side(groups, pairs), LINKS, partial(_links_between, bar))
+    return summarize(within.union(between), ["node", "root"], n_links="sum(n_links)")
+
+
+def _side_by_side(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair's ``group_a`` and ``group_b``. Two ids are much work, so pairs are dealt widely."""
+    whole = groups.selectExpr("group_id", "struct(*) AS whole")
+    if fits_broadcast(groups):
+        opened = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "a", "b")
+        for side in "ab":
+            opened = lookup(opened, whole.toDF(side, f"group_{side}"), side, "inner")
+        return opened.select("group_a", "group_b")
+    ends = pairs.selectExpr("explode(array(a, b)) AS group_id")
+    copies = materialize(summarize(ends, ["group_id"], n=f"ceil(count(1) / {PARTNERS_PER_COPY})"))
+    copied = attach(whole, copies, "group_id", "inner").selectExpr(
+        "group_id", "explode(sequence(0, n - 1)) AS copy", "whole"
+    )
+    opened = pairs
+    for side in "ab":
+        opened = lookup(opened, copies.toDF(side, "n"), side, "inner", keys_like=pairs)
+        opened = opened.withColumn(f"copy_{side}", F.expr("pmod(xxhash64(a, b), n)")).drop("n")
+    for side in "ab":
+        of_side = copied.toDF(side, f"copy_{side}", f"group_{side}")
+        opened = opened.join(of_side.hint("merge"), [side, f"copy_{side}"])
+    return opened.select("group_a", "group_b")
 
 
 @dataclass
