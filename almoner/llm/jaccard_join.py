@@ -16,9 +16,12 @@ set's own tokens, so most groups are never opened. Here:
    group's members by a matrix product.
 
 A crowd of near copies becomes many groups, and each pair of those is a task's bounded piece of
-work. Shingles are compared as 64-bit hashes.
+work. Counting links takes all those pairs. Components alone do not: a large crowd is first joined
+up along a tree of its groups, and groups known to be connected are then not opened together, so the
+work is linear in the crowd. Shingles are compared as 64-bit hashes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -33,6 +36,7 @@ from almoner.llm.links import LINKS, NODE, distinct_nodes, key_table, report_lin
 from almoner.llm.tasks import Columns, expand_rows, lists_of, text_of, with_computed
 from almoner.llm.words import shingle_sets
 from almoner.operators.frames import distilled, materialize, materialize_with, summarize
+from almoner.operators.graphs import connected_components
 from almoner.operators.joins import attach, fits_broadcast, lookup, tiled_join
 
 SETS_PER_GROUP = 512
@@ -40,6 +44,8 @@ TEXT_BYTES_PER_GROUP = 1 << 20
 TOKENS_PER_PRODUCT = 4096
 # A group that has more partners than this is copied, so that they do not all meet in one task.
 PARTNERS_PER_COPY = 64
+# Up to this many groups of one anchor, opening all pairs costs less than joining them up first.
+GROUPS_PER_CROWD = 24
 
 # A group's sets agree in this many of their lowest usual hashes, found among the lowest LOWEST.
 ANCHORS = 3
@@ -66,7 +72,7 @@ def jaccard_components(
     does a row without id, whose ``component_id`` is null. Repeated rows link with each other like
     any copies. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = _judged(documents, width, threshold, id_column, text_column)
+    rows = _judged(documents, width, threshold, id_column, text_column, _all_links)
     return rows.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
 
 
@@ -81,7 +87,7 @@ def drop_near_duplicates(
 
     If that row is repeated, one of the repeats stays. Rows that link with nothing all stay.
     """
-    judged = _judged(documents, width, threshold, id_column, text_column)
+    judged = _judged(documents, width, threshold, id_column, text_column, _connecting_links)
     verdicts = summarize(judged.where("n_links > 0"), ["id", "version", "leads"], n="count(1)")
     verdicts, seen = materialize_with(verdicts.where("n > 1 OR NOT leads"), repeats="any(leads)")
 
@@ -102,7 +108,12 @@ def drop_near_duplicates(
 
 
 def _judged(
-    documents: DataFrame, width: int, threshold: float, id_column: str, text_column: str
+    documents: DataFrame,
+    width: int,
+    threshold: float,
+    id_column: str,
+    text_column: str,
+    find_links: Callable[[DataFrame, DataFrame, int, Fraction], DataFrame],
 ) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
@@ -125,12 +136,46 @@ def _judged(
 
     def links() -> DataFrame:
         placed = _place_in_groups(_with_anchors(_uncleared(texts, nodes, width, bar)))
-        groups = _store_groups(texts, placed, width)
-        return _open_groups(groups, _pairs(_probes(groups, bar)), bar)
+        return find_links(texts, placed, width, bar)
 
     return with_components(rows, nodes, distilled(documents.sparkSession, links))
 
 
+def _all_links(texts: DataFrame, placed: DataFrame, width: int, bar: Fraction) -> DataFrame:
+    """Every link between placed nodes, counted once."""
+    groups = _store_groups(texts, placed, width)
+    return _open_groups(groups, _pairs(_probes(groups, bar)), bar)
+
+
+def _connecting_links(texts: DataFrame, placed: DataFrame, width: int, bar: Fraction) -> DataFrame:
+    """Enough links to give the components that all would. Their counts mean only "some"."""
+    if placed.where(f"parts > {GROUPS_PER_CROWD}").isEmpty():
+        return _all_links(texts, placed, width, bar)
+    along_trees = partial(_links_along_trees, texts, placed.where("parts > 1"), width, bar)
+    known = distilled(texts.sparkSession, along_trees)
+    placed = _place_in_groups(_with_crowds(placed, known))
+    groups = _store_groups(texts, placed, width)
+    return known.union(_open_groups(groups, _pairs_across(_probes(groups, bar), placed), bar))
+
+
+def _links_along_trees(texts: DataFrame, placed: DataFrame, width: int, bar: Fraction) -> DataFrame:
+    """Open the groups of an anchor along a binary tree, and let only the trunks search further."""
+    groups = _store_groups(texts, placed, width)
+    parts = materialize(placed.select("group_id", "anchor", "part").distinct())
+    branches = parts.where("part > 0").selectExpr("xxhash64(anchor, part DIV 2)", "group_id")
+    trunks = materialize(attach(groups, parts.where("part = 0"), "group_id", "left_semi"))
+    return _open_groups(groups, materialize(_pairs(_probes(trunks, bar)).union(branches)), bar)
+
+
+def _with_crowds(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Name the ``crowd`` of the nodes whose component fills a group, and anchor them apart."""
+    roots = connected_components(links.selectExpr("node AS a", "root AS b"))
+    large = summarize(roots, ["component"], n="count(1)").where(f"n >= {SETS_PER_GROUP}")
+    crowds = materialize(large.selectExpr("component", "xxhash64(component) AS crowd"))
+    nodes = attach(nodes, roots, "node").withColumn("component", F.coalesce("component", "node"))
+    return lookup(nodes, crowds, "component").withColumn("anchor", F.xxhash64("anchor", "crowd"))
+
+
 def _describe(width: int, texts: pa.Array) -> Columns:
     sets = shingle_sets(texts, width)
     digests = [xxhash.xxh3_128_digest(tokens) for tokens in sets]
@@ -190,16 +235,14 @@ def _with_anchors(nodes: DataFrame) -> DataFrame:
 
 
 def _place_in_groups(nodes: DataFrame) -> DataFrame:
-    """Give the nodes of an anchor one ``group_id``, or several if they would overfill one."""
-    nodes = materialize(nodes)
+    """Give the nodes of an anchor one ``group_id``, or one per ``part`` if they overfill it."""
+    nodes = materialize(nodes.drop("parts"))
     parts = f"ceil(greatest(count(1) / {SETS_PER_GROUP}, sum(n_bytes) / {TEXT_BYTES_PER_GROUP}))"
     crowded = materialize(summarize(nodes, ["anchor"], parts=parts).where("parts > 1"))
-    return lookup(nodes, crowded, "anchor").selectExpr(
-        "node.id",
-        "version",
-        "node.digest",
-        "copies",
-        "xxhash64(anchor, pmod(xxhash64(node), coalesce(parts, 1))) AS group_id",
+    return (
+        lookup(nodes, crowded, "anchor")
+        .withColumn("part", F.expr("pmod(xxhash64(node), coalesce(parts, 1))"))
+        .withColumn("group_id", F.xxhash64("anchor", "part"))
     )
 
 
@@ -215,7 +258,8 @@ def _store_groups(texts: DataFrame, placed: DataFrame, width: int) -> DataFrame:
         return [row["group_id"].as_py()], *(lists_of(column, [len(column)]) for column in columns)
 
     member = "named_struct('node', struct(id, digest), 'copies', copies, 'text', text)"
-    members = texts.join(key_table(placed), ["id", "version"])
+    keys = placed.select("node.id", "version", "node.digest", "copies", "group_id")
+    members = texts.join(key_table(keys), ["id", "version"])
     schema = (
         f"group_id BIGINT, nodes ARRAY<{NODE}>, copies ARRAY<BIGINT>, sizes ARRAY<BIGINT>, "
         "tokens ARRAY<BIGINT>, places ARRAY<INT>"
@@ -243,6 +287,21 @@ def _pairs(probes: DataFrame) -> DataFrame:
     return materialize(met.where("a < b").select("a", "b").distinct())
 
 
+def _pairs_across(probes: DataFrame, placed: DataFrame) -> DataFrame:
+    """As ``_pairs``, but never forming those within a crowd. Any other group is its own crowd.
+
+    Of two groups in different crowds, at least one is outside the largest crowd of their token.
+    """
+    crowds = placed.selectExpr("group_id AS a", "coalesce(crowd, group_id) AS crowd").distinct()
+    probes = materialize(lookup(probes, materialize(crowds), "a"))
+    sizes = summarize(probes, ["token", "crowd"], n="count(1)")
+    largest = materialize(summarize(sizes, ["token"], largest="max(struct(n, crowd)).crowd"))
+    outside = lookup(probes, largest, "token").where("crowd <> largest")
+    met = tiled_join(outside, probes.selectExpr("token", "a AS b", "crowd AS other"), ["token"])
+    ordered = met.where("crowd <> other").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ordered.distinct())
+
+
 def _open_groups(groups: DataFrame, pairs: DataFrame, bar: Fraction) -> DataFrame:
     """The links within each group, and between the groups of stored pairs."""
     within = expand_rows(groups.where("size(sizes) > 1"), LINKS, partial(_links_within, bar))

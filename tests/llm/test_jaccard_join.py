@@ -72,6 +72,24 @@ def test_recurring_edits_do_not_splinter_a_crowd(frame, row_counts):
     assert groups[0] < 25
 
 
+def test_dropping_a_crowd_opens_few_pairs_per_group(frame, row_counts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SETS_PER_GROUP", 10)
+    groups, pairs = row_counts("_store_groups"), row_counts("_side_by_side")
+    kept = drop_near_duplicates(frame(DOCUMENTS, list(enumerate(crowd(2, 3000)))))
+    assert tuples(kept, "doc_id") == [(0,)]
+    assert groups[-1] >= 300 and sum(pairs) < 10 * groups[-1]
+
+
+def test_crowds_joined_up_first_leave_what_all_pairs_leave(frame, row_counts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SETS_PER_GROUP", 3)
+    monkeypatch.setattr(jaccard_join, "GROUPS_PER_CROWD", 3)
+    pairs_left = row_counts("_pairs_across")
+    rows = list(enumerate(edited_copies(3) + crowd(4, 150, n_words=80)))
+    kept = drop_near_duplicates(frame(DOCUMENTS, rows))
+    assert tuples(kept, "doc_id") == sorted({(found[2],) for found in by_all_pairs(rows, 5, 80)})
+    assert pairs_left[0] > 0
+
+
 def test_small_groups_and_odd_rows_give_what_all_pairs_give(cluttered, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SETS_PER_GROUP", 6)
     ties = [numbered(23), numbered(20), "other " + numbered(19)]
@@ -98,6 +116,7 @@ def test_the_job_agrees_with_its_sql_and_takes_an_empty_table(spark, sample, no_
 
 def test_one_row_of_each_component_stays_when_nothing_is_broadcast(cluttered, large, monkeypatch):
     monkeypatch.setattr(links, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(jaccard_join, "PARTNERS_PER_COPY", 2)
     rows = list(enumerate(edited_copies(2)))
     alone = [(500, None), (500, None), (None, rows[0][1]), (1, prose(77, 30))]
     documents = cluttered(DOCUMENTS, rows + rows[:3] + alone)
