@@ -121,21 +121,22 @@ def _judged(
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text")
     ).withColumn("version", F.xxhash64("text"))
-    schema = "digest BINARY, n_shingles BIGINT, lowest ARRAY<BIGINT>"
+    schema = "digest BINARY, n_shingles BIGINT, lowest ARRAY<BIGINT>, shown ARRAY<BIGINT>"
     rows = materialize(
-        with_computed(texts, F.col("text"), schema, partial(_describe, width)).selectExpr(
+        with_computed(texts, F.col("text"), schema, partial(_describe, width, bar)).selectExpr(
             "id",
             "version",
             "IF(id IS NOT NULL AND n_shingles > 0, digest, NULL) AS digest",
             "n_shingles",
             "lowest",
+            "shown",
             "octet_length(text) AS n_bytes",
         )
     )
     nodes = materialize(distinct_nodes(rows, "n_shingles", "lowest", "n_bytes"))
 
     def links() -> DataFrame:
-        placed = _place_in_groups(_with_anchors(_uncleared(texts, nodes, width, bar)))
+        placed = _place_in_groups(_with_anchors(_uncleared(rows, nodes, bar)))
         return find_links(texts, placed, width, bar)
 
     return with_components(rows, nodes, distilled(documents.sparkSession, links))
@@ -176,30 +177,25 @@ def _with_crowds(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(nodes, crowds, "component").withColumn("anchor", F.xxhash64("anchor", "crowd"))
 
 
-def _describe(width: int, texts: pa.Array) -> Columns:
+def _describe(width: int, bar: Fraction, texts: pa.Array) -> Columns:
+    """Each set's digest, size and lowest tokens, and the tokens it shows to the first bound."""
+    below = np.int64(min(int((1 - bar) / CLEARED_FROM * 2**64), 2**64 - 1) - 2**63)
     sets = shingle_sets(texts, width)
+    shown = [tokens[: tokens.searchsorted(below)] for tokens in sets]
     digests = [xxhash.xxh3_128_digest(tokens) for tokens in sets]
-    return digests, [len(tokens) for tokens in sets], [tokens[:LOWEST] for tokens in sets]
+    return digests, [len(tokens) for tokens in sets], [tokens[:LOWEST] for tokens in sets], shown
 
 
-def _uncleared(texts: DataFrame, nodes: DataFrame, width: int, bar: Fraction) -> DataFrame:
+def _uncleared(rows: DataFrame, nodes: DataFrame, bar: Fraction) -> DataFrame:
     """The nodes not proven to have too many tokens of their own to link.
 
     Only tokens below a fixed hash are counted. Every set shows all of those that it has, so one
     that a single set shows is that set's alone.
     """
-    below = min(int((1 - bar) / CLEARED_FROM * 2**64), 2**64 - 1) - 2**63
-
-    def low_tokens(values: pa.Array) -> Columns:
-        sets = shingle_sets(values, width)
-        shown = [tokens[: np.searchsorted(tokens, below)] for tokens in sets]
-        return [xxhash.xxh3_128_digest(tokens) for tokens in sets], shown
-
     # An owner is 40 bits of a set's digest. Sets that agree in them are never cleared.
     owner = "CAST(conv(hex(substring(digest, 1, 5)), 16, 10) AS BIGINT)"
-    shown = with_computed(texts, F.col("text"), "digest BINARY, tokens ARRAY<BIGINT>", low_tokens)
-    marks = shown.selectExpr(f"{owner} AS owner", "tokens").selectExpr(
-        "owner", "explode_outer(tokens) AS token"
+    marks = rows.selectExpr(f"{owner} AS owner", "shown").selectExpr(
+        "owner", "explode_outer(shown) AS token"
     )
     holders = summarize(marks.dropna(), ["token"], owner="min(owner)", last="max(owner)")
     private = summarize(holders.where("owner = last"), ["owner"], n_private="count(1)")
