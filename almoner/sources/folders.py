@@ -23,6 +23,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, as code outside the JVM needs it."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
