@@ -7,14 +7,17 @@ from almoner.llm.bpe import encode_texts, read_tokenizer
 from almoner.llm.embedding_dedup import embedding_components
 from almoner.llm.html_extraction import extract_main_text, fit_extractor
 from almoner.llm.jaccard_join import jaccard_components
+from almoner.llm.kneser_ney import fit_ngram_model, score_texts
 from almoner.llm.language_id import fit_languages, identify_languages
 from almoner.llm.layouts import layout_examples
+from almoner.llm.merkle import build_manifest
 from almoner.llm.mixing import plan_mix, repeat_rows
 from almoner.llm.revisits import deduplicate, resolve_revisits, responses_of
 from almoner.llm.sharding import assign_shards, write_shards
 from almoner.llm.spot_signatures import match_signatures
 from almoner.llm.tables import held_out, read_spread, read_table
 from almoner.llm.toxicity import fit_toxicity, score_toxicity
+from almoner.llm.vector_codes import encode_vectors, fit_codebooks, with_group_error
 from almoner.llm.warc_files import read_warc, write_warc
 from almoner.operators.frames import materialize, summarize
 from almoner.sources.folders import output_folder
@@ -104,3 +107,39 @@ def shard_documents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the documents as 64 shards, and return them with their slot and shard."""
     placed = assign_shards(read_table(spark, data_dir, "documents"), shards=64)
     return write_shards(placed, f"{output_folder(spark, out_dir)}/shards")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, and total the error of that per label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings, parts=4, entries=256, iterations=4)
+    coded = encode_vectors(embeddings, codebooks).select("vec_id", "label", "code", "error")
+    return with_group_error(coded, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def document_proofs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a Merkle manifest of the documents, and give each its proof of membership."""
+    documents = read_table(spark, data_dir, "documents")
+    return build_manifest(documents, path=f"{output_folder(spark, out_dir)}/manifest").proofs()
+
+
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a trigram model of the four fifths that are not held out."""
+    documents, fifth = read_spread(spark, data_dir, "documents"), held_out(folds=5, fold=1)
+    model = fit_ngram_model(documents.where(~fifth), order=3)
+    return score_texts(documents, model).select(
+        "doc_id",
+        fifth.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )

@@ -23,6 +23,6 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name), key=SCHEMAS[name].split()[0])
 
 
-def held_out(id_column: str = "doc_id") -> Column:
-    """Whether a row is in the quarter that is kept for evaluation. A row without id is not."""
-    return (F.crc32(F.col(id_column).cast("string")) % 4).eqNullSafe(2)
+def held_out(id_column: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
+    """Whether a row is in the fold that is kept for evaluation. A row without id is not."""
+    return (F.crc32(F.col(id_column).cast("string")) % folds).eqNullSafe(fold)

@@ -38,6 +38,11 @@ class Words(NamedTuple):
     def spellings(self) -> list[str]:
         return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word of the vocabulary."""
+        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
     def texts(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
@@ -75,8 +80,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text of fewer words has their whole sequence as its one shingle; a text of none has none.
     """
     words = split_words(pc.ascii_lower(texts))
-    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
+    hashes = words.hashes()[words.codes]
     runs = [hashes]
     for later in range(1, width):
         shorter = runs[-1][:-1]
