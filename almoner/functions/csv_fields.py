@@ -14,6 +14,9 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 _QUOTED = '"((?:[^"]++|"")*+)"'
 _NEXT_FIELD = literal(rf'\G((?:{_QUOTED}|(?!"))[^,]*+),')
 _QUOTED_FIELD = literal(f"(?s){_QUOTED}(.*)")
+_FIELD_IN_LINE = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r]*+'
+_CLOSED_LINE = literal(rf"\A{_FIELD_IN_LINE}(?:[,\r]{_FIELD_IN_LINE})*+\z")
+_NEXT_RECORD = literal(rf"\G({_FIELD_IN_LINE}(?:,{_FIELD_IN_LINE})*+)\r")
 _NEEDS_QUOTES = literal(r'[",\r\n]|\A[\x00- ]*\z')
 
 
@@ -24,7 +27,21 @@ def split_record(record: str) -> str:
     after = f"regexp_extract(field, {_QUOTED_FIELD}, 2)"
     cell = f"""CASE left(field, 1)
         WHEN '' THEN NULL WHEN '"' THEN concat({inside}, {after}) ELSE field END"""
-    return f"IF(array_join({fields}, ',') = {record}, transform({fields}, field -> {cell}), NULL)"
+    quoted = f"IF(array_join({fields}, ',') = {record}, transform({fields}, field -> {cell}), NULL)"
+    plain = f"transform(split({record}, ','), field -> IF(field = '', NULL, field))"
+    return f"""IF(contains({record}, '"'), {quoted}, {plain})"""
+
+
+def leaves_quote_open(line: str) -> str:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return f"""(contains({line}, '"') AND NOT {line} RLIKE {_CLOSED_LINE})"""
+
+
+def split_at_returns(text: str) -> str:
+    """The records of a text without an open quote: what its unquoted carriage returns part."""
+    bare = rf"trim(TRAILING '\r' FROM {text})"
+    records = rf"regexp_extract_all({bare} || '\r', {_NEXT_RECORD}, 1)"
+    return rf"IF(contains({bare}, '\r'), {records}, array({bare}))"
 
 
 def join_record(cells: str) -> str:

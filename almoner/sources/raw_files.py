@@ -1,9 +1,8 @@
 """Named text files in a folder, read and written by many tasks at once.
 
-A reader takes a folder as someone downloaded it. Spark's readers of JSON arrays and of CSV with
-quoted line breaks cannot split a file between tasks, so the writer continues a large file in
-numbered volumes, each a complete file of its own. A name may hold any character and be of any
-length, so folders go by its digest and a table keeps the names::
+A reader takes a folder as someone downloaded it. A file is written by one task, so the writer
+continues a large one in numbered volumes, each a complete file of its own. A name may hold any
+character and be of any length, so folders go by its digest and a table keeps the names::
 
     <folder>/volumes/kind=<kind>/name_digest=<digest>/volume=<n>/part-*
     <folder>/names/part-*.parquet

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.functions.csv_fields import join_record, split_record
 from almoner.functions.text import literal, literals
-from almoner.operators.frames import summarize, union_all
+from almoner.operators.frames import summarize
 from almoner.operators.joins import attach, measured
-from almoner.sources.raw_files import read_files, with_volumes, write_lines
+from almoner.sources.csv_records import read_csv_records
+from almoner.sources.raw_files import with_volumes, write_lines
 from almoner.sources.tables import SHEET_COLUMNS
 
 _DIALECT = {
@@ -19,9 +20,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads a quoted empty field as null unless some other text stands for null. This one is
-# made of Unicode noncharacters, which no sheet holds.
-_NEVER_A_CELL = chr(0xFDD0) + chr(0xFDD1)
 
 
 def table_of(file_name: str) -> str:
@@ -36,27 +34,15 @@ def split_records(sheets: DataFrame) -> DataFrame:
     headers = measured(
         summarize(sheets, ["file_name"], record_no="min(record_no)").drop("file_name")
     )
-    widths = " ".join(f"WHEN {literal(name)} THEN {len(c)}" for name, c in SHEET_COLUMNS.items())
-    problem = f"""CASE WHEN table_name IS NULL THEN 'unknown_table'
-        WHEN cells IS NULL THEN 'unclosed_quote'
-        WHEN size(cells) <> CASE table_name {widths} END THEN 'wrong_field_count' END"""
-    return (
-        attach(sheets.where("csv_text <> ''"), headers, "record_no", "left_anti")
-        .selectExpr(
-            "file_name",
-            f"{table_of('file_name')} AS table_name",
-            "0 AS volume",
-            "record_no AS position",
-            f"{split_record('csv_text')} AS cells",
-            "csv_text",
-        )
-        .selectExpr("*", f"{problem} AS problem")
+    records = attach(sheets.where("csv_text <> ''"), headers, "record_no", "left_anti")
+    return _with_cells(
+        records.selectExpr("*", "0 AS volume", "array(record_no) AS position", "true AS closed")
     )
 
 
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheet records from a folder of CSV files, each read with the columns of its table."""
-    return union_all(_read_table_files(spark, folder, table) for table in (*SHEET_COLUMNS, None))
+    """Sheet records from a folder of CSV files of any size and width."""
+    return _with_cells(read_csv_records(spark, folder))
 
 
 def write_sheet_folder(
@@ -94,29 +80,17 @@ def write_sheet(rows: DataFrame, table: str, folder: str) -> None:
     rows.selectExpr(*columns).write.options(**_DIALECT).csv(folder)
 
 
-def _read_table_files(spark: SparkSession, folder: str, table: str | None) -> DataFrame:
-    columns = list(SHEET_COLUMNS[table]) if table else ["cell"]
-    table_name = literal(table) if table else "CAST(NULL AS STRING)"
-    rows = read_files(
-        spark,
-        folder,
-        "csv",
-        ", ".join(f"{name} STRING" for name in (*columns, "malformed")),
-        kind=table_of("file_name"),
-        wanted=f"kind <=> {table_name}",
-        multiLine=True,
-        nullValue=_NEVER_A_CELL,
-        columnNameOfCorruptRecord="malformed",
-        **_DIALECT,
-    )
-    cells = f"array({', '.join(columns)})"
-    problem = "IF(malformed IS NULL, NULL, 'wrong_field_count')" if table else "'unknown_table'"
-    return rows.selectExpr(
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Split each record, and hold its cells against the columns that its table declares."""
+    widths = " ".join(f"WHEN {literal(name)} THEN {len(c)}" for name, c in SHEET_COLUMNS.items())
+    problem = f"""CASE WHEN table_name IS NULL THEN 'unknown_table'
+        WHEN cells IS NULL THEN 'unclosed_quote'
+        WHEN size(cells) <> CASE table_name {widths} END THEN 'wrong_field_count' END"""
+    return records.selectExpr(
         "file_name",
-        f"{table_name} AS table_name",
+        f"{table_of('file_name')} AS table_name",
         "volume",
-        "monotonically_increasing_id() AS position",
-        f"{cells} AS cells",
-        f"coalesce(malformed, {join_record(cells)}) AS csv_text",
-        f"{problem} AS problem",
-    )
+        "position",
+        f"IF(closed, {split_record('csv_text')}, NULL) AS cells",
+        "csv_text",
+    ).selectExpr("*", f"{problem} AS problem")

@@ -46,7 +46,7 @@ def parse_rule_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every CSV rule record into its cells, keeping null, empty text and spaces apart."""
     records = split_records(Tables(spark, data_dir)["rule_sheets"])
     cells = records.selectExpr("*", "posexplode(coalesce(cells, array())) AS (at, cell)")
-    return cells.selectExpr("position AS record_no", "at + 1 AS field_no", "file_name", "cell")
+    return cells.selectExpr("position[0] AS record_no", "at + 1 AS field_no", "file_name", "cell")
 
 
 def load_rule_sheets(

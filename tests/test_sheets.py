@@ -2,11 +2,14 @@
 
 import csv
 import io
+import random
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from almoner.sources import raw_files
+from almoner.session import temporarily
+from almoner.sources import csv_records, raw_files
 from almoner.sources.sheet_files import (
     read_sheet_folder,
     split_records,
@@ -106,3 +109,44 @@ def test_sheets_of_any_name_load(spark, tmp_path):
     rows = [(at, name, "a,b,c") for at, name in enumerate(names * 3)]
     files = load_rule_sheets(spark, write_tables(tmp_path, rule_sheets=rows), volume_bytes=6)
     assert tuples(files) == [(name, "org_rules", 2, 0) for name in names]
+
+
+def read_in_splits(spark, folder, split_bytes):
+    """(file_name, position, cells, csv_text, problem) in the order of the files."""
+    with temporarily(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        records = read_sheet_folder(spark, str(folder))
+    return tuples(records, "file_name", "position", "cells", "csv_text", "problem")
+
+
+def test_files_of_many_splits_give_the_records_of_a_sequential_parser(spark, tmp_path):
+    invent = random.Random(1)
+    pieces = ["a", "é", "5\" disk", '"', '"', '""', ",", ",", ',"', "\n", "\n", "\r\n", "\r", " "]
+    texts = {f"{n}.csv": "".join(invent.choices(pieces, k=1500)) + 'x"x\n' for n in range(3)}
+    # One field that fills several splits with what looks like records, and a header of two lines.
+    texts["long.csv"] = '"head\ner"\nfirst,"' + 'a,""b"",c\n\n' * 200 + '",end\r\nlast'
+    expected = []
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
+        _, *records = csv.reader(io.StringIO(text, newline=""))
+        expected += [(name, cells) for cells in records if cells]
+    found = read_in_splits(spark, tmp_path, 500)
+    assert [(name, [cell or "" for cell in cells]) for name, _, cells, *_ in found] == expected
+    assert len({position[0] for name, position, *_ in found if name == "0.csv"}) > 4
+
+
+@pytest.mark.parametrize("ending", ["", '"\nb'])
+def test_the_lines_of_an_endless_quote_are_rejected_one_by_one(
+    spark, tmp_path, monkeypatch, ending
+):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD", 100 if ending else 10**6)
+    lines = ['"open', *(f"line {number}" for number in range(60))]
+    (tmp_path / "do_not_import.csv").write_text("\n".join(["email", "a", *lines]) + ending)
+    found = [(text.rstrip('"'), why) for *_, text, why in read_in_splits(spark, tmp_path, 200)]
+    after = [("b", None)] if ending else []
+    assert found == [("a", None), *((line, "unclosed_quote") for line in lines), *after]
+
+
+def test_a_record_of_any_width_is_only_rejected(spark, tmp_path):
+    rows = [(at, "org_rules.csv", text) for at, text in enumerate(["h", "," * 30_000, "a,b,c"])]
+    files = load_rule_sheets(spark, write_tables(tmp_path, rule_sheets=rows))
+    assert tuples(files) == [("org_rules.csv", "org_rules", 1, 1)]
