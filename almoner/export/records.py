@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.functions.json_numbers import with_exact_numbers
 from almoner.functions.text import literal, literals
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,7 +33,8 @@ def parse_records(export: DataFrame, shape: str) -> DataFrame:
     """
     accept_repeated_keys(export.sparkSession)
     seal = f"seal_{uuid.uuid4().hex}"
-    envelope = f"""concat('{{"{seal}":[', json_text, ',{{"{seal}":1}}]}}')"""
+    exact = with_exact_numbers("json_text")
+    envelope = f"""concat('{{"{seal}":[', {exact}, ',{{"{seal}":1}}]}}')"""
     sealed = shape.replace("STRUCT<", f"STRUCT<{seal}: VARIANT, ", 1)
     schema = literal(f"{seal} ARRAY<{sealed}>, broken STRING")
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "broken"}

@@ -5,6 +5,7 @@ the audits need. Every conversion gives null for a value that does not fit. Spar
 are too lenient for that: they read ``'2018'`` as a date and ``'1e5'`` as an amount.
 """
 
+from almoner.functions.json_numbers import NUMBER_MARK
 from almoner.functions.text import WHITE_SPACE, literal, trimmed
 
 INTEGER_PATTERN = "[+-]?[0-9]+"
@@ -16,14 +17,12 @@ INSTANT_PATTERN = DATE_PATTERN + "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:Z|[+-][0-9]{2
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
-# No double needs more decimal places than this to be told from its neighbours.
-DOUBLE_PLACES = 340
-
 
 def json_type(value: str) -> str:
     """One of 'null', 'text', 'number', 'boolean' and 'nested'."""
+    text = f"IF(startswith(CAST({value} AS STRING), '{NUMBER_MARK}'), 'number', 'text')"
     return f"""CASE substring_index(coalesce(schema_of_variant({value}), 'VOID'), '<', 1)
-        WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'text' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN {text} WHEN 'BOOLEAN' THEN 'boolean'
         WHEN 'ARRAY' THEN 'nested' WHEN 'OBJECT' THEN 'nested' ELSE 'number' END"""
 
 
@@ -45,12 +44,12 @@ def is_filled(value: str) -> str:
 
 def raw_text(value: str) -> str:
     """A scalar as text, before any cleaning; null for a nested value."""
-    return f"IF({is_nested(value)}, NULL, {_spelled(value)})"
+    return f"replace({_scalar_text(value)}, '{NUMBER_MARK}')"
 
 
 def as_text(value: str) -> str:
     """A scalar as trimmed text. Empty text is null, so only blank text ends up empty."""
-    return f"IF({is_given(value)}, {trimmed(_unless_empty(raw_text(value)))}, NULL)"
+    return f"IF({is_given(value)}, {trimmed(_unless_empty(_scalar_text(value)))}, NULL)"
 
 
 def as_flag(value: str) -> str:
@@ -95,17 +94,12 @@ def _matching(value: str, pattern: str) -> str:
     """The value's trimmed text if all of it matches the pattern, else null."""
     padding = f"[{WHITE_SPACE}]*+"
     whole = literal(rf"\A{padding}({pattern}){padding}\z")
-    return _unless_empty(f"regexp_extract({_spelled(value)}, {whole}, 1)")
-
+    return _unless_empty(f"regexp_extract(CAST({value} AS STRING), {whole}, 1)")
 
-def _spelled(value: str) -> str:
-    """The value as text, a number as a plain decimal without trailing zeros in its fraction.
 
-    Only a number with an exponent is held as a double, and a cast spells those with a point.
-    """
-    is_double = f"contains(_text, '.') AND schema_of_variant({value}) = 'DOUBLE'"
-    plain = f"format_number(CAST({value} AS DOUBLE) + 0D, '0.' || repeat('#', {DOUBLE_PLACES}))"
-    return f"transform(array(CAST({value} AS STRING)), _text -> IF({is_double}, {plain}, _text))[0]"
+def _scalar_text(value: str) -> str:
+    """A cast spells an exact number as a plain decimal without trailing zeros in its fraction."""
+    return f"IF({is_nested(value)}, NULL, CAST({value} AS STRING))"
 
 
 def _unless_empty(text: str) -> str:

@@ -9,8 +9,9 @@ from itertools import product
 import pytest
 
 from almoner.export import jobs
+from almoner.export.audit import key_census
 from almoner.export.conversion import typed_records
-from almoner.export.normalize import NormalizedExport, extract, rows_of
+from almoner.export.normalize import NormalizedExport, extract, issues_of, rows_of
 from almoner.export.schema import CHILDREN, DONATIONS, GROUPS, PERSON, RECURRING_DONATIONS, TABLES
 from almoner.session import temporarily
 from almoner.sources.export_files import read_json_arrays, read_raw_records, write_json_arrays
@@ -51,6 +52,40 @@ def test_numbers_become_plain_decimals(export):
     assert [row[1:] for row in found] == [(100, text) for text in spelled.values()]
 
 
+def test_no_number_passes_through_a_double(export):
+    invent = random.Random(1)
+    numbers = ["1e400", "-1E-400", "1" * 42, "9" * 38, "0." + "0" * 37 + "12", "0e99999999999"]
+    for _ in range(200):
+        whole, fraction = (invent.randrange(10 ** invent.randrange(45)) for _ in range(2))
+        exponent = invent.choice(["", f"e{invent.randint(-50, 50)}", f"E+0{invent.randrange(9)}"])
+        numbers.append(f"{invent.choice([whole, -whole])}{invent.choice(['', f'.{fraction}0'])}")
+        numbers[-1] += exponent
+    plain = [format(Decimal(number) or 0, "f") for number in numbers]
+    plain = [text.rstrip("0").rstrip(".") if "." in text else text for text in plain]
+    records = export(*(f'{{"phone": "\\": 1e2,", "city":\n {number} }}' for number in numbers))
+    found = tuples(extract(records, PERSON), "record_no", "phone", "city")
+    assert [row[1:] for row in found] == [('": 1e2,', text) for text in plain]
+    assert tuples(key_census(records), "json_key", "n_number")[0] == ("city", len(numbers))
+
+
+def test_a_number_is_stored_exactly_or_reported(export):
+    ids = ["9007199254740993e0", "1.000000000000000000001e0", "1e40", "1e5000"]
+    broken = ['{"a": 1, 1e400: 2}', '{"id": 01e2}', '{"id": 1e2e2}', '{"id": 1.e2}']
+    typed = typed_records(export(*(f'{{"id": {text}}}' for text in ids), *broken), audited=True)
+    assert tuples(typed.where("readable"), "record_no", "person.id") == [
+        (1, 9007199254740993), (2, None), (3, None), (4, None)
+    ]
+    assert tuples(issues_of(typed), "record_no", "raw_text") == [
+        (2, "1.000000000000000000001"), (3, "1" + "0" * 40), (4, None)
+    ]
+
+
+def test_numbers_keep_their_digits_on_the_way_out_of_an_array_file(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"id": 9007199254740993e0, "city": 1e50}]')
+    people = extract(read_raw_records(spark, str(tmp_path)), PERSON)
+    assert tuples(people, "id", "city") == [(9007199254740993, "1" + "0" * 50)]
+
+
 def test_files_of_any_name_are_accounted_for_despite_a_fragment(spark, tmp_path):
     texts = ['{"id":1}', '{"id":2}],"x":[{"id":9}', '{"id":3}', '{"id":4}']
     rows = [(at, *row) for at, row in enumerate(product(UNWIELDY_NAMES, texts))]
