@@ -8,9 +8,11 @@ the shared folder.
 from pyspark.sql import DataFrame
 
 from almoner.operators.frames import materialize, materialize_with, summarize
-from almoner.operators.joins import lookup
+from almoner.operators.joins import lookup, tiled_join
+from almoner.operators.numbering import number_rows
 
 HOPS_PER_PASS = 3
+CONTRACTING_PASSES = 8
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -68,17 +70,18 @@ def least_upstream(graph: DataFrame) -> DataFrame:
     """Give each node of an acyclic graph the least label found at it or at any ancestor.
 
     ``graph`` has any number of (node, parent, label) rows per node; parent and label may be
-    null. Parents should sort before their children. Returns (node, label).
+    null. Parents must sort before their children. Returns (node, label).
 
-    An edge collects its parent's label and, if that parent has at most one parent of its own,
-    moves on past it. That contracts chains and trees without ever adding edges. Where paths keep
-    forking and meeting again, one extra shortcut per node carries labels over growing distances,
-    and the loop ends as soon as no label falls.
+    An edge collects its parent's label and, if that parent has at most one parent of its own, moves
+    on past it. That contracts chains and trees without ever adding edges. Where paths keep forking
+    and meeting again, one extra shortcut per node carries labels over growing distances, and the
+    loop ends as soon as no label falls. A tangle that outlasts CONTRACTING_PASSES is settled by
+    halves, so no graph of n nodes takes over CONTRACTING_PASSES + 1 + ceil(log2 n) passes.
     """
     edges = graph.selectExpr(
         "node", "parent", "label", "false AS shortcut", "label AS label_before"
     )
-    while True:
+    for _ in range(CONTRACTING_PASSES):
         nodes = summarize(
             edges,
             ["node"],
@@ -110,6 +113,38 @@ def least_upstream(graph: DataFrame) -> DataFrame:
         )
         if not seen["open"] or not seen["fallen"]:
             return summarize(edges, ["node"], label="min(label)")
+    labels = summarize(edges, ["node"], label="min(label)")
+    return _settle_by_halves(labels, edges.where("parent IS NOT NULL AND NOT shortcut"))
+
+
+def _settle_by_halves(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Divide and conquer over the order of the nodes.
+
+    Nodes lie in ranges that double with every pass, and no edge is left within a range. When two
+    ranges merge, a node of the later one takes the label and the edges of each parent in the
+    earlier one, and those edges all lead out of both. A node thus never has more edges than there
+    are earlier nodes with a child in its range; for rules, about one per keyword asked for there.
+    """
+    ends = edges.selectExpr("explode(array(node, parent)) AS node").distinct()
+    places = number_rows(ends, ["node"], "place", after=-1).rows
+    renumbered = places.selectExpr("node AS parent", "place AS via")
+    edges = lookup(edges.select("node", "parent"), renumbered, "parent").drop("parent")
+    rows = lookup(labels.unionByName(edges, allowMissingColumns=True), places, "node", "inner")
+    while True:
+        rows, seen = materialize_with(
+            summarize(rows, ["place", "via"], label="min(label)"),
+            nearest="min(place ^ via)",
+            backward="any(via >= place)",
+        )
+        if seen["backward"]:
+            raise ValueError("every parent must sort before its children")
+        if seen["nearest"] is None:
+            settled = rows.join(places, "place").select("node", "label")
+            return summarize(labels.union(settled), ["node"], label="min(label)")
+        merging = f"(place ^ via) >> {seen['nearest'].bit_length()} <=> 0"
+        heirs = rows.where(merging).selectExpr("place AS heir", "via AS place")
+        inherited = tiled_join(heirs, rows, ["place"]).select("heir", "via", "label")
+        rows = rows.where(f"NOT ({merging})").union(inherited)
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -53,3 +53,28 @@ def test_least_label_reaches_all_descendants_in_few_passes(frame, passes, parent
     graph = frame("node INT, parent INT, label INT", rows)
     assert tuples(graphs.least_upstream(graph)) == list(least.items())
     assert passes.call_count <= 8
+
+
+def braid(size, lanes=5):
+    """Paths that keep forking and meeting, beside old roots that draw every shortcut away."""
+    invent = random.Random(3)
+    rows, least = [(-1, None, None), (0, None, 7)], {-1: None, 0: 7}
+    for node in range(1, size):
+        label = 5 if node == size // 2 else invent.choice([None, None, 1000 + node])
+        above = [-1, max(node - lanes, 0), invent.randrange(max(node - lanes, 0), node)]
+        rows += [(node, parent, label) for parent in above]
+        least[node] = min(filter(None, [label, *map(least.get, above)]), default=None)
+    return rows, least
+
+
+def test_a_deep_tangle_takes_no_more_than_the_stated_passes(frame, passes):
+    rows, least = braid(2000)
+    graph = frame("node INT, parent INT, label INT", rows)
+    assert tuples(graphs.least_upstream(graph)) == list(least.items())
+    assert graphs.CONTRACTING_PASSES < passes.call_count <= graphs.CONTRACTING_PASSES + 1 + 11
+
+
+def test_halving_refuses_a_parent_that_follows_its_child(frame, monkeypatch):
+    monkeypatch.setattr(graphs, "CONTRACTING_PASSES", 0)
+    with pytest.raises(ValueError, match="sort before"):
+        graphs.least_upstream(frame("node INT, parent INT, label INT", [(1, 2, 0), (2, 1, 0)]))

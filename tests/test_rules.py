@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from almoner.operators import graphs
 from almoner.organizations.matching import AliasMatcher
 from almoner.organizations.remap_rules import remap_targets
 from almoner.people.remaps import apply_remaps, judge_remaps
@@ -112,3 +113,15 @@ def test_email_remaps_in_chains_and_tangles_equal_the_model(inputs, tmp_path):
     assert_same_rows(links, [(donor, *link) for donor, link in expected.links.items()])
     assert_same_rows(tuples(state.addresses), expected.addresses)
     assert_same_rows(tuples(state.registry), expected.registry_rows())
+
+
+def test_deep_rules_that_fork_and_join_are_settled_by_halves(inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(graphs, "CONTRACTING_PASSES", 1)
+    invent, words = random.Random(2), [f"word {number}" for number in range(12)]
+    catalog = [(at, f"org {at}", [word]) for at, word in enumerate(words)]
+    lanes = (invent.randrange(len(words) - 1) for _ in range(500))
+    rules = [(n, *invent.sample(words[lane : lane + 2], 2)) for n, lane in enumerate(lanes)]
+    tables = inputs(org_catalog=catalog, org_rules=rules)
+    answers = model.Organizations(read_tables(tmp_path)).remap().answers
+    found = remap_targets(tables["org_catalog"], tables["org_rules"]).rules
+    assert tuples(found, "rule_no", "org_id") == [(n, org) for n, (_, org, _) in answers.items()]
