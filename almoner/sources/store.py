@@ -14,8 +14,9 @@ writer at a time. Earlier versions stay readable; pruning them is left to whoeve
 import copy
 import json
 import logging
+import posixpath
 from collections.abc import Container, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any
 
@@ -48,11 +49,17 @@ class Snapshot:
         return name in self.manifest["tables"]
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.manifest["tables"][name]
-        if not table["folders"]:
-            return empty_frame(self.spark, table["schema"])
-        paths = [f"{self.root}/data/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(table["schema"]).parquet(*paths)
+        return self.rows_in(name, self.folders(name))
+
+    def folders(self, name: str) -> list[str]:
+        return self.manifest["tables"][name]["folders"]
+
+    def rows_in(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows of a table that some of its folders hold."""
+        schema = self.manifest["tables"][name]["schema"]
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/data/{f}" for f in folders))
 
 
 class Transaction(Snapshot):
@@ -64,7 +71,7 @@ class Transaction(Snapshot):
         self.folder = OwnFolder(self.spark, f"{self.root}/data", "tx")
         self.rolled_back = False
 
-    def replace(self, **tables: DataFrame) -> None:
+    def replace(self, /, **tables: DataFrame) -> None:
         """Write tables, side by side, in place of those of the same names."""
         concurrently(*(partial(self._write, *table, append=False) for table in tables.items()))
 
@@ -149,6 +156,8 @@ class Store:
         manifest = {"version": 0, "tables": {}, "marks": {}}
         if latest:
             manifest = json.loads(self._folder.read_text(f"versions/{latest}"))
+        if (joint := manifest.pop("joint", None)) and not any(self._folder.files(joint["seal"])):
+            manifest |= joint["until_sealed"]
         return Snapshot(self.spark, self.root, manifest)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -185,6 +194,26 @@ class Store:
         self._folder.rename(draft, f"versions/{transaction.manifest['version']:08d}.json")
 
 
+@contextmanager
+def joint_transaction(*stores: Store) -> Iterator[list[Transaction]]:
+    """A transaction in each of several stores of one file system, published together.
+
+    The new versions read like the old ones until one file, which they all name, exists.
+    """
+    first, seal = stores[0], f"seals/{unique_name('joint')}"
+    with ExitStack() as stack:
+        transactions = [stack.enter_context(store.transaction()) for store in stores]
+        for transaction in transactions:
+            manifest = transaction.manifest
+            manifest["joint"] = {
+                "seal": posixpath.relpath(f"{first.root}/{seal}", transaction.root),
+                "until_sealed": copy.deepcopy({key: manifest[key] for key in ("tables", "marks")}),
+            }
+        yield transactions
+    if not any(transaction.rolled_back for transaction in transactions):
+        Folder(first.spark, first.root).create(seal, b"")
+
+
 def _blank_unshown(rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """Null each value that its row's table does not show, so that it takes no room there."""
     cells = []
