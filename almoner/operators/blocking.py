@@ -8,7 +8,7 @@ A block that stays crowded although it cannot be cut further is joined in tiles.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +20,8 @@ from almoner.operators.frames import (
     summarize,
     union_all,
 )
-from almoner.operators.joins import lookup, measured, narrowed, tiled_join
+from almoner.operators.joins import lookup, measured, tiled_join
+from almoner.operators.key_buckets import KeyBuckets, Part
 
 ENTRIES_PER_BLOCK = 512
 # An index this many times larger than its probes is narrowed to their blocks, not shuffled.
@@ -37,6 +38,7 @@ class BlockIndex:
     levels: Sequence[DataFrame]
     columns: Sequence[str]
     has_overfull: Sequence[bool]
+    by_block: Sequence[KeyBuckets] = ()
 
     @classmethod
     def build(
@@ -72,6 +74,11 @@ class BlockIndex:
                 return cls(levels, columns, has_overfull)
             entries = level.where("crowded").drop("crowded", "overfull")
 
+    def bucketed(self) -> "BlockIndex":
+        """The same index, of which few probes read only the buckets of their own blocks."""
+        copies = [KeyBuckets.of(self._searched(level), "block") for level in self.levels]
+        return replace(self, by_block=copies)
+
     def candidates(self, probes: DataFrame, cut: Cut) -> DataFrame:
         """Pair rows that have a ``probe`` text with the entries in their blocks.
 
@@ -79,9 +86,11 @@ class BlockIndex:
         """
         found = []
         for depth, level in enumerate(self.levels, start=1):
-            final = level.where("NOT crowded").select("block", *self.columns, "overfull")
             if source_bytes(level) > FEW_PROBES * source_bytes(probes):
-                final = narrowed(final, "block", cut(probes).select("block"))
+                whole = KeyBuckets("block", [Part(self._searched(level))])
+                by_block = self.by_block[depth - 1] if self.by_block else whole
+                level = by_block.narrowed(cut(probes).select("block"))
+            final = level.where("NOT crowded").select("block", *self.columns, "overfull")
             entries = final.where("NOT overfull").drop("overfull")
             found.append(lookup(probes, entries, "block", "inner", expand=cut))
             if self.has_overfull[depth - 1]:
@@ -94,3 +103,9 @@ class BlockIndex:
                 deeper = lookup(probes, crowded, "block", "left_semi", expand=cut)
                 probes = spread(materialize(deeper), "probe")
         return union_all(found)
+
+    def _searched(self, level: DataFrame) -> DataFrame:
+        """What probes need of a level: its final entries, and one row for each crowded block."""
+        final = level.where("NOT crowded").select("block", *self.columns, "crowded", "overfull")
+        crowded = level.where("crowded").select("block", "crowded").distinct()
+        return final.unionByName(crowded, allowMissingColumns=True)

@@ -8,7 +8,8 @@ While being cut, a row carries the allowed ``edits``, the ``rest`` of its text,
 many characters it is ``longer_by`` than the entries that it is looking for.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -40,17 +41,23 @@ class EditIndex:
         blocks = BlockIndex.build(entries, _cut_entries, "length(rest) > edits", shown)
         return cls(blocks, max_edits)
 
+    def bucketed(self) -> "EditIndex":
+        """The same index, of which a search for few texts reads only a few files."""
+        return replace(self, blocks=self.blocks.bucketed())
+
+    @cached_property
+    def _longest(self) -> int:
+        return highest(self.blocks.levels[0].selectExpr("length(entry)"))
+
     def search(self, probes: DataFrame) -> DataFrame:
         """Find every indexed text within reach of each distinct (text, allowed edits) row.
 
         Returns (probe, entry, distance).
         """
         probes = probes.toDF("probe", "edits").where("probe IS NOT NULL")
-        indexed = self.blocks.levels[0]
-        if not fits_broadcast(indexed):
+        if not fits_broadcast(self.blocks.levels[0]):
             # Texts too long for any entry would be the bulkiest part of the shuffle.
-            longest = highest(indexed.selectExpr("length(entry)"))
-            probes = probes.where(f"length(probe) - edits <= {longest}")
+            probes = probes.where(f"length(probe) - edits <= {self._longest}")
         within_index = f"""IF(edits BETWEEN 0 AND {self.max_edits}, CAST(edits AS INT),
             raise_error('the index allows 0 to {self.max_edits} edits'))"""
         probes = (

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from almoner.functions.text import literal
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import lookup, measured, narrowed, tiled_join
+from almoner.operators.joins import lookup, measured, tiled_join
+from almoner.operators.key_buckets import KeyBuckets, Part
 from almoner.operators.merges import first_per_key
 from almoner.organizations.catalog import alias_owners, aliases_of
 
@@ -55,12 +56,21 @@ def nearest_organizations(near: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 class AliasMatcher:
-    """A catalog's aliases, indexed once for matching any number of sets of distinct targets."""
+    """A catalog's aliases, indexed once for matching any number of sets of distinct targets.
 
-    def __init__(self, catalog: DataFrame, budget: EditBudget = DEFAULT_BUDGET):
+    ``for_batches``, the index is also copied into buckets, of which few targets read few.
+    """
+
+    def __init__(
+        self, catalog: DataFrame, budget: EditBudget = DEFAULT_BUDGET, for_batches: bool = False
+    ):
         self._aliases = aliases_of(catalog)
         self._budget = budget
         self._index = EditIndex.build(self._aliases.select("alias_text"), budget.most)
+        self._by_text = KeyBuckets("alias_text", [Part(self._aliases)])
+        if for_batches:
+            self._index = self._index.bucketed()
+            self._by_text = KeyBuckets.of(self._aliases, "alias_text")
 
     def near_aliases(self, targets: DataFrame) -> DataFrame:
         """(target_key, alias_text, distance) for every alias within a target's budget."""
@@ -74,8 +84,7 @@ class AliasMatcher:
     def best(self, targets: DataFrame) -> DataFrame:
         """(target_key, org_id, distance) for the targets that are near any alias."""
         near = self.near_aliases(targets)
-        aliases = narrowed(self._aliases, "alias_text", near.select("alias_text"))
-        return nearest_organizations(near, aliases)
+        return nearest_organizations(near, self._by_text.narrowed(near.select("alias_text")))
 
     def contested(self, targets: DataFrame) -> DataFrame:
         """As ``best``, with the number of organizations that were ``contenders``.

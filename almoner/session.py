@@ -25,7 +25,7 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     """A session like the given one but for some settings, which no other job then sees."""
     session = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if session.conf.isModifiable(name):
+        if name in settings or session.conf.isModifiable(name):
             session.conf.set(name, value)
     return session
 

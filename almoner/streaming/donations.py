@@ -2,7 +2,7 @@
 
 "First" always means lowest id, so donations must arrive in id order from batch to batch. What a
 stream has to remember for ever, such as every hash, is keyed streaming state, and no watermark ever
-drops a late donation. Stored tables are narrowed to a batch's keys before they are joined.
+drops a late donation. Of a stored table, a batch reads only the buckets of its own keys.
 """
 
 from collections.abc import Container
@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from almoner.donations.facts import FACT_COLUMNS, with_fact_values
 from almoner.functions.time import day_of
 from almoner.operators.frames import concurrently, materialize, materialize_with, summarize
-from almoner.operators.joins import attach, lookup, measured, narrowed
+from almoner.operators.joins import attach, lookup, measured
+from almoner.operators.key_buckets import KeyBuckets
 from almoner.operators.merges import upsert_columns
 from almoner.operators.numbering import number_rows
 from almoner.organizations.catalog import alias_owners, aliases_of, catalog_rows, last_org_id
@@ -22,7 +23,9 @@ from almoner.organizations.matching import AliasMatcher
 from almoner.people.state import address_owners
 from almoner.sources.store import Store, Transaction
 from almoner.streaming.first_seen import rows_with_first, with_firsts
+from almoner.streaming.lookups import StoredLookup
 from almoner.streaming.sink import into_store, upsert
+from almoner.streaming.state import expect_disk_state
 
 _CONTENT = "struct(contact_id, created_at, target, currency, amount)"
 
@@ -67,6 +70,8 @@ def keep_target_map(donations: DataFrame, store: Store) -> DataStreamWriter:
     The state has each target's figures so far, and the times of its first and last batch, which
     are equal while it is new. Only new targets are looked up in the catalog.
     """
+    expect_disk_state(donations)
+    by_alias = StoredLookup("alias", "alias_text", aliases_of)
     targets = summarize(
         donations.where("target <> ''").selectExpr("*", "current_timestamp() AS batch_time"),
         ["lower(target) AS target_key"],
@@ -83,7 +88,7 @@ def keep_target_map(donations: DataFrame, store: Store) -> DataStreamWriter:
             lambda: last_org_id(catalog, tables.marks.get("last_org_id")),
         )
         new = touched.where("is_new")
-        aliases = narrowed(aliases_of(catalog), "alias_text", new.select("target_key"))
+        aliases = by_alias.narrowed(tables, "org_catalog", new.select("target_key"))
         owners = alias_owners(aliases).toDF("target_key", "live_id")
         new = materialize(attach(new, owners, "target_key"))
         unknown = new.where("live_id IS NULL")
@@ -109,19 +114,23 @@ class FactLinker:
     A target that is near no alias takes its organization from ``target_map``, if there is one.
     """
 
-    people: DataFrame
+    people: KeyBuckets
     matcher: AliasMatcher
-    target_map: DataFrame | None = None
+    target_map: KeyBuckets | None = None
 
     @classmethod
     def of(cls, donors: DataFrame, addresses: DataFrame, catalog: DataFrame) -> "FactLinker":
-        return cls(*concurrently(lambda: _people(donors, addresses), lambda: AliasMatcher(catalog)))
+        people, matcher = concurrently(
+            lambda: _people(donors, addresses), lambda: AliasMatcher(catalog, for_batches=True)
+        )
+        return cls(people, matcher)
 
     def with_people(self, donors: DataFrame, addresses: DataFrame) -> "FactLinker":
         return replace(self, people=_people(donors, addresses))
 
     def with_target_map(self, target_map: DataFrame) -> "FactLinker":
-        return replace(self, target_map=target_map)
+        mapped = KeyBuckets.of(target_map.select("target_key", "org_id"), "target_key")
+        return replace(self, target_map=mapped)
 
     def append_facts(self, donations: DataFrame, store: Store) -> DataStreamWriter:
         """Append to ``facts``, and put donations that cannot be resolved in ``parked``.
@@ -158,10 +167,10 @@ class FactLinker:
         targets = measured(keyed.select("target_key").distinct())
         found = self.matcher.best(targets).select("target_key", "org_id")
         if self.target_map is not None:
-            mapped = narrowed(self.target_map.select(found.columns), "target_key", targets)
+            mapped = self.target_map.narrowed(targets)
             found = found.union(attach(mapped, found, "target_key", "left_anti"))
         organizations = found.toDF("target_key", "organization_id")
-        people = narrowed(self.people, "contact_id", donations.select("contact_id"))
+        people = self.people.narrowed(donations.select("contact_id"))
         linked = lookup(keyed, people, "contact_id")
         linked = lookup(linked, organizations, "target_key", keys_like=keyed)
         reason = """CASE WHEN kept IS NULL THEN 'no_donor' WHEN person_id IS NULL THEN 'no_person'
@@ -170,9 +179,10 @@ class FactLinker:
         return with_fact_values(linked).selectExpr("*", reason)
 
 
-def _people(donors: DataFrame, addresses: DataFrame) -> DataFrame:
+def _people(donors: DataFrame, addresses: DataFrame) -> KeyBuckets:
     owners = lookup(donors.select("id", "email_key"), address_owners(addresses), "email_key")
-    return materialize(owners.selectExpr("id AS contact_id", "person_id", "true AS kept"))
+    people = materialize(owners.selectExpr("id AS contact_id", "person_id", "true AS kept"))
+    return KeyBuckets.of(people, "contact_id")
 
 
 def _route(tables: Transaction, judged: DataFrame, kept: list[str], append: Container[str]) -> None:

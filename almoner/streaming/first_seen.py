@@ -1,13 +1,13 @@
 """Remembering each key's first row for ever, in keyed streaming state.
 
-A batch reads and writes only the state of its own keys. For more keys than fit on the executors'
-heaps, run the stream with Spark's RocksDB state store.
+A batch reads and writes only the state of its own keys.
 """
 
 from pyspark.sql import DataFrame
 
 from almoner.operators.frames import materialize, summarize
 from almoner.operators.joins import lookup
+from almoner.streaming.state import expect_disk_state
 
 
 def with_firsts(stream: DataFrame, key: str, first: str) -> DataFrame:
@@ -15,6 +15,7 @@ def with_firsts(stream: DataFrame, key: str, first: str) -> DataFrame:
 
     Write it in update mode, and give each micro-batch to ``rows_with_first``.
     """
+    expect_disk_state(stream)
     firsts = summarize(stream.where(f"{key} IS NOT NULL"), [key], first=f"min({first})")
     return stream.unionByName(firsts, allowMissingColumns=True)
 

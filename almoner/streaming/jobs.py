@@ -21,6 +21,7 @@ from almoner.streaming import catch_up, donations, records
 from almoner.streaming.donations import FactLinker
 from almoner.streaming.replay import replay
 from almoner.streaming.sink import current
+from almoner.streaming.state import keyed_state_session
 
 # The totals' state is one row per day and currency whatever the volume, and every partition of it
 # costs files in every batch.
@@ -31,7 +32,7 @@ def stream_export_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stage each new person and their donations exactly once, and give every record's outcome."""
-    export = Tables(spark, data_dir)["donor_export"]
+    export = Tables(keyed_state_session(spark), data_dir)["donor_export"]
     stored = replay(export, "record_no", Store(spark, out_dir), records.ingest_export)
     counts = summarize(stored["donations"], ["record_no"], n="count(1)")
     staged = stored["person"].join(counts, "record_no", "left")
@@ -68,14 +69,14 @@ def stream_repeated_hashes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Accept the first donation with each hash, and show the later ones that were diverted."""
-    arriving = Tables(spark, data_dir)["staged_donations"]
+    arriving = Tables(keyed_state_session(spark), data_dir)["staged_donations"]
     stored = replay(arriving, "id", Store(spark, out_dir), donations.divert_repeated_hashes)
     return stored["diverted"].select("id", "md5_hash", "first_id", "same_content")
 
 
 def stream_target_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the target map current, creating an organization when an unknown target first comes."""
-    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    tables, store = Tables(keyed_state_session(spark), data_dir), Store(spark, out_dir)
     store.seed(org_catalog=tables["org_catalog"])
     stored = replay(tables["staged_donations"], "id", store, donations.keep_target_map)
     target_map = current(stored, "target_map", "target_key")

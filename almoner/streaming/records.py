@@ -4,6 +4,7 @@ Earlier records win, so each must arrive in the order of its number from batch t
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +15,8 @@ from almoner.export.records import declared_keys, parse_records
 from almoner.export.schema import DONATIONS, PERSON
 from almoner.functions.json_values import as_bigint
 from almoner.operators.frames import concurrently
-from almoner.operators.joins import attach, narrowed
+from almoner.operators.joins import attach
+from almoner.operators.key_buckets import KeyBuckets
 from almoner.organizations.catalog import last_org_id
 from almoner.organizations.keyword_rules import RULE_NAME, merge_keywords
 from almoner.people.registration import find_or_register
@@ -22,6 +24,7 @@ from almoner.people.state import CROSSWALK_COLUMNS, PeopleState
 from almoner.sources.store import Store, Transaction
 from almoner.staging.cleansing import kept_people
 from almoner.streaming.first_seen import rows_with_first, with_firsts
+from almoner.streaming.lookups import StoredLookup
 from almoner.streaming.sink import current, into_store, upsert
 
 
@@ -52,12 +55,17 @@ def ingest_export(export: DataFrame, store: Store) -> DataStreamWriter:
 
 def register_people(people: DataFrame, store: Store, blocklist: DataFrame) -> DataStreamWriter:
     """Map arriving donors in ``person_map``, adding to the stored registry and address book."""
+    by_email = StoredLookup("email", "lower(email)")
+    blocked_emails = KeyBuckets.of(blocklist, "lower(email)")
 
     def register(batch: DataFrame, tables: Transaction) -> None:
         last_id = tables.marks.get("last_person_id")
         state = PeopleState.start(tables["registry"], tables["addresses"], last_id)
         emails = batch.selectExpr("lower(email)")
-        book, blocked = (narrowed(t, "lower(email)", emails) for t in (state.addresses, blocklist))
+        book, blocked = concurrently(
+            lambda: by_email.narrowed(tables, "addresses", emails),
+            lambda: blocked_emails.narrowed(emails),
+        )
         changes = find_or_register(kept_people(batch, blocked), replace(state, addresses=book))
         links = changes.links.select(CROSSWALK_COLUMNS)
         tables.append(registry=changes.registered, addresses=changes.filed, person_map=links)
@@ -68,10 +76,12 @@ def register_people(people: DataFrame, store: Store, blocklist: DataFrame) -> Da
 
 def upsert_keywords(rules: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert arriving keyword rules into the stored ``org_catalog``, noting whom each reached."""
+    by_name = StoredLookup("name", "lower(name)")
 
     def update(batch: DataFrame, tables: Transaction) -> None:
         names = batch.selectExpr(f"lower({RULE_NAME})")
-        named = current(tables, "org_catalog", "id", lambda t: narrowed(t, "lower(name)", names))
+        read = partial(by_name.narrowed, tables, wanted=names)
+        named = current(tables, "org_catalog", "id", read)
         last_id = last_org_id(tables["org_catalog"], tables.marks.get("last_org_id"))
         merge = merge_keywords(named, batch, last_id)
         tables.marks["last_org_id"] = merge.last_id

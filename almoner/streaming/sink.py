@@ -59,17 +59,14 @@ def upsert(tables: Transaction, name: str, key: str, rows: DataFrame) -> None:
 
 
 def current(
-    tables: Snapshot,
-    name: str,
-    key: str,
-    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    tables: Snapshot, name: str, key: str, read: Callable[[str], DataFrame] | None = None
 ) -> DataFrame:
-    """A table with its changes applied. ``narrow`` may first cut both down to some keys."""
-    changes = f"{name}_changes"
+    """A table with its changes applied. ``read`` may give just some keys of each, by its name."""
+    read, changes = read or tables.__getitem__, f"{name}_changes"
     if changes not in tables:
-        return narrow(tables[name])
-    columns = tables[name].columns
-    revisions = narrow(tables[name].selectExpr("*", "0 AS revision").unionByName(tables[changes]))
+        return read(name)
+    rows = read(name)
+    columns, revisions = rows.columns, rows.selectExpr("*", "0 revision").unionByName(read(changes))
     latest = {c: f"max_by({c}, IF({c} IS NULL, NULL, revision))" for c in columns if c != key}
     return summarize(revisions, [key], **latest).select(columns)
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from almoner import cross_checks
-from almoner.operators import blocking, joins
+from almoner.operators import blocking, joins, key_buckets
 from almoner.session import temporarily
 from almoner.sources import raw_files
 from almoner.sources.tables import SCHEMAS
@@ -40,6 +40,7 @@ def as_if_large(spark):
         patch.setattr(joins, "ROWS_PER_SALT", 10)
         patch.setattr(joins, "ROWS_PER_TILE", 4)
         patch.setattr(blocking, "ENTRIES_PER_BLOCK", 6)
+        patch.setattr(key_buckets, "BYTES_PER_BUCKET", 1_000)
         patch.setattr(raw_files, "BYTES_PER_VOLUME", 20_000)
         yield
 

@@ -6,16 +6,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from almoner.cli import JOBS, run_job
+from almoner.operators import key_buckets
 from almoner.operators.frames import concurrently
 from almoner.session import own_session, temporarily
 from almoner.sources.store import Store
 from almoner.sources.tables import SCHEMAS
 from almoner.streaming import donations, records, sink
 from almoner.streaming.donations import FactLinker
+from almoner.streaming.lookups import StoredLookup
 from almoner.streaming.replay import replay
+from almoner.streaming.state import keyed_state_session
 from tests.support import assert_same_rows, by_sql, for_jobs, rows_moved, tuples, write_table
 
 STREAMS = [job for job in JOBS if job.startswith("stream_")]
+KEYED_STREAMS = ["stream_export_ingest", "stream_repeated_hashes", "stream_target_map"]
 
 
 def crashing_in_second_batch(after_commit):
@@ -32,10 +36,7 @@ def crashing_in_second_batch(after_commit):
     return mock.patch.object(Store, "_commit", crash)
 
 
-@pytest.mark.parametrize(
-    ("after_commit", "streams"),
-    [(True, STREAMS), (False, ["stream_repeated_hashes", "stream_target_map"])],
-)
+@pytest.mark.parametrize(("after_commit", "streams"), [(True, STREAMS), (False, KEYED_STREAMS)])
 def test_a_crash_around_a_commit_loses_and_repeats_nothing(
     spark, datasets, tmp_path, after_commit, streams
 ):
@@ -83,7 +84,7 @@ def test_a_batch_shuffles_and_writes_far_less_than_the_history(spark, frame, tmp
         inbox.mkdir(exist_ok=True)
         store.seed(**live)
         write_table(inbox / f"{numbers[0]}.parquet", SCHEMAS[table], map(rows[table], numbers))
-        stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
+        stream = keyed_state_session(spark).readStream.schema(SCHEMAS[table]).parquet(str(inbox))
         writer(stream, store).trigger(availableNow=True).start().awaitTermination()
 
     concurrently(*(partial(deliver, history, at, *stream) for at, stream in enumerate(streams)))
@@ -93,6 +94,85 @@ def test_a_batch_shuffles_and_writes_far_less_than_the_history(spark, frame, tmp
     assert moved["written"] < len(history) and moved["shuffled"] < len(history)
 
 
+def test_a_batch_reads_no_more_from_ten_times_the_history(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_buckets, "BYTES_PER_BUCKET", 12_000)
+
+    def rows_read(size):
+        # Made-up organizations with names too short for any edit, and made-up addresses.
+        catalog = frame(SCHEMAS["org_catalog"], [(n, f"{n:04}") for n in range(size)])
+        addresses = frame(SCHEMAS["addresses"], [(f"{n}@x.example", n) for n in range(size)])
+        linker = FactLinker.of(addresses.toDF("email_key", "id"), addresses, catalog)
+        register = partial(records.register_people, blocklist=catalog.selectExpr("name AS email"))
+        streams = [
+            ("staged_donations", donations.keep_target_map, "target_map", "org_id"),
+            ("staged_donations", linker.append_facts, "facts", "least(person_id, organization_id)"),
+            ("staged_people", register, "person_map", "person_id"),
+            ("org_rules", records.upsert_keywords, "reached_organizations", "id"),
+        ]
+
+        def prepare(table, writer, result, column):
+            inbox = tmp_path / f"{result} {size}"
+            inbox.mkdir()
+            store = Store(spark, f"{inbox} stored")
+            store.seed(org_catalog=catalog, addresses=addresses, registry=nobody)
+            stream = keyed_state_session(spark).readStream.schema(SCHEMAS[table])
+            query = writer(stream.parquet(str(inbox)), store).trigger(availableNow=True)
+
+            def deliver(n):
+                row = {"id": n, "rule_no": n, "contact_id": n, "email": f"{n}@X.example"}
+                row |= dict.fromkeys(["target", "remap_to", "keywords"], f"{n:04}")
+                write_table(inbox / f"{n}.parquet", SCHEMAS[table], [row])
+                query.start().awaitTermination()
+
+            def stored():
+                return sink.current(store.snapshot(), result, column).selectExpr(column)
+
+            return deliver, stored
+
+        prepared = concurrently(*(partial(prepare, *stream) for stream in streams))
+        concurrently(*(partial(deliver, 7) for deliver, _ in prepared))
+        with rows_moved(spark, tmp_path / f"log {size}") as moved:
+            concurrently(*(partial(deliver, 8) for deliver, _ in prepared))
+        assert [tuples(stored()) for _, stored in prepared] == [[(7,), (8,)]] * len(streams)
+        return moved["read"]
+
+    nobody = frame(SCHEMAS["registry"], [])
+    assert rows_read(10_000) < 1.5 * rows_read(1_000)
+
+
+def test_lookups_follow_appends_and_replacements_of_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_buckets, "BYTES_PER_BUCKET", 3_000)
+    store, wanted = Store(spark, tmp_path), spark.sql("SELECT explode(array(5L, 2500L, NULL))")
+
+    def found(change, start, end, keys=wanted):
+        with store.transaction() as tables:
+            getattr(tables, change)(numbers=spark.range(start, end, numPartitions=1))
+            rows = StoredLookup("id", "id").narrowed(tables, "numbers", keys)
+            return tuples(rows.where("id IN (5, 2500)")), rows.count()
+
+    assert found("replace", 0, 2000)[0] == [(5,)]
+    assert found("append", 5, 6)[0] == [(5,), (5,)]
+    rows, n_read = found("append", 2000, 4000)
+    assert rows == [(5,), (5,), (2500,)] and n_read < 2500
+    assert len(list(tmp_path.glob("data/*/numbers_by_id-*"))) == 2
+    assert found("replace", 1000, 3000)[0] == [(2500,)]
+    assert found("append", 0, 0, wanted.limit(0)) == ([], 0)
+
+
+@pytest.mark.parametrize("dataset", ["sample"])
+@for_jobs(*KEYED_STREAMS)
+def test_keyed_state_is_on_disk_and_checkpointed_as_a_changelog(run):
+    kinds = {path.suffix for path in run.out_dir.glob("checkpoints/*/state/*/*/*")}
+    assert ".changelog" in kinds and ".delta" not in kinds
+    assert "RocksDB" not in run.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_keyed_state_on_the_heap_is_warned_of(spark, tmp_path):
+    stream = spark.readStream.schema(SCHEMAS["staged_donations"]).parquet(str(tmp_path))
+    with pytest.warns(UserWarning, match="heap"):
+        donations.divert_repeated_hashes(stream, Store(spark, tmp_path))
+
+
 def test_a_long_stream_keeps_few_folders(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(sink, "FOLDERS_PER_TIER", 2)
 
