@@ -17,7 +17,14 @@ MEMBERSHIP = "membershipstatus" + GROUP_SEPARATOR
 
 
 def group_values(export: DataFrame) -> DataFrame:
-    """One cleaned cell per record, side table and column, without the membership flags.
+    """One cleaned cell per record, side table and column, without the membership flags."""
+    records = with_group_cells(object_records(spread(export, "record_no"), ANY_KEYS))
+    cells = records.selectExpr("record_no", "inline(cells)")
+    return cells.selectExpr("record_no", "table_name", "column_name", f"{as_text('value')} AS cell")
+
+
+def with_group_cells(records: DataFrame) -> DataFrame:
+    """Turn each ``record`` of any keys into ``cells`` with table_name, column_name and value.
 
     A group of nothing but JSON nulls is dropped unless it has a flag. Segments of a key after
     the second are ignored, and of keys that then name the same column the last one wins. All of
@@ -36,15 +43,14 @@ def group_values(export: DataFrame) -> DataFrame:
         filter(cells, (cell, at) -> array_position(names, names[at]) = at + 1))"""
     telling = f"filter(cells, cell -> cell.flag OR {is_given('cell.value')})"
     shown = "filter(cells, cell -> NOT cell.flag AND array_contains(kept, cell.table_name))"
+    others = records.drop("record").columns
     return (
-        object_records(spread(export, "record_no"), ANY_KEYS)
-        .selectExpr("record_no", f"transform({grouped}, entry -> {parts}) AS parts")
-        .selectExpr("record_no", f"transform(parts, part -> {cell}) AS cells")
+        records.selectExpr(*others, f"transform({grouped}, entry -> {parts}) AS parts")
+        .selectExpr(*others, f"transform(parts, part -> {cell}) AS cells")
         .selectExpr("*", f"{names} AS names")
-        .selectExpr("record_no", f"{winners} AS cells")
+        .selectExpr(*others, f"{winners} AS cells")
         .selectExpr("*", f"array_distinct({telling}.table_name) AS kept")
-        .selectExpr("record_no", f"inline({shown})")
-        .selectExpr("record_no", "table_name", "column_name", f"{as_text('value')} AS cell")
+        .selectExpr(*others, f"explode_outer(array({shown})) AS cells")
     )
 
 
