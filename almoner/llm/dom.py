@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from typing import NamedTuple
 
 # Words in class, id and role attributes that tell what an element is for, and the tags that do.
 CUES = {
@@ -20,6 +21,17 @@ CUES = {
 _CUE_OF_WORD = {word: 1 << n for n, words in enumerate(CUES.values()) for word in words.split()}
 _CONTENT = _CUE_OF_WORD["content"]
 
+# Words that only say where a part lies or how it is built. With any other word beside it, as in
+# "side-effects", a cue may be the subject of a text and is only a *hint*.
+QUALIFIERS = """site page global primary secondary top bottom left right inner outer inline sticky
+    mobile desktop has with is js wp area bar block box col column container item items link links
+    list panel section slot unit wrap wrapper button buttons reader user posts articles stories"""
+_QUALIFIERS = set(QUALIFIERS.split())
+# A name that begins so files an article under a subject.
+_TAXONOMIES = {"tag", "category", "topic"}
+# An id that repeats its heading is a hint too, unless no section of an article would be called so.
+_NEVER_SECTIONS = set("comment comments replies related advertisement newsletter sidebar".split())
+
 # The kinds of node, and the tags of each.
 KINDS = {
     "text": "#text",
@@ -61,6 +73,18 @@ _next_markup = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already name no character, and thousands are more than Python converts.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+class _Marks(NamedTuple):
+    """What an element's attributes say. The cues of its id depend on the heading that follows."""
+
+    cues: int = 0
+    hints: int = 0
+    id_cues: int = 0
+    id_words: tuple[str, ...] = ()
+    hidden: bool = False
 
 
 class Forest:
@@ -71,8 +95,8 @@ class Forest:
         self.parents: list[int] = []
         self.ends: list[int] = []
         self.texts: list[str] = []
-        # Each node's kind, cues, depth, and its own characters, characters in links and tags.
-        self.figures: list[tuple[int, int, int, int, int, int]] = []
+        # Each node's kind, cues, hints, depth, and its own characters, linked characters and tags.
+        self.figures: list[list[int]] = []
 
     def add_page(self, page: str) -> None:
         self.roots.append(len(self.parents))
@@ -86,6 +110,7 @@ class _PageReader:
         self.open_tags: Counter[str] = Counter()
         self.blocks: list[tuple[str, int]] = []
         self.pieces: list[str] = []
+        self.without_text: list[tuple[int, _Marks]] = []
         self.n_hiding = self.n_linked = self.n_tags = 0
 
     def read(self, page: str) -> None:
@@ -103,14 +128,15 @@ class _PageReader:
                 self._end(tag)
             elif tag not in _END_OF_RAW_TEXT:
                 self._start(tag, attributes)
-            elif not attributes.endswith("/"):
+            elif not _closes_itself(attributes):
                 at = _END_OF_RAW_TEXT[tag](page, at).start()
         self._text(page[at:])
         self._end("#root")
 
     def _text(self, text: str) -> None:
         if not self.n_hiding:
-            self.pieces.append(html.unescape(text))
+            shortened = _DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text
+            self.pieces.append(html.unescape(shortened))
             if self.open_tags.get("a"):
                 self.n_linked += len(text.strip())
 
@@ -122,30 +148,34 @@ class _PageReader:
             elif tag == "hr":
                 self._end_block_of_text()
             return
-        cues, hidden = _read_attributes(attributes) if attributes else (0, False)
+        marks = _read_attributes(attributes) if attributes else _Marks()
         is_block = tag in _KIND_OF_TAG
         if is_block:
             while (enclosing := self.blocks[-1][0]) == "p" or enclosing in _ENDS.get(tag, ()):
                 self._end(enclosing)
-            cues |= _CUE_OF_WORD.get(tag, 0)
-        elif attributes.endswith("/") and tag != "a":
+            if tag in _CUE_OF_WORD:
+                marks = marks._replace(cues=marks.cues | _CUE_OF_WORD[tag])
+        elif _closes_itself(attributes) and tag != "a":
             return
         else:
             if tag == "a":
                 self._end("a")
             # A marked span outside running text, such as an advert's, is judged by itself.
-            if cues & ~_CONTENT or "-" in tag:
+            if (marks.cues | marks.hints | marks.id_cues) & ~_CONTENT or "-" in tag:
                 is_block = self.blocks[-1][0] not in _RUNNING_TEXT and not self._within_text()
             self.n_tags += 1
-        self._push(tag, is_block, cues, hidden or tag in _UNSEEN)
+        self._push(tag, is_block, marks)
 
     def _within_text(self) -> bool:
         return any(not piece.isspace() for piece in self.pieces)
 
-    def _push(self, tag: str, is_block: bool, cues: int = 0, hides: bool = False) -> None:
+    def _push(self, tag: str, is_block: bool, marks: _Marks = _Marks()) -> None:
         if is_block:
             self._end_block_of_text()
-            self.blocks.append((tag, self._add_node(_KIND_OF_TAG.get(tag, len(KINDS) - 1), cues)))
+            self.blocks.append((tag, self._add_node(_KIND_OF_TAG.get(tag, len(KINDS) - 1), marks)))
+            if marks.id_cues:
+                self.without_text.append((self.blocks[-1][1], marks))
+        hides = marks.hidden or tag in _UNSEEN
         self.open.append((tag, is_block, hides))
         self.open_tags[tag] += 1
         self.n_hiding += hides
@@ -169,26 +199,52 @@ class _PageReader:
     def _end_block_of_text(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self._add_node(0, 0, text, min(self.n_linked, len(text)), self.n_tags)
+                self._add_node(0, _Marks(), text, min(self.n_linked, len(text)), self.n_tags)
+                self._hold_ids_against(text)
             self.pieces.clear()
         self.n_linked = self.n_tags = 0
 
-    def _add_node(self, kind: int, cues: int, text="", linked=0, tags=1) -> int:
+    def _hold_ids_against(self, first_text: str) -> None:
+        while self.without_text:
+            node, marks = self.without_text.pop()
+            if self.blocks[-1][0] in _HEADINGS and _words_of(first_text) == marks.id_words:
+                self.forest.figures[node][1:3] = marks.cues, marks.hints | marks.id_cues
+
+    def _add_node(self, kind: int, marks: _Marks, text="", linked=0, tags=1) -> int:
         forest, node = self.forest, len(self.forest.ends)
         forest.parents.append(self.blocks[-1][1] if self.blocks else node)
         forest.ends.append(node + 1)
         forest.texts.append(text)
-        forest.figures.append((kind, cues, len(self.blocks), len(text), linked, tags))
+        cues = marks.cues | marks.id_cues
+        forest.figures.append([kind, cues, marks.hints, len(self.blocks), len(text), linked, tags])
         return node
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The cues in an element's attributes, and whether they hide it."""
-    cues, hidden = 0, False
-    for name, *spellings in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(spellings)
-        if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in _NAME_WORD.findall(value):
-                cues |= _CUE_OF_WORD.get(word.lower(), 0)
-        hidden |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
-    return cues, hidden
+def _read_attributes(attributes: str) -> _Marks:
+    cues, hints, id_cues, id_words, hidden = _Marks()
+    for attribute, *spellings in _ATTRIBUTE.findall(attributes):
+        attribute, value = attribute.lower(), "".join(spellings)
+        names = value.split() if attribute in ("class", "role", "itemprop") else []
+        for words in map(_words_of, [value] if attribute in ("id", "aria-label") else names):
+            found = sum({_CUE_OF_WORD.get(word, 0) for word in words})
+            if not found or words[0] in _TAXONOMIES:
+                continue
+            cues |= found & _CONTENT
+            if not all(word in _CUE_OF_WORD or word in _QUALIFIERS for word in words):
+                hints |= found & ~_CONTENT
+            elif attribute == "id" and _NEVER_SECTIONS.isdisjoint(words):
+                id_cues, id_words = found & ~_CONTENT, words
+            else:
+                cues |= found
+        if attribute == "hidden" or attribute == "style" and _HIDING_STYLE.search(value):
+            hidden = True
+    return _Marks(cues, hints, id_cues, id_words, hidden)
+
+
+def _words_of(name: str) -> tuple[str, ...]:
+    return tuple(word.lower() for word in _NAME_WORD.findall(name))
+
+
+def _closes_itself(attributes: str) -> bool:
+    """A slash at the end of an unquoted value is part of that value."""
+    return attributes.endswith("/") and not any(a[3] for a in _ATTRIBUTE.findall(attributes)[-1:])

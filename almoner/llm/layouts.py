@@ -36,6 +36,7 @@ def compose_page(seed: str) -> tuple[str, str]:
 class _Composer:
     def __init__(self, seed: str):
         self.random = random.Random(seed)
+        self.namer = random.Random(f"names {seed}")
         self.naming = self.pick("tags", "classes", "mixed", "none")
         holders = ["article", "article", "main"] * (self.naming in ("tags", "mixed"))
         holders += [f'div class="{self.pick(*CUES["content"].split())}"'] * 2
@@ -72,6 +73,12 @@ class _Composer:
         tag = self.pick("p", "p", "div", "span")
         return f"<{tag}>{self.words(least, most)}</{tag}>"
 
+    def subject(self, share: float = 0.3) -> str:
+        """For some elements of the article, a name that happens to contain a cue of the frame."""
+        cue = self.namer.choice(" ".join(list(CUES.values())[1:]).split())
+        attribute = self.namer.choice(["id", "id", "class"])
+        return f' {attribute}="{cue}-matters"' * (self.namer.random() < share)
+
     def part(self, role: str, inner: str) -> str:
         naming = self.pick("tags", "classes") if self.naming == "mixed" else self.naming
         if naming == "none" or "<h1>" not in inner and self.chance(self.unnamed_share):
@@ -80,6 +87,8 @@ class _Composer:
             return f"<{_TAGS[role]}>{inner}</{_TAGS[role]}>"
         name = self.pick(*CUES[role].split())
         name = self.pick(name, name, f"site-{name}", f"{name}-content", f"main {name}")
+        if self.namer.random() < 0.2 and (role == "links" or not inner.startswith("<h")):
+            name += "-teal"
         tag = self.pick("div", "div", "div", "section", "aside" if role != "header" else "div")
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -138,7 +147,7 @@ class _Composer:
         least, most = (1 if self.is_marked else 12), self.longest_block
         kind = self.pick(*["plain"] * 12, "heading", "list", "quote", "table", "other", "frame")
         if kind == "heading":
-            return f"<h2>{self.said(1, 8)}</h2>"
+            return f"<h2{self.subject()}>{self.said(1, 8)}</h2>"
         if kind == "list":
             return f"<ul>{self.some(lambda: f'<li>{self.said(1, 20)}</li>', 2, 5)}</ul>"
         if kind == "quote":
@@ -166,15 +175,26 @@ class _Composer:
             first = f"<{tag}>{self.said(shortest, self.longest_block)}</{tag}>"
             return first + self.some(lambda: self.passage(tag), 0, self.pick(1, 4, 8, 20))
 
+        def headed_section() -> str:
+            around, level = self.pick("section", "section", "div"), self.pick("h2", "h2", "h3")
+            inner = f"<{level}>{self.said(1, 6)}</{level}>{section()}"
+            return f"<{around}{self.subject(0.5)}>{inner}</{around}>"
+
         if self.chance(0.08):
             body = self.said(30, 300)
+        elif self.holder != "div" and self.namer.random() < 0.25:
+            body = self.some(section, 0, 1) + self.some(headed_section, 1, 3)
         elif self.chance(0.15):
             body = self.some(lambda: f"<section>{section()}</section>", 2, 3)
         else:
             body = self.pick("{}", "{}", "<div>{}</div>").format(section())
         if self.naming != "none":
             body += self.frames(links=0.15, footer=0.1, comments=0.1)
-        return f"<{holder}>{title}{body}</{holder.split()[0]}>"
+        before = ""
+        if holder == "article" and heading == "h1" and self.namer.random() < 0.2:
+            before, title = title.replace("header>", "div>"), ""
+        named = holder + self.subject() * (holder == "article")
+        return f"{before}<{named}>{title}{body}</{holder.split()[0]}>"
 
     def page(self) -> str:
         if self.chance(0.04):

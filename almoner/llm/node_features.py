@@ -19,15 +19,27 @@ class _Nodes:
         self.roots = np.array(forest.roots)
         self.page = np.searchsorted(self.roots, self.own, "right") - 1
         self.root = self.roots[self.page]
-        self.kind, cues, self.depth, self.own_chars, linked, tags = np.array(forest.figures).T
+        figures = np.array(forest.figures).T
+        self.kind, cues, hints, self.depth, self.own_chars, linked, tags = figures
         self.is_a = {name: self.kind == kind for kind, name in enumerate(KINDS)}
-        self.cued = {name: cues >> bit & 1 > 0 for bit, name in enumerate(CUES)}
-        self.framing = cues >> 1 > 0
         self.chars, self.tags = self.below(self.own_chars), self.below(tags)
         self.own_prose = self.own_chars - linked
         self.prose = self.below(self.own_prose)
         self.link_density = 1 - _ratio(self.prose, self.chars)
         self.page_share = _ratio(self.prose, self.prose[self.root])
+        self.hinted = hints > 0
+        self.subject_like = self.hinted & (self.link_density < 0.5) & self.is_built_like_prose(cues)
+        cues = cues | hints * ~self.subject_like
+        self.cued = {name: cues >> bit & 1 > 0 for bit, name in enumerate(CUES)}
+        self.framing = cues >> 1 > 0
+
+    def is_built_like_prose(self, cues: np.ndarray) -> np.ndarray:
+        """Whether a node opens with a heading, or is an article, a quote or the content."""
+        texts = np.flatnonzero(self.is_a["text"])
+        first_text = np.r_[texts, 0][texts.searchsorted(self.own)]
+        headed = self.is_a["heading"][self.parent[first_text]] & (first_text < self.end)
+        is_content = (cues == 1) & (self.page_share > 0.5)
+        return headed | self.is_a["article"] | self.is_a["quote"] | is_content
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """Sums over each node's subtree, itself included."""
@@ -59,7 +71,8 @@ class _Nodes:
         """Tags, attribute tokens and depth, of the node and of what encloses it."""
         kinds, cues = self.is_a.values(), self.cued.values()
         inherited = [kind[self.parent] for kind in kinds] + [self.within(cue) for cue in cues]
-        return [*kinds, *cues, self.framing, self.depth, *inherited]
+        hints = [self.hinted, self.subject_like, self.within(self.subject_like)]
+        return [*kinds, *cues, self.framing, self.depth, *inherited, *hints]
 
     def densities(self) -> list[np.ndarray]:
         blocks = self.below(self.is_a["text"])

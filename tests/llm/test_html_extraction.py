@@ -8,13 +8,14 @@ from itertools import product
 import numpy as np
 import pytest
 
+from almoner.llm import jobs
 from almoner.llm.boosting import fit_trees
 from almoner.llm.dom import Forest
 from almoner.llm.html_extraction import decode, extract_main_text, fit_extractor, main_texts
 from almoner.llm.layouts import compose_page, layout_examples
 from almoner.llm.tables import SCHEMAS, read_table
 from tests.llm.support import LONG_TEXT, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_table
 
 TITLE, FIRST, SECOND, CHATTER = "A new bridge", prose(1, 70), prose(2, 45), prose(3, 90)
 BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
@@ -70,6 +71,8 @@ def blocks_of(page):
         ('<p title="a > b" hidden>no</p><P>1 < 2 <span style="display: none">no</span>', ["1 < 2"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ("<svg><path/><text>no</text></svg><select><option>no</select>yes<p class='cut", ["yes"]),
+        ('<script data-base=/js/>var secret=1;</script><script src="a?b=c"/>yes', ["yes"]),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"], id="long references"),
     ],
 )
 def test_markup_becomes_blocks_of_plain_text(page, blocks):
@@ -81,6 +84,35 @@ def test_handwritten_sites_give_their_article_alone(trees, site):
     assert main_texts([SITES[site]], trees)[0].split("\n\n") == [TITLE, FIRST, SECOND]
 
 
+def test_the_job_keeps_sections_whose_names_sound_like_frame(spark, tmp_path):
+    def article(attribute, heading, after=""):
+        section = f"<section {attribute}><h2>{heading}</h2><p>{SECOND}</p></section>"
+        page = f"<article><h1>{TITLE}</h1><p>{FIRST}</p>{section}{after}</article>"
+        return f"<nav>{LINKS}</nav>{page}", [TITLE, FIRST, heading, SECOND]
+
+    slugs = """side-effects related-work social-history cookie-recipes menu-design ad-hoc-networks
+        header-files comments-from-critics Navigation_at_sea searchAlgorithms discussion legal"""
+    pages = [article(f'id="{slug}"', re.sub("[-_]", " ", slug)) for slug in slugs.split()]
+    pages += [article(name, "History") for name in ('id="side-effects"', 'class="popular-culture"')]
+    frames = [
+        f'<section id="comments"><h2>Comments</h2><p>{CHATTER}</p></section>',
+        f'<div class="related-reading"><h2>Read on</h2>{LINKS}</div>',
+        '<div id="div-gpt-ad-17">Buy two and get a third one free</div>',
+    ]
+    pages += [article('id="history"', "History", after) for after in frames]
+    paragraphs, whole = f"<p>{FIRST}</p><p>{SECOND}</p>", [TITLE, FIRST, SECOND]
+    pages += [
+        (f'<h1>{TITLE}</h1><article class="post tag-social">{paragraphs}</article>', whole),
+        (f'<h1>{TITLE}</h1><article class="legal-affairs">{paragraphs}</article>', whole),
+        (f'<main><p>{FIRST}<h2 id="form">Form</h2><p>{SECOND}</main>', [FIRST, "Form", SECOND]),
+    ]
+    rows = [(number, None, page) for number, (page, _) in enumerate(pages)]
+    write_table(tmp_path / "pages.parquet", SCHEMAS["pages"], rows)
+    texts = ["\n\n".join(blocks) for _, blocks in pages]
+    expected = [(number, None, text, len(text)) for number, text in enumerate(texts)]
+    assert_same_rows(tuples(jobs.page_texts(spark, tmp_path)), expected)
+
+
 def test_layouts_not_seen_in_training_come_out_exactly(trees):
     pages, expected = zip(*(compose_page(f"held out {number}") for number in range(400)))
     assert np.mean(np.array(main_texts(pages, trees)) == np.array(expected)) >= 0.95
