@@ -27,15 +27,13 @@ from almoner.llm.tasks import (
     with_computed,
 )
 from almoner.llm.words import Words, code_points, letter_words
-from almoner.operators.frames import materialize, summarize
+from almoner.operators.frames import summarize
 
 UNDETERMINED = "und"
 
 LONGEST_NGRAM = 4
 BUCKET_BITS = 16
 N_BUCKETS = 1 << BUCKET_BITS
-# The model is collected and broadcast. It takes 256 KB per language.
-MAX_LANGUAGES = 400
 
 # The share of a language's probability that is spread evenly over all n-grams.
 SMOOTHING = 0.02
@@ -50,15 +48,33 @@ PREDICTION = "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang: STRIN
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of hashed n-grams: a column per language, and a last one for none."""
+    """Log-probabilities of hashed n-grams, relative to the even distribution.
+
+    Only the buckets that a language has are stored: those of bucket b lie from ``starts[b]`` to
+    ``starts[b + 1]`` in ``holders`` and ``values``. A language takes 512 KB at most.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
+    values: np.ndarray
+
+    def log_probabilities(self, buckets: np.ndarray) -> np.ndarray:
+        """Some buckets by components: the languages, and a last one for none."""
+        rows = np.zeros((len(buckets), len(self.languages) + 1), np.float32)
+        rows[buckets < N_BUCKETS, :-1] = np.log(SMOOTHING)
+        sizes = self.starts[buckets + 1] - self.starts[buckets]
+        entries = np.repeat(self.starts[buckets + 1] - np.cumsum(sizes), sizes)
+        entries += np.arange(len(entries))
+        rows[np.arange(len(buckets)).repeat(sizes), self.holders[entries]] = self.values[entries]
+        return rows
 
     def likelihoods(self, words: Words) -> np.ndarray:
         """Components by distinct words, each word scaled so that its likeliest component has 1."""
         buckets, starts = _ngram_buckets(words)
-        by_position = sum(self.log_probabilities.take(order, axis=0) for order in buckets)
+        is_used = np.bincount(np.concatenate(buckets)) > 0
+        rows, places = self.log_probabilities(np.flatnonzero(is_used)), np.cumsum(is_used) - 1
+        by_position = sum(rows.take(places.take(order), axis=0) for order in buckets)
         # Every character is counted once per n-gram length.
         by_word = np.add.reduceat(by_position, starts).T / LONGEST_NGRAM
         return np.exp(np.maximum(by_word - by_word.max(axis=0), -MOST_PER_WORD))
@@ -67,7 +83,10 @@ class LanguageModel:
 def fit_languages(
     documents: DataFrame, text_column: str = "text", lang_column: str = "lang"
 ) -> LanguageModel:
-    """Count the n-grams of all texts that have a language. Texts without letters teach nothing."""
+    """Count the n-grams of all texts that have a language, of which there may be any number.
+
+    Texts without letters teach nothing. The model's size does not depend on the number of texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(N_BUCKETS, np.int64))
@@ -85,19 +104,19 @@ def fit_languages(
         text_of(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang")
     ).where("lang IS NOT NULL")
     counted = labelled.mapInArrow(count, "lang STRING, bucket BIGINT, n BIGINT")
-    counted = materialize(summarize(counted, ["lang", "bucket"], n="sum(n)"))
-    names = counted.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_column} has more than {MAX_LANGUAGES} values")
-    languages = sorted(row.lang for row in names)
-    counts = np.zeros((N_BUCKETS, len(languages)))
-    if languages:
-        table = counted.toArrow()
-        columns = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
-        counts[table["bucket"].to_numpy(), columns] = table["n"].to_numpy()
-    # Relative to the even distribution, so the last column and the row for no n-gram are zero.
-    ratios = (1 - SMOOTHING) * N_BUCKETS * counts / counts.sum(axis=0) + SMOOTHING
-    return LanguageModel(languages, np.pad(np.log(ratios).astype(np.float32), (0, 1)))
+    counted = summarize(counted, ["lang", "bucket"], n="sum(n)")
+    ratio = f"{(1 - SMOOTHING) * N_BUCKETS}D * entry.n / total + {SMOOTHING}D"
+    table = (
+        summarize(counted, ["lang"], total="sum(n)", entries="collect_list((int(bucket) b, n))")
+        .selectExpr("lang", "entries.b", f"transform(entries, entry -> float(ln({ratio}))) value")
+        .toArrow()
+        .sort_by("lang")
+    )
+    buckets, values = (pc.list_flatten(table[name]).to_numpy() for name in ("b", "value"))
+    holders = pc.list_parent_indices(table["b"]).to_numpy().astype(np.int32)
+    order = np.argsort(buckets, kind="stable")
+    starts = buckets[order].searchsorted(np.arange(N_BUCKETS + 2))
+    return LanguageModel(table["lang"].to_pylist(), starts, holders[order], values[order])
 
 
 def identify_languages(

@@ -1,10 +1,13 @@
 import zlib
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from almoner.llm import jobs
+from almoner.llm import jobs, language_id
 from almoner.llm.language_id import fit_languages, identify_languages, keep_known_languages
+from almoner.llm.words import letter_words
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, read_rows
 from tests.support import tuples, write_table
 
@@ -47,6 +50,38 @@ def test_a_mixed_text_gets_its_proportions_and_a_stray_word_no_language(frame, m
     assert foreign[1] in model.languages and foreign[2] < 0.1 and foreign[3][0]["lang"] == "und"
 
 
+def test_the_selected_set_is_the_best_of_all_sets(frame, model):
+    def best_set(text):
+        words = letter_words(pa.array([text]))
+        likelihoods = model.likelihoods(words)[:, words.codes].astype(float)
+
+        def penalised(members):
+            shares = np.array(members) / sum(members)
+            for _ in range(100):
+                shares = shares * (likelihoods / (shares @ likelihoods)).mean(axis=1)
+            penalty = language_id.PENALTY + np.log(len(words.codes)) / 2
+            return np.log(shares @ likelihoods).sum() - penalty * sum(members)
+
+        members = max(filter(any, product([0, 1], repeat=4)), key=penalised)
+        return sorted(np.compress(members, [*model.languages, "und"]))
+
+    mixes = product([0, 1, 3, 13], repeat=3)
+    parts = ([s.split()[:n] for s, n in zip(SENTENCES.values(), mix)] for mix in mixes if 13 in mix)
+    texts = [" ".join(sum(words, [])) for words in parts]
+    found = identify_languages(frame("text STRING", zip(texts)), model)
+    expected = sorted((text, best_set(text)) for text in texts)
+    assert tuples(found, "text", "sort_array(languages.lang)") == expected
+
+
+def test_hundreds_of_languages_make_a_small_model(frame):
+    # Made-up languages, each written in five ideographs of its own.
+    words = ("".join(chr(0x4E00 + 5 * n + at) for at in range(5)) for n in range(450))
+    rows = frame("text STRING, lang STRING", [(f"{w} {w[::-1]}", f"in {w}") for w in words])
+    model = fit_languages(rows)
+    assert len(model.languages) == 450 and model.values.nbytes < 1 << 20
+    assert identify_languages(rows, model).where("lang_pred <> lang").isEmpty()
+
+
 def test_the_end_of_a_very_long_text_counts(frame, model):
     text = f"{SENTENCES['en']} " * 20_000 + f"{SENTENCES['de']} " * 30_000
     assert tuples(identify_languages(frame("text STRING", [(text,)]), model), "lang_pred") == [
