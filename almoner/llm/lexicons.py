@@ -4,6 +4,7 @@ A term is a word in lower case, or a stem such as "idiot*", which matches the lo
 begin with it. Stems carry over to the inflections that a small sample never shows.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.tasks import Columns, lists_of, with_computed
-from almoner.llm.words import Bags, Words, letter_words
-from almoner.operators.frames import materialize_with, summarize
+from almoner.llm.words import SCRAMBLE, Bags, Words, letter_words, shingle_sets
+from almoner.operators.frames import materialize, materialize_with, summarize
+from almoner.operators.joins import mark_present
 
 STEM_LENGTHS = range(3, 10)
 # A stem is learned only from several words. "scum" alone says nothing about "sculpture".
@@ -23,8 +25,6 @@ MAX_SHARE_OF_ONE_WORD = 0.8
 # A candidate has this share of its uses in positive texts, and this log-likelihood ratio.
 MIN_PRECISION = 0.75
 MIN_EVIDENCE = 7.0
-MAX_CANDIDATES = 5_000
-MAX_TERMS = 500
 
 # A positive text with this many hits is explained, and speaks for no further term.
 HITS_TO_EXPLAIN = 2
@@ -50,7 +50,7 @@ def as_lists(bags: Bags, n_texts: int) -> Columns:
     return [lists_of(values.astype(np.int32), lengths) for values in (bags.item, bags.times)]
 
 
-def _from_lists(items: pa.ChunkedArray, times: pa.ChunkedArray) -> Bags:
+def from_lists(items: pa.ChunkedArray, times: pa.ChunkedArray) -> Bags:
     lengths = pc.list_value_length(items).to_numpy()
     values = (pc.list_flatten(column).to_numpy() for column in (items, times))
     return Bags(np.repeat(np.arange(len(lengths)), lengths), *values)
@@ -61,46 +61,73 @@ def learn_terms(examples: DataFrame) -> list[str]:
 
     ``examples`` is a stored, bounded sample with ``text`` and a ``label`` from 0 to 1. Candidates
     are taken in order of evidence, each only if it helps to explain two more positive texts. That
-    leaves out the words that merely keep company with the telling ones.
+    leaves out the words that merely keep company with the telling ones. Evidence alone decides how
+    many terms there are.
     """
     candidates = _candidates(examples)
     if not candidates:
         return []
+    # A stem sorts right before the terms that it covers.
+    spellings = sorted(candidates)
 
     def hits(texts: pa.Array) -> Columns:
-        return as_lists(count_terms(letter_words(texts), candidates), len(texts))
+        return as_lists(count_terms(letter_words(texts), spellings), len(texts))
 
     schema = "terms ARRAY<INT>, times ARRAY<INT>"
     positives = with_computed(examples.where("label > 0.5"), F.col("text"), schema, hits)
     positives = positives.select("terms", "times").toArrow()
-    bags = _from_lists(*positives.columns)
-    explained, unclaimed = np.zeros(len(positives)), np.ones(len(candidates), bool)
-    spellings, learned = np.array(candidates), []
+    bags = from_lists(*positives.columns)
+    by_term = np.argsort(bags.item, kind="stable")
+    starts = bags.item[by_term].searchsorted(np.arange(len(spellings) + 1))
+    explained, unclaimed, learned = np.zeros(len(positives)), np.ones(len(by_term), bool), []
     for term in candidates:
-        covered = np.char.startswith(spellings, term[:-1]) & (spellings != term[:-1])
-        covered = (covered if term.endswith("*") else spellings == term) & unclaimed
-        entries = covered[bags.item]
-        gained = np.bincount(bags.text[entries], bags.times[entries], len(positives))
-        if np.count_nonzero(gained[explained < HITS_TO_EXPLAIN]) >= 2:
+        first = bisect_left(spellings, term)
+        last = bisect_left(spellings, term[:-1] + chr(0x10FFFF)) if term[-1] == "*" else first + 1
+        entries = by_term[starts[first] : starts[last]]
+        entries = entries[unclaimed[entries]]
+        if np.count_nonzero(explained[np.unique(bags.text[entries])] < HITS_TO_EXPLAIN) >= 2:
             learned.append(term)
-            explained += gained
-            unclaimed &= ~covered
-    return learned[:MAX_TERMS]
+            np.add.at(explained, bags.text[entries], bags.times[entries])
+            unclaimed[entries] = False
+    return learned
 
 
-def _candidates(examples: DataFrame) -> list[str]:
-    def distinct_words(texts: pa.Array) -> Columns:
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """Per word: its independent ``uses``, and how many of them are ``positive``.
+
+    A text uses a word once. Near copies would make all their words look telling, so a use is not
+    independent if a text with the same lowest shingle and verdict has it between the same words.
+    """
+
+    def lowest_shingle(texts: pa.Array) -> Columns:
+        return [[shingles[:1].sum() for shingles in shingle_sets(texts, 3)]]
+
+    def first_uses(texts: pa.Array) -> Columns:
         words = letter_words(texts)
-        bags = words.bags()
-        lengths = np.bincount(bags.text, minlength=len(texts))
-        return [lists_of(words.vocabulary.take(bags.item), lengths)]
-
-    used = with_computed(examples, F.col("text"), "words ARRAY<STRING>", distinct_words)
-    used = used.selectExpr("label", "explode_outer(words) AS word").dropna()
-    words, total = materialize_with(
-        summarize(used, ["word"], positive="sum(label)", uses="count(1)"),
-        share="try_divide(sum(positive), sum(uses))",
-    )
+        hashes, text = words.hashes()[words.codes], words.texts()
+        before = np.roll(hashes, 1) * (np.diff(text, prepend=-1) == 0)
+        after = np.roll(hashes, -1) * (np.diff(text, append=-1) == 0)
+        _, firsts = np.unique(text << 32 | words.codes, return_index=True)
+        lengths = np.bincount(text[firsts], minlength=len(texts))
+        around = (before * SCRAMBLE + after).view(np.int64)[firsts]
+        spelled = words.vocabulary.take(words.codes[firsts])
+        return lists_of(spelled, lengths), lists_of(around, lengths)
+
+    texts = materialize(with_computed(examples, F.col("text"), "kin BIGINT", lowest_shingle))
+    shared = summarize(texts, ["kin"], n="count(1)").where("n > 1").select("kin")
+    texts = mark_present(texts, "kin", materialize(shared), "has_kin")
+    schema = "word ARRAY<STRING>, around ARRAY<BIGINT>"
+    used = with_computed(texts, F.col("text"), schema, first_uses)
+    used = used.selectExpr("label", "kin", "has_kin", "inline_outer(arrays_zip(word, around))")
+    setting = "IF(has_kin, xxhash64(kin, around, label > 0.5), NULL) AS setting"
+    settings = summarize(used.dropna(), ["word", setting], label="avg(label)", n="count(1)")
+    uses = "IF(setting IS NULL, n, 1)"
+    return summarize(settings, ["word"], positive=f"sum(label * {uses})", uses=f"sum({uses})")
+
+
+def _candidates(examples: DataFrame) -> list[str]:
+    share = "try_divide(sum(positive), sum(uses))"
+    words, total = materialize_with(_word_uses(examples), share=share)
     if not 0 < (total["share"] or 0) < 1:
         return []
     stems = (f"IF(length(word) > {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
@@ -113,4 +140,4 @@ def _candidates(examples: DataFrame) -> list[str]:
     evidence = F.round(F.col("uses") * surprise, 4)
     telling = terms.where((share >= max(MIN_PRECISION, base)) & (evidence >= MIN_EVIDENCE))
     strongest = telling.orderBy(evidence.desc(), F.length("term").desc(), "term")
-    return [row.term for row in strongest.limit(MAX_CANDIDATES).collect()]
+    return [row.term for row in strongest.select("term").collect()]

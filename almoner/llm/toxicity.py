@@ -9,6 +9,7 @@
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.label_model import LabelModel, fit_label_model
-from almoner.llm.lexicons import as_lists, count_terms, learn_terms
+from almoner.llm.lexicons import as_lists, count_terms, from_lists, learn_terms
 from almoner.llm.sampling import bounded_sample
 from almoner.llm.tasks import Columns, lists_of, text_of, with_computed
-from almoner.llm.words import Bags, letter_words, shingle_sets
+from almoner.llm.words import Bags, letter_words
 from almoner.operators.frames import materialize, spread, summarize
 from almoner.sources.folders import scratch_scope
 
@@ -135,7 +136,7 @@ def fit_toxicity(
     """Train on a corpus and on 0 or 1 labels for any part of it, even none.
 
     Lexicons and the classifier are each fitted on a repeatable sample of ``max_examples``
-    documents, in which near copies count once. The label model counts the votes on all documents.
+    documents, all of which count. The label model counts the votes on all documents.
     Null labels and labels without id are ignored, and of conflicting labels 1 wins.
     """
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
@@ -143,14 +144,16 @@ def fit_toxicity(
     with scratch_scope(documents.sparkSession):
         given = summarize(given.where("label IN (0, 1)"), ["id"], label="max(label)")
         known = _first(given.join(texts.select("id").distinct(), "id"), max_examples)
-        voters = Voters.with_learned(learn_terms(_examples(texts, known)))
-        label_model = _fit_to_votes(texts.join(known, "id", "left"), voters)
+        drawn = _first(texts.select("id").dropna().distinct(), max_examples)
+        chosen = known.unionByName(drawn.withColumn("drawn", F.lit(True)), allowMissingColumns=True)
+        sample = materialize(spread(texts.join(F.broadcast(chosen), "id"), "id"))
+        voters = Voters.with_learned(learn_terms(sample.where("drawn IS NULL").drop("drawn")))
+        label_model = _fit_to_votes(texts.join(F.broadcast(known), "id", "left"), voters)
 
         def posterior(values: pa.Array) -> Columns:
             return [label_model.posterior(voters.vote(values)).round(6)]
 
-        drawn = _first(texts.select("id").dropna().distinct(), max_examples)
-        taught = with_computed(_examples(texts, drawn), F.col("text"), "label DOUBLE", posterior)
+        taught = with_computed(sample.where("drawn"), F.col("text"), "label DOUBLE", posterior)
         taught = materialize(taught)
         terms = list(dict.fromkeys(voters.terms + learn_terms(taught)))
         weights = _fit_classifier(taught, terms)
@@ -180,19 +183,7 @@ def drop_toxic(
 
 def _first(ids: DataFrame, count: int) -> DataFrame:
     """A repeatable sample of narrow rows, which its bound allows to broadcast."""
-    return F.broadcast(materialize(bounded_sample(ids, count, "id")))
-
-
-def _examples(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of some ids, one of those that agree in their two lowest shingle hashes."""
-
-    def lowest(values: pa.Array) -> Columns:
-        return [[tokens[:2] for tokens in shingle_sets(values, 3)]]
-
-    keyed = with_computed(texts.join(ids, "id"), F.col("text"), "lowest ARRAY<BIGINT>", lowest)
-    keys = ["lowest", *ids.drop("id").columns]
-    once = summarize(keyed, keys, first="min(struct(id, text))").select(*keys[1:], "first.*")
-    return materialize(spread(once, "id"))
+    return materialize(bounded_sample(ids, count, "id"))
 
 
 def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
@@ -218,25 +209,44 @@ def _fit_classifier(examples: DataFrame, terms: list[str]) -> np.ndarray:
     rows = with_computed(examples, F.col("text"), schema, partial(_features, terms))
     # Most texts show nothing at all, so equal rows are merged before they are collected.
     rows = summarize(rows, ["terms", "totals"], n="count(1)", toxic="sum(label)").toArrow()
-    nothing = np.r_[np.zeros(len(terms)), Evidence.of(pa.array([""]), terms).totals()[0]]
+    nothing = Evidence.of(pa.array([""]), terms).totals()
     # One more clean row that shows nothing settles the case of no examples.
-    matrix = np.tile(nothing.astype(np.float32), (len(rows) + 1, 1))
-    for features, row in zip(matrix, rows.to_pylist()):
-        features[row["terms"]], features[len(terms) :] = 1, row["totals"]
+    totals = np.r_[pc.list_flatten(rows["totals"]).to_numpy().reshape(-1, nothing.size), nothing]
     counts, toxic = np.r_[rows["n"].to_numpy(), 1], np.r_[rows["toxic"].to_numpy(), 0]
-    penalties = np.full(len(nothing), TOTAL_PENALTY)
+    text, term, _ = from_lists(rows["terms"], rows["terms"])
+
+    def by_row(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(text, weights[term], len(totals)) + totals @ weights[len(terms) :]
+
+    def by_feature(values: np.ndarray) -> np.ndarray:
+        return np.r_[np.bincount(term, values[text], len(terms)), values @ totals]
+
+    penalties = np.full(len(terms) + nothing.size, TOTAL_PENALTY)
     penalties[: len(terms)], penalties[len(terms)] = TERM_PENALTY, 0.01
-    weights = np.zeros(len(nothing))
+    weights = np.zeros(len(penalties))
     for _ in range(100):
-        chance = _logistic(matrix @ weights)
-        gradient = (toxic - counts * chance) @ matrix - penalties * weights
-        curvature = (matrix.T * (counts * chance * (1 - chance))) @ matrix + np.diag(penalties)
-        step = np.linalg.solve(curvature, gradient)
-        weights += step / max(1, np.abs(matrix @ step).max() / 4)
+        chance = _logistic(by_row(weights))
+        gradient = by_feature(toxic - counts * chance) - penalties * weights
+        variance = counts * chance * (1 - chance)
+        step = _solve(lambda way: by_feature(variance * by_row(way)) + penalties * way, gradient)
+        weights += step / max(1, np.abs(by_row(step)).max() / 4)
         if np.abs(step).max() < 1e-8:
             break
     return weights.round(6)
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, for a positive definite matrix that is known only by its products."""
+    solution, residual, way = np.zeros(len(target)), target, target
+    for _ in range(10 * len(target)):
+        if (size := residual @ residual) <= 1e-16 * (target @ target):
+            break
+        product = times(way)
+        length = size / (way @ product)
+        solution, residual = solution + length * way, residual - length * product
+        way = residual + residual @ residual / size * way
+    return solution
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

@@ -1,16 +1,17 @@
 """The abusive sentences here are made up for the tests."""
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from almoner.llm import jobs
+from almoner.llm import jobs, toxicity
 from almoner.llm.label_model import fit_label_model
 from almoner.llm.lexicons import count_terms, learn_terms
 from almoner.llm.tables import SCHEMAS
-from almoner.llm.toxicity import fit_toxicity, score_toxicity
+from almoner.llm.toxicity import TERM_PENALTY, Evidence, fit_toxicity, score_toxicity
 from almoner.llm.words import letter_words
 from almoner.operators.frames import concurrently
 from tests.llm.support import DOCUMENTS, LONG_TEXT, ODD_DOCUMENTS, prose, read_rows
@@ -47,6 +48,40 @@ def test_a_stem_is_learned_from_several_words_but_not_from_one(frame):
     assert sorted(learn_terms(frame("text STRING, label DOUBLE", rows))) == ["gröb*", "scum"]
 
 
+def test_every_telling_word_is_learned_however_many_there_are(frame):
+    abuse = ["".join(letters) for letters in product("qwxzjvfgpc", repeat=3)][:750]
+    texts = [f"{prose(n, 12)} {abuse[n % 750]}" for n in range(6000)]
+    texts += [prose(n, 40) for n in range(6000, 12_000)]
+    labels = frame(SCHEMAS["labels"], [(n, 1, int(n < 6000)) for n in range(len(texts))])
+    model = fit_toxicity(frame(DOCUMENTS, enumerate(texts)), labels)
+    assert set(abuse) <= set(model.terms)
+    unseen = [prose(-n - 20_000, 12) for n in range(750)]
+    assert model.scores(pa.array(map("{} {}".format, abuse, unseen))).min() > 0.5
+    assert model.scores(pa.array(unseen)).max() < 0.3
+
+
+def test_copies_teach_nothing_but_texts_that_share_a_passage_teach_their_own_words(frame):
+    rows = [(f"{prose(0, 200)} {prose(n, 1)} scum {prose(-n - 9, 1)}", 1.0) for n in range(30)]
+    rows += [(f"{prose(1, 50)} harmless", 1.0)] * 30 + [(prose(0, 200), 0.0)]
+    rows += [(prose(n, 40), 0.0) for n in range(30, 300)]
+    assert learn_terms(frame("text STRING, label DOUBLE", rows)) == ["scum"]
+
+
+def test_the_classifier_is_the_optimum_of_the_dense_logistic_loss(frame):
+    invent, terms = np.random.default_rng(0), ["one", "two", "three", "four"]
+    texts = [" ".join(invent.choice([*terms, *"abcdefgh"], 4)) for _ in range(300)]
+    labels = invent.random(300) ** np.array([1 if "two" in text else 5 for text in texts])
+    examples = frame("text STRING, label DOUBLE", zip(texts, labels))
+    weights = toxicity._fit_classifier(examples, terms)
+    # The fit always includes one clean text that shows nothing.
+    texts, labels = [*texts, ""], np.r_[labels, 0]
+    present = [[term in text.split() for term in terms] for text in texts]
+    matrix = np.hstack([present, Evidence.of(pa.array(texts), terms).totals()])
+    penalties = [*[TERM_PENALTY] * 4, 0.01, *[toxicity.TOTAL_PENALTY] * (len(weights) - 5)]
+    slope = (labels - 1 / (1 + np.exp(-matrix @ weights))) @ matrix - penalties * weights
+    assert np.abs(slope).max() < 1e-3 and weights[1] > 1
+
+
 def test_held_out_documents_are_judged_well_and_their_labels_change_no_score(
     spark, sample, tmp_path
 ):
