@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm.links import distinct_nodes
 from almoner.llm.tasks import spare_name, text_of
-from almoner.operators.frames import distilled, materialize, summarize
+from almoner.operators.frames import distilled, materialize, summarize, union_all
 from almoner.operators.graphs import connected_components
 from almoner.operators.joins import attach, lookup, tiled_join
 
@@ -32,6 +32,12 @@ FILLERS = """and or but of to in on at by for from with as that this it not
     et ou de à au en dans sur pour par avec que qui pas
     y o del al con por para se su no""".split()
 
+# Words farther than this from every anchor, as in other languages, start chains of their own. Of
+# those, the ones that hash lowest are signatures: one in STRAYS_PER_SIGNATURE, or LEAST_STRAYS.
+ANCHOR_REACH = 6
+STRAYS_PER_SIGNATURE = 8
+LEAST_STRAYS = 16
+
 
 @dataclass(frozen=True)
 class Spots:
@@ -45,8 +51,8 @@ class Spots:
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures of a text that is not null.
 
-        In a text without anchors every word starts a chain. A text without words has one
-        signature, of itself. A chain that meets the end of the text is shorter.
+        No long stretch goes unsigned, whether or not the text has anchors elsewhere. A text without
+        words has one signature, of itself. A chain that meets the end of the text is shorter.
         """
         links = [self.distance * (link + 1) - 1 for link in range(self.chain_length)]
         common = [*self.anchors, *self.fillers]
@@ -54,9 +60,7 @@ class Spots:
         def chain(anchor: Column, words: Column, start: Column) -> Column:
             return F.xxhash64(anchor, *(F.get(words, start + link) for link in links))
 
-        def of_words(words: Column) -> Column:
-            places = F.array_compact(F.transform(words, lambda w, at: F.when(w.isin(common), at)))
-
+        def at_places(words: Column, places: Column) -> Column:
             def spotted(content: Column) -> Column:
                 # The n-th common word, at place p, is followed by content word number p - n.
                 def at_place(p: Column, n: Column) -> Column:
@@ -65,9 +69,14 @@ class Spots:
                 return F.array_compact(F.transform(places, at_place))
 
             anchored = _let(F.filter(words, lambda word: ~word.isin(common)), spotted)
-            unanchored = F.transform(words, lambda word, at: chain(word, words, at + 1))
-            fallback = F.when(F.size(words) > 0, unanchored).otherwise(F.array(F.xxhash64(text)))
-            return _let(anchored, lambda some: F.when(F.size(some) > 0, some).otherwise(fallback))
+            unreached = _unreached(F.filter(places, lambda p: words[p].isin(*self.anchors)), words)
+            strays = F.transform(unreached, lambda at: chain(words[at], words, at + 1))
+            signed = F.concat(anchored, _let(F.sort_array(F.array_distinct(strays)), _lowest))
+            return F.when(F.size(words) > 0, signed).otherwise(F.array(F.xxhash64(text)))
+
+        def of_words(words: Column) -> Column:
+            places = F.array_compact(F.transform(words, lambda w, at: F.when(w.isin(common), at)))
+            return _let(places, lambda found: at_places(words, found))
 
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         return F.sort_array(F.array_distinct(_let(words, of_words)))
@@ -110,6 +119,16 @@ def likeness(one: Column, other: Column, threshold: float = 0.0) -> Column:
     return F.when(F.least(*sizes) / F.greatest(*sizes) >= threshold, jaccard).otherwise(0.0)
 
 
+def with_likeness_to(signed: DataFrame, text_column: str, spots: Spots = Spots()) -> DataFrame:
+    """Add ``<column>_fingerprint``, and ``near_<column>``: its likeness to ``signatures``."""
+    other = spare_name()
+    added = {
+        f"{text_column}_fingerprint": fingerprint(F.col(other)),
+        f"near_{text_column}": likeness(F.col("signatures"), F.col(other)),
+    }
+    return with_signatures(signed, spots, text_column, other).withColumns(added).drop(other)
+
+
 def match_signatures(
     documents: DataFrame,
     threshold: float = 0.8,
@@ -121,12 +140,14 @@ def match_signatures(
 
     Returns, per input row, its integer id, ``n_signatures`` and ``component_id``, the least id that
     links lead to. Texts count as in ``with_signatures``, so all empty ones are copies. A row
-    without id links with nothing and has a null ``component_id``. Other columns are ignored.
+    without id links with nothing and has a null ``component_id``. Repeated rows are copies like
+    any other. Other columns are ignored, and an empty table gives an empty result.
 
     Sets meet in lists by length partition and signature, which each enters only with its rarest
     signatures. A list's sets are first compared with its head. Only those that this leaves
     in different components are compared with each other, so a crowd of close copies costs one
-    comparison each.
+    comparison each. Sets that have too few signatures left to reach the threshold, such as pages
+    that share only a template, are never paired.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -141,10 +162,14 @@ def match_signatures(
 
     def components() -> DataFrame:
         entries = materialize(_list_entries(sets, threshold))
-        lists = summarize(entries, ["list"], head="min(struct(rank, node)).node", n="count(1)")
-        entries = materialize(lookup(entries, materialize(lists.where("n > 1")), "list", "inner"))
-        links = _verified(entries.selectExpr("node AS a", "head AS b"), sets, threshold)
-        unsettled = _unsettled_pairs(entries, connected_components(links))
+        lists = summarize(entries, ["list"], head="min(struct(rank, node, size))", n="count(1)")
+        heads = lists.where("n > 1").selectExpr(
+            "list", "head.node AS head", "head.rank AS head_rank", "head.size AS head_size"
+        )
+        entries = materialize(lookup(entries, materialize(heads), "list", "inner"))
+        with_head = entries.where(_may_link("", "head_", threshold))
+        links = _verified(with_head.selectExpr("node AS a", "head AS b"), sets, threshold)
+        unsettled = _unsettled_pairs(entries, connected_components(links), threshold)
         return connected_components(links.union(_verified(unsettled, sets, threshold)))
 
     roots = attach(sets, distilled(documents.sparkSession, components), "node")
@@ -173,21 +198,38 @@ def _list_entries(sets: DataFrame, threshold: float) -> DataFrame:
     )
     may_lack = f"CAST(size(by_rarity) * {1 - threshold + 1e-9:.12f} AS INT)"
     rarest = ordered.selectExpr(
-        "node", "partition", f"posexplode(slice(by_rarity, 1, {may_lack} + 1)) AS (rank, rare)"
+        *("node", "partition", "size(by_rarity) AS size"),
+        f"posexplode(slice(by_rarity, 1, {may_lack} + 1)) AS (rank, rare)",
     )
     lists = "array(xxhash64(rare.signature, partition), xxhash64(rare.signature, partition + 1))"
-    return rarest.where("rare.holders > 1").selectExpr("node", "rank", f"explode({lists}) AS list")
+    shared = rarest.where("rare.holders > 1")
+    return shared.selectExpr("node", "rank", "size", f"explode({lists}) AS list")
+
+
+def _may_link(a: str, b: str, threshold: float) -> str:
+    """Whether the entries with these column prefixes can link if they share nothing rarer."""
+    at_most = f"least({a}size - {a}rank, {b}size - {b}rank)"
+    return f"{at_most} >= ({a}size + {b}size) * {threshold / (1 + threshold) - 1e-9:.12f}"
 
 
-def _unsettled_pairs(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs of a list that lie in different components: one is outside that of the head."""
+def _unsettled_pairs(entries: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a list that lie in different components: one is outside that of the head.
+
+    The smaller set of a link enters early enough to link with one of its own size.
+    """
     for name in ("node", "head"):
         entries = lookup(entries, components.toDF(name, "component"), name)
         entries = entries.withColumn(f"{name}_in", F.coalesce("component", name)).drop("component")
     entries = materialize(entries.where("node <> head"))
-    outside = entries.where("node_in <> head_in").selectExpr("list", "node AS a", "node_in AS a_in")
-    others = entries.selectExpr("list", "node AS b", "node_in AS b_in")
-    return tiled_join(outside, others, ["list"]).where("a_in <> b_in")
+    outside, early = "node_in <> head_in", _may_link("", "", threshold)
+
+    def side(name: str, condition: str) -> DataFrame:
+        shown = (f"{column} AS {name}_{column}" for column in ("node_in", "rank", "size"))
+        return entries.where(condition).selectExpr("list", f"node AS {name}", *shown)
+
+    sides = [(f"{outside} AND {early}", "true"), (f"{outside} AND NOT {early}", early)]
+    pairs = union_all(tiled_join(side("a", a), side("b", b), ["list"]) for a, b in sides)
+    return pairs.where(f"a_node_in <> b_node_in AND {_may_link('a_', 'b_', threshold)}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -200,6 +242,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return materialize(opened.where(alike).select("a", "b"))
 
 
+def _unreached(anchors: Column, words: Column) -> Column:
+    """The places of the words that are out of reach of the anchors at some ascending places."""
+
+    def between(before: Column, after: Column) -> Column:
+        first, last = before + ANCHOR_REACH + 1, after - ANCHOR_REACH - 1
+        return F.when(first <= last, F.sequence(first, last))
+
+    def gaps(places: Column) -> Column:
+        befores = F.concat(F.array(F.lit(-ANCHOR_REACH - 1)), places)
+        return F.zip_with(befores, F.concat(places, F.array(F.size(words) + ANCHOR_REACH)), between)
+
+    return F.flatten(F.array_compact(_let(anchors, gaps)))
+
+
+def _lowest(ascending: Column) -> Column:
+    chosen = F.filter(ascending, lambda value: value < 2**64 // STRAYS_PER_SIGNATURE - 2**63)
+    return F.slice(ascending, 1, F.greatest(F.size(chosen), F.lit(LEAST_STRAYS)))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, although a lambda inside refers to it."""
     return F.transform(F.array(value), body)[0]

@@ -1,16 +1,24 @@
+import random
+from functools import reduce
+
 import regex
+import xxhash
 from pyspark.sql import functions as F
 
+from almoner.llm import jobs, spot_signatures
+from almoner.llm.neighbours import likeness_to_next
 from almoner.llm.spot_signatures import (
+    ANCHOR_REACH,
     Spots,
     fingerprint,
     likeness,
     match_signatures,
+    with_likeness_to,
     with_signatures,
 )
 from almoner.operators.frames import concurrently
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, components, edited_copies, prose
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, plan_of, tuples, write_table
 
 
 def spots_of(text, spots=Spots()):
@@ -27,7 +35,17 @@ def spots_of(text, spots=Spots()):
 
     common = {*spots.anchors, *spots.fillers}
     anchored = {chain(at, common) for at, word in enumerate(words) if word in spots.anchors}
-    return anchored or {chain(at, ()) for at in range(len(words))} or {text or ""}
+    anchors, near = set(spots.anchors), range(-ANCHOR_REACH, ANCHOR_REACH + 1)
+    reached = {at + step for at, word in enumerate(words) if word in anchors for step in near}
+    strays = sorted({chain(at, ()) for at in range(len(words)) if at not in reached}, key=share_of)
+    lowest = {stray for rank, stray in enumerate(strays) if rank < 16 or share_of(stray) < 1 / 8}
+    return anchored | lowest or {text or ""}
+
+
+def share_of(chain):
+    """Where from 0 to 1 a chain's hash lies among the signed 64-bit integers."""
+    unsigned = reduce(lambda seed, word: xxhash.xxh64_intdigest(word.encode(), seed), chain, 42)
+    return (unsigned + 2**63) % 2**64 / 2**64
 
 
 def jaccard(one, other):
@@ -80,3 +98,44 @@ def test_pruned_matching_gives_what_all_pairs_give(cluttered, no_documents):
     linked = components(ids, lambda a, b: jaccard(sets[a], sets[b]) >= 0.9)
     assert_same_rows(found, [(i, len(own), c) for i, own, (c, _) in zip(ids, sets, linked)])
     assert of_nothing == []
+
+
+def test_one_anchor_in_a_footer_does_not_stand_for_a_text_in_another_language(spark, tmp_path):
+    invent, footer = random.Random(1), " Read the privacy policy"
+    words = ["".join(invent.choices("абвгдежзиклмн", k=6)) for _ in range(1540)]
+    texts = [" ".join(words[start : start + 500]) for start in (0, 500, 1000, 1500)]
+    rows = enumerate([*(text + footer for text in texts), texts[1]])
+    write_table(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    found = tuples(jobs.signature_duplicates(spark, tmp_path), "doc_id", "component_id")
+    assert found == list(enumerate([0, 1, 2, 3, 1]))
+
+
+def test_pages_just_too_unlike_within_one_template_are_never_paired(frame, monkeypatch):
+    verified, n_pairs = spot_signatures._verified, []
+
+    def counted(pairs, *others):
+        n_pairs.append(pairs.where("a <> b").count())
+        return verified(pairs, *others)
+
+    def chains(name, count):
+        return " ".join(f"the {name}x{n} y" for n in range(count))
+
+    monkeypatch.setattr(spot_signatures, "_verified", counted)
+    pages = [(n, f"{chains('template', 39)} {chains(n, 5)}") for n in range(1000)]
+    assert match_signatures(frame(DOCUMENTS, pages)).where("doc_id <> component_id").isEmpty()
+    assert n_pairs == [0, 0]
+
+
+def test_each_text_is_compared_with_the_next_and_with_another_column(cluttered, no_documents):
+    distinct = {row[0]: row[1] for row in ODD_DOCUMENTS if row[0] is not None}
+    texts = distinct | dict(enumerate(edited_copies(6)[:60], start=2**62))
+    paired = likeness_to_next(cluttered(DOCUMENTS, texts.items()))
+    compared = with_likeness_to(paired.selectExpr("*", "left(text, 300) AS start"), "start")
+    ids, sets = sorted(texts), {doc_id: spots_of(text) for doc_id, text in texts.items()}
+    starts = {doc_id: spots_of((text or "")[:300]) for doc_id, text in texts.items()}
+    expected = [
+        (i, after, jaccard(sets[i], sets[after]), jaccard(sets[i], starts[i]))
+        for i, after in zip(ids, [ids[-1], *ids])
+    ]
+    assert_same_rows(tuples(compared, "doc_id", "next.doc_id", "near_next", "near_start"), expected)
+    assert likeness_to_next(no_documents).isEmpty()
