@@ -5,12 +5,13 @@ a retried task leaves no partial or repeated archive. Each record is a gzip memb
 """
 
 import gzip
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -46,6 +47,8 @@ RECORDS = (
 
 _COLUMN_OF_FIELD = {field.lower(): column for column, field in FIELDS.items()}
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_MAGIC = b"\x1f\x8b"
+_WRITTEN_BY_SPARK = "part-*.txt"
 _LINE_BREAK = re.compile(r"[\r\n]+")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _END_OF_HTTP_HEADER = re.compile(rb"\n\r?\n")
@@ -59,10 +62,11 @@ def warc_date(instant: datetime | None = None) -> str:
 def write_warc(
     records: DataFrame, path: str, archive_bytes: int = 16 << 20, compression_level: int = 3
 ) -> None:
-    """Write RECORDS rows into a new folder, as .warc.gz files of about ``archive_bytes``.
+    """Write RECORDS rows into a new folder, as gzipped archives of about ``archive_bytes``.
 
     Each file begins with a warcinfo record. A null field is left out, a line break in a field
-    becomes a space, and a null block is empty. No records give no files.
+    becomes a space, and a null block is empty. The files keep the names that Spark gives them,
+    part-*.txt, so nothing is left to do once the folder is marked complete.
     """
     spark = records.sparkSession
     ship_library(spark)
@@ -70,19 +74,16 @@ def write_warc(
     archives = records.to(StructType.fromDDL(RECORDS)).mapInArrow(pack, "content BINARY")
     # The text writer passes bytes through, and its line end gives each archive its last byte.
     writer = archives.selectExpr("CAST(content AS STRING)").write
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\0")
-    folder = Folder(spark, path)
-    for name, size, _ in list(folder.files()):
-        if size:
-            folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """All RECORDS of the .warc.gz and .warc files under a folder, one task per file at most.
+    """All RECORDS of the .warc.gz and .warc files under a folder, and of those ``write_warc`` made.
 
-    A compressed file is streamed, whatever its size; an uncompressed one is read whole and must be
-    under 2 GB. Records are cut by their stated lengths, so a payload may look like anything. An
-    archive that is damaged or cut off fails the job.
+    A .warc.gz file is streamed, whatever its size; any other is read whole and must be under 2 GB.
+    Records are cut by their stated lengths, so a payload may look like anything. An archive that is
+    damaged or cut off fails the job, and a folder whose writing was interrupted is refused.
     """
     ship_library(spark)
 
@@ -90,7 +91,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
     streamed = files("*.warc.gz").text(path, lineSep=_BLANK_LINE.decode())
-    whole = files("*.warc").format("binaryFile").load(path)
+    written = files(_WRITTEN_BY_SPARK).format("binaryFile").load(path)
+    _require_complete(path, written)
+    whole = files("*.warc").format("binaryFile").load(path).union(written)
     chunks = streamed.selectExpr(
         "_metadata.file_path AS path",
         f"concat(CAST(value AS BINARY), X'{_BLANK_LINE.hex()}') AS content",
@@ -133,6 +136,18 @@ def parse_records(chunks: Iterable[bytes], name: str) -> Iterator[dict]:
         raise ValueError(f"{name} ends within a record")
 
 
+def _require_complete(path: str, written: DataFrame) -> None:
+    spark = written.sparkSession
+    folders = written.selectExpr("regexp_replace(path, '/[^/]*$', '')").distinct().collect()
+    unfinished = [name for (name,) in folders if not any(Folder(spark, name).files("_SUCCESS"))]
+    if unfinished or Folder(spark, path).last_match("_temporary"):
+        raise ValueError(f"the writing of {min(unfinished, default=path)} did not finish")
+
+
+def _inflated(content: bytes) -> Iterator[bytes]:
+    return iter(partial(gzip.GzipFile(fileobj=io.BytesIO(content)).read, SLICE_BYTES), b"")
+
+
 def _parse_header(header: str, name: str) -> tuple[dict, int]:
     version, *lines = _FOLD.sub(" ", header).split("\r\n")
     record, length = {"other_fields": []}, ""
@@ -200,7 +215,10 @@ def _unpack(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     )
     records, size = [], 0
     for name, of_file in groupby(chunks, itemgetter(0)):
-        for record in parse_records(map(itemgetter(1), of_file), name):
+        pieces = map(itemgetter(1), of_file)
+        first = next(pieces)
+        pieces = _inflated(first) if first.startswith(_GZIP_MAGIC) else chain([first], pieces)
+        for record in parse_records(pieces, name):
             records.append(record)
             size += len(record["payload"]) + 1000
             if size >= SLICE_BYTES:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from almoner.llm import jobs
+from almoner.llm import jobs, sharding
 from almoner.llm.sharding import assign_shards, lookup_table, write_shards
 from tests.llm.support import ODD_DOCUMENTS, read_rows
 from tests.support import assert_same_rows, plan_of, tuples
@@ -14,6 +14,17 @@ def test_shards_get_equally_many_slots():
     assert set(slots) == set(range(64)) and set(slots.values()) == {1024, 1025}
 
 
+def test_the_table_is_what_taking_turns_down_whole_preference_lists_gives():
+    def preferences(shard):
+        first, step = sharding._hash("first", shard), sharding._hash("step", shard) % 100 + 1
+        return [(first + rank * step) % 101 for rank in range(101)]
+
+    owners = {}
+    for turn in range(101):
+        owners[next(slot for slot in preferences(turn % 7) if slot not in owners)] = turn % 7
+    assert lookup_table(7, 101) == [owners[slot] for slot in range(101)]
+
+
 @pytest.mark.parametrize("shards", [range(65), set(range(64)) - {17}])
 def test_one_shard_more_or_less_moves_few_slots_between_the_others(shards):
     staying = set(range(64)) & set(shards)
