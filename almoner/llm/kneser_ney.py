@@ -25,34 +25,31 @@ from pyspark.sql import functions as F
 from almoner.llm.hash_arrays import Runs, pack, shard_ranges, unpack
 from almoner.llm.ngram_counts import (
     PACKETS,
-    PART_BITS,
-    TEXT_BYTES_PER_BLOCK,
     WORDS,
+    Corpus,
     NgramCounts,
     Table,
     Tokens,
     addressed,
+    token_blocks,
 )
-from almoner.llm.tasks import Columns, expand_groups, expand_rows, ship_library, slices, text_of
-from almoner.operators.frames import distilled, materialize, source_bytes, union_all
+from almoner.llm.tasks import Columns, expand_groups, expand_rows, ship_library, text_of
+from almoner.operators.frames import distilled, materialize, union_all
 from almoner.session import temporarily
 from almoner.sources.folders import Folder, scratch_path, scratch_scope
 
-# A shard holds the n-grams of at most this much text, about a million.
-TEXT_BYTES_PER_SHARD = 8 << 20
+TOKENS_PER_SHARD = 1 << 20
 # Up to this size every task maps the whole model.
 MAPPED_BYTES = 128 << 20
-# Hashes take many times the room of compressed text. An input beyond this size is therefore worked
-# through in waves, each of which frees its shuffle files before the next begins.
-ONE_WAVE_BYTES = 64 << 20
+# Each wave frees its shuffle files before the next begins.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # For an order whose counts are too few or too uneven to estimate its discounts from.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
-_BLOCKS = "ids ARRAY<BIGINT>, vocabulary BINARY, codes BINARY, lengths BINARY"
 _SCORES = "id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 _FIGURES = ["bytes", "entries", "uses", "total", "n1", "n2", "n3", "n4"]
+_OF_ONE_TOKEN = WORDS, Table(2, of_contexts=True)
 
 # Gives ``NgramModel.values`` for the distinct, ascending keys of a table.
 _Source = Callable[[Table, np.ndarray], np.ndarray]
@@ -89,8 +86,11 @@ class NgramModel:
         ngrams = tokens.ngrams(self.counts.order)
 
         def looked_up(table: Table) -> np.ndarray:
-            runs = Runs(table.keys(ngrams))
-            return source(table, runs.keys).take(runs.places(), axis=0).T
+            runs = Runs(_keys(table, tokens, ngrams))
+            values = source(table, runs.keys).take(runs.places(), axis=0)
+            if table in _OF_ONE_TOKEN:
+                values = values.take(np.roll(tokens.codes, table.n - 1), axis=0)
+            return values.T
 
         uses, count = looked_up(WORDS)
         unknown = 1 / (self.n_types + 1)
@@ -100,7 +100,8 @@ class NgramModel:
             chance = own * count + below * chance
         base = (uses + 0.5) / (self.n_tokens + 0.5 * (self.n_types + 1))
         per_token = (uses > 0).astype(np.int64), np.log10(base), np.log10(chance)
-        sums = (np.add.reduceat(values, tokens.starts) for values in per_token)
+        starts = np.cumsum(tokens.lengths) - tokens.lengths
+        sums = (np.add.reduceat(values, starts) for values in per_token)
         return tokens.lengths.astype(np.int64), *sums
 
 
@@ -120,13 +121,13 @@ def fit_ngram_model(
     folder = Folder(spark, path or scratch_path(spark, "ngrams"))
     if folder.last_match("model.json"):
         raise FileExistsError(f"{folder.path} already holds a model")
-    texts = documents.select(text_of(text_column).alias("text"))
-    n_bytes = texts.selectExpr("sum(octet_length(text) + 1L)").first()[0] or 0
-    counts = NgramCounts(folder.uri, order, (n_bytes // TEXT_BYTES_PER_SHARD).bit_length())
-    for name in counts.tables:
-        folder.make(name)
+    texts = documents.select(F.lit(None).cast("long"), text_of(text_column)).toDF("id", "text")
     with temporarily(spark, _FREE_SHUFFLES), scratch_scope(spark):
-        counts.count(texts, in_waves=source_bytes(texts) > ONE_WAVE_BYTES)
+        corpus = Corpus.of(texts)
+        counts = NgramCounts(folder.uri, order, (corpus.n_tokens // TOKENS_PER_SHARD).bit_length())
+        for name in counts.tables:
+            folder.make(name)
+        counts.count(corpus)
     model = _estimated(spark, counts)
     folder.create("model.json", json.dumps(asdict(model)).encode())
     return model
@@ -159,10 +160,8 @@ def score_texts(
     if model.n_bytes <= MAPPED_BYTES:
         scored = texts.mapInArrow(partial(_score_in_place, model), _SCORES)
     else:
-        n_waves = 1 << PART_BITS if source_bytes(texts) > ONE_WAVE_BYTES else 1
-        waves = (texts.where(f"pmod(xxhash64(id), {n_waves}) = {n}") for n in range(n_waves))
         with temporarily(spark, _FREE_SHUFFLES):
-            scored = union_all(distilled(spark, partial(_score_by_shuffle, model, w)) for w in waves)
+            scored = distilled(spark, partial(_score_by_shuffle, model, texts))
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scored.withColumn("perplexity", perplexity).withColumnRenamed("id", id_column)
 
@@ -201,12 +200,8 @@ def _estimated(spark: SparkSession, counts: NgramCounts) -> NgramModel:
     return NgramModel(counts, discounts, words.uses, words.entries, words.total, freed, n_bytes)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Tokens]]:
-    for batch in batches:
-        ids = batch["id"]
-        for texts in slices(batch["text"], TEXT_BYTES_PER_BLOCK):
-            yield ids[: len(texts)], Tokens.of(texts)
-            ids = ids[len(texts) :]
+def _keys(table: Table, tokens: Tokens, ngrams: list[np.ndarray]) -> np.ndarray:
+    return tokens.vocabulary if table in _OF_ONE_TOKEN else table.keys(ngrams)
 
 
 def _score_in_place(
@@ -218,27 +213,18 @@ def _score_in_place(
         return np.concatenate([model.values(table, *question) for question in asked])
 
     names = [column.split()[0] for column in _SCORES.split(",")]
-    for ids, tokens in _blocks(batches):
+    for ids, tokens in token_blocks(batches):
         yield pa.record_batch([ids, *model.scores(tokens, mapped)], names)
 
 
 def _score_by_shuffle(model: NgramModel, texts: DataFrame) -> DataFrame:
-    """Blocks are stored first, so that a repeated task asks just what the lost one did."""
-    counts = model.counts
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, tokens in _blocks(batches):
-            arrays = {name: [array.tobytes()] for name, array in tokens._asdict().items()}
-            yield pa.record_batch({"ids": pa.ListArray.from_arrays([0, len(ids)], ids), **arrays})
-
-    def tokens_of(block: pa.StructScalar) -> Tokens:
-        types = zip(Tokens._fields, (np.uint64, np.int32, np.int32))
-        return Tokens(*(np.frombuffer(block[name].as_py(), dtype) for name, dtype in types))
+    counts, corpus = model.counts, Corpus.of(texts)
 
     def ask(block: pa.StructScalar) -> Columns:
-        ngrams, questions = tokens_of(block).ngrams(counts.order), []
+        tokens = Tokens.read(block)
+        ngrams, questions = tokens.ngrams(counts.order), []
         for table in counts.tables.values():
-            keys = np.sort(table.keys(ngrams))
+            keys = np.sort(_keys(table, tokens, ngrams))
             keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
             questions.append(addressed(table, keys, keys, counts.shard_bits))
         packets = pa.concat_batches(questions)
@@ -257,14 +243,17 @@ def _score_by_shuffle(model: NgramModel, texts: DataFrame) -> DataFrame:
             return unpack(group["packet"].take(in_order), np.float64)[0].reshape(len(keys), -1)
 
         (block,) = group["stored"].drop_null()
-        return block["ids"].values, *model.scores(tokens_of(block), answered)
+        return block["ids"].values, *model.scores(Tokens.read(block), answered)
 
-    blocks = texts.mapInArrow(store, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks, schema = materialize(blocks), f"{PACKETS}, block BIGINT"
+    n_waves, schema, scored = 1 << corpus.wave_bits, f"{PACKETS}, block BIGINT", []
     # A shard that gets far more questions than it has keys is mapped by several tasks.
-    copies = 1 + (source_bytes(blocks) // (4 * TEXT_BYTES_PER_SHARD) >> counts.shard_bits)
-    questions = expand_rows(blocks, schema, ask).withColumn("copy", F.pmod(F.hash("block"), copies))
-    answers = questions.groupBy("table", "shard", "copy").applyInArrow(answer, schema)
-    stored = blocks.selectExpr("block", "struct(*) AS stored")
-    together = answers.unionByName(stored, allowMissingColumns=True)
-    return expand_groups(together, ["block"], _SCORES, score)
+    copies = 1 + (corpus.n_tokens // (4 * TOKENS_PER_SHARD * n_waves) >> counts.shard_bits)
+    copy = F.pmod(F.hash("block"), copies)
+    for wave in range(n_waves):
+        blocks = corpus.blocks.where(f"wave % {n_waves} = {wave}")
+        questions = expand_rows(blocks, schema, ask).withColumn("copy", copy)
+        answers = questions.groupBy("table", "shard", "copy").applyInArrow(answer, schema)
+        stored = blocks.selectExpr("block", "struct(*) AS stored")
+        together = answers.unionByName(stored, allowMissingColumns=True)
+        scored.append(materialize(expand_groups(together, ["block"], _SCORES, score)))
+    return union_all(scored)

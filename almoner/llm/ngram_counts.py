@@ -23,19 +23,25 @@ from pyspark.sql import DataFrame
 from almoner.llm.hash_arrays import HashArrays, Runs, pack, shard_ranges, unpack
 from almoner.llm.tasks import slices
 from almoner.llm.words import SCRAMBLE, split_words
-from almoner.operators.frames import materialize, union_all
+from almoner.operators.frames import materialize, observed, union_all
+from almoner.sources.folders import scratch_path
 
 TEXT_BYTES_PER_BLOCK = 4 << 20
 ROWS_PER_MERGE = 2_000_000
 
 # The keys of a context, of its n-grams and of their suffixes all begin with this many bits of the
 # context's last word. Each value of those bits is thus a part that can be counted on its own.
-PART_BITS = 3
+PART_BITS = 4
 _PART = np.uint64(2**64 - 2 ** (64 - PART_BITS))
 
-# No word holds a space, so none is mistaken for one of these.
-_START, _END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
+# Hashes take many times the room of compressed text, so a large input is worked through in waves,
+# one per part at most, of which only one has its shuffles on disk. A wave is not smaller than this.
+TOKENS_PER_WAVE = 4 << 20
 
+# No word holds a space. In a context, the end of the text before stands for the start.
+_END = np.uint64(xxhash.xxh3_64_intdigest(b" end"))
+
+BLOCKS = "ids ARRAY<BIGINT>, n_tokens BIGINT, vocabulary BINARY, codes BINARY, lengths BINARY"
 PACKETS = "table STRING, shard BIGINT, packet BINARY"
 
 
@@ -52,22 +58,72 @@ class Tokens(NamedTuple):
         codes = np.insert(words.codes, np.cumsum(words.lengths), len(words.vocabulary))
         return cls(np.append(words.hashes(), _END), codes, words.lengths.astype(np.int32) + 1)
 
-    @property
-    def starts(self) -> np.ndarray:
-        return np.cumsum(self.lengths) - self.lengths
+    @classmethod
+    def read(cls, block: pa.StructScalar) -> "Tokens":
+        vocabulary, codes, lengths = (block[name].as_py() for name in cls._fields)
+        codes = pa.decompress(codes, 4 * block["n_tokens"].as_py(), "zstd")
+        planes = np.frombuffer(codes, np.uint8).reshape(4, -1)
+        codes = np.column_stack(planes).view(np.int32).ravel()
+        return cls(np.frombuffer(vocabulary, np.uint64), codes, np.frombuffer(lengths, np.int32))
+
+    def as_block(self, ids: pa.Array) -> pa.RecordBatch:
+        """A row of BLOCKS. Codes are small, so they compress well once like bytes lie together."""
+        planes = self.codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+        return pa.record_batch(
+            {
+                "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+                "n_tokens": [len(self.codes)],
+                "vocabulary": [self.vocabulary.tobytes()],
+                "codes": [pa.compress(planes, "zstd", asbytes=True)],
+                "lengths": [self.lengths.tobytes()],
+            }
+        )
 
     def ngrams(self, order: int, wave: int = 0, wave_bits: int = 0) -> list[np.ndarray]:
         """Per token of a wave: its hash, and the keys of its contexts of 1, 2 and more tokens."""
-        history = [self.vocabulary.take(self.codes)]
-        while len(history) < order:
-            history.append(np.roll(history[-1], 1))
-            history[-1][self.starts] = _START
-        if wave_bits:
-            chosen = np.flatnonzero(history[1] >> np.uint64(64 - wave_bits) == wave)
-            history = [tokens.take(chosen) for tokens in history]
+        leads_wave = self.vocabulary >> np.uint64(64 - wave_bits) == wave
+        places, end = np.flatnonzero(np.roll(leads_wave[self.codes], 1)), len(self.vocabulary) - 1
+        history = [self.codes.take(places - back, mode="wrap") for back in range(order)]
+        for back in range(2, order):
+            history[back][history[back - 1] == end] = end
+        keys = [self.vocabulary.take(codes) for codes in history]
         for length in range(2, order):
-            history[length] = _extended(history[length - 1], history[length])
-        return history
+            keys[length] = _extended(keys[length - 1], keys[length])
+        return keys
+
+
+class Corpus(NamedTuple):
+    """Stored BLOCKS, each with its number as ``block`` and the ``wave`` in which it is scored."""
+
+    blocks: DataFrame
+    n_tokens: int
+
+    @classmethod
+    def of(cls, texts: DataFrame) -> "Corpus":
+        """Tokenize (id, text) rows once. A repeated task then sees just what the lost one did."""
+
+        def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (tokens.as_block(ids) for ids, tokens in token_blocks(batches))
+
+        spark, path = texts.sparkSession, scratch_path(texts.sparkSession)
+        blocks, seen = observed(texts.mapInArrow(tokenize, BLOCKS), n_tokens="sum(n_tokens)")
+        blocks = blocks.selectExpr("*", "monotonically_increasing_id() AS block")
+        blocks = blocks.selectExpr("*", f"(block + spark_partition_id()) % {1 << PART_BITS} wave")
+        blocks.write.partitionBy("wave").parquet(path, compression="none")
+        return cls(spark.read.schema(blocks.schema).parquet(path), seen.get["n_tokens"] or 0)
+
+    @property
+    def wave_bits(self) -> int:
+        return min((self.n_tokens // TOKENS_PER_WAVE >> 1).bit_length(), PART_BITS)
+
+
+def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Tokens]]:
+    """The ids and tokens of (id, text) rows, a bounded block at a time."""
+    for batch in batches:
+        ids = batch["id"]
+        for texts in slices(batch["text"], TEXT_BYTES_PER_BLOCK):
+            yield ids[: len(texts)], Tokens.of(texts)
+            ids = ids[len(texts) :]
 
 
 class Table(NamedTuple):
@@ -124,16 +180,12 @@ class NgramCounts:
     def arrays(self, table: Table) -> HashArrays:
         return HashArrays(self.folder, table.name, self.shard_bits, whole_keys=table == WORDS)
 
-    def count(self, texts: DataFrame, in_waves: bool) -> None:
-        """Write every shard from a column ``text``.
-
-        ``in_waves``, the parts are counted one after another. Each wave reads the texts again, but
-        only its own shuffles are on disk.
-        """
-        wave_bits = min(PART_BITS, self.shard_bits) if in_waves and self.order > 1 else 0
+    def count(self, corpus: Corpus) -> None:
+        """Write every shard. Each wave reads all blocks, and counts its own parts."""
+        wave_bits = min(corpus.wave_bits, self.shard_bits) if self.order > 1 else 0
         n_shards, words = 1 << self.shard_bits - wave_bits, []
         for wave in range(1 << wave_bits):
-            packets = texts.mapInArrow(partial(self._read, wave, wave_bits), PACKETS)
+            packets = corpus.blocks.mapInArrow(partial(self._read, wave, wave_bits), PACKETS)
             shards = range(wave * n_shards, (wave + 1) * n_shards)
             for n in range(self.order, 0, -1):
                 due = {Table(n), Table(n + 1, True)} & set(self.tables.values()) - {WORDS}
@@ -145,12 +197,11 @@ class NgramCounts:
     def _read(
         self, wave: int, wave_bits: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = slices(batch["text"], TEXT_BYTES_PER_BLOCK)
-            ngrams = (Tokens.of(texts).ngrams(self.order, wave, wave_bits) for texts in blocks)
-            once = (np.column_stack([*some, *[np.ones_like(some[0])] * 2]) for some in ngrams)
-            for rows in _heaps(once, ROWS_PER_MERGE // 4):
-                yield self._packets(Table(self.order), rows)
+        blocks = (block for batch in batches for block in batch.to_struct_array())
+        ngrams = (Tokens.read(block).ngrams(self.order, wave, wave_bits) for block in blocks)
+        once = (np.column_stack([*some, *[np.ones_like(some[0])] * 2]) for some in ngrams)
+        for rows in _heaps(once, ROWS_PER_MERGE // 4):
+            yield self._packets(Table(self.order), rows)
 
     def _gathered(self, packets: DataFrame, due: list[Table], shards: range) -> DataFrame:
         """Sum the packets of each shard. Store the tables that are due, and pass the others on."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from almoner.llm import kneser_ney
+from almoner.llm import kneser_ney, ngram_counts
 from almoner.llm.hash_arrays import HashArrays, Runs
 from almoner.llm.jobs import document_perplexities
 from almoner.llm.kneser_ney import fit_ngram_model, read_ngram_model, score_texts
@@ -77,9 +77,9 @@ def corpus(seed, size):
 @pytest.fixture
 def huge(monkeypatch):
     """Many shards, counted and asked in waves."""
-    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_SHARD", 5_000)
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_SHARD", 1_000)
     monkeypatch.setattr(kneser_ney, "MAPPED_BYTES", 0)
-    monkeypatch.setattr(kneser_ney, "ONE_WAVE_BYTES", 0)
+    monkeypatch.setattr(ngram_counts, "TOKENS_PER_WAVE", 2_000)
 
 
 def test_the_job_equals_the_plain_model_and_beats_unigrams_on_held_out_texts(spark, sample):
