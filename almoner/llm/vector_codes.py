@@ -4,9 +4,9 @@ A vector becomes a *point* of integers and is cut into parts. Each part is repla
 its nearest entry in a codebook, which k-means learns from all rows. Nothing is ever rounded, so the
 codes are the same on any machine and however the table is split.
 
-Distances come from matrix products, which BLAS offers only in floating point. Integers are therefore
-broken into limbs so short that every sum of products stays below 2^53, where doubles are exact, and
-the limbs' products are put together again as 64-bit integers.
+Distances come from matrix products, which BLAS offers only in floating point. Integers are
+therefore broken into limbs so short that every sum of products stays below 2^53, where doubles are
+exact, and the limbs' products are put together again as 64-bit integers.
 """
 
 import hashlib
@@ -165,7 +165,7 @@ def decode_vectors(coded: DataFrame, codebooks: Codebooks, name: str = "decoded"
 
 
 def with_group_error(coded: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the total ``error`` of the rows equal in a column, nulls together; null beyond 64 bits."""
+    """Add the total ``error`` per value of a column, nulls together; null beyond 64 bits."""
     key = spare_name()
     keyed = materialize(coded).withColumn(key, F.struct(F.col(column).alias("value")))
     total = F.sum(F.col("error").cast("decimal(38, 0)")).try_cast("long").alias(name)
