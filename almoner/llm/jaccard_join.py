@@ -61,19 +61,23 @@ def jaccard_components(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles reach a Jaccard similarity.
 
-    Returns, per input row, its integer id, ``n_shingles``, ``component_id`` (the least id that
-    links lead to) and ``n_links`` (the other rows linked directly). A similarity equal to the
-    threshold links. Words end at ASCII white space, A-Z is lowered, and texts are taken whole.
+    Returns, per input row, its integer id, ``n_shingles`` and ``component_id``, the least id that
+    links lead to. A similarity equal to the threshold links. Words end at ASCII white space, A-Z is
+    lowered, and texts are taken whole. ``count_links`` adds ``n_links``, the other rows linked
+    directly, for which a crowd of near copies costs the square of its size.
 
     A text shorter than a shingle is one shingle. A null or blank text links with nothing, and so
     does a row without id, whose ``component_id`` is null. Repeated rows link with each other like
     any copies. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = _judged(documents, width, threshold, id_column, text_column, _all_links)
-    return rows.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
+    find_links = _all_links if count_links else _connecting_links
+    rows = _judged(documents, width, threshold, id_column, text_column, find_links)
+    counts = ["n_links"] if count_links else []
+    return rows.select(F.col("id").alias(id_column), "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(

@@ -11,7 +11,7 @@ from almoner.llm.kneser_ney import fit_ngram_model, score_texts
 from almoner.llm.language_id import fit_languages, identify_languages
 from almoner.llm.layouts import layout_examples
 from almoner.llm.merkle import build_manifest
-from almoner.llm.mixing import plan_mix, repeat_rows
+from almoner.llm.mixing import plan_mix, word_count
 from almoner.llm.revisits import deduplicate, resolve_revisits, responses_of
 from almoner.llm.sharding import assign_shards, write_shards
 from almoner.llm.spot_signatures import match_signatures
@@ -19,7 +19,7 @@ from almoner.llm.tables import held_out, read_spread, read_table
 from almoner.llm.toxicity import fit_toxicity, score_toxicity
 from almoner.llm.vector_codes import encode_vectors, fit_codebooks, with_group_error
 from almoner.llm.warc_files import read_warc, write_warc
-from almoner.operators.frames import materialize, summarize
+from almoner.operators.frames import materialize
 from almoner.sources.folders import output_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -77,10 +77,11 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources at weights 5, 2, 1 in turn, and count the words taken of each document."""
-    described = ["doc_id", "size", "source_size", "target"]
-    planned = plan_mix(read_table(spark, data_dir, "documents")).select(*described, "copies")
-    mix = repeat_rows(planned, F.col("copies"), "copy_no", keep_unused=True)
-    return summarize(mix, described, taken="size * count(copy_no)", copies="count(copy_no)")
+    documents = read_table(spark, data_dir, "documents")
+    sizes = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+    return plan_mix(sizes, size_column="size").selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

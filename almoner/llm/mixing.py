@@ -54,8 +54,9 @@ def mix_sources(
 ) -> DataFrame:
     """The mix: each row, with its columns unchanged, as many times as ``plan_mix`` takes it."""
     plan = spare_name()
-    planned = _with_plan(documents, plan, recipe, id_column, text_column, source_column)
-    return repeat_rows(planned, F.col(plan)["copies"], plan).drop(plan)
+    planned = _with_plan(documents, plan, recipe, id_column, word_count(text_column), source_column)
+    copies = F.explode(F.array_repeat(F.lit(0), F.col(plan)["copies"]))
+    return planned.withColumn(plan, copies).drop(plan)
 
 
 def plan_mix(
@@ -64,6 +65,7 @@ def plan_mix(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    size_column: str | None = None,
 ) -> DataFrame:
     """Add ``size`` in words, the ``source_size`` and ``target`` of the source, and ``copies``.
 
@@ -71,17 +73,12 @@ def plan_mix(
     size 0 but is repeated like the rest of its source. A source without any word gets nothing.
     Null is a source of its own. Repeated rows all count, and rows of one source with equal or null
     ids draw alike. Columns of these four names are replaced, and an empty table stays empty.
+    Given a ``size_column`` with the words already counted, no text is read.
     """
-    plan = spare_name()
-    planned = _with_plan(documents, plan, recipe, id_column, text_column, source_column)
+    plan, size = spare_name(), F.col(size_column) if size_column else word_count(text_column)
+    planned = _with_plan(documents, plan, recipe, id_column, size, source_column)
     added = {name: F.col(plan)[name] for name in ("source_size", "target", "copies")}
-    return planned.withColumns({"size": word_count(text_column), **added}).drop(plan)
-
-
-def repeat_rows(rows: DataFrame, copies: Column, name: str, keep_unused: bool = False) -> DataFrame:
-    """Each row ``copies`` times, numbered from 0. An unused row may stay, with a null number."""
-    numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
-    return rows.withColumn(name, (F.explode_outer if keep_unused else F.explode)(numbers))
+    return planned.withColumns({"size": size, **added}).drop(plan)
 
 
 def word_count(text_column: str) -> Column:
@@ -94,14 +91,14 @@ def _with_plan(
     name: str,
     recipe: Recipe,
     id_column: str,
-    text_column: str,
+    size: Column,
     source_column: str,
 ) -> DataFrame:
     """Add a struct of source_size, target and copies."""
     # As a key that is never null and sorts by code point, null last.
     source = F.coalesce(F.concat(F.lit("0"), F.col(source_column).cast("string")), F.lit("1"))
     ticket = F.xxhash64(F.lit(recipe.seed), id_column)
-    sizes = documents.select(source, ticket, word_count(text_column))
+    sizes = documents.select(source, ticket, size)
     sizes = materialize(sizes.toDF("source", "ticket", "size"))
     rates = _with_best_draw(sizes, materialize(_rates(sizes, recipe)), recipe.draws)
     key = spare_name()

@@ -67,7 +67,7 @@ def row_counts(monkeypatch):
 
 def test_recurring_edits_do_not_splinter_a_crowd(frame, row_counts):
     groups = row_counts("_store_groups")
-    found = jaccard_components(frame(DOCUMENTS, list(enumerate(crowd(1, 3000)))))
+    found = jaccard_components(frame(DOCUMENTS, list(enumerate(crowd(1, 3000)))), count_links=True)
     assert set(tuples(found, "component_id", "n_links")) == {(0, 2999)}
     assert groups[0] < 25
 
@@ -85,8 +85,8 @@ def test_crowds_joined_up_first_leave_what_all_pairs_leave(frame, row_counts, mo
     monkeypatch.setattr(jaccard_join, "GROUPS_PER_CROWD", 3)
     pairs_left = row_counts("_pairs_across")
     rows = list(enumerate(edited_copies(3) + crowd(4, 150, n_words=80)))
-    kept = drop_near_duplicates(frame(DOCUMENTS, rows))
-    assert tuples(kept, "doc_id") == sorted({(found[2],) for found in by_all_pairs(rows, 5, 80)})
+    found = tuples(jaccard_components(frame(DOCUMENTS, rows)))
+    assert found == [expected[:3] for expected in by_all_pairs(rows, 5, 80)]
     assert pairs_left[0] > 0
 
 
@@ -98,8 +98,8 @@ def test_small_groups_and_odd_rows_give_what_all_pairs_give(cluttered, monkeypat
     rows = ODD_DOCUMENTS + list(enumerate(edited_copies(1) + ties + short + long, start=100))
     documents = cluttered(DOCUMENTS, rows)
     strict, loose = concurrently(
-        lambda: tuples(jaccard_components(documents, width=4, threshold=0.85)),
-        lambda: tuples(jaccard_components(documents, width=1, threshold=0.5)),
+        lambda: tuples(jaccard_components(documents, width=4, threshold=0.85, count_links=True)),
+        lambda: tuples(jaccard_components(documents, width=1, threshold=0.5, count_links=True)),
     )
     assert_same_rows(strict, by_all_pairs(rows, 4, 85))
     assert_same_rows(loose, by_all_pairs(rows, 1, 50))
