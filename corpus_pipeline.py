@@ -4,6 +4,7 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 is written as Parquet in the shared folder and read again, so a lost executor costs part of one
 stage at most. All stages but the last return rows of ``docs`` with their columns unchanged,
 whatever further columns those have, and every stage turns an empty table into an empty one.
+Every stage reads each text whole, however long it is.
 """
 
 from functools import partial
@@ -24,12 +25,16 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop texts that are null, have no letter, or are not 30% in one of the corpus's languages.
 
     A null ``lang`` only means that the row teaches nothing; its text is judged like any other.
+    Exactly 30% is enough, and repeated rows stay or go together.
     """
     return keep_known_languages(docs, fit_languages(docs.where(~held_out())), min_score=0.3)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic texts, learning from the folder's labels. Null and empty texts stay."""
+    """Drop toxic texts, learning from the folder's labels. Null and empty texts stay.
+
+    A score equal to the threshold is toxic, and repeated rows stay or go together.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return drop_toxic(docs, fit_toxicity(docs, labels), TOXIC_FROM)
 
@@ -51,7 +56,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its packed token ids, and a checksum of what they decode to. Null is empty."""
+    """Give each row its packed token ids, and a checksum of what they decode to.
+
+    Null is empty, and each repeat of a row gives a row.
+    """
     return encode_texts(docs, read_tokenizer(TOKENIZER), decode=True).selectExpr(
         "doc_id", "lang", "source", "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256"
     )
