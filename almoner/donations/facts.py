@@ -9,13 +9,19 @@ from almoner.operators.frames import concurrently, observed, summarize
 from almoner.operators.joins import KeySample, attach, lookup, mark_present, measured, narrowed
 from almoner.organizations.catalog import with_org_name
 from almoner.sources.store import Snapshot, Transaction
+from almoner.sources.tables import Inputs
 from almoner.staging.admission import DONATION_FAULT, check_donations
 
+FACT_SCHEMA = (
+    "id BIGINT, person_id BIGINT, organization_id BIGINT, currency_code STRING, "
+    "amount DECIMAL(38, 9), donation_date DATE"
+)
 FACT_COLUMNS = ["id", "person_id", "organization_id", "currency_code", "amount", "donation_date"]
 # Where in which export a donation came from. Facts keep these columns if their donations have them.
 ORIGIN_COLUMNS = ("record_no", "element_no", "export_no", "origin_key")
 # What a fact's person and organization were called when it was loaded.
 NAME_COLUMNS = ("person_email", "org_name")
+DESTINATIONS = ("facts", "already_loaded", "unloaded_donations")
 
 # What identifies a donation from one export to the next: its hash, or else all that it says.
 ORIGIN_KEY = """coalesce('hash ' || md5_hash, 'values ' || sha2(
@@ -49,6 +55,42 @@ def load_facts(
     Targets are linked ignoring case. With ``exact_spelling`` only the one spelling in the target
     map is linked, which loses the donations that ``spelling_losses`` counts.
     """
+    judged, strays = judge_donations(
+        live, donations, staged_ids, target_map, currencies, time_zone, exact_spelling
+    )
+    origin = [column for column in ORIGIN_COLUMNS if column in donations.columns]
+    shown = {
+        "facts": [*FACT_COLUMNS, *origin, *NAME_COLUMNS],
+        "already_loaded": ["id", *origin],
+        "unloaded_donations": [*donations.columns, "reason"],
+    }
+    routed, written = observed(
+        judged,
+        **{table: f"count_if(destination = '{table}')" for table in shown},
+        facts_of_strays="count_if(destination = 'facts' AND stray)",
+    )
+    unknown = dangling_keys(target_map, "org_id", live["org_catalog"].select("id"))
+    offered, *_ = concurrently(
+        donations.count,
+        lambda: live.route(routed, shown, append={"facts"}),
+        lambda: live.replace(strays=strays),
+        lambda: require_none({"unknown organization": unknown}),
+    )
+    if sum(written.get[table] for table in shown) != offered:
+        raise ConstraintViolation(f"{offered} donations were offered, but {written.get} written")
+    live.report("donations", offered=offered, **written.get)
+
+
+def judge_donations(
+    live: Inputs | Snapshot,
+    donations: DataFrame,
+    staged_ids: DataFrame,
+    target_map: DataFrame,
+    currencies: DataFrame,
+    time_zone: str,
+    exact_spelling: bool,
+) -> tuple[DataFrame, DataFrame]:
+    """Every donation with the columns of a fact and one of the DESTINATIONS; and the strays."""
     catalog = live["org_catalog"]
     mapped = mark_present(live["person_map"], "person_id", live["registry"].select("id"), "listed")
     people = attach(staged_ids.toDF("entity_id"), mapped, "entity_id").selectExpr(
@@ -70,27 +112,8 @@ def load_facts(
     linked = _mark_loaded(linked, donations, live["facts"] if "facts" in live else None)
     destination = """CASE WHEN loaded THEN 'already_loaded' WHEN reason IS NULL THEN 'facts'
         ELSE 'unloaded_donations' END AS destination"""
-    origin = [column for column in ORIGIN_COLUMNS if column in donations.columns]
-    shown = {
-        "facts": [*FACT_COLUMNS, *origin, *NAME_COLUMNS],
-        "already_loaded": ["id", *origin],
-        "unloaded_donations": [*donations.columns, "reason"],
-    }
-    routed, written = observed(
-        linked.selectExpr("*", destination),
-        **{table: f"count_if(destination = '{table}')" for table in shown},
-        facts_of_strays="count_if(destination = 'facts' AND stray)",
-    )
-    unknown = dangling_keys(target_map, "org_id", catalog.select("id"))
-    offered, *_ = concurrently(
-        donations.count,
-        lambda: live.route(routed, shown, append={"facts"}),
-        lambda: live.replace(strays=mapped.where("NOT listed").select("entity_id", "person_id")),
-        lambda: require_none({"unknown organization": unknown}),
-    )
-    if sum(written.get[table] for table in shown) != offered:
-        raise ConstraintViolation(f"{offered} donations were offered, but {written.get} written")
-    live.report("donations", offered=offered, **written.get)
+    strays = mapped.where("NOT listed").select("entity_id", "person_id")
+    return linked.selectExpr("*", destination), strays
 
 
 def _link(

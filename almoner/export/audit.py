@@ -57,6 +57,12 @@ def record_faults(checklist: DataFrame, currencies: DataFrame) -> DataFrame:
     return checklist.selectExpr("record_no", "explode(faults) AS fault").union(clashes.distinct())
 
 
+def faulty_records(records: DataFrame, currencies: DataFrame) -> DataFrame:
+    """(record_no, faults) for those of some stored, audited typed records that have any."""
+    faults = record_faults(record_checklist(records), currencies)
+    return summarize(faults, ["record_no"], faults="sort_array(collect_set(fault))")
+
+
 def key_census(export: DataFrame) -> DataFrame:
     """Per place and key: whether it is declared there, its JSON types and its first record."""
     places = ["('record' AS found_in, array(record) AS objects)"]

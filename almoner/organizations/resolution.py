@@ -8,7 +8,7 @@ from almoner.functions.keywords import keyword_set, split_keywords
 from almoner.operators.constraints import dangling_keys, require_none
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.frames import concurrently, materialize, summarize
-from almoner.operators.joins import attach, mark_present
+from almoner.operators.joins import attach, lookup, mark_present
 from almoner.organizations.catalog import aliases_of, get_or_create
 from almoner.organizations.keyword_rules import merge_keywords
 from almoner.organizations.matching import (
@@ -19,6 +19,7 @@ from almoner.organizations.matching import (
 )
 from almoner.organizations.remap_rules import remap_targets
 from almoner.sources.store import Transaction
+from almoner.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,11 @@ class TargetResolution:
     aliases: DataFrame
     target_map: DataFrame
 
-    def write(self, staging: Transaction) -> None:
+    def write(self, staging: Transaction | Warehouse, catalog_name: str = "org_catalog") -> None:
         """Write the tables, and raise if a target is unmapped or a new name is not unique."""
-        staging.replace(org_catalog=self.catalog, aliases=self.aliases, target_map=self.target_map)
-        catalog, target_map = staging["org_catalog"], staging["target_map"]
+        tables = {catalog_name: self.catalog, "aliases": self.aliases}
+        staging.replace(**tables, target_map=self.target_map)
+        catalog, target_map = staging[catalog_name], staging["target_map"]
         marked = mark_present(catalog, "id", self.live_catalog.select("id"), "live")
         names = summarize(marked, ["name"], bearers="count(1)", all_live="bool_and(live)")
         require_none(
@@ -56,23 +58,19 @@ def resolve_targets(
     budget: EditBudget = DEFAULT_BUDGET,
     protect_curated: bool = False,
     earlier_map: DataFrame | None = None,
+    exact_spelling: bool = False,
 ) -> TargetResolution:
     """Map every target that ``collect_targets`` found to an organization, on a catalog snapshot.
 
     A target takes the organization of its last remap rule. If it is ``in_use`` and near an alias,
     the nearest one overrules that, unless ``protect_curated``. Any target left over gets an
     organization of its own name; such targets are not compared with each other. The targets of an
-    ``earlier_map`` stay as they are mapped there.
+    ``earlier_map`` stay as they are mapped there. With ``exact_spelling``, a rule maps a target
+    only if it has that target's stored spelling; it creates and teaches either way.
     """
     if earlier_map is not None:
         targets = attach(targets, earlier_map.select("target_key"), "target_key", "left_anti")
 
-    def apply_rules() -> tuple[DataFrame, DataFrame, int]:
-        merge = merge_keywords(live_catalog, rules)
-        snapshot = materialize(merge.catalog)
-        remapping = remap_targets(snapshot, rules, merge.last_id)
-        return materialize(remapping.catalog), remapping.rules, remapping.last_id
-
     def search() -> tuple[DataFrame, DataFrame]:
         stored, index = concurrently(
             lambda: materialize(targets),
@@ -81,13 +79,13 @@ def resolve_targets(
         return stored, near_texts(stored.where("in_use"), index, budget)
 
     # The rules take many short steps and the search a few heavy ones, so they overlap well.
-    (catalog, remapped, last_id), (targets, near) = concurrently(apply_rules, search)
-    decisions = summarize(
-        remapped,
-        ["lower(donation_target) AS target_key"],
-        rule_no="max(rule_no)",
-        rule_org_id="max_by(org_id, rule_no)",
+    (catalog, remapped, last_id), (targets, near) = concurrently(
+        lambda: apply_rules(live_catalog, rules), search
     )
+    if exact_spelling:
+        stored = targets.select("donation_target")
+        remapped = lookup(remapped, stored, "donation_target", "left_semi")
+    decisions = last_decisions(remapped)
     aliases = aliases_of(catalog)
     nearest = nearest_organizations(near, aliases)
     fuzzy_wins = f"distance IS NOT NULL AND (rule_no IS NULL OR NOT {protect_curated})"
@@ -104,6 +102,19 @@ def resolve_targets(
     return TargetResolution(live_catalog, catalog.unionByName(created), aliases, target_map)
 
 
+def apply_rules(catalog: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Keyword rules, then remap rules: the next catalog, the answered remaps and the last id."""
+    merge = merge_keywords(catalog, rules)
+    remapping = remap_targets(materialize(merge.catalog), rules, merge.last_id)
+    return materialize(remapping.catalog), remapping.rules, remapping.last_id
+
+
+def last_decisions(remaps: DataFrame) -> DataFrame:
+    """Per target_key that answered remaps name: the last ``rule_no`` and its ``rule_org_id``."""
+    decision = {"rule_no": "max(rule_no)", "rule_org_id": "max_by(org_id, rule_no)"}
+    return summarize(remaps, ["lower(donation_target) AS target_key"], **decision)
+
+
 def _possible_aliases(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Every text that can be an alias once the rules have been applied."""
     texts = keyword_set("array(remap_to, donation_target)", split_keywords("keywords"))

@@ -11,26 +11,29 @@ from almoner.operators.frames import materialize, summarize
 from almoner.operators.joins import lookup, mark_present, measured
 
 
-def targets_in_use(donations: DataFrame, donors: DataFrame) -> DataFrame:
+def targets_in_use(donations: DataFrame, donors: DataFrame, exact: bool = False) -> DataFrame:
     """As ``collect_targets``, with ``in_use``: whether any of the kept ``donors`` gave to it.
 
     Donations are counted per giver and spelling first, so only those counts meet the donors.
     """
     given = summarize(donations.where("target <> ''"), ["contact_id", "target"], n="count(1)")
     marked = mark_present(measured(given), "contact_id", donors.select("id"), "in_use")
-    return collect_targets(marked, count="n")
+    return collect_targets(marked, "n", exact)
 
 
-def collect_targets(donations: DataFrame, count: str = "1L") -> DataFrame:
+def collect_targets(donations: DataFrame, count: str = "1L", exact: bool = False) -> DataFrame:
     """Per lowercased ``target_key``: its least spelling, and how many spellings and donations.
 
     Targets come from all donations, before cleansing; each row stands for ``count`` of them. If
-    donations are marked ``in_use``, a target is so too when any of its donations is.
+    donations are marked ``in_use``, a target is so too when any of its donations is; if ``exact``,
+    any that has its least spelling.
     """
     named = donations.where("target <> ''")
     in_use = {"in_use": "bool_or(in_use)"} if "in_use" in donations.columns else {}
     # Spark takes the least of texts by sorting, so repeats are hashed away first.
     spellings = summarize(named, ["target"], donations=f"sum({count})", **in_use)
+    if in_use and exact:
+        in_use = {"in_use": "min_by(in_use, target)"}
     return summarize(
         spellings,
         ["lower(target) AS target_key"],

@@ -18,17 +18,23 @@ from almoner.people.state import Changes, PeopleState, address_owners, email_hol
 _COMPLETE = "old_email IS NOT NULL AND preferred_email IS NOT NULL"
 
 
-def judge_remaps(remaps: DataFrame, donors: DataFrame) -> DataFrame:
+def judge_remaps(remaps: DataFrame, donors: DataFrame, exact_spelling: bool = False) -> DataFrame:
     """Add the donors that a rule ``matches``, the lowest as ``entity_id``, and a ``verdict``.
 
     The verdict is 'incomplete', 'no_person', 'mapped_twice' or 'ok'. It depends on no effect of
-    an earlier rule, so it is known before anything is applied.
+    an earlier rule, so it is known before anything is applied. With ``exact_spelling`` a rule
+    matches only the donors who spell one of its emails as it does.
     """
-    rules = remaps.selectExpr(
-        "*", "lower(old_email) AS old_key", "lower(preferred_email) AS preferred_key"
-    )
+
+    def keys(fold: str) -> list[str]:
+        return [f"{fold}({side}_email) AS {side}_key" for side in ("old", "preferred")]
+
+    if exact_spelling:
+        donors = donors.selectExpr("id", "email AS email_key")
+    rules = remaps.selectExpr("*", *keys("" if exact_spelling else "lower"))
     picked = _with_both_emails(rules, email_holders(donors)).selectExpr(
-        *rules.columns,
+        *remaps.columns,
+        *keys("lower"),
         """coalesce(old.holders, 0) + IF(old_key = preferred_key, 0, coalesce(preferred.holders, 0))
             AS matches""",
         "least(old.entity_id, preferred.entity_id) AS entity_id",

@@ -14,6 +14,7 @@ from almoner.people.registration import find_or_register
 from almoner.people.remaps import apply_remaps, judge_remaps
 from almoner.people.state import CROSSWALK_COLUMNS, PeopleState
 from almoner.sources.store import Transaction
+from almoner.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class PeopleResolution:
     state: PeopleState
     unapplied_rules: DataFrame
 
-    def write(self, live: Transaction) -> None:
+    def write(self, live: Transaction | Warehouse) -> None:
         """Write the tables, and raise unless the crosswalk holds exactly the donors."""
         person_map, figures = observed(
             self.state.person_map,
@@ -46,18 +47,19 @@ def resolve_people(
     addresses: DataFrame,
     keep_known_birth_dates: bool = False,
     earlier_map: DataFrame | None = None,
+    exact_spelling: bool = False,
 ) -> PeopleResolution:
     """Link every donor to a registry person, and copy the donors' birth dates to the registry.
 
     The donors in an ``earlier_map`` count as mapped and keep their person, whether or not they are
-    among ``donors`` again.
+    among ``donors`` again. ``exact_spelling`` concerns only whom a remap picks.
     """
     donors = materialize(
         donors.select("id", "email_key", "email", "first_name", "last_name", "birth_date")
     )
     state, remaps, candidates = concurrently(
         lambda: PeopleState.start(registry, addresses),
-        lambda: judge_remaps(remaps, donors),
+        lambda: judge_remaps(remaps, donors, exact_spelling),
         lambda: judge_candidates(candidates, donors, registry),
     )
     if earlier_map is not None:

@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.export.schema import PERSON
@@ -54,7 +56,20 @@ SCHEMAS = {
 }
 
 
-class Tables:
+class Inputs(ABC):
+    """The input tables, wherever they lie."""
+
+    @abstractmethod
+    def __getitem__(self, name: str) -> DataFrame:
+        """A table with its declared schema."""
+
+    def codes(self, list_name: str) -> DataFrame:
+        """The distinct allowed codes of the list 'currency' or 'slug', in a column ``code``."""
+        codes = self["code_lists"]
+        return codes.where(codes.list_name == list_name).select("code").distinct()
+
+
+class Tables(Inputs):
     """The tables of an input folder, each a file or folder ``NAME.parquet``, read on demand."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -72,8 +87,3 @@ class Tables:
         """Changes whenever a file of these tables, or of downloads of their names, does."""
         paths = (f"{self.data_dir}/{name}{ending}" for name in names for ending in ("", ".parquet"))
         return fingerprint(self.spark, paths)
-
-    def codes(self, list_name: str) -> DataFrame:
-        """The distinct allowed codes of the list 'currency' or 'slug', in a column ``code``."""
-        codes = self["code_lists"]
-        return codes.where(codes.list_name == list_name).select("code").distinct()

@@ -1,9 +1,11 @@
 import os
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 import pytest
@@ -24,6 +26,10 @@ LARGE_BY_DEFAULT = """migrate_people import_staging load_rule_sheets read_export
     apply_keyword_rules best_fuzzy_match organizations_in_long_targets propose_merge_candidates
     approx_amount_quantiles case_dependent_rules stream_repeated_hashes""".split()
 
+# These jobs begin by migrating the export, so each starts from a copy of one finished migration.
+ON_MIGRATED_EXPORT = """run_full_migration migrate_second_export delete_migrated_people retire_slugs
+    reassign_loaded_facts reconcile_corrected_donations consolidate_donor_profiles""".split()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -83,15 +89,20 @@ def job_runs(request, spark, datasets, tmp_path_factory):
     Small inputs leave Spark mostly waiting, so several jobs run at a time.
     """
     root = tmp_path_factory.mktemp("outputs")
+    migrating = {dataset: Lock() for dataset in datasets}
 
     def execute(job, dataset):
         data_dir, out_dir = datasets[dataset], root / dataset / job
+        if job in ON_MIGRATED_EXPORT:
+            with migrating[dataset]:
+                run_job(spark, "run_full_migration", data_dir, root / dataset / "migrated")
+            shutil.copytree(root / dataset / "migrated", out_dir)
         return JobRun(spark, data_dir, out_dir, run_job(spark, job, data_dir, out_dir).toArrow())
 
     asked = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
     wanted = {(params["job"], params["dataset"]) for params in asked}
     in_order = sorted(
-        wanted, key=lambda key: (list(datasets).index(key[1]), list(JOBS).index(key[0]))
+        wanted, key=lambda key: (list(JOBS).index(key[0]), list(datasets).index(key[1]))
     )
     large_jobs = JOBS if os.environ.get("TEST_AS_IF_LARGE") else LARGE_BY_DEFAULT
     large = [(job, data) for job, data in in_order if data == "awkward" and job in large_jobs]

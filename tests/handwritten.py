@@ -21,6 +21,10 @@ _RECORD = {
         {"income_contact_id": 1, "income_currency": "GBP", "income_amount": "200"}
         | {"income_start_date": "2018-01-01", "income_end_date": "2018-01-31"}
     ],
+    "recurringDonations": [
+        {"recurring_donation_contact_id": 1, "recurring_donation_target": target}
+        for target in (" Clean Watr ", "hopa", 7)
+    ],
 }
 
 TABLES = {
@@ -71,13 +75,32 @@ TABLES = {
 EXPECTED = {
     "validate_export": [(2, "bad_value"), (2, "repeated_id"), (3, "missing_id"), (4, "unreadable")],
     "export_cast_failures": [(2, 0, "birth_date", "date", "1980")],
-    "read_export_files": [("a.json", 2, 0, 1, 2, 1, 0), ("b.json", 1, 1, 0, 0, 0, 0)],
+    "read_export_files": [("a.json", 2, 0, 1, 2, 1, 3), ("b.json", 1, 1, 0, 0, 0, 0)],
     "stream_export_ingest": [
         (1, 1, "staged", 2),
         (2, 1, "repeated", 0),
         (3, None, "no_id", 0),
         (4, None, "unreadable", 0),
     ],
+    "export_reported_income": [(1, 1, 1, date(2018, 1, 1), date(2018, 1, 31), "GBP", 200, None)],
+    "match_recurring_targets": [
+        (1, 1, "clean watr", 10, 1), (1, 2, "hopa", None, None), (1, 3, None, None, None)
+    ],
+    "target_edit_budgets": [
+        *[("clean watre", 11, 2, 2), ("aid", 3, 0, 4), (SENTENCE, 24, 2, 0)],
+        *[("wells", 5, 1, 3), ("wellss", 6, 1, 1)],
+    ],
+    "stream_daily_totals": [
+        *[(EVE.date(), "GBP", 2, 20), (JUNE.date(), "GBP", 3, 14), (JUNE.date(), "gbp", 1, 1)],
+        (None, None, 1, None),
+    ],
+    "check_required_values": [
+        *[("staged_people", "id", 6, 0, True), ("staged_people", "email", 6, 1, False)],
+        ("staged_donations", "contact_id", 7, 0, True),
+        ("staged_donations", "target", 7, 1, False),
+        *[("do_not_import", "email", 3, 1, False), ("merge_candidates", "skip", 2, 1, False)],
+        *[("org_rules", "donation_target", 3, 0, True), ("org_catalog", "name", 3, 0, True)],
+    ],
     "income_period_giving": [(1, 1, 1, 200, 1, 10, 5.0)],
     "backfill_reported_income": [
         (1, 1, date(2018, 1, 1), date(2018, 1, 31), "GBP", 200, 100, "linked")

@@ -44,8 +44,9 @@ def kept_people(tables):
 class People:
     """Person resolution. ``links`` maps a donor to (person id, stage, whether they registered)."""
 
-    def __init__(self, tables):
+    def __init__(self, tables, exact=False):
         self.tables = tables
+        self.fold = (lambda email: email) if exact else lower
         self.donors = {donor["id"]: donor for donor in kept_people(tables)}
         self.holder = {lower(d["email"]): d["id"] for d in reversed(self.donors.values())}
         self.registry = {row["id"]: dict(row) for row in tables["registry"]}
@@ -73,9 +74,10 @@ class People:
         return person
 
     def remap(self):
+        holder = {self.fold(d["email"]): d["id"] for d in reversed(self.donors.values())}
         for rule in in_order(self.tables["remap_emails"]):
             emails = [rule["preferred_email"], rule["old_email"]]
-            picks = [self.holder[lower(email)] for email in emails if lower(email) in self.holder]
+            picks = [holder[email] for email in map(self.fold, emails) if email in holder]
             if None not in emails and picks and min(picks) not in self.links:
                 self.primary[self.link(min(picks), "remap", emails)] = emails[0]
                 self.applied_remaps[rule["rule_no"]] = min(picks)
@@ -188,8 +190,8 @@ class Organizations:
         ]
         return min((match for match in found if match[0] <= budget), default=None)
 
-    def resolve(self):
-        """Set ``mapped``, ``curated`` and ``distances``, each by lowercased target."""
+    def resolve(self, exact=False):
+        """Set ``mapped``, ``curated``, ``distances`` and ``stored``, each by lowercased target."""
         self.merge_keywords().remap()
         donors = {person["id"] for person in kept_people(self.tables)}
         spellings, in_use = defaultdict(set), set()
@@ -197,15 +199,19 @@ class Organizations:
             if donation["target"]:
                 spellings[donation["target"].lower()].add(donation["target"])
                 if donation["contact_id"] in donors:
-                    in_use.add(donation["target"].lower())
+                    in_use.add(donation["target"])
+        self.stored = {target: min(spelled) for target, spelled in spellings.items()}
+        counted = set(self.stored.values())
+        in_use = {target.lower() for target in in_use if not exact or target in counted}
         aliases = defaultdict(list)
         for org, name in self.names.items():
             for alias in map(lower, {name, *self.keywords[org]}):
                 aliases[len(alias)].append((alias, set(alias), org))
-        exact = {name: org for org, name in sorted(self.names.items(), reverse=True)}
+        named = {name: org for org, name in sorted(self.names.items(), reverse=True)}
         self.curated = {
             lower(rule["donation_target"]): (number, org)
             for number, (rule, org, _) in self.answers.items()
+            if not exact or rule["donation_target"] in counted
         }
         for target in sorted(spellings.keys() - self.mapped.keys()):
             if target in in_use and (match := self.nearest(target, aliases)):
@@ -214,7 +220,7 @@ class Organizations:
                 self.mapped[target] = (self.curated[target][1], "rule")
             else:
                 name = min(spellings[target])
-                self.mapped[target] = (exact[name] if name in exact else self.add(name), "own_name")
+                self.mapped[target] = (named[name] if name in named else self.add(name), "own_name")
         return self
 
 
