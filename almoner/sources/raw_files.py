@@ -79,10 +79,12 @@ def read_files(
     Adds file_name, and ``volume``, ``split`` and ``position``, which order a file's rows.
     """
     reader = spark.read.format(source).options(**options)
-    laid_out = Folder(spark, folder).last_match("names/part-*")
-    if laid_out:
+    root = Folder(spark, folder)
+    if root.last_match("names/part-*"):
+        folder = f"{folder}/volumes"
+    if laid_out := root.last_match("volumes/kind=*"):
         reader = reader.schema(f"{schema}, kind STRING, name_digest STRING, volume INT")
-        rows = reader.load(f"{folder}/volumes")
+        rows = reader.load(folder)
     else:
         name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
         rows = reader.schema(schema).load(folder).selectExpr("*", name, "0 AS volume")
