@@ -6,9 +6,9 @@ import pytest
 
 from almoner.donations.facts import FACT_COLUMNS
 from almoner.operators.constraints import ConstraintViolation
-from almoner.plans.named_tables import install_tables, migrate_tables
+from almoner.plans.named_tables import install_tables, migrate_tables, table_names
 from almoner.plans.policy import Policy
-from almoner.sources.tables import Tables
+from almoner.sources.tables import SCHEMAS, Tables
 from almoner.sources.warehouse import Warehouse
 from tests import model
 from tests.support import assert_same_rows, for_jobs, tuples
@@ -43,6 +43,18 @@ def test_the_names_hold_the_migration_and_a_second_run_changes_nothing(run):
     assert len(run.spark.sql(f"SHOW TABLES IN {live}").collect()) == 4
 
 
+@pytest.mark.parametrize("dataset", ["awkward"])
+@for_jobs("migrate_named_tables")
+def test_a_further_run_takes_in_only_what_was_staged_since(run, frame):
+    names = table_names(*sorted(folder.name for folder in run.out_dir.iterdir()))
+    # A made-up donor with one donation.
+    row = {"id": -7000, "email": "new@x.example", "contact_id": -7000, "target": "A new cause"}
+    for table in ("staged_people", "staged_donations"):
+        frame(SCHEMAS[table], [row]).write.insertInto(names[table])
+    figures = migrate_tables(run.spark, names, dry_run=True)["donations"]
+    assert (figures["facts"], figures["already_loaded"]) == (1, len(model.facts(run.inputs)))
+
+
 def test_a_dry_run_and_a_refused_strict_one_leave_no_trace(spark, datasets, tmp_path):
     namespaces = [f"n{uuid.uuid4().hex}" for _ in range(2)]
     names = install_tables(Tables(spark, datasets["handwritten"]), *namespaces, str(tmp_path))
