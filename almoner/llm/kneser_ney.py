@@ -75,9 +75,9 @@ class NgramModel:
         mapped = self.counts.arrays(table).open(shard)
         counts, discounts = mapped.counts.astype(float), self.discounts[table.n - 1]
         if table.of_contexts:
-            total = np.maximum(counts[:, 0], 1)
-            below = np.where(counts[:, 0] > 0, counts[:, 1:] @ discounts / total, 1)
-            counts = np.column_stack([1 / total, below])
+            seen, total = counts[:, 0] > 0, np.maximum(counts[:, 0], 1)
+            below = np.where(seen, counts[:, 1:] @ discounts / total, 1)
+            counts = np.column_stack([seen / total, below])
         else:
             counts[:, -1] -= np.take([0, *discounts], np.minimum(counts[:, -1], 3).astype(int))
         return counts.take(mapped.find(keys), axis=0)
@@ -218,7 +218,7 @@ def _score_in_place(
 
 
 def _score_by_shuffle(model: NgramModel, texts: DataFrame) -> DataFrame:
-    counts, corpus = model.counts, Corpus.of(texts)
+    counts, corpus = model.counts, Corpus.of(texts, "wave")
 
     def ask(block: pa.StructScalar) -> Columns:
         tokens = Tokens.read(block)
@@ -248,12 +248,13 @@ def _score_by_shuffle(model: NgramModel, texts: DataFrame) -> DataFrame:
     n_waves, schema, scored = 1 << corpus.wave_bits, f"{PACKETS}, block BIGINT", []
     # A shard that gets far more questions than it has keys is mapped by several tasks.
     copies = 1 + (corpus.n_tokens // (4 * TOKENS_PER_SHARD * n_waves) >> counts.shard_bits)
-    copy = F.pmod(F.hash("block"), copies)
+    copy, owner = F.pmod(F.hash("block"), copies), ("table", "shard", "copy")
     for wave in range(n_waves):
         blocks = corpus.blocks.where(f"wave % {n_waves} = {wave}")
         questions = expand_rows(blocks, schema, ask).withColumn("copy", copy)
-        answers = questions.groupBy("table", "shard", "copy").applyInArrow(answer, schema)
+        questions = questions.repartition(corpus.tasks_per_wave, *owner)
+        answers = questions.groupBy(*owner).applyInArrow(answer, schema)
         stored = blocks.selectExpr("block", "struct(*) AS stored")
         together = answers.unionByName(stored, allowMissingColumns=True)
         scored.append(materialize(expand_groups(together, ["block"], _SCORES, score)))
-    return union_all(scored)
+    return union_all(scored).coalesce(corpus.tasks_per_wave)

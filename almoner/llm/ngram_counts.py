@@ -36,7 +36,8 @@ _PART = np.uint64(2**64 - 2 ** (64 - PART_BITS))
 
 # Hashes take many times the room of compressed text, so a large input is worked through in waves,
 # one per part at most, of which only one has its shuffles on disk. A wave is not smaller than this.
-TOKENS_PER_WAVE = 4 << 20
+TOKENS_PER_WAVE = 2 << 20
+TOKENS_PER_TASK = 1 << 20
 
 # No word holds a space. In a context, the end of the text before stands for the start.
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" end"))
@@ -99,7 +100,7 @@ class Corpus(NamedTuple):
     n_tokens: int
 
     @classmethod
-    def of(cls, texts: DataFrame) -> "Corpus":
+    def of(cls, texts: DataFrame, *partitioning: str) -> "Corpus":
         """Tokenize (id, text) rows once. A repeated task then sees just what the lost one did."""
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,13 +110,21 @@ class Corpus(NamedTuple):
         blocks, seen = observed(texts.mapInArrow(tokenize, BLOCKS), n_tokens="sum(n_tokens)")
         blocks = blocks.selectExpr("*", "monotonically_increasing_id() AS block")
         blocks = blocks.selectExpr("*", f"(block + spark_partition_id()) % {1 << PART_BITS} wave")
-        blocks.write.partitionBy("wave").parquet(path, compression="none")
+        blocks.write.partitionBy(*partitioning).parquet(path, compression="none")
         return cls(spark.read.schema(blocks.schema).parquet(path), seen.get["n_tokens"] or 0)
 
     @property
     def wave_bits(self) -> int:
         return min((self.n_tokens // TOKENS_PER_WAVE >> 1).bit_length(), PART_BITS)
 
+    @property
+    def tasks_per_wave(self) -> int:
+        """Spark would go by the bytes of all blocks, of which a wave works on only a part."""
+        spark = self.blocks.sparkSession
+        wanted = (self.n_tokens >> self.wave_bits) // TOKENS_PER_TASK
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(spark.sparkContext.defaultParallelism, min(wanted, most))
+
 
 def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Tokens]]:
     """The ids and tokens of (id, text) rows, a bounded block at a time."""
@@ -184,8 +193,9 @@ class NgramCounts:
         """Write every shard. Each wave reads all blocks, and counts its own parts."""
         wave_bits = min(corpus.wave_bits, self.shard_bits) if self.order > 1 else 0
         n_shards, words = 1 << self.shard_bits - wave_bits, []
+        blocks = corpus.blocks.drop("ids").coalesce(corpus.tasks_per_wave)
         for wave in range(1 << wave_bits):
-            packets = corpus.blocks.mapInArrow(partial(self._read, wave, wave_bits), PACKETS)
+            packets = blocks.mapInArrow(partial(self._read, wave, wave_bits), PACKETS)
             shards = range(wave * n_shards, (wave + 1) * n_shards)
             for n in range(self.order, 0, -1):
                 due = {Table(n), Table(n + 1, True)} & set(self.tables.values()) - {WORDS}
