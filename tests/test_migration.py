@@ -105,8 +105,10 @@ def test_a_target_of_removed_donors_alone_is_not_matched(migration):
 def test_a_dry_run_follows_its_policy_and_publishes_nothing(spark, outputs):
     assert sorted(path.name for path in outputs[1].iterdir()) == ["rehearsals", "results"]
     rehearsal = Store(spark, next((outputs[1] / "rehearsals").iterdir()) / "live").snapshot()
+    # The first donor spells their email in another case than the remap, which then misses them.
+    assert tuples(rehearsal["unapplied_rules"]) == [("remap_emails", 1, "no_person")]
     assert tuples(named_facts(rehearsal), "person_email", "org_name", "string(donation_date)") == [
-        ("a2@x.example", "Bed Nets", "2018-07-01"),
+        ("a@x.example", "Bed Nets", "2018-07-01"),
         ("b@x.example", "OWN CAUSE", "2018-07-01"),
         ("m@x.example", "Clean Water for People", "2018-07-01"),
     ]
