@@ -80,14 +80,13 @@ def read_files(
     """
     reader = spark.read.format(source).options(**options)
     root = Folder(spark, folder)
-    if root.last_match("names/part-*"):
-        folder = f"{folder}/volumes"
+    files = f"{folder}/volumes" if root.last_match("names/part-*") else folder
     if laid_out := root.last_match("volumes/kind=*"):
         reader = reader.schema(f"{schema}, kind STRING, name_digest STRING, volume INT")
-        rows = reader.load(folder)
+        rows = reader.load(files)
     else:
         name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-        rows = reader.schema(schema).load(folder).selectExpr("*", name, "0 AS volume")
+        rows = reader.schema(schema).load(files).selectExpr("*", name, "0 AS volume")
         rows = rows.selectExpr("*", f"CAST({kind} AS STRING) AS kind")
     rows = rows.where(wanted).selectExpr(
         "*", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS position"
