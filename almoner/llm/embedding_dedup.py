@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from almoner.llm.links import LINKS, distinct_nodes, report_links, with_components
 from almoner.llm.tasks import Columns, expand_groups, lists_of, with_computed
 from almoner.operators.frames import distilled, materialize, materialize_with, summarize
-from almoner.operators.joins import lookup
+from almoner.operators.joins import lookup, narrowed
 
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
@@ -120,9 +120,10 @@ def embedding_components(
     tables = HashTables.plan(seen["n"], threshold, miss_rate, seed)
 
     def links() -> DataFrame:
-        met = _meet(_tiled(nodes, tables), tables)
+        met = materialize(_meet(_tiled(nodes, tables), tables))
+        needed = narrowed(vectors, "id", met.select("id"))
         whole = nodes.selectExpr("node.id", "version", "node", "copies", "sketch").join(
-            vectors.dropDuplicates(["id", "version"]), ["id", "version"]
+            needed.dropDuplicates(["id", "version"]), ["id", "version"]
         )
         verify = partial(_verify, tables, threshold)
         return expand_groups(met.join(whole, ["id", "version"]), TILE, LINKS, verify)

@@ -50,6 +50,15 @@ def test_tiled_buckets_and_odd_rows_give_what_all_pairs_give(cluttered, monkeypa
     assert_same_rows(tuples(found), [(i, n, c, i == c) for i, (c, n) in zip(ids, linked)])
 
 
+def test_a_large_table_loses_no_link_when_only_vectors_with_candidates_travel(frame, large):
+    random = np.random.default_rng(3)
+    lone = [v / np.linalg.norm(v) for v in random.standard_normal((600, 64))]
+    vectors = [*lone, *(turned(random, vector, 0.95) for vector in lone[:20])]
+    rows = [(at, vector.tolist()) for at, vector in enumerate(vectors)]
+    found = embedding_components(frame("vec_id BIGINT, embedding ARRAY<DOUBLE>", rows))
+    assert tuples(found) == [(at, at % 600 < 20, at % 600, at < 600) for at in range(620)]
+
+
 def test_the_job_agrees_with_its_sql_and_takes_an_empty_table(spark, frame, tmp_path):
     rows = [(at, vector, at % 3) for at, vector in enumerate([*planted_vectors(), None])]
     write_table(tmp_path / "embeddings.parquet", SCHEMAS["embeddings"], rows)
