@@ -16,7 +16,7 @@ from almoner.session import build_session
 from almoner.sources.store import Snapshot, Store
 from tests import handwritten
 from tests.awkward import awkward_tables
-from tests.support import as_if_large, read_tables, write_table, write_tables
+from tests.support import as_if_large, losing_machines, read_tables, write_table, write_tables
 
 JOBS_AT_ONCE = 5
 
@@ -28,7 +28,8 @@ LARGE_BY_DEFAULT = """migrate_people import_staging load_rule_sheets read_export
 
 # These jobs begin by migrating the export, so each starts from a copy of one finished migration.
 ON_MIGRATED_EXPORT = """run_full_migration migrate_second_export delete_migrated_people retire_slugs
-    reassign_loaded_facts reconcile_corrected_donations consolidate_donor_profiles""".split()
+    reassign_loaded_facts reconcile_corrected_donations consolidate_donor_profiles
+    apply_donation_corrections""".split()
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Some tests lose machines far more often than a cluster does.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's zone comes out wrong.
@@ -130,6 +133,12 @@ def large(spark):
         yield
 
 
+@pytest.fixture
+def unreliable(spark, tmp_path):
+    with losing_machines(spark, tmp_path / "losses"):
+        yield
+
+
 @pytest.fixture
 def frame(spark, tmp_path):
     """Make a DataFrame from a DDL schema and rows, backed by a file as real inputs are."""

@@ -2,10 +2,12 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from io import StringIO
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -92,7 +94,52 @@ def by_sql(relation: str, folder: Path, **instead: str) -> pa.Table:
 
 @contextmanager
 def rows_moved(spark, folder: Path):
-    """Count the rows 'read', 'shuffled' and 'written' in a block, from an event log of its own."""
+    """Count the rows 'read', 'shuffled' and 'written' in a block."""
+    moved = Counter()
+    with _ended_tasks(spark, folder) as tasks:
+        yield moved
+    for task in tasks:
+        if metrics := task.get("Task Metrics"):
+            moved["read"] += metrics["Input Metrics"]["Records Read"]
+            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["written"] += metrics["Output Metrics"]["Records Written"]
+
+
+@contextmanager
+def losing_machines(spark, folder: Path, every: int = 2):
+    """Once in ``every`` so many jobs, end a running task and lose all shuffle output.
+
+    A stage is then finished partly from the first output of those before it and partly from a
+    second. It is an error if no task of the block missed its input, as nothing was tested then.
+    """
+    context, done = spark._jsc.sc(), Event()
+    scheduler, next_task = context.dagScheduler(), context.taskScheduler().nextTaskId
+    host = context.env().blockManager().blockManagerId().host()
+
+    def reached(count, goal):
+        while count() < goal and not done.wait(0.003):
+            pass
+        return not done.is_set()
+
+    def strike():
+        while reached(scheduler.numTotalJobs, scheduler.numTotalJobs() + every):
+            if reached(next_task, next_task() + 1) and not done.wait(0.005):
+                scheduler.workerRemoved("worker", host, "lost in a test")
+                context.killTaskAttempt(next_task() - 1, False, "lost in a test")
+
+    with _ended_tasks(spark, folder) as tasks, ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+    striking.result()
+    assert "FetchFailed" in {task["Task End Reason"]["Reason"] for task in tasks}
+
+
+@contextmanager
+def _ended_tasks(spark, folder: Path):
+    """A list that holds, after the block, what an event log of its own says of each task."""
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf()
@@ -101,21 +148,18 @@ def rows_moved(spark, folder: Path):
     logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
     )
-    moved = Counter()
+    tasks = []
     context.listenerBus().waitUntilEmpty()
     logger.start()
     context.addSparkListener(logger)
     try:
-        yield moved
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(logger)
         logger.stop()
-    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
-        if metrics := event.get("Task Metrics"):
-            moved["read"] += metrics["Input Metrics"]["Records Read"]
-            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            moved["written"] += metrics["Output Metrics"]["Records Written"]
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks += (event for event in events if "Task End Reason" in event)
 
 
 def tuples(rows: DataFrame, *columns) -> list[tuple]:
