@@ -10,6 +10,7 @@ exact, and the limbs' products are put together again as 64-bit integers.
 """
 
 import hashlib
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,14 +18,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.hash_arrays import pack, unpack
 from almoner.llm.tasks import Columns, lists_of, slices, spare_name, with_computed
 from almoner.operators.frames import materialize, summarize
 from almoner.operators.joins import lookup
-from almoner.sources.folders import scratch_scope
+from almoner.sources.folders import Folder, scratch_scope
 
 EXACT_BITS = 53
 # Two parts whose squared lengths are below this are less than 2^63 apart, even once rounded down.
@@ -119,6 +120,31 @@ def fit_codebooks(
     return codebooks
 
 
+def write_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Keep codebooks in a folder. Stored codes mean nothing without them, so none is replaced."""
+    folder, entries = Folder(spark, path), codebooks.entries
+    if folder.last_match("codebooks.json"):
+        raise FileExistsError(f"{folder.path} already holds codebooks")
+    stored = {
+        "dimension": codebooks.dimension,
+        "scale": codebooks.scale,
+        "shape": entries.shape,
+        "components": entries.ravel().tolist(),
+        "sha256": codebooks.sha256,
+    }
+    folder.create("codebooks.json", json.dumps(stored).encode())
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks in a folder. Components that do not match their checksum are an error."""
+    stored = json.loads(Folder(spark, path).read_text("codebooks.json"))
+    entries = np.array(stored["components"], np.int64).reshape(stored["shape"])
+    codebooks = Codebooks(stored["dimension"], stored["scale"], entries)
+    if codebooks.sha256 != stored["sha256"]:
+        raise ValueError(f"the codebooks in {path} are damaged")
+    return codebooks
+
+
 def encode_vectors(
     vectors: DataFrame, codebooks: Codebooks, vector_column: str = "embedding"
 ) -> DataFrame:

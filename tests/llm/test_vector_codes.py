@@ -1,4 +1,5 @@
 import hashlib
+import json
 import math
 import random
 from collections import Counter
@@ -8,12 +9,15 @@ import pytest
 
 from almoner.llm.jobs import vector_codes
 from almoner.llm.vector_codes import (
+    Codebooks,
     decode_vectors,
     encode_vectors,
     exact_products,
     fit_codebooks,
     nearest,
+    read_codebooks,
     with_group_error,
+    write_codebooks,
 )
 from tests.llm.support import read_rows
 from tests.support import assert_same_rows, tuples
@@ -89,6 +93,35 @@ def test_large_tied_and_repeated_vectors_are_coded_exactly_however_they_are_spli
     assert tuples(coded, "vec_id", "code", "error", "total") == expected
 
 
+def test_lost_machines_make_no_vector_count_twice(frame, large, unreliable):
+    vectors = np.random.default_rng(2).standard_normal((300, 4)).tolist()
+    table = frame(VECTORS, [(at, vector, 1) for at, vector in enumerate(vectors)]).repartition(5)
+    codebooks = fit_codebooks(table, parts=2, entries=5, iterations=3)
+    books, codes, errors = plain_quantizer(vectors, 2, 5, 3)
+    assert codebooks.entries.tolist() == books
+    coded = encode_vectors(table, codebooks)
+    assert tuples(coded, "vec_id", "code", "error") == list(zip(range(300), codes, errors))
+
+
+@pytest.mark.parametrize("shape", [(2, 3, 2), (4, 0, 0)])
+def test_stored_codebooks_come_back_exactly_and_are_never_replaced(spark, tmp_path, shape):
+    entries = np.random.default_rng(3).integers(-(2**30), 2**30, shape)
+    write_codebooks(spark, Codebooks(3, 512, entries), str(tmp_path))
+    stored = read_codebooks(spark, str(tmp_path))
+    assert (stored.dimension, stored.scale) == (3, 512) and np.array_equal(stored.entries, entries)
+    with pytest.raises(FileExistsError):
+        write_codebooks(spark, stored, str(tmp_path))
+
+
+def test_damaged_codebooks_are_refused(spark, tmp_path):
+    write_codebooks(spark, Codebooks(1, 1024, np.array([[[7]]])), str(tmp_path / "sound"))
+    # The damage is made up for the test.
+    stored = json.loads((tmp_path / "sound" / "codebooks.json").read_text()) | {"components": [8]}
+    (tmp_path / "codebooks.json").write_text(json.dumps(stored))
+    with pytest.raises(ValueError, match="damaged"):
+        read_codebooks(spark, str(tmp_path))
+
+
 def test_odd_rows_go_or_stay_as_described(cluttered):
     sound = [(2, [1.0, -0.0001, 0.5]), (2, [1.0, -0.0001, 0.5]), (None, [0.0, 0.0, -2.0])]
     uncoded = [(3, []), (4, [1.0, 2.0]), (5, [1e300, 0.0, 0.0])]
