@@ -9,7 +9,7 @@ tile is handed the proof of its top and extends it to its own nodes.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from almoner.llm.midstates import Path, Tile
 from almoner.llm.tasks import Columns, expand_groups
 from almoner.operators.frames import materialize, materialize_with, summarize, union_all
-from almoner.operators.joins import lookup, mark_present
+from almoner.operators.joins import attach, lookup, mark_present
 from almoner.operators.numbering import number_rows
 from almoner.sources.folders import scratch_scope
 from almoner.sources.store import Store
@@ -65,6 +65,23 @@ class Manifest:
             "folded_root"
         )
 
+    def proofs_of(self, ids: DataFrame) -> DataFrame:
+        """The ``proofs`` of the ids in a single column. Only their tiles are hashed again.
+
+        An id gets a row for each of its leaves, however often it is asked for. Null and unknown ids
+        get none.
+        """
+        name, tile = self.layout.id_column, ["tree", "tile"]
+        wanted = materialize(ids.toDF("id").select(F.col("id").cast("long")).distinct())
+        asked = lookup(self.leaves.select("id", *tile), wanted, "id", "left_semi")
+        tiles = materialize(asked.select(tile).distinct())
+        part = replace(
+            self,
+            leaves=attach(self.leaves, tiles, tile, "left_semi"),
+            tiles=attach(self.tiles, tiles, tile, "left_semi"),
+        )
+        return lookup(materialize(part.proofs()), wanted.toDF(name), name, "left_semi")
+
     def audit(self, rows: DataFrame) -> DataFrame:
         """Hold a copy of the dataset against the manifest, leaf by leaf.
 

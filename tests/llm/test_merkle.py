@@ -10,7 +10,7 @@ from almoner.llm.jobs import document_proofs
 from almoner.llm.merkle import Layout, build_manifest, fold_proof, read_manifest
 from almoner.llm.midstates import Path, Tile
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, read_rows
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, rows_moved, tuples
 
 SHOWN = "doc_id", "leaf", "subroot", "root", "translate(proof, './', '')"
 
@@ -95,6 +95,27 @@ def test_an_audit_folds_each_changed_row_alone_and_finds_missing_and_added_ones(
     assert_same_rows(tuples(manifest.additions(copy)), unlisted)
 
 
+def test_proofs_of_a_few_ids_move_only_their_tiles(spark, frame, monkeypatch, tmp_path):
+    monkeypatch.setattr(merkle, "NODES_PER_TILE", 32)
+    rows = documents({"en": 900, "de": 1, None: 50})
+    rows.append(rows[0])
+    manifest, ids = build_manifest(frame(DOCUMENTS, rows)), [rows[0][0], rows[900][0]]
+    asked = frame("wanted INT", zip([*ids, *ids, None, 1000]))
+    with rows_moved(spark, tmp_path / "events") as moved:
+        found = tuples(manifest.proofs_of(asked), *SHOWN)
+    assert_same_rows(found, [row for row in plain_manifest(rows) if row[0] in ids])
+    assert len(found) == 3 and moved["shuffled"] < 100
+    assert manifest.proofs_of(asked.limit(0)).isEmpty()
+
+
+def test_lost_machines_change_no_proof_of_equal_rows(frame, monkeypatch, large, unreliable):
+    monkeypatch.setattr(merkle, "NODES_PER_TILE", 32)
+    rows = documents({"en": 300, "de": 100})
+    rows += [rows[0]] * 200
+    manifest = build_manifest(frame(DOCUMENTS, rows).repartition(5))
+    assert_same_rows(tuples(manifest.proofs(), *SHOWN), plain_manifest(rows))
+
+
 def test_odd_rows_are_all_leaves_and_verify(odd_documents):
     audited = build_manifest(odd_documents).audit(odd_documents)
     expected = [(*row, True) for row in plain_manifest(ODD_DOCUMENTS)]
