@@ -6,6 +6,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PythonException
 
 from almoner.llm import kneser_ney, ngram_counts
@@ -13,7 +14,7 @@ from almoner.llm.hash_arrays import HashArrays, Runs
 from almoner.llm.jobs import document_perplexities
 from almoner.llm.kneser_ney import fit_ngram_model, read_ngram_model, score_texts
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, prose, read_rows
-from tests.support import plan_of, tuples
+from tests.support import losing_machines, plan_of, tuples
 
 
 def tokens_of(text):
@@ -110,6 +111,16 @@ def test_shards_and_waves_change_no_score(frame, huge):
     assert_plain_scores(scored, rows, PlainModel([text for _, text in seen], 3))
 
 
+def test_lost_machines_change_no_count_and_no_score(spark, frame, monkeypatch, tmp_path):
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_SHARD", 1_000)
+    monkeypatch.setattr(kneser_ney, "MAPPED_BYTES", 0)
+    seen, rows = corpus(0, 120), corpus(100, 60)
+    with losing_machines(spark, tmp_path / "losses", every=1):
+        model = fit_ngram_model(frame(DOCUMENTS, seen).repartition(3))
+        scored = score_texts(frame(DOCUMENTS, rows).repartition(2), model)
+    assert_plain_scores(scored, rows, PlainModel([text for _, text in seen], 3))
+
+
 def test_the_plain_model_is_a_distribution():
     plain = PlainModel([text for _, text in corpus(0, 200)], 3)
     for context in [(b"of", b"the"), ("start", "start"), (b"new", b"a"), (b"a", b"new")]:
@@ -158,6 +169,15 @@ def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path, size, whole_
     assert not shard.tails.flags.owndata and len(list((tmp_path / "t").iterdir())) == 1
 
 
+def test_hash_arrays_are_read_from_a_file_system_that_cannot_be_mapped(tmp_path, monkeypatch):
+    files = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setattr(HashArrays, "_file", lambda _, shard: (files, f"{shard}.arrow"))
+    keys, arrays = np.array([3, 5, 8], np.uint64) << np.uint64(60), HashArrays("", "t", 0)
+    arrays.write(0, keys[::2], np.array([[4], [9]], np.uint64))
+    shard = arrays.open(0)
+    assert shard.counts[shard.find(keys)].ravel().tolist() == [4, 0, 9]
+
+
 def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
     hashes = np.random.default_rng(0).integers(0, 50, 1000, np.uint64) + np.uint64(2**63)
     runs, (keys, times) = Runs(hashes), np.unique(hashes, return_counts=True)
