@@ -24,7 +24,8 @@ JOBS_AT_ONCE = 5
 # That takes minutes for a whole migration, so the others do so only under TEST_AS_IF_LARGE.
 LARGE_BY_DEFAULT = """migrate_people import_staging load_rule_sheets read_export_files
     apply_keyword_rules best_fuzzy_match organizations_in_long_targets propose_merge_candidates
-    approx_amount_quantiles case_dependent_rules stream_repeated_hashes""".split()
+    approx_amount_quantiles case_dependent_rules stream_repeated_hashes retire_slugs
+    reassign_loaded_facts reconcile_corrected_donations""".split()
 
 # These jobs begin by migrating the export, so each starts from a copy of one finished migration.
 ON_MIGRATED_EXPORT = """run_full_migration migrate_second_export delete_migrated_people retire_slugs
