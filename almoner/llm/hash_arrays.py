@@ -5,15 +5,18 @@ about eight keys in that file, and only the bits after those, the key's *tail*,
 different rows of counts occur, so a key holds the rank of its row among them (Pauls and Klein,
 "Faster and Smaller N-Gram Language Models", 2011). An entry thus takes about six bytes.
 
-Rows travel between tasks as *packets*: all that one task has for one shard, as one binary value.
+Rows travel between tasks as *packets*: all that one task has for one shard, as a binary value per
+column. Nearly all counts are small, so each takes one byte there and the large ones follow apart.
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 from almoner.llm.tasks import lists_of
@@ -21,6 +24,22 @@ from almoner.llm.words import SCRAMBLE
 
 KEYS_PER_BUCKET = 8
 
+# In a packet, this byte stands for the next of the large counts.
+_LARGE = 255
+
+
+class Rows(NamedTuple):
+    """Columns of 64-bit hashes, and columns of counts in any unsigned type that holds them."""
+
+    hashes: list[np.ndarray]
+    counts: list[np.ndarray]
+
+    @classmethod
+    def joined(cls, pieces: Sequence["Rows"]) -> "Rows":
+        if len(pieces) == 1:
+            return pieces[0]
+        return cls(*(list(map(np.concatenate, zip(*columns))) for columns in zip(*pieces)))
+
 
 class Runs:
     """Hashes in ascending order, with the equal ones drawn together."""
@@ -29,8 +48,11 @@ class Runs:
         # Sorting values is several times faster than sorting places, so places ride in the low
         # bits. That leaves next to nothing for the stable sort to do.
         low = np.uint64((1 << len(hashes).bit_length()) - 1)
-        places = np.arange(len(hashes), dtype=np.uint64)
-        self.order = (np.sort(hashes & ~low | places) & low).view(np.int64)
+        order = hashes & ~low
+        order |= np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+        order.sort()
+        order &= low
+        self.order = order.view(np.int64)
         ascending = hashes.take(self.order)
         if (ascending[1:] < ascending[:-1]).any():
             mended = np.argsort(ascending, kind="stable")
@@ -46,14 +68,17 @@ class Runs:
         places[self.order] = np.cumsum(self._is_first) - 1
         return places
 
-    def merged(self, rows: np.ndarray, summed: int) -> np.ndarray:
-        """One row per key, whose last ``summed`` columns are added up over the key's rows."""
-        merged = rows.take(self.order.take(self.starts), axis=0)
-        repeats = np.flatnonzero(~self._is_first)
-        into, later = repeats - np.arange(1, len(repeats) + 1), rows[self.order[repeats]]
-        for column in range(-summed, 0):
-            np.add.at(merged[:, column], into, later[:, column])
-        return merged
+    def merged(self, rows: Rows) -> Rows:
+        """One row per key, with the counts of the key's rows added up."""
+        firsts, repeats = self.order.take(self.starts), np.flatnonzero(~self._is_first)
+        into, later = repeats - np.arange(1, len(repeats) + 1), self.order.take(repeats)
+
+        def added(counts: np.ndarray) -> np.ndarray:
+            sums = counts.take(firsts).astype(np.min_scalar_type(counts.sum()), copy=False)
+            np.add.at(sums, into, counts.take(later).astype(sums.dtype, copy=False))
+            return _narrowest(sums)
+
+        return Rows([hashes.take(firsts) for hashes in rows.hashes], list(map(added, rows.counts)))
 
 
 class Shard(NamedTuple):
@@ -85,6 +110,11 @@ class Shard(NamedTuple):
             found[hits] = self.ranks.take(at.take(hits))
         return found
 
+    def counts_of(self, keys: np.ndarray) -> Rows:
+        """Each key's counts, which are zeros if it is not stored."""
+        found = self.find(keys)
+        return Rows([], [column.take(found) for column in self.counts.T])
+
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -109,7 +139,9 @@ class HashArrays:
         buckets, tails = _split(keys, self.shard_bits, bucket_bits, tail_type)
         row_hashes = np.zeros(len(keys), np.uint64)
         for column in counts.T:
-            row_hashes = (row_hashes ^ row_hashes >> np.uint64(32) ^ column) * SCRAMBLE
+            row_hashes ^= row_hashes >> np.uint64(32)
+            row_hashes ^= column
+            row_hashes *= SCRAMBLE
         rows = Runs(row_hashes)
         arrays = {
             "starts": buckets.searchsorted(np.arange((1 << bucket_bits) + 1)).astype(np.uint32),
@@ -146,23 +178,50 @@ def shard_ranges(keys: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndar
     return shards[starts], np.r_[starts, len(keys)]
 
 
-def pack(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def pack(rows: Rows, bounds: np.ndarray) -> pa.ListArray:
     """The rows between each two neighbouring bounds, as packets."""
-    row_bytes = rows[:1].nbytes
-    buffers = (bounds * row_bytes).astype(np.int64), np.ascontiguousarray(rows).ravel()
-    packets = pa.Array.from_buffers(
+    columns = [_cut(hashes, bounds) for hashes in rows.hashes]
+    for counts in rows.counts:
+        small, large = counts.astype(np.uint8), np.flatnonzero(counts >= _LARGE)
+        small[large] = _LARGE
+        apart = _cut(counts.take(large).astype(np.uint64), large.searchsorted(bounds))
+        columns += _cut(small, bounds), apart
+    n_packets = len(bounds) - 1
+    by_packet = np.arange(n_packets * len(columns)).reshape(len(columns), n_packets).T.ravel()
+    return lists_of(pa.concat_arrays(columns).take(by_packet), np.full(n_packets, len(columns)))
+
+
+def unpack(packets: pa.ListArray, n_hashes: int) -> Rows:
+    """The rows of one or more packets, end to end."""
+    hashes, counts = [_column(packets, at, np.uint64) for at in range(n_hashes)], []
+    for at in range(n_hashes, len(packets[0]), 2):
+        small = _column(packets, at, np.uint8)
+        large = _narrowest(_column(packets, at + 1, np.uint64))
+        counts.append(small.astype(large.dtype))
+        counts[-1][small == _LARGE] = large
+    return Rows(hashes, counts)
+
+
+def packet_bounds(packets: pa.ListArray) -> np.ndarray:
+    """The bounds between the rows of packets that hold hashes."""
+    return np.r_[0, np.cumsum(pc.binary_length(pc.list_element(packets, 0)).to_numpy()) // 8]
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = (bounds * values.itemsize).astype(np.int64), np.ascontiguousarray(values)
+    pieces = pa.Array.from_buffers(
         pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)]
     )
-    return packets.cast(pa.binary())
+    return pieces.cast(pa.binary())
+
+
+def _column(packets: pa.ListArray, at: int, dtype: type) -> np.ndarray:
+    pieces = packets.values.take(packets.offsets.to_numpy()[:-1] + at)
+    return np.frombuffer(pieces.buffers()[2][: pieces.total_values_length], dtype)
 
 
-def unpack(packets: pa.Array, dtype: type, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of packets end to end, and the bounds between the packets."""
-    packets = packets.cast(pa.large_binary())
-    _, offsets, content = packets.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(packets) + 1, 8 * packets.offset)
-    values = np.require(np.frombuffer(content[offsets[0] : offsets[-1]], dtype), requirements="A")
-    return values.reshape(-1, width), (offsets - offsets[0]) // (values.itemsize * width)
+def _narrowest(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)), copy=False)
 
 
 def _split(

@@ -8,7 +8,7 @@ tokens and one unknown. No n-gram is pruned, so the model grows with the corpus;
 through the driver and is never broadcast.
 
 Every task maps all shards of a small model, and nothing is shuffled. With a large one, each block
-of texts sends its distinct keys to the tasks that map their shards, and gets the values back.
+of texts sends its distinct keys to the tasks that map their shards, and gets the counts back.
 """
 
 import json
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.hash_arrays import Runs, pack, shard_ranges, unpack
+from almoner.llm.hash_arrays import Rows, Runs, pack, packet_bounds, shard_ranges, unpack
 from almoner.llm.ngram_counts import (
     PACKETS,
     WORDS,
@@ -51,8 +51,8 @@ _SCORES = "id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score
 _FIGURES = ["bytes", "entries", "uses", "total", "n1", "n2", "n3", "n4"]
 _OF_ONE_TOKEN = WORDS, Table(2, of_contexts=True)
 
-# Gives ``NgramModel.values`` for the distinct, ascending keys of a table.
-_Source = Callable[[Table, np.ndarray], np.ndarray]
+# Gives the stored counts of the distinct, ascending keys of a table.
+_Source = Callable[[Table, np.ndarray], Rows]
 
 
 @dataclass(frozen=True)
@@ -67,37 +67,27 @@ class NgramModel:
     freed: float
     n_bytes: int
 
-    def values(self, table: Table, shard: int, keys: np.ndarray) -> np.ndarray:
-        """A row per key: an n-gram's discounted count, after its uses if it is a single token.
-
-        A context has the weight of its own counts and that of the order below.
-        """
-        mapped = self.counts.arrays(table).open(shard)
-        counts, discounts = mapped.counts.astype(float), self.discounts[table.n - 1]
-        if table.of_contexts:
-            seen, total = counts[:, 0] > 0, np.maximum(counts[:, 0], 1)
-            below = np.where(seen, counts[:, 1:] @ discounts / total, 1)
-            counts = np.column_stack([seen / total, below])
-        else:
-            counts[:, -1] -= np.take([0, *discounts], np.minimum(counts[:, -1], 3).astype(int))
-        return counts.take(mapped.find(keys), axis=0)
+    def kept(self, n: int, count: np.ndarray) -> np.ndarray:
+        """What the discounts leave of counts of order ``n``."""
+        return count - np.take([0.0, *self.discounts[n - 1]], np.minimum(count, 3).astype(np.intp))
 
     def scores(self, tokens: Tokens, source: _Source) -> Columns:
         ngrams = tokens.ngrams(self.counts.order)
 
-        def looked_up(table: Table) -> np.ndarray:
+        def looked_up(table: Table) -> list[np.ndarray]:
             runs = Runs(_keys(table, tokens, ngrams))
-            values = source(table, runs.keys).take(runs.places(), axis=0)
+            places = runs.places()
             if table in _OF_ONE_TOKEN:
-                values = values.take(np.roll(tokens.codes, table.n - 1), axis=0)
-            return values.T
+                places = places.take(np.roll(tokens.codes, table.n - 1))
+            return [counts.take(places) for counts in source(table, runs.keys).counts]
 
         uses, count = looked_up(WORDS)
-        unknown = 1 / (self.n_types + 1)
-        chance = (count + self.freed * unknown) / self.total if self.total else count + unknown
+        kept, unknown = self.kept(1, count), 1 / (self.n_types + 1)
+        chance = (kept + self.freed * unknown) / self.total if self.total else kept + unknown
         for n in range(2, self.counts.order + 1):
-            (own, below), (count,) = looked_up(Table(n, True)), looked_up(Table(n))
-            chance = own * count + below * chance
+            (total, *followers), (count,) = looked_up(Table(n, True)), looked_up(Table(n))
+            freed = sum(map(np.multiply, np.array(self.discounts[n - 1], float), followers))
+            np.divide(self.kept(n, count) + freed * chance, total, out=chance, where=total > 0)
         base = (uses + 0.5) / (self.n_tokens + 0.5 * (self.n_types + 1))
         per_token = (uses > 0).astype(np.int64), np.log10(base), np.log10(chance)
         starts = np.cumsum(tokens.lengths) - tokens.lengths
@@ -207,10 +197,11 @@ def _keys(table: Table, tokens: Tokens, ngrams: list[np.ndarray]) -> np.ndarray:
 def _score_in_place(
     model: NgramModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def mapped(table: Table, keys: np.ndarray) -> np.ndarray:
+    def mapped(table: Table, keys: np.ndarray) -> Rows:
         shards, bounds = shard_ranges(keys, model.counts.shard_bits)
-        asked = zip(shards.tolist(), np.split(keys, bounds[1:-1]))
-        return np.concatenate([model.values(table, *question) for question in asked])
+        opened = map(model.counts.arrays(table).open, shards.tolist())
+        asked = zip(opened, np.split(keys, bounds[1:-1]))
+        return Rows.joined([shard.counts_of(its_keys) for shard, its_keys in asked])
 
     names = [column.split()[0] for column in _SCORES.split(",")]
     for ids, tokens in token_blocks(batches):
@@ -226,21 +217,22 @@ def _score_by_shuffle(model: NgramModel, texts: DataFrame) -> DataFrame:
         for table in counts.tables.values():
             keys = np.sort(_keys(table, tokens, ngrams))
             keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
-            questions.append(addressed(table, keys, keys, counts.shard_bits))
+            questions.append(addressed(table, keys, Rows([keys], []), counts.shard_bits))
         packets = pa.concat_batches(questions)
         return *packets.columns, pa.repeat(block["block"], len(packets))
 
     def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = counts.arrays(counts.tables[key[0].as_py()]).open(key[1].as_py())
         for batch in batches:
-            keys, bounds = unpack(batch["packet"], np.uint64)
-            values = model.values(counts.tables[key[0].as_py()], key[1].as_py(), keys[:, 0])
-            yield batch.drop_columns("copy").set_column(2, "packet", pack(values, bounds))
+            (keys,), _ = unpack(batch["packet"], n_hashes=1)
+            answers = pack(shard.counts_of(keys), packet_bounds(batch["packet"]))
+            yield batch.drop_columns("copy").set_column(2, "packet", answers)
 
     def score(group: pa.RecordBatch) -> Columns:
-        def answered(table: Table, keys: np.ndarray) -> np.ndarray:
+        def answered(table: Table, keys: np.ndarray) -> Rows:
             places = pc.indices_nonzero(pc.equal(group["table"], table.name))
             in_order = places.take(pc.sort_indices(group["shard"].take(places)))
-            return unpack(group["packet"].take(in_order), np.float64)[0].reshape(len(keys), -1)
+            return unpack(group["packet"].take(in_order), n_hashes=0)
 
         (block,) = group["stored"].drop_null()
         return block["ids"].values, *model.scores(Tokens.read(block), answered)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from almoner.llm.hash_arrays import HashArrays, Runs, pack, shard_ranges, unpack
+from almoner.llm.hash_arrays import HashArrays, Rows, Runs, pack, shard_ranges, unpack
 from almoner.llm.tasks import slices
 from almoner.llm.words import SCRAMBLE, split_words
 from almoner.operators.frames import materialize, observed, union_all
@@ -43,7 +43,7 @@ TOKENS_PER_TASK = 1 << 20
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" end"))
 
 BLOCKS = "ids ARRAY<BIGINT>, n_tokens BIGINT, vocabulary BINARY, codes BINARY, lengths BINARY"
-PACKETS = "table STRING, shard BIGINT, packet BINARY"
+PACKETS = "table STRING, shard BIGINT, packet ARRAY<BINARY>"
 
 
 class Tokens(NamedTuple):
@@ -63,8 +63,11 @@ class Tokens(NamedTuple):
     def read(cls, block: pa.StructScalar) -> "Tokens":
         vocabulary, codes, lengths = (block[name].as_py() for name in cls._fields)
         codes = pa.decompress(codes, 4 * block["n_tokens"].as_py(), "zstd")
-        planes = np.frombuffer(codes, np.uint8).reshape(4, -1)
-        codes = np.column_stack(planes).view(np.int32).ravel()
+        highest, *lower = np.frombuffer(codes, np.uint8).reshape(4, -1)[::-1]
+        codes = highest.astype(np.int32)
+        for plane in lower:
+            codes <<= 8
+            codes |= plane
         return cls(np.frombuffer(vocabulary, np.uint64), codes, np.frombuffer(lengths, np.int32))
 
     def as_block(self, ids: pa.Array) -> pa.RecordBatch:
@@ -83,7 +86,8 @@ class Tokens(NamedTuple):
     def ngrams(self, order: int, wave: int = 0, wave_bits: int = 0) -> list[np.ndarray]:
         """Per token of a wave: its hash, and the keys of its contexts of 1, 2 and more tokens."""
         leads_wave = self.vocabulary >> np.uint64(64 - wave_bits) == wave
-        places, end = np.flatnonzero(np.roll(leads_wave[self.codes], 1)), len(self.vocabulary) - 1
+        places = np.flatnonzero(np.roll(leads_wave.take(self.codes), 1))
+        end = len(self.vocabulary) - 1
         history = [self.codes.take(places - back, mode="wrap") for back in range(order)]
         for back in range(2, order):
             history[back][history[back - 1] == end] = end
@@ -151,23 +155,24 @@ class Table(NamedTuple):
         return f"{'contexts' if self.of_contexts else 'ngrams'}-{self.n}"
 
     @property
-    def n_counts(self) -> int:
-        return 4 if self.of_contexts else 2
+    def n_hashes(self) -> int:
+        return 1 if self.of_contexts else self.n
 
     @property
-    def width(self) -> int:
-        return self.n_counts + (1 if self.of_contexts else self.n)
+    def empty_packet(self) -> str:
+        """SQL for a packet of no rows."""
+        return f"array_repeat(X'', {self.n_hashes + 2 * (4 if self.of_contexts else 2)})"
 
-    def keys(self, ngrams: list[np.ndarray] | np.ndarray) -> np.ndarray:
+    def keys(self, ngrams: list[np.ndarray]) -> np.ndarray:
         """This table's key for each token."""
         if self.of_contexts or self.n == 1:
             return ngrams[self.n - 1]
         return _extended(ngrams[self.n - 1], ngrams[0])
 
-    def summed(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def summed(self, rows: Rows) -> tuple[np.ndarray, Rows]:
         """The distinct keys of some rows in ascending order, and one row for each."""
-        runs = Runs(np.ascontiguousarray(rows[:, 0] if self.of_contexts else self.keys(rows.T)))
-        return runs.keys, runs.merged(rows, self.n_counts)
+        runs = Runs(rows.hashes[0] if self.of_contexts else self.keys(rows.hashes))
+        return runs.keys, runs.merged(rows)
 
 
 WORDS = Table(1)
@@ -209,7 +214,7 @@ class NgramCounts:
     ) -> Iterator[pa.RecordBatch]:
         blocks = (block for batch in batches for block in batch.to_struct_array())
         ngrams = (Tokens.read(block).ngrams(self.order, wave, wave_bits) for block in blocks)
-        once = (np.column_stack([*some, *[np.ones_like(some[0])] * 2]) for some in ngrams)
+        once = (Rows(some, [np.ones_like(some[0], np.uint8)] * 2) for some in ngrams)
         for rows in _heaps(once, ROWS_PER_MERGE // 4):
             yield self._packets(Table(self.order), rows)
 
@@ -218,10 +223,9 @@ class NgramCounts:
 
         def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table, shard = self.tables[key[0].as_py()], key[1].as_py()
-            rows = np.empty((0, table.width), np.uint64)
-            arrived = (unpack(batch["packet"], np.uint64, table.width)[0] for batch in batches)
+            rows, arrived = None, (unpack(batch["packet"], table.n_hashes) for batch in batches)
             for heap in _heaps(arrived, ROWS_PER_MERGE):
-                keys, rows = table.summed(np.concatenate([rows, heap]) if len(rows) else heap)
+                keys, rows = table.summed(Rows.joined([rows, heap]) if rows else heap)
             if table in due:
                 yield from self._store(table, shard, keys, rows)
             else:
@@ -229,27 +233,29 @@ class NgramCounts:
 
         # An empty packet for every shard gives each a file, so that a missing one is an error.
         numbers = packets.sparkSession.range(shards.start, shards.stop, numPartitions=1)
-        empty = (numbers.selectExpr(f"'{t.name}' table", "id shard", "X'' packet") for t in due)
+        empty = (
+            numbers.selectExpr(f"'{table.name}' table", "id shard", f"{table.empty_packet} packet")
+            for table in due
+        )
         return union_all([packets, *empty]).groupBy("table", "shard").applyInArrow(gather, PACKETS)
 
     def _store(
-        self, table: Table, shard: int, keys: np.ndarray, rows: np.ndarray
+        self, table: Table, shard: int, keys: np.ndarray, rows: Rows
     ) -> Iterator[pa.RecordBatch]:
         if table.of_contexts or table == WORDS:
-            self.arrays(table).write(shard, keys, rows[:, 1:])
+            self.arrays(table).write(shard, keys, np.stack(rows.counts).T)
             return
-        self.arrays(table).write(shard, keys, rows[:, -1:])
-        *suffix, context, uses, count = rows.T
-        shares = np.column_stack([context, count, count == 1, count == 2, count > 2])
-        yield self._packets(Table(table.n, True), shares)
-        suffixes = np.column_stack([*suffix, uses, np.ones_like(count)])
-        yield self._packets(Table(table.n - 1), suffixes)
-
-    def _packets(self, table: Table, rows: np.ndarray) -> pa.RecordBatch:
+        (*suffix, context), (uses, count) = rows
+        self.arrays(table).write(shard, keys, count[:, None])
+        kinds = [kind.view(np.uint8) for kind in (count == 1, count == 2, count > 2)]
+        yield self._packets(Table(table.n, True), Rows([context], [count, *kinds]))
+        yield self._packets(Table(table.n - 1), Rows(suffix, [uses, np.ones_like(kinds[0])]))
+
+    def _packets(self, table: Table, rows: Rows) -> pa.RecordBatch:
         return addressed(table, *table.summed(rows), self.shard_bits)
 
 
-def addressed(table: Table, keys: np.ndarray, rows: np.ndarray, shard_bits: int) -> pa.RecordBatch:
+def addressed(table: Table, keys: np.ndarray, rows: Rows, shard_bits: int) -> pa.RecordBatch:
     """The rows of some ascending keys, as PACKETS for the shards that own those."""
     shards, bounds = shard_ranges(keys, shard_bits)
     names = pa.repeat(table.name, len(shards))
@@ -258,17 +264,23 @@ def addressed(table: Table, keys: np.ndarray, rows: np.ndarray, shard_bits: int)
 
 def _extended(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     """The key of a context with one more token, in the same part as the context."""
-    return context & _PART | ((context ^ context >> np.uint64(32)) * SCRAMBLE + token) & ~_PART
+    key = context >> np.uint64(32)
+    key ^= context
+    key *= SCRAMBLE
+    key += token
+    key &= ~_PART
+    key |= context & _PART
+    return key
 
 
-def _heaps(pieces: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+def _heaps(pieces: Iterator[Rows], size: int) -> Iterator[Rows]:
     """Put pieces together until they have ``size`` rows."""
     heap, n_rows = [], 0
     for piece in pieces:
         heap.append(piece)
-        n_rows += len(piece)
+        n_rows += len(piece.hashes[0])
         if n_rows >= size:
-            yield np.concatenate(heap)
+            yield Rows.joined(heap)
             heap, n_rows = [], 0
     if heap:
-        yield np.concatenate(heap)
+        yield Rows.joined(heap)

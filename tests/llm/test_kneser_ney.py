@@ -10,7 +10,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PythonException
 
 from almoner.llm import kneser_ney, ngram_counts
-from almoner.llm.hash_arrays import HashArrays, Runs
+from almoner.llm.hash_arrays import HashArrays, Rows, Runs, pack, packet_bounds, unpack
 from almoner.llm.jobs import document_perplexities
 from almoner.llm.kneser_ney import fit_ngram_model, read_ngram_model, score_texts
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, prose, read_rows
@@ -182,5 +182,21 @@ def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
     hashes = np.random.default_rng(0).integers(0, 50, 1000, np.uint64) + np.uint64(2**63)
     runs, (keys, times) = Runs(hashes), np.unique(hashes, return_counts=True)
     assert (runs.keys == keys).all() and (runs.keys[runs.places()] == hashes).all()
-    merged = runs.merged(np.column_stack([hashes, np.ones_like(hashes)]), summed=1)
-    assert (merged[:, 0] == keys).all() and (merged[:, 1] == times).all()
+    (firsts,), (sums,) = runs.merged(Rows([hashes], [np.ones_like(hashes)]))
+    assert (firsts == keys).all() and (sums == times).all()
+
+
+@pytest.mark.parametrize("narrow", [np.uint8, np.uint16, np.uint32])
+def test_a_sum_may_outgrow_the_type_of_its_counts(narrow):
+    hashes, most = np.array([7, 3, 7, 7], np.uint64), int(np.iinfo(narrow).max)
+    _, (sums,) = Runs(hashes).merged(Rows([hashes], [np.array([most, 1, most, 2], narrow)]))
+    assert sums.tolist() == [1, 2 * most + 2]
+
+
+def test_packets_carry_counts_of_any_size_in_any_order():
+    counts = np.array([0, 254, 255, 256, 1, 2**40, 255, 70_000], np.uint64)
+    rows = Rows([~counts], [counts, np.ones(8, np.uint8)])
+    packets = pack(rows, np.array([0, 3, 3, 6, 8])).take([0, 3, 1, 0, 2])[1:]
+    (hashes,), (found, ones) = unpack(packets, n_hashes=1)
+    assert found.tolist() == (~hashes).tolist() == np.roll(counts, 2).tolist()
+    assert ones.tolist() == [1] * 8 and packet_bounds(packets).tolist() == [0, 2, 2, 5, 8]
