@@ -158,10 +158,7 @@ class HashArrays:
         files.move(attempt, path)
 
     def open(self, shard: int) -> Shard:
-        """Map a shard into memory. From a file system that is not mounted, it is read instead."""
-        files, path = self._file(shard)
-        mounted = isinstance(files, LocalFileSystem)
-        with pa.memory_map(path) if mounted else files.open_input_file(path) as source:
+        with mapped_file(*self._file(shard)) as source:
             batch = pa.ipc.open_file(source).get_batch(0)
         starts, tails, ranks, counts, holders = (c.values.to_numpy() for c in batch.columns)
         counts = counts.reshape(len(holders), -1)
@@ -171,6 +168,12 @@ class HashArrays:
         return FileSystem.from_uri(f"{self.folder}/{self.name}/{shard}.arrow")
 
 
+def mapped_file(files: FileSystem, path: str) -> pa.NativeFile:
+    """Map a file into memory. From a file system that is not mounted, it is read instead."""
+    mounted = isinstance(files, LocalFileSystem)
+    return pa.memory_map(path) if mounted else files.open_input_file(path)
+
+
 def shard_ranges(keys: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards of some ascending keys, and where each one's keys begin and the last's end."""
     shards = (keys >> np.uint64(64 - shard_bits)).view(np.int64)

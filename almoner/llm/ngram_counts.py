@@ -17,14 +17,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from almoner.llm.hash_arrays import HashArrays, Rows, Runs, pack, shard_ranges, unpack
+from almoner.llm.hash_arrays import HashArrays, Rows, Runs, mapped_file, pack, shard_ranges, unpack
 from almoner.llm.tasks import slices
 from almoner.llm.words import SCRAMBLE, split_words
 from almoner.operators.frames import materialize, observed, union_all
-from almoner.sources.folders import scratch_path
+from almoner.sources.folders import Folder, scratch_path
 
 TEXT_BYTES_PER_BLOCK = 4 << 20
 ROWS_PER_MERGE = 2_000_000
@@ -61,7 +63,7 @@ class Tokens(NamedTuple):
 
     @classmethod
     def read(cls, block: pa.StructScalar) -> "Tokens":
-        vocabulary, codes, lengths = (block[name].as_py() for name in cls._fields)
+        vocabulary, codes, lengths = (block[name].as_buffer() for name in cls._fields)
         codes = pa.decompress(codes, 4 * block["n_tokens"].as_py(), "zstd")
         highest, *lower = np.frombuffer(codes, np.uint8).reshape(4, -1)[::-1]
         codes = highest.astype(np.int32)
@@ -86,7 +88,7 @@ class Tokens(NamedTuple):
     def ngrams(self, order: int, wave: int = 0, wave_bits: int = 0) -> list[np.ndarray]:
         """Per token of a wave: its hash, and the keys of its contexts of 1, 2 and more tokens."""
         leads_wave = self.vocabulary >> np.uint64(64 - wave_bits) == wave
-        places = np.flatnonzero(np.roll(leads_wave.take(self.codes), 1))
+        places = np.flatnonzero(np.roll(_picked(leads_wave, self.codes), 1))
         end = len(self.vocabulary) - 1
         history = [self.codes.take(places - back, mode="wrap") for back in range(order)]
         for back in range(2, order):
@@ -102,6 +104,7 @@ class Corpus(NamedTuple):
 
     blocks: DataFrame
     n_tokens: int
+    folder: str
 
     @classmethod
     def of(cls, texts: DataFrame, *partitioning: str) -> "Corpus":
@@ -115,7 +118,8 @@ class Corpus(NamedTuple):
         blocks = blocks.selectExpr("*", "monotonically_increasing_id() AS block")
         blocks = blocks.selectExpr("*", f"(block + spark_partition_id()) % {1 << PART_BITS} wave")
         blocks.write.partitionBy(*partitioning).parquet(path, compression="none")
-        return cls(spark.read.schema(blocks.schema).parquet(path), seen.get["n_tokens"] or 0)
+        stored = spark.read.schema(blocks.schema).parquet(path)
+        return cls(stored, seen.get["n_tokens"] or 0, Folder(spark, path).uri)
 
     @property
     def wave_bits(self) -> int:
@@ -195,12 +199,17 @@ class NgramCounts:
         return HashArrays(self.folder, table.name, self.shard_bits, whole_keys=table == WORDS)
 
     def count(self, corpus: Corpus) -> None:
-        """Write every shard. Each wave reads all blocks, and counts its own parts."""
+        """Write every shard, from a corpus that is not partitioned.
+
+        Each wave picks its own parts out of all blocks. Its tasks are dealt the blocks' files and
+        map them, since copying every block to Python each time would cost more than the counting.
+        """
         wave_bits = min(corpus.wave_bits, self.shard_bits) if self.order > 1 else 0
         n_shards, words = 1 << self.shard_bits - wave_bits, []
-        blocks = corpus.blocks.drop("ids").coalesce(corpus.tasks_per_wave)
+        files = materialize(corpus.blocks.selectExpr("concat(_metadata.file_name) name").distinct())
+        files = files.repartition(corpus.tasks_per_wave)
         for wave in range(1 << wave_bits):
-            packets = blocks.mapInArrow(partial(self._read, wave, wave_bits), PACKETS)
+            packets = files.mapInArrow(partial(self._read, corpus.folder, wave, wave_bits), PACKETS)
             shards = range(wave * n_shards, (wave + 1) * n_shards)
             for n in range(self.order, 0, -1):
                 due = {Table(n), Table(n + 1, True)} & set(self.tables.values()) - {WORDS}
@@ -210,10 +219,11 @@ class NgramCounts:
         finished.write.format("noop").mode("append").save()
 
     def _read(
-        self, wave: int, wave_bits: int, batches: Iterator[pa.RecordBatch]
+        self, folder: str, wave: int, wave_bits: int, files: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in batch.to_struct_array())
-        ngrams = (Tokens.read(block).ngrams(self.order, wave, wave_bits) for block in blocks)
+        names = (name for batch in files for name in batch["name"].to_pylist())
+        blocks = (block for name in names for block in _blocks_in(f"{folder}/{name}"))
+        ngrams = (block.ngrams(self.order, wave, wave_bits) for block in blocks)
         once = (Rows(some, [np.ones_like(some[0], np.uint8)] * 2) for some in ngrams)
         for rows in _heaps(once, ROWS_PER_MERGE // 4):
             yield self._packets(Table(self.order), rows)
@@ -262,6 +272,18 @@ def addressed(table: Table, keys: np.ndarray, rows: Rows, shard_bits: int) -> pa
     return pa.record_batch({"table": names, "shard": shards, "packet": pack(rows, bounds)})
 
 
+def _blocks_in(uri: str) -> Iterator[Tokens]:
+    with mapped_file(*FileSystem.from_uri(uri)) as source:
+        columns = ["n_tokens", *Tokens._fields]
+        for batch in pq.ParquetFile(source).iter_batches(1, columns=columns, use_threads=False):
+            yield from map(Tokens.read, batch.to_struct_array())
+
+
+def _picked(flags: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """``flags[codes]``, without the 64-bit copy of the codes that numpy would make."""
+    return pc.take(flags.view(np.uint8), codes).to_numpy().view(bool)
+
+
 def _extended(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     """The key of a context with one more token, in the same part as the context."""
     key = context >> np.uint64(32)
