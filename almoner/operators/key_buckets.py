@@ -2,6 +2,9 @@
 
 The number of buckets follows a table's size. A lookup therefore reads about as much from a large
 table as from a small one, until a table has MAX_BUCKETS and the buckets themselves grow.
+
+A bucket is a range of hashes and is sorted by them. Parquet's page index thus takes a batch of few
+keys to about a page for each, however large the buckets are and even if it needs all of them.
 """
 
 from collections.abc import Sequence
@@ -10,17 +13,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from almoner.operators.frames import schema_text, source_bytes, union_all
+from almoner.operators.frames import schema_text, source_bytes, summarize, union_all
 from almoner.operators.joins import narrowed
 from almoner.sources.folders import scratch_path
 
 BYTES_PER_BUCKET = 4 << 20
 # The buckets that a batch needs are collected, so that they can prune the scan.
 MAX_BUCKETS = 1 << 16
+ROWS_PER_PAGE = 1000
+# Each span of a batch is a term of the scan's filter. A batch of more reads its buckets whole.
+MAX_SPANS = 256
+_HASHES = 1 << 30
+
+# The least and the greatest of some hashes that lie in one bucket of any table.
+Span = tuple[int, int]
 
 
 class Part(NamedTuple):
-    """Rows of a table. If they lie in several buckets, they have the partition column _bucket."""
+    """Rows of a table. If they lie in several buckets, they have a _key_hash and a _bucket."""
 
     rows: DataFrame
     n_buckets: int = 1
@@ -31,22 +41,29 @@ class Part(NamedTuple):
         n_buckets = min(1 << (source_bytes(rows) // BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS)
         if n_buckets == 1:
             return cls(rows)
+        hashed = rows.selectExpr("*", _hash(key)).selectExpr("*", _bucket(n_buckets))
         # Unlike repartitioning, rebalancing lets several tasks write the bucket of a hot key.
-        dealt = rows.selectExpr("*", _bucket(key, n_buckets)).hint("rebalance", "_bucket")
-        dealt.write.partitionBy("_bucket").parquet(path)
+        dealt = hashed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", "_key_hash")
+        paged = dealt.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        paged.partitionBy("_bucket").parquet(path)
         return cls.read(rows, n_buckets, path)
 
     @classmethod
     def read(cls, like: DataFrame, n_buckets: int, path: str) -> "Part":
-        reader = like.sparkSession.read.schema(f"{schema_text(like)}, _bucket INT")
+        reader = like.sparkSession.read.schema(f"{schema_text(like)}, _key_hash INT, _bucket INT")
         return cls(reader.parquet(path), n_buckets)
 
-    def within(self, buckets: Sequence[int]) -> DataFrame:
-        """The rows of some buckets, which may be those of a finer division."""
-        own = sorted({bucket % self.n_buckets for bucket in buckets})
-        if self.n_buckets in (1, len(own)):
-            return self.rows.drop("_bucket")
-        return self.rows.where(f"_bucket IN ({', '.join(map(str, [-1, *own]))})").drop("_bucket")
+    def within(self, spans: Sequence[Span]) -> DataFrame:
+        """The rows whose hashes are in some spans, and perhaps others of the same buckets."""
+        if self.n_buckets == 1:
+            return self.rows
+        rows, own = self.rows, sorted({least * self.n_buckets // _HASHES for least, _ in spans})
+        if len(own) < self.n_buckets:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, [-1, *own]))})")
+        if 0 < len(spans) <= MAX_SPANS:
+            terms = (f"_key_hash >= {least} AND _key_hash <= {most}" for least, most in spans)
+            rows = rows.where(" OR ".join(terms))
+        return rows.drop("_key_hash", "_bucket")
 
 
 @dataclass(frozen=True)
@@ -62,13 +79,18 @@ class KeyBuckets:
 
     def narrowed(self, wanted: DataFrame) -> DataFrame:
         """The rows of the keys in a single column of the key's type, and perhaps some others."""
-        finest, buckets = max(part.n_buckets for part in self.parts), []
-        if finest > 1:
-            needed = wanted.toDF("wanted").dropna().selectExpr(_bucket("wanted", finest))
-            buckets = [bucket for (bucket,) in needed.distinct().collect()]
-        return narrowed(union_all(part.within(buckets) for part in self.parts), self.key, wanted)
+        spans = []
+        if any(part.n_buckets > 1 for part in self.parts):
+            hashes = wanted.toDF("wanted").dropna().selectExpr(_hash("wanted"))
+            ends = {"least": "min(_key_hash)", "most": "max(_key_hash)"}
+            spans = summarize(hashes, [_bucket(MAX_BUCKETS)], **ends).select(*ends).collect()
+        return narrowed(union_all(part.within(spans) for part in self.parts), self.key, wanted)
 
 
-def _bucket(key: str, n_buckets: int) -> str:
+def _hash(key: str) -> str:
     # The low bits of this hash are left to the bitmap that narrows a bucket's rows further.
-    return f"int(xxhash64({key}) >> 32 & {n_buckets - 1}) AS _bucket"
+    return f"int(xxhash64({key}) >> 32 & {_HASHES - 1}) AS _key_hash"
+
+
+def _bucket(n_buckets: int) -> str:
+    return f"int(_key_hash div {_HASHES // n_buckets}) AS _bucket"

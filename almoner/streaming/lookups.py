@@ -17,7 +17,7 @@ from almoner.sources.store import Transaction
 class StoredLookup:
     """One stream's lookups by ``key``, a SQL expression over what ``derive`` makes of each row.
 
-    The mark ``<table>_by_<name>`` records the copy of each of the table's folders.
+    The mark ``<table>_sorted_by_<name>`` records the copy of each of the table's folders.
     """
 
     def __init__(self, name: str, key: str, derive: Callable[[DataFrame], DataFrame] = lambda t: t):
@@ -29,7 +29,7 @@ class StoredLookup:
 
     def narrowed(self, tables: Transaction, table: str, wanted: DataFrame) -> DataFrame:
         """A table's rows for the keys in a single column, and perhaps some others."""
-        mark = f"{table}_by_{self._name}"
+        mark = f"{table}_sorted_by_{self._name}"
         known, opened = tables.marks.get(mark, {}), self._opened.get(table, {})
         copies, parts = {}, {}
         for folder in tables.folders(table):

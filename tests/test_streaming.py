@@ -154,7 +154,7 @@ def test_lookups_follow_appends_and_replacements_of_a_table(spark, tmp_path, mon
     assert found("append", 5, 6)[0] == [(5,), (5,)]
     rows, n_read = found("append", 2000, 4000)
     assert rows == [(5,), (5,), (2500,)] and n_read < 2500
-    assert len(list(tmp_path.glob("data/*/numbers_by_id-*"))) == 2
+    assert len(list(tmp_path.glob("data/*/numbers_sorted_by_id-*"))) == 2
     assert found("replace", 1000, 3000)[0] == [(2500,)]
     assert found("append", 0, 0, wanted.limit(0)) == ([], 0)
 
