@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.hash_arrays import pack, unpack
 from almoner.llm.tasks import Columns, lists_of, slices, spare_name, with_computed
 from almoner.operators.frames import materialize, summarize
 from almoner.operators.joins import lookup
@@ -114,7 +113,7 @@ def fit_codebooks(
         points, dimension = points.where(f"length(point) = {size}"), size // 4
         blank = Codebooks(dimension, scale, np.zeros((parts, 0, -(-dimension // parts))))
         first = _first_points(points, census.where(f"size = {size}"), entries)
-        codebooks = replace(blank, entries=blank.cut(unpack(first, np.int32, dimension)[0]))
+        codebooks = replace(blank, entries=blank.cut(_unpacked(first, dimension)))
         for _ in range(iterations):
             codebooks = _improved(codebooks, points)
     return codebooks
@@ -162,12 +161,12 @@ def encode_vectors(
         fits = (sizes == 4 * codebooks.dimension) & (sizes > 0)
         if not fits.any():
             return points.is_valid(), [None] * len(values), [None] * len(values)
-        parts = codebooks.cut(unpack(points.filter(fits), np.int32, codebooks.dimension)[0])
+        parts = codebooks.cut(_unpacked(points.filter(fits), codebooks.dimension))
         numbers = codebooks.assign(parts)
         gaps = parts - np.take_along_axis(codebooks.entries, numbers[:, :, None], axis=1)
         running = (gaps * gaps).sum(axis=2).cumsum(axis=0)
         errors = pa.array(running[-1], mask=(running < 0).any(axis=0))
-        codes = pack(numbers.T.astype(np.uint8), np.arange(len(errors) + 1))
+        codes = _packed(numbers.T.astype(np.uint8), np.arange(len(errors) + 1))
         places = pa.array(np.cumsum(fits) - 1, mask=~fits)
         return points.is_valid(), codes.take(places), errors.take(places)
 
@@ -223,10 +222,27 @@ def _points(parts: int, scale: int, vectors: pa.Array) -> Columns:
     part = row * parts + position // -(-lengths // parts)[row]
     squared = np.bincount(part, scaled * scaled, len(vectors) * parts).reshape(-1, parts)
     usable = sound & (squared.max(axis=1) < LONGEST_SQUARED)
-    points = pack(scaled[usable[row]].astype(np.int32), np.r_[0, np.cumsum(lengths * usable)])
+    points = _packed(scaled[usable[row]].astype(np.int32), np.r_[0, np.cumsum(lengths * usable)])
     return [pc.if_else(sound, points, None)]
 
 
+def _packed(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the rows between each two neighbouring bounds."""
+    buffers = (bounds * rows[:1].nbytes).astype(np.int64), np.ascontiguousarray(rows).ravel()
+    pieces = pa.Array.from_buffers(
+        pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)]
+    )
+    return pieces.cast(pa.binary())
+
+
+def _unpacked(points: pa.Array, dimension: int) -> np.ndarray:
+    """Packed points of one dimension as the rows of a matrix."""
+    points = points.cast(pa.large_binary())
+    _, offsets, content = points.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(points) + 1, 8 * points.offset)
+    return np.frombuffer(content[offsets[0] : offsets[-1]], np.int32).reshape(-1, dimension)
+
+
 def _first_points(points: DataFrame, census: DataFrame, count: int) -> pa.Array:
     """The points of the least ids. Each task's own least id rules out all but ``count`` tasks."""
     leasts = census.dropna().select("least").orderBy("least").take(count)
@@ -243,7 +259,7 @@ def _improved(codebooks: Codebooks, points: DataFrame) -> Codebooks:
         sums = np.zeros(codebooks.entries.shape, np.int64)
         uses = np.zeros(sums.shape[:2], np.int64)
         for packed in (some for batch in batches for some in slices(batch["point"])):
-            parts = codebooks.cut(unpack(packed, np.int32, codebooks.dimension)[0])
+            parts = codebooks.cut(_unpacked(packed, codebooks.dimension))
             for at, numbers in enumerate(codebooks.assign(parts)):
                 cells = numbers[:, None] * width + np.arange(width)
                 np.add.at(sums[at].ravel(), cells.ravel(), parts[at].ravel())

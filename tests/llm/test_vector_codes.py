@@ -154,3 +154,10 @@ def test_an_empty_table_gives_codebooks_that_code_nothing(frame):
     assert codebooks.sha256 == hashlib.sha256().hexdigest()
     assert with_group_error(encode_vectors(frame(VECTORS, []), codebooks), "label", "x").isEmpty()
     assert tuples(encode_vectors(frame(VECTORS, [(1, [1.0])]), codebooks), "code") == [(None,)]
+
+
+def test_vectors_are_coded_under_given_codebooks(frame):
+    codebooks = Codebooks(2, 1024, np.array([[[0], [1024]], [[-1024], [512]]]))
+    table = frame(VECTORS, [(1, [1.0, -1.0], 0), (2, None, 0), (3, [1 / 1024, 0.5], 0)])
+    coded = encode_vectors(table, codebooks)
+    assert tuples(coded, "vec_id", "hex(code)", "error") == [(1, "0100", 0), (3, "0001", 1)]
