@@ -20,7 +20,7 @@ from almoner.llm.vector_codes import (
     write_codebooks,
 )
 from tests.llm.support import read_rows
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_table
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
@@ -161,3 +161,12 @@ def test_vectors_are_coded_under_given_codebooks(frame):
     table = frame(VECTORS, [(1, [1.0, -1.0], 0), (2, None, 0), (3, [1 / 1024, 0.5], 0)])
     coded = encode_vectors(table, codebooks)
     assert tuples(coded, "vec_id", "hex(code)", "error") == [(1, "0100", 0), (3, "0001", 1)]
+
+
+def test_the_job_gives_the_rows_worked_out_by_hand(spark, tmp_path):
+    rows = [(5, [1.0, 0.5, -0.25, 0.0], 1), (7, None, 1), (9, [1.0, 0.0, -0.25, 2.0], None)]
+    write_table(tmp_path / "embeddings.parquet", VECTORS.replace("DOUBLE", "FLOAT"), rows)
+    checksum = hashlib.sha256(b"1024,1024,512,0,-256,-256,0,2048").hexdigest()
+    assert tuples(vector_codes(spark, str(tmp_path))) == [
+        (5, "00000000", 0, 0, checksum), (9, "00010001", 0, 0, checksum)
+    ]
