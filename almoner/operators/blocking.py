@@ -16,12 +16,12 @@ from almoner.operators.frames import (
     materialize,
     materialize_with,
     source_bytes,
-    spread,
     summarize,
     union_all,
 )
-from almoner.operators.joins import lookup, measured, tiled_join
+from almoner.operators.joins import fits_broadcast, lookup, measured, tiled_join
 from almoner.operators.key_buckets import KeyBuckets, Part
+from almoner.operators.key_filter import KeyFilter
 
 ENTRIES_PER_BLOCK = 512
 # An index this many times larger than its probes is narrowed to their blocks, not shuffled.
@@ -92,7 +92,7 @@ class BlockIndex:
                 level = by_block.narrowed(cut(probes).select("block"))
             final = level.where("NOT crowded").select("block", *self.columns, "overfull")
             entries = final.where("NOT overfull").drop("overfull")
-            found.append(lookup(probes, entries, "block", "inner", expand=cut))
+            found.append(self._paired(probes, entries, cut))
             if self.has_overfull[depth - 1]:
                 entries = final.where("overfull").drop("overfull")
                 blocks = measured(entries.select("block").distinct())
@@ -100,12 +100,28 @@ class BlockIndex:
                 found.append(tiled_join(inside, entries, ["block"]))
             if depth < len(self.levels):
                 crowded = measured(level.where("crowded").select("block").distinct())
-                deeper = lookup(probes, crowded, "block", "left_semi", expand=cut)
-                probes = spread(materialize(deeper), "probe")
+                probes = materialize(lookup(probes, crowded, "block", "left_semi", expand=cut))
         return union_all(found)
 
+    def _paired(self, probes: DataFrame, entries: DataFrame, cut: Cut) -> DataFrame:
+        if not fits_broadcast(entries):
+            entries, cut = _in_shared_blocks(probes, entries, cut)
+        return lookup(probes, entries, "block", "inner", expand=cut)
+
     def _searched(self, level: DataFrame) -> DataFrame:
         """What probes need of a level: its final entries, and one row for each crowded block."""
         final = level.where("NOT crowded").select("block", *self.columns, "crowded", "overfull")
         crowded = level.where("crowded").select("block", "crowded").distinct()
         return final.unionByName(crowded, allowMissingColumns=True)
+
+
+def _in_shared_blocks(probes: DataFrame, entries: DataFrame, cut: Cut) -> tuple[DataFrame, Cut]:
+    """The entries and the cut of probes, less nearly all blocks that only one side has."""
+    n_entries = entries.count()
+    held = KeyFilter.of(entries.select("block"), n_entries)
+
+    def cut_to_held(rows: DataFrame) -> DataFrame:
+        return held.passing(cut(rows), "block")
+
+    asked = KeyFilter.of(cut_to_held(probes).select("block"), n_entries)
+    return asked.passing(entries, "block"), cut_to_held

@@ -5,7 +5,6 @@ stream has to remember for ever, such as every hash, is keyed streaming state, a
 drops a late donation. Of a stored table, a batch reads only the buckets of its own keys.
 """
 
-from collections.abc import Container
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.donations.facts import FACT_COLUMNS, with_fact_values
 from almoner.functions.time import day_of
-from almoner.operators.frames import concurrently, materialize, materialize_with, summarize
+from almoner.operators.frames import concurrently, materialize, observed, summarize
 from almoner.operators.joins import attach, lookup, measured
 from almoner.operators.key_buckets import KeyBuckets
 from almoner.operators.merges import upsert_columns
@@ -141,8 +140,9 @@ class FactLinker:
             WHEN person_id IS NOT NULL THEN 'organization' ELSE 'both' END AS lacked"""
 
         def link(batch: DataFrame, tables: Transaction) -> None:
-            judged = self._judge(batch).selectExpr("*", lacked)
-            _route(tables, judged, [*batch.columns, "lacked"], append=["facts", "parked"])
+            destination = "IF(reason IS NULL, 'facts', 'parked') AS destination"
+            shown = {"facts": FACT_COLUMNS, "parked": [*batch.columns, "lacked", "reason"]}
+            tables.route(self._judge(batch).selectExpr("*", lacked, destination), shown, shown)
 
         return into_store(donations, store, "facts", link)
 
@@ -154,13 +154,16 @@ class FactLinker:
         with store.transaction() as tables:
             retry = tables.marks["retries"] = tables.marks.get("retries", 0) + 1
             parked = tables["parked"].drop("reason")
-            judged, seen = materialize_with(self._judge(parked), loaded="count_if(reason IS NULL)")
-            loaded = judged.where("reason IS NULL").selectExpr("id", "lacked", f"{retry} loaded_by")
-            concurrently(
-                lambda: _route(tables, judged, parked.columns, append=["facts"]),
-                lambda: tables.append(released=loaded),
-            )
-        return seen["loaded"]
+            judged, seen = observed(self._judge(parked), loaded="count_if(reason IS NULL)")
+            places = "explode(IF(reason IS NULL, array('facts', 'released'), array('parked')))"
+            routed = judged.selectExpr("*", f"{retry} AS loaded_by", f"{places} AS destination")
+            shown = {
+                "facts": FACT_COLUMNS,
+                "released": ["id", "lacked", "loaded_by"],
+                "parked": [*parked.columns, "reason"],
+            }
+            tables.route(routed, shown, append=["facts", "released"])
+        return seen.get["loaded"]
 
     def _judge(self, donations: DataFrame) -> DataFrame:
         keyed = donations.selectExpr("*", "nullif(lower(target), '') AS target_key")
@@ -183,8 +186,3 @@ def _people(donors: DataFrame, addresses: DataFrame) -> KeyBuckets:
     owners = lookup(donors.select("id", "email_key"), address_owners(addresses), "email_key")
     people = materialize(owners.selectExpr("id AS contact_id", "person_id", "true AS kept"))
     return KeyBuckets.of(people, "contact_id")
-
-
-def _route(tables: Transaction, judged: DataFrame, kept: list[str], append: Container[str]) -> None:
-    routed = judged.selectExpr("*", "IF(reason IS NULL, 'facts', 'parked') AS destination")
-    tables.route(routed, {"facts": FACT_COLUMNS, "parked": [*kept, "reason"]}, append)
