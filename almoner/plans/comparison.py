@@ -2,26 +2,34 @@
 
 from pyspark.sql import DataFrame
 
-from almoner.operators.frames import materialize
-from almoner.operators.joins import attach, lookup
+from almoner.operators.frames import concurrently, materialize
+from almoner.operators.joins import attach, lookup, narrowed
+from almoner.operators.key_filter import KeyFilter
 from almoner.organizations.catalog import with_org_name
 from almoner.plans.migration import Migration
 
+_OTHER_PERSON = "person_email IS DISTINCT FROM exact_person_email"
+_OTHER_NAME = "org_name IS DISTINCT FROM exact_org_name"
+
 
 def diverging_facts(donations: DataFrame, usual: Migration, exact: Migration) -> DataFrame:
     """The usual facts whose person's email or organization's name is another in the exact run.
 
-    The two runs' crosswalks are compared first, so only the donations that differ meet the facts.
+    The two runs' crosswalks are compared first, so only donations that may differ are shuffled.
     """
-    people = attach(_emails(usual), _emails(exact, "exact_"), "contact_id")
-    names = attach(_names(usual), _names(exact, "exact_"), "target_key")
-    keyed = donations.selectExpr("id", "contact_id", "lower(target) AS target_key")
-    linked = lookup(keyed, materialize(people), "contact_id", "inner")
-    linked = lookup(linked, materialize(names), "target_key", "inner", keys_like=keyed)
-    same = "person_email <=> exact_person_email AND org_name <=> exact_org_name"
-    differing = materialize(linked.where(f"NOT ({same})"))
+    people, names = concurrently(
+        lambda: materialize(attach(_emails(usual), _emails(exact, "exact_"), "contact_id")),
+        lambda: materialize(attach(_names(usual), _names(exact, "exact_"), "target_key")),
+    )
+    linked = suspects = materialize(_suspects(donations, people, names))
+    for table, key in ((people, "contact_id"), (names, "target_key")):
+        table = narrowed(table, key, suspects.select(key))
+        linked = lookup(linked, table, key, "inner", keys_like=suspects)
+    differing = materialize(linked.where(f"{_OTHER_PERSON} OR {_OTHER_NAME}"))
+    ids = KeyFilter.of(differing.select("id"))
     usual_facts, exact_facts = (
-        attach(run.live["facts"].select("id"), differing, "id", "inner") for run in (usual, exact)
+        attach(ids.passing(run.live["facts"].select("id"), "id"), differing, "id", "inner")
+        for run in (usual, exact)
     )
     return usual_facts.join(exact_facts.selectExpr("id", "true AS found"), "id", "left").selectExpr(
         *("id", "person_email", "org_name", "exact_person_email", "exact_org_name"),
@@ -40,6 +48,15 @@ def missed_rules(org_rules: DataFrame, usual: Migration, exact: Migration) -> Da
     )
 
 
+def _suspects(donations: DataFrame, people: DataFrame, names: DataFrame) -> DataFrame:
+    """The keys of all donations whose donor or target the runs disagree on, and of a few others."""
+    keyed = donations.selectExpr("id", "contact_id", "lower(target) AS target_key")
+    donors = KeyFilter.of(people.where(_OTHER_PERSON).select("contact_id"))
+    targets = KeyFilter.of(names.where(_OTHER_NAME).select("target_key"))
+    marked = targets.mark(donors.mark(keyed, "contact_id", "by_donor"), "target_key", "by_target")
+    return marked.where("by_donor OR by_target").select(keyed.columns)
+
+
 def _emails(run: Migration, prefix: str = "") -> DataFrame:
     emails = run.live["person_map"].select("entity_id", "primary_email")
     return emails.toDF("contact_id", f"{prefix}person_email")

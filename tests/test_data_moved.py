@@ -4,12 +4,15 @@ All donors, names and hashes here are made up for the tests.
 """
 
 import random
+from types import SimpleNamespace
 
 import pytest
 
 from almoner.operators import joins
 from almoner.operators.edit_distance import EditIndex
+from almoner.plans.comparison import diverging_facts
 from almoner.session import temporarily
+from almoner.sources.tables import SCHEMAS
 from tests.support import rows_moved, tuples
 
 
@@ -33,3 +36,42 @@ def test_an_edit_search_shuffles_only_the_blocks_of_both_sides(spark, frame, shu
     with rows_moved(spark, tmp_path / "log") as moved:
         assert tuples(index.search(probes)) == [(names[0][1:], names[0], 1)]
     assert moved["shuffled"] < 2 * len(strangers)
+
+
+@pytest.fixture
+def donations(frame):
+    """One from each of 60 donors to each of 50 targets. Their hashes take 600,000 bytes."""
+    rows = [
+        {"id": at, "contact_id": at % 60, "target": f"T{at // 60}", "md5_hash": digest}
+        for at, digest in enumerate(words(3000, "0123456789abcdef", 200))
+    ]
+    return frame(SCHEMAS["staged_donations"], rows)
+
+
+@pytest.fixture
+def live(frame):
+    person_map = [(at, 100 + at, f"{at}@example.org") for at in range(60)]
+    return {
+        "person_map": frame("entity_id BIGINT, person_id BIGINT, primary_email STRING", person_map),
+        "registry": frame("id BIGINT", zip(range(100, 160))),
+        "org_catalog": frame("id BIGINT, name STRING", [(at, f"Org {at}") for at in range(50)]),
+    }
+
+
+@pytest.fixture
+def target_map(frame):
+    return frame("target_key STRING, org_id BIGINT", [(f"t{at}", at) for at in range(50)])
+
+
+def test_comparing_runs_shuffles_only_donations_that_differ(
+    spark, donations, live, target_map, shuffling, tmp_path
+):
+    usual = SimpleNamespace(live=live, staging={"target_map": target_map})
+    exact = SimpleNamespace(
+        live=live | {"person_map": live["person_map"].where("entity_id <> 7")},
+        staging={"target_map": target_map.replace(3, 4, "org_id")},
+    )
+    with rows_moved(spark, tmp_path / "log") as moved:
+        found = tuples(diverging_facts(donations, usual, exact), "id")
+    assert sorted(found) == [(at,) for at in range(3000) if at % 60 == 7 or at // 60 == 3]
+    assert moved["shuffled"] < 3000
