@@ -11,9 +11,10 @@ import pytest
 from almoner.operators import joins
 from almoner.operators.edit_distance import EditIndex
 from almoner.plans.comparison import diverging_facts
+from almoner.plans.offences import without_offences
 from almoner.session import temporarily
-from almoner.sources.tables import SCHEMAS
-from tests.support import rows_moved, tuples
+from almoner.sources.tables import SCHEMAS, Tables
+from tests.support import rows_moved, tuples, write_tables
 
 
 @pytest.fixture
@@ -75,3 +76,14 @@ def test_comparing_runs_shuffles_only_donations_that_differ(
         found = tuples(diverging_facts(donations, usual, exact), "id")
     assert sorted(found) == [(at,) for at in range(3000) if at % 60 == 7 or at // 60 == 3]
     assert moved["shuffled"] < 3000
+
+
+def test_repairing_shuffles_only_the_offending_donations(spark, frame, shuffling, tmp_path):
+    rows = [{"id": at} for at in [None, 7, *range(3000)]]
+    tables = Tables(spark, write_tables(tmp_path / "tables", staged_donations=rows))
+    offences = [("staged_donations", key) for key in (7, 7, 9, None)] + [("org_rules", 8)]
+    with rows_moved(spark, tmp_path / "log") as moved:
+        repaired = without_offences(tables, frame("table_name STRING, row_key BIGINT", offences))
+        kept = tuples(repaired["staged_donations"], "id")
+    assert len(kept) == 2999 and set(kept) == set(zip({None, *range(3000)} - {7, 9}))
+    assert moved["shuffled"] < 100
