@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from almoner.functions.time import day_of
 from almoner.operators.constraints import ConstraintViolation, dangling_keys, require_none
-from almoner.operators.frames import concurrently, observed, summarize
-from almoner.operators.joins import KeySample, attach, lookup, mark_present, measured, narrowed
+from almoner.operators.frames import concurrently, materialize, observed, source_bytes, summarize
+from almoner.operators.joins import (
+    KeySample,
+    attach,
+    is_large,
+    lookup,
+    mark_present,
+    measured,
+    narrowed,
+)
+from almoner.operators.key_filter import KeyFilter
 from almoner.organizations.catalog import with_org_name
 from almoner.sources.store import Snapshot, Transaction
 from almoner.sources.tables import Inputs
@@ -26,6 +35,7 @@ DESTINATIONS = ("facts", "already_loaded", "unloaded_donations")
 # What identifies a donation from one export to the next: its hash, or else all that it says.
 ORIGIN_KEY = """coalesce('hash ' || md5_hash, 'values ' || sha2(
     to_json(struct(contact_id, unix_micros(created_at) AS at, target, currency, amount)), 256))"""
+_VALUES = "struct(currency_code, amount, donation_date)"
 
 
 def with_fact_values(donations: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -90,7 +100,10 @@ def judge_donations(
     time_zone: str,
     exact_spelling: bool,
 ) -> tuple[DataFrame, DataFrame]:
-    """Every donation with the columns of a fact and one of the DESTINATIONS; and the strays."""
+    """Every donation with the columns of a fact and one of the DESTINATIONS; and the strays.
+
+    A value that a donation's destination does not show may be null.
+    """
     catalog = live["org_catalog"]
     mapped = mark_present(live["person_map"], "person_id", live["registry"].select("id"), "listed")
     people = attach(staged_ids.toDF("entity_id"), mapped, "entity_id").selectExpr(
@@ -105,11 +118,12 @@ def judge_donations(
         "org_name",
     )
     spelling = F.col("target") if exact_spelling else F.lower("target")
-    spelled = donations.withColumn("spelled", spelling)
-    linked = with_fact_values(
-        _link(spelled, measured(people), measured(organizations), currencies), time_zone
-    )
-    linked = _mark_loaded(linked, donations, live["facts"] if "facts" in live else None)
+    valued = with_fact_values(donations.withColumn("spelled", spelling), time_zone)
+    facts = live["facts"] if "facts" in live else None
+    pending, loaded = _split_loaded(check_donations(valued, currencies), valued, facts)
+    linked = _link(pending, measured(people), measured(organizations), valued)
+    if loaded is not None:
+        linked = linked.unionByName(loaded, allowMissingColumns=True)
     destination = """CASE WHEN loaded THEN 'already_loaded' WHEN reason IS NULL THEN 'facts'
         ELSE 'unloaded_donations' END AS destination"""
     strays = mapped.where("NOT listed").select("entity_id", "person_id")
@@ -117,39 +131,52 @@ def judge_donations(
 
 
 def _link(
-    donations: DataFrame, people: DataFrame, organizations: DataFrame, currencies: DataFrame
+    donations: DataFrame, people: DataFrame, organizations: DataFrame, keys_like: DataFrame
 ) -> DataFrame:
     """Add the person and the organization to every donation, and a ``reason`` if it cannot load."""
-    sample = KeySample(donations.select("md5_hash", "currency", "contact_id", "spelled"))
-    linked = check_donations(donations, currencies, sample)
-    linked = lookup(linked, people, "contact_id", keys_like=sample)
-    linked = lookup(linked, organizations, "spelled", keys_like=sample)
-    reason = f"""coalesce(IF(stray IS NULL, 'unknown_donor', NULL), {DONATION_FAULT},
-        CASE WHEN person_id IS NULL THEN 'removed_donor'
-            WHEN organization_id IS NULL THEN 'no_organization' END)"""
+    linked = donations.selectExpr("*", f"{DONATION_FAULT} AS fault")
+    linked = lookup(linked, organizations, "spelled", keys_like=keys_like)
+    linked = lookup(linked, people, "contact_id", keys_like=keys_like)
+    reason = """CASE WHEN stray IS NULL THEN 'unknown_donor' WHEN fault IS NOT NULL THEN fault
+        WHEN person_id IS NULL THEN 'removed_donor'
+        WHEN organization_id IS NULL THEN 'no_organization' WHEN id_taken THEN 'id_taken' END"""
     return linked.selectExpr("*", f"{reason} AS reason")
 
 
-def _mark_loaded(linked: DataFrame, donations: DataFrame, facts: DataFrame | None) -> DataFrame:
-    """Add ``loaded``: whether a stored fact already stands for the donation."""
-    from_export = "origin_key" in donations.columns
-    if facts is None or from_export and "origin_key" not in facts.columns:
-        return linked.withColumn("loaded", F.lit(False))
-    if from_export:
+def _split_loaded(
+    checked: DataFrame, donations: DataFrame, facts: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The checked donations to link, as ``_mark_loaded`` gives them, and any that need no link.
+
+    A large fact table first meets only the few columns of the donations that say whether they are
+    loaded. Whole rows are then shuffled only for the keys of those that are not.
+    """
+    key = "origin_key" if "origin_key" in donations.columns else "id"
+    if facts is None or key not in facts.columns:
+        return checked.selectExpr("*", "false AS loaded", "false AS id_taken"), None
+    earlier = facts.selectExpr(key, *([f"{_VALUES} AS stored"] if key == "id" else []))
+    # Narrowing pays only where most facts are not offered again.
+    if source_bytes(facts) > 2 * source_bytes(donations):
+        earlier = narrowed(earlier, key, donations.select(key))
+    if not is_large(earlier):
+        return _mark_loaded(checked, earlier), None
+    unsettled = materialize(_mark_loaded(donations, earlier).where("NOT loaded").select(key))
+    keys = KeyFilter.of(unsettled)
+    pending, loaded = keys.split(checked, key)
+    pending = _mark_loaded(pending, materialize(keys.passing(earlier, key)))
+    return pending, loaded.selectExpr("*", "true AS loaded")
+
+
+def _mark_loaded(donations: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``loaded``, whether a stored fact already stands for the donation, and ``id_taken``."""
+    if "origin_key" in earlier.columns:
         # Donations of one key lie in one record, and the first of them are those loaded before.
-        earlier = narrowed(facts.select("origin_key"), "origin_key", donations.select("origin_key"))
         counts = summarize(earlier.dropna(), ["origin_key"], facts="count(1)")
         nth = "row_number() OVER (PARTITION BY origin_key ORDER BY id)"
-        loaded = F.expr(f"{nth} <= coalesce(facts, 0)")
-        return linked.join(counts, "origin_key", "left").withColumn("loaded", loaded)
-    values = "struct(currency_code, amount, donation_date)"
-    earlier = narrowed(facts.selectExpr("id", f"{values} AS stored"), "id", donations.select("id"))
-    return attach(linked, earlier, "id").withColumns(
-        {
-            "loaded": F.expr(f"stored <=> {values}"),
-            "reason": F.expr("coalesce(reason, IF(stored IS NULL, NULL, 'id_taken'))"),
-        }
-    )
+        counted = donations.join(counts, "origin_key", "left")
+        return counted.selectExpr("*", f"{nth} <= coalesce(facts, 0) AS loaded", "false id_taken")
+    paired = attach(donations, earlier, "id")
+    return paired.selectExpr("*", f"stored <=> {_VALUES} AS loaded", "stored IS NOT NULL id_taken")
 
 
 def named_facts(live: Snapshot) -> DataFrame:

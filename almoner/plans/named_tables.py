@@ -30,6 +30,7 @@ from almoner.plans.migration import FLAT_TABLES, LIVE_TABLES
 from almoner.plans.offences import input_offences, result_offences
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.sources.folders import scratch_scope
+from almoner.sources.store import blank_unshown
 from almoner.sources.tables import SHEET_COLUMNS, Tables
 from almoner.sources.warehouse import Warehouse
 
@@ -95,7 +96,7 @@ def live_digests(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
     """What the live names hold at this moment: (table_name, key, digest) for every row."""
     tables = {
         name: spark.table(names[name]).selectExpr(
-            f"CAST({key} AS STRING) AS key", f"unhex(md5(to_json(struct({content})))) AS digest"
+            f"CAST({key} AS STRING) AS key", f"xxhash64(to_json(struct({content}))) AS digest"
         )
         for name, (key, content) in _COMPARED.items()
     }
@@ -147,7 +148,8 @@ def _write_facts(tables: Warehouse, intake: Intake, policy: Policy) -> None:
         policy.exact_spelling,
     )
     counts = {name: f"count_if(destination = '{name}')" for name in DESTINATIONS}
-    judged, counts = materialize_with(judged, **counts)
+    shown = {"facts": FACT_COLUMNS, "unloaded_donations": [*offered.columns, "reason"]}
+    judged, counts = materialize_with(blank_unshown(judged, shown), **counts)
     if sum(counts.values()) != (n_offered := offered.count()):
         raise ConstraintViolation(f"{n_offered} donations were offered, but {counts} judged")
     unloaded = judged.where("destination = 'unloaded_donations'").select(*offered.columns, "reason")

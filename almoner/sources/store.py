@@ -102,7 +102,7 @@ class Transaction(Snapshot):
         Each row names its table in ``destination``, and ``columns`` lists every such table with
         the columns that it shows. Tables are replaced unless they are named in ``append``.
         """
-        rows, name = _blank_unshown(rows, columns), unique_name("routed")
+        rows, name = blank_unshown(rows, columns), unique_name("routed")
         rows.write.partitionBy("destination").parquet(f"{self.folder.path}/{name}")
         parts = {part.partition("=")[2]: part for part in self.folder.names(name) if "=" in part}
         if strays := parts.keys() - columns.keys():
@@ -214,7 +214,7 @@ def joint_transaction(*stores: Store) -> Iterator[list[Transaction]]:
         Folder(first.spark, first.root).create(seal, b"")
 
 
-def _blank_unshown(rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+def blank_unshown(rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """Null each value that its row's table does not show, so that it takes no room there."""
     cells = []
     for column in dict.fromkeys(column for shown in columns.values() for column in shown):

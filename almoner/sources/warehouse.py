@@ -124,7 +124,7 @@ class Warehouse(Inputs):
     def _relocate(self, locations: Mapping[str, str]) -> None:
         keeper, note = min(locations), literal(json.dumps(locations))
         self.spark.sql(f"ALTER TABLE {keeper} SET TBLPROPERTIES ('{_PENDING}' = {note})")
-        for table, location in locations.items():
+        for table, location in sorted(locations.items()):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
         self.spark.sql(f"ALTER TABLE {keeper} UNSET TBLPROPERTIES ('{_PENDING}')")
 

@@ -105,6 +105,18 @@ def rows_moved(spark, folder: Path):
             moved["written"] += metrics["Output Metrics"]["Records Written"]
 
 
+@contextmanager
+def bytes_moved(spark, folder: Path):
+    """Count the bytes 'shuffled' and 'written' in a block."""
+    moved = Counter()
+    with _ended_tasks(spark, folder) as tasks:
+        yield moved
+    for task in tasks:
+        if metrics := task.get("Task Metrics"):
+            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            moved["written"] += metrics["Output Metrics"]["Bytes Written"]
+
+
 @contextmanager
 def losing_machines(spark, folder: Path, every: int = 2):
     """Once in ``every`` so many jobs, end a running task and lose all shuffle output.

@@ -4,17 +4,19 @@ All donors, names and hashes here are made up for the tests.
 """
 
 import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
+from almoner.donations.facts import FACT_SCHEMA, judge_donations
 from almoner.operators import joins
 from almoner.operators.edit_distance import EditIndex
 from almoner.plans.comparison import diverging_facts
 from almoner.plans.offences import without_offences
 from almoner.session import temporarily
 from almoner.sources.tables import SCHEMAS, Tables
-from tests.support import rows_moved, tuples, write_tables
+from tests.support import bytes_moved, rows_moved, tuples, write_tables
 
 
 @pytest.fixture
@@ -87,3 +89,29 @@ def test_repairing_shuffles_only_the_offending_donations(spark, frame, shuffling
         kept = tuples(repaired["staged_donations"], "id")
     assert len(kept) == 2999 and set(kept) == set(zip({None, *range(3000)} - {7, 9}))
     assert moved["shuffled"] < 100
+
+
+@pytest.fixture
+def judge(frame, donations, target_map):
+    """Judge the donations against live tables: the count of each fate, and the unloaded rows."""
+    donors, currencies = frame("id BIGINT", zip(range(60))), frame("code STRING", [("GBP",)])
+
+    def judged(live):
+        rows, _ = judge_donations(live, donations, donors, target_map, currencies, "UTC", False)
+        fate = "IF(destination = 'unloaded_donations', reason, destination)"
+        rows = tuples(rows, *donations.columns, fate)
+        unloaded = [row[:-1] for row in rows if row[-1] not in ("facts", "already_loaded")]
+        return Counter(row[-1] for row in rows), unloaded
+
+    return judged
+
+
+def test_loaded_donations_are_not_linked_again(
+    spark, frame, donations, live, judge, shuffling, tmp_path
+):
+    facts = [{"id": 1, "currency_code": "GBP"}, *({"id": at} for at in range(2, 3000))]
+    with bytes_moved(spark, tmp_path / "log") as moved:
+        fates, unloaded = judge(live | {"facts": frame(FACT_SCHEMA, facts)})
+    assert fates == {"facts": 1, "id_taken": 1, "already_loaded": 2998}
+    assert unloaded == tuples(donations.where("id = 1"))
+    assert moved["shuffled"] < 600_000 / 2
