@@ -29,6 +29,9 @@ SAMPLED_SHARE = 0.001
 # The list of hot keys is broadcast, so it is bounded. A key that misses the list is joined as
 # usual and holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+# A key is popular if a sample of about this many rows has it twice. Those keys are broadcast too.
+POPULARITY_SAMPLE = 1_000_000
+MAX_POPULAR_KEYS = 200_000
 ROWS_PER_TILE = 256
 # The bitmap that narrows a table is broadcast. It has at most this many words of 64 bits.
 BITMAP_WORDS = 1 << 20
@@ -119,6 +122,27 @@ def sparse_lookup(
     return found.unionByName(others, allowMissingColumns=True)
 
 
+def popular_lookup(rows: DataFrame, table: DataFrame, key: str, keys_like: DataFrame) -> DataFrame:
+    """A left ``lookup`` that serves popular keys from their own small part of the table.
+
+    Only the rows of other keys are shuffled, and none of those keys is hot. The sample decides
+    where rows go, never which rows come out. All frames may be read twice.
+    """
+    if fits_broadcast(table) or not is_large(keys_like):
+        return lookup(rows, table, key, keys_like=keys_like)
+    share = POPULARITY_SAMPLE / max(keys_like.count(), POPULARITY_SAMPLE)
+    sample = keys_like.select(key).sample(share, seed=0)
+    uses = summarize(sample, [f"xxhash64({key}) AS _popular"], n="count(1)").where("n > 1")
+    popular = materialize(uses.orderBy(F.desc("n")).limit(MAX_POPULAR_KEYS).drop("n"))
+
+    def part(side: DataFrame, how: str) -> DataFrame:
+        return side.join(F.broadcast(popular), F.expr(f"xxhash64({key}) = _popular"), how)
+
+    served = materialize(part(table, "left_semi"))
+    found = lookup(part(rows, "left_semi"), served, key, keys_like=keys_like)
+    return found.unionByName(part(rows, "left_anti").join(table, key, "left"))
+
+
 def mark_present(
     rows: DataFrame,
     column: str,
@@ -132,6 +156,22 @@ def mark_present(
     return marked.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def mark_mostly_present(
+    rows: DataFrame, column: str, values: DataFrame, flag: str, source: DataFrame
+) -> DataFrame:
+    """As ``mark_present``, for many rows of which few have a value that is missing.
+
+    Only the distinct values are shuffled, and the missing ones joined back. They are taken from
+    ``source``: the rows, or a frame that has all their values and is cheaper to read.
+    """
+    if fits_broadcast(values) or not is_large(source):
+        return mark_present(rows, column, values, flag, source)
+    used = source.select(column).dropna().distinct()
+    missing = materialize(used.join(values.toDF(column), column, "left_anti"))
+    marked = sparse_lookup(rows, missing.selectExpr(column, f"false AS {flag}"), column, source)
+    return marked.withColumn(flag, F.expr(f"coalesce({flag}, {column} IS NOT NULL)"))
+
+
 def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Cut a large table down to about the keys that one batch, a single column, asks for.
 

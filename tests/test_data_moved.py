@@ -12,6 +12,7 @@ import pytest
 from almoner.donations.facts import FACT_SCHEMA, judge_donations
 from almoner.operators import joins
 from almoner.operators.edit_distance import EditIndex
+from almoner.operators.joins import popular_lookup
 from almoner.plans.comparison import diverging_facts
 from almoner.plans.offences import without_offences
 from almoner.session import temporarily
@@ -115,3 +116,25 @@ def test_loaded_donations_are_not_linked_again(
     assert fates == {"facts": 1, "id_taken": 1, "already_loaded": 2998}
     assert unloaded == tuples(donations.where("id = 1"))
     assert moved["shuffled"] < 600_000 / 2
+
+
+def test_a_new_fact_meets_its_donor_without_its_hash(
+    spark, donations, live, judge, shuffling, tmp_path
+):
+    with bytes_moved(spark, tmp_path / "log") as moved:
+        fates, unloaded = judge(live | {"person_map": live["person_map"].where("entity_id <> 7")})
+    assert fates == {"facts": 2950, "removed_donor": 50}
+    assert unloaded == tuples(donations.where("contact_id = 7"))
+    assert moved["shuffled"] < 1.7 * 600_000
+
+
+def test_rows_of_popular_keys_are_not_shuffled(spark, frame, shuffling, tmp_path):
+    keys = words(2000)
+    table = frame("key STRING, value INT", [(key, at) for at, key in enumerate([keys[0], *keys])])
+    asked = [keys[0], None, "absent"] * 3000 + [*keys[:9], "rare"]
+    rows = frame("id INT, key STRING", enumerate(asked))
+    expected = tuples(rows.join(table, "key", "left"))
+    small = temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    with small, rows_moved(spark, tmp_path / "log") as moved:
+        assert tuples(popular_lookup(rows, table, "key", rows)) == expected
+    assert moved["shuffled"] < 3000
