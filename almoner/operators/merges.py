@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.text import literal
-from almoner.operators.frames import summarize
-from almoner.operators.joins import KeySample, attach, lookup, measured
+from almoner.operators.frames import materialize, summarize
+from almoner.operators.joins import KeySample, attach, is_large, measured, sparse_lookup
+from almoner.operators.key_filter import KeyFilter
+
+# Of ten billion different texts, one in a hundred shares a hash of this length with another.
+SHORT_HASH_BITS = 40
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -34,10 +38,12 @@ def mark_repeats(
     Only the keys that do repeat are joined back, so the rows seldom need a shuffle.
     """
     occurrences = rows.where(f"{key} IS NOT NULL AND ({among})")
+    if dict(rows.dtypes)[key] == "string" and is_large(rows):
+        occurrences = _sharing_a_hash(occurrences, key)
     firsts = summarize(occurrences, [key], _first=f"min({position})", _rows="count(1)")
     repeated = measured(firsts.where("_rows > 1").drop("_rows"))
     is_later = F.expr(f"coalesce({position} > _first, false)")
-    marked = lookup(rows, repeated, key, keys_like=keys_like)
+    marked = sparse_lookup(rows, repeated, key, keys_like)
     return marked.withColumn(flag, is_later).drop("_first")
 
 
@@ -82,3 +88,10 @@ def one_sided_keys(key: str, sides: dict[str, DataFrame], **aggregates: str) ->
     side = f"""CASE WHEN bool_and(_left) THEN {literal(left_name)}
         WHEN NOT bool_or(_left) THEN {literal(right_name)} END"""
     return summarize(both, [key], side=side, **aggregates).where("side IS NOT NULL")
+
+
+def _sharing_a_hash(rows: DataFrame, key: str) -> DataFrame:
+    """All rows whose key repeats and a few others, found by shuffling short hashes alone."""
+    short = f"shiftrightunsigned(xxhash64({key}), {64 - SHORT_HASH_BITS})"
+    shared = summarize(rows, [f"{short} AS _short"], _rows="count(1)").where("_rows > 1")
+    return KeyFilter.of(materialize(shared.drop("_rows"))).passing(rows, short)

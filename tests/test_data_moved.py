@@ -10,9 +10,10 @@ from types import SimpleNamespace
 import pytest
 
 from almoner.donations.facts import FACT_SCHEMA, judge_donations
-from almoner.operators import joins
+from almoner.operators import joins, merges
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.joins import popular_lookup
+from almoner.operators.merges import mark_repeats
 from almoner.plans.comparison import diverging_facts
 from almoner.plans.offences import without_offences
 from almoner.session import temporarily
@@ -138,3 +139,16 @@ def test_rows_of_popular_keys_are_not_shuffled(spark, frame, shuffling, tmp_path
     with small, rows_moved(spark, tmp_path / "log") as moved:
         assert tuples(popular_lookup(rows, table, "key", rows)) == expected
     assert moved["shuffled"] < 3000
+
+
+@pytest.mark.parametrize("bits", [merges.SHORT_HASH_BITS, 16])
+def test_only_texts_that_share_a_hash_are_shuffled_to_find_repeats(
+    spark, frame, shuffling, tmp_path, monkeypatch, bits
+):
+    monkeypatch.setattr(merges, "SHORT_HASH_BITS", bits)
+    texts = words(3000, length=200)
+    rows = frame("id INT, text STRING", enumerate([*texts, texts[5], None, None, texts[5]]))
+    with bytes_moved(spark, tmp_path / "log") as moved:
+        marked = tuples(mark_repeats(rows, "text", "id"), "id", "repeated")
+    assert sorted(marked) == [(at, at in (3000, 3003)) for at in range(3004)]
+    assert moved["shuffled"] < 600_000 / 4
