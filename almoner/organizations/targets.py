@@ -8,17 +8,17 @@ from almoner.export.normalize import extract
 from almoner.export.schema import RECURRING_DONATIONS, Field, Kind
 from almoner.functions.json_values import as_text, json_type
 from almoner.operators.frames import materialize, summarize
-from almoner.operators.joins import lookup, mark_present, measured
+from almoner.operators.joins import lookup, mark_mostly_present
 
 
 def targets_in_use(donations: DataFrame, donors: DataFrame, exact: bool = False) -> DataFrame:
     """As ``collect_targets``, with ``in_use``: whether any of the kept ``donors`` gave to it.
 
-    Donations are counted per giver and spelling first, so only those counts meet the donors.
+    Only the distinct givers meet the donors, so no donation is shuffled before it is counted.
     """
-    given = summarize(donations.where("target <> ''"), ["contact_id", "target"], n="count(1)")
-    marked = mark_present(measured(given), "contact_id", donors.select("id"), "in_use")
-    return collect_targets(marked, "n", exact)
+    given = donations.select("contact_id", "target")
+    marked = mark_mostly_present(given, "contact_id", donors.select("id"), "in_use", given)
+    return collect_targets(marked, exact=exact)
 
 
 def collect_targets(donations: DataFrame, count: str = "1L", exact: bool = False) -> DataFrame:

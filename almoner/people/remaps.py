@@ -106,10 +106,11 @@ def remap_chains(remaps: DataFrame) -> DataFrame:
 
 def _with_both_emails(rules: DataFrame, per_email: DataFrame) -> DataFrame:
     """Add the structs ``old`` and ``preferred``: what a table by email_key says of each email."""
+    known = rules
     for side in ("old", "preferred"):
         found = per_email.selectExpr(f"email_key AS {side}_key", f"struct(*) AS {side}")
-        rules = lookup(rules, found, f"{side}_key")
-    return rules
+        known = lookup(known, found, f"{side}_key", keys_like=rules)
+    return known
 
 
 def _filings(rules: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from almoner.operators import joins, merges
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.joins import popular_lookup
 from almoner.operators.merges import mark_repeats
+from almoner.organizations.targets import targets_in_use
 from almoner.plans.comparison import diverging_facts
 from almoner.plans.offences import without_offences
 from almoner.session import temporarily
@@ -152,3 +153,14 @@ def test_only_texts_that_share_a_hash_are_shuffled_to_find_repeats(
         marked = tuples(mark_repeats(rows, "text", "id"), "id", "repeated")
     assert sorted(marked) == [(at, at in (3000, 3003)) for at in range(3004)]
     assert moved["shuffled"] < 600_000 / 4
+
+
+def test_targets_in_use_are_found_without_shuffling_donations(
+    spark, frame, donations, shuffling, tmp_path
+):
+    given = donations.where("target <> 'T3' OR contact_id = 0")
+    with rows_moved(spark, tmp_path / "log") as moved:
+        targets = targets_in_use(given, frame("id BIGINT", zip(range(1, 60))))
+        found = tuples(targets, "donations", "in_use")
+    assert Counter(found) == {(60, True): 49, (1, False): 1}
+    assert moved["shuffled"] < 1000
