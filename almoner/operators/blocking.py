@@ -19,11 +19,13 @@ from almoner.operators.frames import (
     summarize,
     union_all,
 )
-from almoner.operators.joins import fits_broadcast, lookup, measured, tiled_join
+from almoner.operators.joins import fits_broadcast, lookup, measured, overlap_lookup, tiled_join
 from almoner.operators.key_buckets import KeyBuckets, Part
 from almoner.operators.key_filter import KeyFilter
 
 ENTRIES_PER_BLOCK = 512
+# A block that its task divides once more may hold this many times as many entries.
+PARTS_PER_BLOCK = 32
 # An index this many times larger than its probes is narrowed to their blocks, not shuffled.
 FEW_PROBES = 50
 
@@ -38,24 +40,36 @@ class BlockIndex:
     levels: Sequence[DataFrame]
     columns: Sequence[str]
     has_overfull: Sequence[bool]
+    parts: str | None = None
     by_block: Sequence[KeyBuckets] = ()
 
     @classmethod
     def build(
-        cls, entries: DataFrame, cut: Cut, can_cut: str, columns: Sequence[str]
+        cls,
+        entries: DataFrame,
+        cut: Cut,
+        can_cut: str,
+        columns: Sequence[str],
+        parts: str | None = None,
     ) -> "BlockIndex":
         """Cut entries until blocks are small or fail the SQL condition ``can_cut``.
 
         ``columns`` are those that a probe is to see. The others only serve the cutting.
+
+        Where a cut multiplies rows, it can also list in the array ``parts`` which parts of its
+        block the next cut would put a row in. The last cut is then made after the shuffle, so
+        blocks can be far larger and are seldom cut before it.
         """
+        columns = [*columns, parts] if parts else columns
+        most = ENTRIES_PER_BLOCK * (PARTS_PER_BLOCK if parts else 1)
         levels, has_overfull = [], []
         while True:
             blocks = cut(entries)
             sizes = summarize(
                 blocks,
                 ["block"],
-                many_cuttable=f"count_if({can_cut}) > {ENTRIES_PER_BLOCK}",
-                many_final=f"count_if(NOT ({can_cut})) > {ENTRIES_PER_BLOCK}",
+                many_cuttable=f"count_if({can_cut}) > {most}",
+                many_final=f"count_if(NOT ({can_cut})) > {most}",
             )
             crowds = measured(sizes.where("many_cuttable OR many_final"))
             crowded = f"many_cuttable IS TRUE AND {can_cut}"
@@ -71,7 +85,7 @@ class BlockIndex:
             levels.append(level)
             has_overfull.append(bool(seen["overfull"]))
             if not seen["crowded"]:
-                return cls(levels, columns, has_overfull)
+                return cls(levels, columns, has_overfull, parts)
             entries = level.where("crowded").drop("crowded", "overfull")
 
     def bucketed(self) -> "BlockIndex":
@@ -82,7 +96,7 @@ class BlockIndex:
     def candidates(self, probes: DataFrame, cut: Cut) -> DataFrame:
         """Pair rows that have a ``probe`` text with the entries in their blocks.
 
-        A pair comes out once for every block that it shares.
+        A pair comes out once for every block, or part of one, that it shares.
         """
         found = []
         for depth, level in enumerate(self.levels, start=1):
@@ -97,6 +111,8 @@ class BlockIndex:
                 entries = final.where("overfull").drop("overfull")
                 blocks = measured(entries.select("block").distinct())
                 inside = materialize(lookup(probes, blocks, "block", "left_semi", expand=cut))
+                if self.parts:
+                    inside, entries = inside.drop(self.parts), entries.drop(self.parts)
                 found.append(tiled_join(inside, entries, ["block"]))
             if depth < len(self.levels):
                 crowded = measured(level.where("crowded").select("block").distinct())
@@ -106,6 +122,8 @@ class BlockIndex:
     def _paired(self, probes: DataFrame, entries: DataFrame, cut: Cut) -> DataFrame:
         if not fits_broadcast(entries):
             entries, cut = _in_shared_blocks(probes, entries, cut)
+        if self.parts:
+            return overlap_lookup(probes, entries, "block", self.parts, cut)
         return lookup(probes, entries, "block", "inner", expand=cut)
 
     def _searched(self, level: DataFrame) -> DataFrame:

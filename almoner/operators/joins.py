@@ -33,9 +33,13 @@ MAX_HOT_KEYS = 10_000
 POPULARITY_SAMPLE = 1_000_000
 MAX_POPULAR_KEYS = 200_000
 ROWS_PER_TILE = 256
+# A task takes apart and holds in memory the arrays of about this much of a stored table.
+OVERLAP_BYTES_PER_TASK = 1 << 20
 # The bitmap that narrows a table is broadcast. It has at most this many words of 64 bits.
 BITMAP_WORDS = 1 << 20
 
+TASK = "_task"
+
 Expansion = Callable[[DataFrame], DataFrame]
 
 
@@ -99,13 +103,34 @@ def lookup(
         raise TypeError(f"{keys} must have the same types on both sides, so that they hash alike")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot, salt = _hot_keys(sampled, keys, expand), f"_salt_{uuid.uuid4().hex}"
-    if hot is not None:
-        # Salting by input partition also splits identical rows, and a retried task salts alike.
-        rows = _salted(rows, keys, hot, salt, lambda n: F.pmod(F.spark_partition_id(), n))
-        table = _salted(table, keys, hot, salt, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
-        keys = [*keys, salt]
-    return rows.join(table.hint("merge") if expand else table, keys, how).drop(salt)
+    rows, table, salts = _salted_sides(rows, table, keys, _hot_keys(sampled, keys, expand))
+    return rows.join(table.hint("merge") if expand else table, [*keys, *salts], how).drop(*salts)
+
+
+def overlap_lookup(
+    rows: DataFrame, table: DataFrame, key: str, array: str, expand: Expansion
+) -> DataFrame:
+    """An inner ``lookup`` in a stored table, with a pair for each value in both sides' ``array``.
+
+    A row is shuffled once, by its key. Its array is taken apart only in the task that joins it.
+    """
+    tasks = source_bytes(table) // OVERLAP_BYTES_PER_TASK
+    *sides, salts = _salted_sides(expand(rows), table, [key], _hot_keys(rows, [key], expand))
+    rows, table = (
+        by_task(side, [key, *salts], tasks).withColumn(array, F.explode(array)) for side in sides
+    )
+    spent = [TASK, array, *salts]
+    return rows.join(table.hint("shuffle_hash"), [key, *spent]).drop(*spent)
+
+
+def by_task(rows: DataFrame, keys: Sequence[str], least_tasks: int = 1) -> DataFrame:
+    """Shuffle rows by keys, and add the number of their task as the column TASK.
+
+    Windows and joins of such frames on TASK and any other columns need no further shuffle.
+    """
+    tasks = max(least_tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")
+    return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
 
 
 def sparse_lookup(
@@ -224,6 +249,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return left.join(right.hint("merge"), tile).drop("_down", "_across")
 
 
+def _salted_sides(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a lookup, and the further column to join them on if any key is hot."""
+    if hot is None:
+        return rows, table, []
+    salt = f"_salt_{uuid.uuid4().hex}"
+    # Salting by input partition also splits identical rows, and a retried task salts alike.
+    rows = _salted(rows, keys, hot, salt, lambda n: F.pmod(F.spark_partition_id(), n))
+    table = _salted(table, keys, hot, salt, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+    return rows, table, [salt]
+
+
 def _salted(
     side: DataFrame, keys: list[str], hot: DataFrame, name: str, salt: Callable[[Column], Column]
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 With trigrams listed rarest first, two similar texts reach their first shared trigram after
 skipping only a few (the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). That trigram
-is the block, and a crowded block is cut by the next shared trigram.
+is the block. The task that joins a block divides it by the next shared trigram, and a block too
+crowded for that is cut by it beforehand.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from almoner.operators.frames import concurrently, materialize, spread, summariz
 DEEPEST_CUT = 4
 # Any order of trigrams gives the same result, so rough counts in a fixed number of buckets do.
 RARITY_BUCKETS = 1 << 14
+# Closes every list of trigrams, as what two texts share next after their last shared one.
+_END = -1
 
 
 def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
@@ -32,7 +35,7 @@ def similar_texts(probes: DataFrame, entries: DataFrame, threshold: float) -> Da
         shown = {"text": "entry", "size": "entry_size", "sketch": "entry_sketch"}
         profiles = _profiles(entries, commonness, threshold).withColumnsRenamed(shown)
         can_cut = f"depth < least({DEEPEST_CUT}, ceil(entry_size * {threshold}))"
-        return BlockIndex.build(profiles, _cut, can_cut, list(shown.values()))
+        return BlockIndex.build(profiles, _cut, can_cut, list(shown.values()), parts="next")
 
     index, probing = concurrently(build_index, lambda: _profiles(probes, commonness, threshold))
     candidates = index.candidates(probing.withColumnRenamed("text", "probe"), _cut)
@@ -66,8 +69,8 @@ def _bucket(gram: str) -> str:
 
 def _profiles(texts: DataFrame, commonness: list[int], threshold: float) -> DataFrame:
     """Per text: its number of trigrams, their sketch, the rarest, and how many may be skipped."""
-    how_common = f"from_json('{commonness}', 'ARRAY<BIGINT>')[{_bucket('gram')}]"
-    sortable = f"shiftleft({how_common}, 56) | shiftrightunsigned(xxhash64(gram), 8)"
+    how_common = f"from_json('{commonness}', 'ARRAY<INT>')[{_bucket('gram')}]"
+    sortable = f"shiftleft({how_common}, 25) | shiftrightunsigned(hash(gram), 7)"
     rarest_first = f"sort_array(transform({ngrams('text', 3)}, gram -> {sortable}))"
     skips = f"size(grams) - CAST(ceil(size(grams) * {threshold}) AS INT)"
     listed = spread(texts, "text").selectExpr("text", f"{rarest_first} AS grams")
@@ -75,17 +78,18 @@ def _profiles(texts: DataFrame, commonness: list[int], threshold: float) -> Data
         "text",
         "size(grams) AS size",
         f"{parity_sketch('grams')} AS sketch",
-        f"slice(grams, 1, {skips} + {DEEPEST_CUT}) AS rare",
+        f"slice(concat(grams, array({_END})), 1, {skips} + {DEEPEST_CUT + 1}) AS rare",
         f"{skips} AS skips",
     )
-    return materialize(profiles).selectExpr("*", "0 AS depth", "0L AS block")
+    return materialize(profiles).where("size > 0").selectExpr("*", "0 AS depth", "0L AS block")
 
 
 def _cut(texts: DataFrame) -> DataFrame:
     """One row for each trigram that could be the next shared one."""
     choices = texts.selectExpr("*", "posexplode(slice(rare, 1, skips + 1)) AS (skipped, gram)")
     return choices.selectExpr(
-        *(column for column in texts.columns if column not in ("rare", "skips", "depth", "block")),
+        *texts.drop("next", "rare", "skips", "depth", "block").columns,
+        "slice(rare, skipped + 2, skips - skipped + 1) AS next",
         "slice(rare, skipped + 2, size(rare)) AS rare",
         "skips - skipped AS skips",
         "depth + 1 AS depth",

@@ -10,10 +10,11 @@ from types import SimpleNamespace
 import pytest
 
 from almoner.donations.facts import FACT_SCHEMA, judge_donations
-from almoner.operators import joins, merges
+from almoner.operators import blocking, joins, merges
 from almoner.operators.edit_distance import EditIndex
 from almoner.operators.joins import popular_lookup
 from almoner.operators.merges import mark_repeats
+from almoner.operators.trigram_similarity import similar_texts
 from almoner.organizations.targets import targets_in_use
 from almoner.plans.comparison import diverging_facts
 from almoner.plans.offences import without_offences
@@ -164,3 +165,15 @@ def test_targets_in_use_are_found_without_shuffling_donations(
         found = tuples(targets, "donations", "in_use")
     assert Counter(found) == {(60, True): 49, (1, False): 1}
     assert moved["shuffled"] < 1000
+
+
+def test_a_text_is_not_shuffled_for_each_pair_of_its_rare_trigrams(
+    spark, frame, shuffling, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(blocking, "ENTRIES_PER_BLOCK", 6)
+    texts = words(1000, "abcdefgh", 26)
+    table = frame("text STRING", zip(texts))
+    with rows_moved(spark, tmp_path / "log") as moved:
+        found = tuples(similar_texts(table, table, 0.75))
+    assert sorted(found) == [(text, text, 1.0) for text in sorted(texts)]
+    assert moved["shuffled"] < 35 * len(texts)

@@ -111,3 +111,20 @@ def test_a_block_that_cannot_be_cut_is_joined_in_tiles(frame, large):
     found = index.candidates(entries.toDF("probe", "block"), lambda rows: rows)
     assert found.count() == found.distinct().count() == 90 * 90 + 3 * 3
     assert largest_task_share(found) < 1 / 4
+
+
+def test_trigram_join_is_exact_when_blocks_are_cut_before_and_after_the_shuffle(
+    frame, monkeypatch
+):
+    monkeypatch.setattr(blocking, "ENTRIES_PER_BLOCK", 6)
+    monkeypatch.setattr(blocking, "PARTS_PER_BLOCK", 1)
+    texts, misspelt = texts_and_misspellings(seed=5)
+    grams = {text: {text[i : i + 3] for i in range(len(text) - 2)} for text in texts + misspelt}
+    expected = [
+        (a, b, similarity)
+        for a in grams
+        for b in texts
+        if grams[a] and (similarity := len(grams[a] & grams[b]) / len(grams[a] | grams[b])) >= 0.75
+    ]
+    found = similar_texts(frame("a STRING", zip(grams)), frame("b STRING", zip(texts)), 0.75)
+    assert_same_rows(tuples(found), expected)
