@@ -16,6 +16,7 @@ from almoner.functions.keywords import keyword_set
 from almoner.functions.text import literal
 from almoner.operators.constraints import ConstraintViolation, require_none
 from almoner.operators.frames import (
+    compressed,
     concurrently,
     empty_frame,
     materialize,
@@ -88,7 +89,7 @@ def install_tables(inputs: Tables, live: str, staging: str, folder: str) -> dict
         spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {literal(f'{folder}/{namespace}')}")
     tables = {name: inputs[name] for name in (*LIVE_TABLES, *STAGED_INPUTS)}
     tables["facts"] = empty_frame(spark, FACT_SCHEMA)
-    concurrently(*(partial(rows.write.saveAsTable, names[name]) for name, rows in tables.items()))
+    concurrently(*(partial(compressed(tables[name]).saveAsTable, names[name]) for name in tables))
     return names
 
 

@@ -12,6 +12,7 @@ import pytest
 from almoner.donations.facts import FACT_SCHEMA, judge_donations
 from almoner.operators import blocking, joins, merges
 from almoner.operators.edit_distance import EditIndex
+from almoner.operators.frames import materialize
 from almoner.operators.joins import popular_lookup
 from almoner.operators.merges import mark_repeats
 from almoner.operators.trigram_similarity import similar_texts
@@ -19,6 +20,7 @@ from almoner.organizations.targets import targets_in_use
 from almoner.plans.comparison import diverging_facts
 from almoner.plans.offences import without_offences
 from almoner.session import temporarily
+from almoner.sources.store import Store
 from almoner.sources.tables import SCHEMAS, Tables
 from tests.support import bytes_moved, rows_moved, tuples, write_tables
 
@@ -177,3 +179,10 @@ def test_a_text_is_not_shuffled_for_each_pair_of_its_rare_trigrams(
         found = tuples(similar_texts(table, table, 0.75))
     assert sorted(found) == [(text, text, 1.0) for text in sorted(texts)]
     assert moved["shuffled"] < 35 * len(texts)
+
+
+def test_hex_digests_are_written_compressed(spark, donations, tmp_path):
+    with bytes_moved(spark, tmp_path / "log") as moved:
+        stored = Store(spark, tmp_path / "store").publish(donations=materialize(donations))
+    assert tuples(stored["donations"]) == tuples(donations)
+    assert moved["written"] < 2 * 0.7 * 600_000
