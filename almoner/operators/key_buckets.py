@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from almoner.operators.frames import schema_text, source_bytes, summarize, union_all
+from almoner.operators.frames import compressed, schema_text, source_bytes, summarize, union_all
 from almoner.operators.joins import narrowed
 from almoner.sources.folders import scratch_path
 
@@ -44,7 +44,7 @@ class Part(NamedTuple):
         hashed = rows.selectExpr("*", _hash(key)).selectExpr("*", _bucket(n_buckets))
         # Unlike repartitioning, rebalancing lets several tasks write the bucket of a hot key.
         dealt = hashed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", "_key_hash")
-        paged = dealt.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        paged = compressed(dealt).option("parquet.page.row.count.limit", ROWS_PER_PAGE)
         paged.partitionBy("_bucket").parquet(path)
         return cls.read(rows, n_buckets, path)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from almoner.donations.facts import FACT_COLUMNS, with_fact_values
 from almoner.functions.time import day_of
 from almoner.operators.frames import concurrently, materialize, observed, summarize
-from almoner.operators.joins import attach, lookup, measured
+from almoner.operators.joins import attach, lookup, measured, popular_lookup
 from almoner.operators.key_buckets import KeyBuckets
 from almoner.operators.merges import upsert_columns
 from almoner.operators.numbering import number_rows
@@ -172,12 +172,12 @@ class FactLinker:
         if self.target_map is not None:
             mapped = self.target_map.narrowed(targets)
             found = found.union(attach(mapped, found, "target_key", "left_anti"))
-        organizations = found.toDF("target_key", "organization_id")
+        organizations = measured(found.toDF("target_key", "organization_id"))
         people = self.people.narrowed(donations.select("contact_id"))
-        linked = lookup(keyed, people, "contact_id")
-        linked = lookup(linked, organizations, "target_key", keys_like=keyed)
+        linked = popular_lookup(keyed, organizations, "target_key", keyed)
+        linked = lookup(linked.drop("target_key"), people, "contact_id", keys_like=keyed)
         reason = """CASE WHEN kept IS NULL THEN 'no_donor' WHEN person_id IS NULL THEN 'no_person'
-            WHEN target_key IS NULL THEN 'no_target'
+            WHEN coalesce(target, '') = '' THEN 'no_target'
             WHEN organization_id IS NULL THEN 'no_organization' END AS reason"""
         return with_fact_values(linked).selectExpr("*", reason)
 

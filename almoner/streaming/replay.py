@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from almoner.operators.frames import compressed
 from almoner.sources.folders import Folder, fingerprint
 from almoner.sources.store import Snapshot, Store
 
@@ -34,7 +35,7 @@ def replay(
     if "replay" not in store.snapshot().marks:
         with store.transaction() as transaction:
             pending = f"{transaction.files_path('replay')}/pending"
-            output = _in_deliveries(table, order_by, deliveries).write.partitionBy("delivery")
+            output = compressed(_in_deliveries(table, order_by, deliveries)).partitionBy("delivery")
             output.option("parquet.block.size", ROW_GROUP_BYTES).parquet(pending)
             transaction.marks["replayed_files"] = files
     marks = store.snapshot().marks

@@ -22,6 +22,8 @@ from almoner.plans.offences import without_offences
 from almoner.session import temporarily
 from almoner.sources.store import Store
 from almoner.sources.tables import SCHEMAS, Tables
+from almoner.streaming.donations import FactLinker
+from almoner.streaming.replay import replay
 from tests.support import bytes_moved, rows_moved, tuples, write_tables
 
 
@@ -186,3 +188,22 @@ def test_hex_digests_are_written_compressed(spark, donations, tmp_path):
         stored = Store(spark, tmp_path / "store").publish(donations=materialize(donations))
     assert tuples(stored["donations"]) == tuples(donations)
     assert moved["written"] < 2 * 0.7 * 600_000
+
+
+def test_streamed_donations_to_a_popular_target_are_not_shuffled(spark, frame, shuffling, tmp_path):
+    names, digests = words(3000), words(5000, "0123456789abcdef", 2000)
+    given = [{"target": name} for name in names]
+    given += [{"target": names[0], "md5_hash": digest} for digest in digests]
+    given = [{"id": at, "contact_id": 1, **row} for at, row in enumerate(given)]
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        linker = FactLinker.of(
+            frame("id BIGINT, email_key STRING", [(1, "a@example.org")]),
+            frame(SCHEMAS["addresses"], [("a@example.org", 9)]),
+            frame(SCHEMAS["org_catalog"], enumerate(names)),
+        )
+        arriving, store = frame(SCHEMAS["staged_donations"], given), Store(spark, tmp_path / "out")
+        with bytes_moved(spark, tmp_path / "log") as moved:
+            stored = replay(arriving, "id", store, linker.append_facts, deliveries=1)
+    facts = tuples(stored["facts"], "id", "person_id", "organization_id")
+    assert sorted(facts) == [(at, 9, at if at < 3000 else 0) for at in range(8000)]
+    assert moved["shuffled"] < sum(map(len, digests)) / 2
