@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from almoner.donations.corrections import outdated_facts
 from almoner.donations.facts import FACT_SCHEMA, judge_donations
 from almoner.operators import blocking, joins, merges
 from almoner.operators.edit_distance import EditIndex
@@ -207,3 +208,12 @@ def test_streamed_donations_to_a_popular_target_are_not_shuffled(spark, frame, s
     facts = tuples(stored["facts"], "id", "person_id", "organization_id")
     assert sorted(facts) == [(at, 9, at if at < 3000 else 0) for at in range(8000)]
     assert moved["shuffled"] < sum(map(len, digests)) / 2
+
+
+def test_pairing_two_exports_shuffles_each_once(spark, frame, donations, shuffling, tmp_path):
+    facts, donors = frame("id BIGINT", zip(range(3))), frame("id BIGINT", zip(range(60)))
+    later = donations.where("id <> 1").replace(2, 3, "contact_id")
+    with rows_moved(spark, tmp_path / "log") as moved:
+        found = tuples(outdated_facts(facts, donations.where("id < 9"), later, donors))
+    assert found == [(1, "withdrawn", None, None), (2, "corrected", "contact_id", 2)]
+    assert moved["shuffled"] < 1.5 * 3000
