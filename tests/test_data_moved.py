@@ -3,13 +3,14 @@
 All donors, names and hashes here are made up for the tests.
 """
 
+import json
 import random
 from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
-from almoner.donations.corrections import outdated_facts
+from almoner.donations.corrections import outdated_facts, reconcile_facts
 from almoner.donations.facts import FACT_SCHEMA, judge_donations
 from almoner.operators import blocking, joins, merges
 from almoner.operators.edit_distance import EditIndex
@@ -217,3 +218,18 @@ def test_pairing_two_exports_shuffles_each_once(spark, frame, donations, shuffli
         found = tuples(outdated_facts(facts, donations.where("id < 9"), later, donors))
     assert found == [(1, "withdrawn", None, None), (2, "corrected", "contact_id", 2)]
     assert moved["shuffled"] < 1.5 * 3000
+
+
+def test_reconciling_validates_whole_records_but_stores_only_their_donations(
+    spark, frame, donations, tmp_path
+):
+    titles = words(100, "0123456789abcdef", 10_000)
+    records = [{"id": at, "job_title": title} for at, title in enumerate(titles)]
+    records[1]["birth_date"] = "no date"
+    rows = [{"record_no": at, "json_text": json.dumps(record)} for at, record in enumerate(records)]
+    later, facts = frame(SCHEMAS["later_export"], rows), frame(FACT_SCHEMA, [(0,), (1,)])
+    staged, store = donations.selectExpr("*", "1 AS element_no"), Store(spark, tmp_path / "out")
+    with bytes_moved(spark, tmp_path / "log") as moved, store.transaction() as out:
+        reconcile_facts(out, facts, staged, later, frame("code STRING", [("GBP",)]))
+    assert tuples(out["disputed_facts"], "id", "status") == [(0, "withdrawn"), (1, "unverified")]
+    assert moved["written"] < sum(map(len, titles)) / 4
