@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from almoner.operators.constraints import require_none
 from almoner.operators.frames import concurrently, observed
-from almoner.operators.joins import mark_present
+from almoner.operators.joins import mark_mostly_present
 from almoner.sources.store import Store, Transaction
 from almoner.staging.admission import DONATION_FAULT, check_donations, judge_rules, with_donor_kept
 from almoner.staging.cleansing import judge_people
@@ -67,7 +67,7 @@ def stage_flat_tables(
 def mark_unsound(donations: DataFrame, people: DataFrame, currencies: DataFrame) -> DataFrame:
     """Add ``unsound``: the donor is unknown, the currency unlisted or the hash repeated."""
     checked = check_donations(donations, currencies)
-    marked = mark_present(checked, "contact_id", people.select("id"), "known", keys_like=donations)
+    marked = mark_mostly_present(checked, "contact_id", people.select("id"), "known", donations)
     return marked.selectExpr(
         *donations.columns, "NOT known OR bad_currency OR repeated_hash AS unsound"
     )

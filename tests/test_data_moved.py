@@ -24,6 +24,7 @@ from almoner.plans.offences import without_offences
 from almoner.session import temporarily
 from almoner.sources.store import Store
 from almoner.sources.tables import SCHEMAS, Tables
+from almoner.staging.loads import mark_unsound
 from almoner.streaming.donations import FactLinker
 from almoner.streaming.replay import replay
 from tests.support import bytes_moved, rows_moved, tuples, write_tables
@@ -233,3 +234,14 @@ def test_reconciling_validates_whole_records_but_stores_only_their_donations(
         reconcile_facts(out, facts, staged, later, frame("code STRING", [("GBP",)]))
     assert tuples(out["disputed_facts"], "id", "status") == [(0, "withdrawn"), (1, "unverified")]
     assert moved["written"] < sum(map(len, titles)) / 4
+
+
+def test_sound_donations_are_checked_without_being_shuffled(
+    spark, frame, donations, shuffling, tmp_path
+):
+    people, currencies = frame("id BIGINT", zip(range(1, 60))), frame("code STRING", [("GBP",)])
+    offered = donations.replace(7, None, "contact_id")
+    with bytes_moved(spark, tmp_path / "log") as moved:
+        marked = tuples(mark_unsound(offered, people, currencies))
+    assert marked == tuples(offered.selectExpr("*", "id % 60 IN (0, 7)"))
+    assert moved["shuffled"] < 600_000 / 4
