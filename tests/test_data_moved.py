@@ -80,6 +80,7 @@ def target_map(frame):
 def test_comparing_runs_shuffles_only_donations_that_differ(
     spark, donations, live, target_map, shuffling, tmp_path
 ):
+    live["facts"] = donations.select("id")
     usual = SimpleNamespace(live=live, staging={"target_map": target_map})
     exact = SimpleNamespace(
         live=live | {"person_map": live["person_map"].where("entity_id <> 7")},
