@@ -189,7 +189,9 @@ def test_a_text_is_not_shuffled_for_each_pair_of_its_rare_trigrams(
 
 def test_hex_digests_are_written_compressed(spark, donations, tmp_path):
     with bytes_moved(spark, tmp_path / "log") as moved:
-        stored = Store(spark, tmp_path / "store").publish(donations=materialize(donations))
+        rows = materialize(donations).selectExpr("*", "'donations' AS destination")
+        with Store(spark, tmp_path / "store").transaction() as stored:
+            stored.route(rows, {"donations": donations.columns})
     assert tuples(stored["donations"]) == tuples(donations)
     assert moved["written"] < 2 * 0.7 * 600_000
 
