@@ -9,14 +9,11 @@ from almoner.operators.frames import concurrently, materialize, observed, source
 from almoner.operators.joins import (
     KeySample,
     attach,
-    fits_broadcast,
     is_large,
     lookup,
-    mark_mostly_present,
     mark_present,
     measured,
     narrowed,
-    popular_lookup,
 )
 from almoner.operators.key_filter import KeyFilter
 from almoner.organizations.catalog import with_org_name
@@ -123,8 +120,10 @@ def judge_donations(
     spelling = F.col("target") if exact_spelling else F.lower("target")
     valued = with_fact_values(donations.withColumn("spelled", spelling), time_zone)
     facts = live["facts"] if "facts" in live else None
-    pending, loaded = _split_loaded(check_donations(valued, currencies), valued, facts)
-    linked = _link(pending, measured(people), measured(organizations), valued)
+    sample = KeySample(valued.select("md5_hash", "currency", "contact_id", "spelled"))
+    checked = check_donations(valued, currencies, sample, few_reads=True)
+    pending, loaded = _split_loaded(checked, valued, facts)
+    linked = _link(pending, measured(people), measured(organizations), sample)
     if loaded is not None:
         linked = linked.unionByName(loaded, allowMissingColumns=True)
     destination = """CASE WHEN loaded THEN 'already_loaded' WHEN reason IS NULL THEN 'facts'
@@ -134,13 +133,11 @@ def judge_donations(
 
 
 def _link(
-    donations: DataFrame, people: DataFrame, organizations: DataFrame, keys_like: DataFrame
+    donations: DataFrame, people: DataFrame, organizations: DataFrame, keys_like: KeySample
 ) -> DataFrame:
     """Add the person and the organization to every donation, and a ``reason`` if it cannot load."""
     linked = donations.selectExpr("*", f"{DONATION_FAULT} AS fault")
-    linked = popular_lookup(linked, organizations, "spelled", keys_like)
-    if not fits_broadcast(people) and is_large(keys_like):
-        linked = _lightened(linked, people, keys_like)
+    linked = lookup(linked, organizations, "spelled", keys_like=keys_like)
     linked = lookup(linked, people, "contact_id", keys_like=keys_like)
     reason = """CASE WHEN stray IS NULL THEN 'unknown_donor' WHEN fault IS NOT NULL THEN fault
         WHEN person_id IS NULL THEN 'removed_donor'
@@ -148,15 +145,6 @@ def _link(
     return linked.selectExpr("*", f"{reason} AS reason")
 
 
-def _lightened(donations: DataFrame, people: DataFrame, source: DataFrame) -> DataFrame:
-    """Null what no fact shows, over half of a row, in the donations that are sure to load."""
-    mapped = people.where("person_id IS NOT NULL").select("contact_id")
-    marked = mark_mostly_present(donations, "contact_id", mapped, "mapped", source)
-    loads = "mapped AND organization_id IS NOT NULL AND fault IS NULL AND NOT id_taken"
-    unshown = ("md5_hash", "target", "created_at", "currency")
-    return marked.withColumns({name: F.expr(f"IF({loads}, NULL, {name})") for name in unshown})
-
-
 def _split_loaded(
     checked: DataFrame, donations: DataFrame, facts: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import literal
 from almoner.operators.frames import materialize, summarize
-from almoner.operators.joins import KeySample, attach, is_large, measured, sparse_lookup
+from almoner.operators.joins import KeySample, attach, is_large, lookup, measured, sparse_lookup
 from almoner.operators.key_filter import KeyFilter
 
 # Of ten billion different texts, one in a hundred shares a hash of this length with another.
@@ -31,19 +31,21 @@ def mark_repeats(
     flag: str = "repeated",
     among: str = "true",
     keys_like: KeySample | None = None,
+    few_reads: bool = False,
 ) -> DataFrame:
     """Add a boolean that says whether a row's non-null key occurs at an earlier position.
 
     ``position`` is a SQL expression; only rows that satisfy ``among`` count as occurrences.
     Only the keys that do repeat are joined back, so the rows seldom need a shuffle.
+    Large inputs are read more often in order to shuffle less, unless ``few_reads``.
     """
     occurrences = rows.where(f"{key} IS NOT NULL AND ({among})")
-    if dict(rows.dtypes)[key] == "string" and is_large(rows):
+    if dict(rows.dtypes)[key] == "string" and is_large(rows) and not few_reads:
         occurrences = _sharing_a_hash(occurrences, key)
     firsts = summarize(occurrences, [key], _first=f"min({position})", _rows="count(1)")
     repeated = measured(firsts.where("_rows > 1").drop("_rows"))
     is_later = F.expr(f"coalesce({position} > _first, false)")
-    marked = sparse_lookup(rows, repeated, key, keys_like)
+    marked = (lookup if few_reads else sparse_lookup)(rows, repeated, key, keys_like=keys_like)
     return marked.withColumn(flag, is_later).drop("_first")
 
 

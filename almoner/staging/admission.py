@@ -24,11 +24,16 @@ def trimmed_columns(table: str) -> list[str]:
 
 
 def check_donations(
-    donations: DataFrame, currencies: DataFrame, sample: KeySample | None = None
+    donations: DataFrame,
+    currencies: DataFrame,
+    sample: KeySample | None = None,
+    few_reads: bool = False,
 ) -> DataFrame:
     """Add ``bad_currency`` (filled but not listed) and ``repeated_hash`` (held by a lower id)."""
     sample = sample or KeySample(donations.select("md5_hash", "currency"))
-    marked = mark_repeats(donations, "md5_hash", "id", "repeated_hash", keys_like=sample)
+    marked = mark_repeats(
+        donations, "md5_hash", "id", "repeated_hash", keys_like=sample, few_reads=few_reads
+    )
     marked = mark_present(marked, "currency", currencies, "listed", keys_like=sample)
     bad_currency = "currency IS NOT NULL AND NOT listed AS bad_currency"
     return marked.selectExpr(*donations.columns, bad_currency, "repeated_hash")
