@@ -66,7 +66,8 @@ def load_facts(
     map is linked, which loses the donations that ``spelling_losses`` counts.
     """
     judged, strays = judge_donations(
-        live, donations, staged_ids, target_map, currencies, time_zone, exact_spelling
+        live, donations, staged_ids, target_map, currencies, time_zone, exact_spelling,
+        few_reads=True,
     )
     origin = [column for column in ORIGIN_COLUMNS if column in donations.columns]
     shown = {
@@ -99,10 +100,12 @@ def judge_donations(
     currencies: DataFrame,
     time_zone: str,
     exact_spelling: bool,
+    few_reads: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Every donation with the columns of a fact and one of the DESTINATIONS; and the strays.
 
-    A value that a donation's destination does not show may be null.
+    A value that a donation's destination does not show may be null. Large inputs are read more
+    often in order to shuffle less, unless ``few_reads``.
     """
     catalog = live["org_catalog"]
     mapped = mark_present(live["person_map"], "person_id", live["registry"].select("id"), "listed")
@@ -121,8 +124,8 @@ def judge_donations(
     valued = with_fact_values(donations.withColumn("spelled", spelling), time_zone)
     facts = live["facts"] if "facts" in live else None
     sample = KeySample(valued.select("md5_hash", "currency", "contact_id", "spelled"))
-    checked = check_donations(valued, currencies, sample, few_reads=True)
-    pending, loaded = _split_loaded(checked, valued, facts)
+    checked = check_donations(valued, currencies, sample, few_reads)
+    pending, loaded = _split_loaded(checked, valued, facts, few_reads)
     linked = _link(pending, measured(people), measured(organizations), sample)
     if loaded is not None:
         linked = linked.unionByName(loaded, allowMissingColumns=True)
@@ -146,7 +149,7 @@ def _link(
 
 
 def _split_loaded(
-    checked: DataFrame, donations: DataFrame, facts: DataFrame | None
+    checked: DataFrame, donations: DataFrame, facts: DataFrame | None, few_reads: bool
 ) -> tuple[DataFrame, DataFrame | None]:
     """The checked donations to link, as ``_mark_loaded`` gives them, and any that need no link.
 
@@ -160,7 +163,7 @@ def _split_loaded(
     # Narrowing pays only where most facts are not offered again.
     if source_bytes(facts) > 2 * source_bytes(donations):
         earlier = narrowed(earlier, key, donations.select(key))
-    if not is_large(earlier):
+    if few_reads or not is_large(earlier):
         return _mark_loaded(checked, earlier), None
     unsettled = materialize(_mark_loaded(donations, earlier).where("NOT loaded").select(key))
     keys = KeyFilter.of(unsettled)
